@@ -1,0 +1,29 @@
+"""Stored tallies, from which traffic metrics are kept current without rereading events."""
+
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from daybrief.storage.daily import DailyTable, overwrite_partitions
+from daybrief.storage.files import Location
+
+_SCHEMA = "site_id bigint, day date, metric string, label string, visitor string, n bigint"
+
+
+class TallyStore:
+    """Tallies in one folder per day and load. Adding a load again replaces it, so it counts once."""
+
+    def __init__(self, location: Location) -> None:
+        self._table = DailyTable(location, _SCHEMA, "day")
+
+    def add(self, tallies: DataFrame, load_id: int) -> list[date]:
+        """Store the tallies of one load and return the days that it touches."""
+        rows = tallies.select(*self._table.schema.names).hint("rebalance", "day")
+        overwrite_partitions(rows.withColumn("load", F.lit(load_id)), self._table.location, "day", "load")
+        return sorted(day for day in self._table.days() if (self._table.folder(day) / f"load={load_id}").exists())
+
+    def read(self, days: Iterable[date]) -> DataFrame:
+        """The tallies of `days`, from all loads."""
+        return self._table.read(days)
