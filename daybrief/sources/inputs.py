@@ -31,7 +31,8 @@ class Inputs:
             if table in OPTIONAL_TABLES and not location.exists():
                 self._tables[table] = empty_table(self.spark, input_schema(table))
             else:
-                self._tables[table] = self.spark.read.schema(self._checked_schema(table)).parquet(location.path)
+                schema = self._checked_schema(table)
+                self._tables[table] = self.spark.read.schema(schema).parquet(location.path).selectExpr(*schema.names)
         return self._tables[table]
 
     def check(self, *tables: str) -> None:
@@ -47,13 +48,14 @@ class Inputs:
         """A table as a stream of the files added to it, at most `max_files` per micro-batch."""
         location = self._location(table)
         is_empty_folder = location.is_folder() and not location.names()
-        reader = self.spark.readStream.schema(input_schema(table) if is_empty_folder else self._checked_schema(table))
+        schema = input_schema(table) if is_empty_folder else self._checked_schema(table)
+        reader = self.spark.readStream.schema(schema)
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
         if not location.is_folder():
             # The file source refuses the path of a single file, but takes a pattern that matches it.
             location = self._folder / f"{{{table}.parquet}}"
-        return reader.parquet(location.path)
+        return reader.parquet(location.path).selectExpr(*schema.names)
 
     def _location(self, table: str) -> Location:
         return self._folder / f"{table}.parquet"

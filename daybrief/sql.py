@@ -16,17 +16,17 @@ def has_sql(name: str) -> bool:
 
 def job_sql(name: str) -> str:
     """One self-contained query for `name`, over views named like the input tables."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in _with_prerequisites(name).items())
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in sql_steps(name).items())
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 
-def _with_prerequisites(name: str) -> dict[str, str]:
+def sql_steps(name: str) -> dict[str, str]:
     """The statements that `name` needs and then its own, each after those that it uses."""
     text = _files()[name].read_text(encoding="utf-8")
     uses = re.match(r"-- uses: (.*)", text)
     statements: dict[str, str] = {}
     for used in uses[1].split(", ") if uses else ():
-        statements |= _with_prerequisites(used)
+        statements |= sql_steps(used)
     return statements | {name: text}
 
 
