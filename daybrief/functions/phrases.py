@@ -1,56 +1,66 @@
 """Whole-phrase matching for phrases that come from data.
 
 A phrase occurs in a text if it appears literally, ignoring case, with no letter, combining mark,
-digit or underscore directly before or after it. Compiling a regular expression per phrase and row
-would be slow, so both sides are marked up in a way that turns the test into a substring search.
+digit or underscore directly before or after it. All patterns here are fixed, because compiling one
+per phrase and row would cost more than the search.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daybrief.functions.text import folded
+from daybrief.functions.text import usable_entries
 
 _WORD_CHARACTERS = r"\p{L}\p{M}\p{Nd}_"
 
+# Lower-cased text has no capitals, so capitals are free to serve as marks that no phrase contains.
+_FIELD_START = " X "
 
-def tokens(*fields: Column) -> Column:
-    """The distinct lower-cased words and single signs of `fields`.
 
-    A text in which a phrase occurs has every token of that phrase.
-    """
-    text = F.lower(F.concat_ws(" ", *fields))
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(rf"[{_WORD_CHARACTERS}]+|\S"), 0))
+def searchable(*fields: Column | str) -> Column:
+    """`fields` as one lower-cased text in which no phrase can span two of them."""
+    return F.concat_ws(_FIELD_START, F.lit(""), *map(F.lower, fields))
 
 
-def is_word(token: Column) -> Column:
-    """Whether a token is a word rather than a sign."""
-    return token.rlike(f"[{_WORD_CHARACTERS}]")
+def phrase_list(entries: Column) -> Column:
+    """A hand-typed list as phrases: trimmed, lower-cased and without blanks. A null list has none."""
+    return F.transform(usable_entries(entries), F.lower)
 
 
-def marked(*fields: Column) -> Column:
-    """Lower-cased `fields` with 'S' wherever a phrase may start and 'E' wherever one may end.
+def occurs(phrase: Column, text: Column) -> Column:
+    """Whether a trimmed, lower-cased and non-empty `phrase` occurs in a `searchable` text.
 
-    A phrase occurs in a field exactly if `marked(field)` contains `marked(phrase)`. Lower-cased
-    text has no capitals that could pass for a mark, and no phrase can span the 'ES' between fields.
+    The first appearance usually settles it. Only if that is part of a longer word is the text marked up.
     """
-    pieces = []
-    for field in fields:
-        inner = F.regexp_replace(F.lower(field), f"[^{_WORD_CHARACTERS}]", "E$0S")
-        pieces.append(F.concat(F.lit("S"), inner, F.lit("E")))
-    return F.concat_ws("", *pieces)
+    start = F.instr(text, phrase)
+    neighbours = F.concat(F.substring(text, start - 1, 1), F.substring(text, start + F.length(phrase), 1))
+    return F.when(start == 0, False).when(has_word(neighbours), _marked(text).contains(_marked(phrase))).otherwise(True)
+
 
+def mentions_any(phrases: Column, *fields: Column | str) -> Column:
+    """Whether an entry of a `phrase_list` occurs in one of `fields`. Never null."""
+    # As the element of a list, the text is put together once per row rather than once per phrase.
+    found = F.exists(F.array(searchable(*fields)), lambda text: F.exists(phrases, lambda phrase: occurs(phrase, text)))
+    return F.coalesce(found, F.lit(False))
 
-def mentions_any(phrases: Column, *fields: Column) -> Column:
-    """Whether one of the hand-typed `phrases` occurs in one of `fields`. Never null."""
-    plain_text = F.lower(F.concat_ws(" ", *fields))
 
-    def occurs(phrase: Column) -> Column:
-        # The plain search is cheap and spares most phrases the mark-up of the text.
-        return plain_text.contains(phrase) & marked(*fields).contains(marked(phrase))
+def tokens(text: Column) -> Column:
+    """The distinct words and single signs of `text`. Where a phrase occurs, so do all its tokens."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(rf"[{_WORD_CHARACTERS}]+|\S"), 0))
+
 
-    return F.coalesce(F.exists(F.transform(phrases, folded), occurs), F.lit(False))
+def has_word(text: Column) -> Column:
+    """Whether `text` has more than signs and white space."""
+    return text.rlike(f"[{_WORD_CHARACTERS}]")
 
 
 def whole_word_pattern(words: list[str]) -> str:
     """A regular expression whose first group is one of the plain `words`, standing on its own."""
-    return f"(?<![{_WORD_CHARACTERS}])({'|'.join(words)})(?![{_WORD_CHARACTERS}])"
+    return rf"(?:\A|[^{_WORD_CHARACTERS}])({'|'.join(words)})(?![{_WORD_CHARACTERS}])"
+
+
+def _marked(text: Column) -> Column:
+    """`text` with 'S' wherever a phrase may start and 'E' wherever one may end.
+
+    A phrase occurs in a text exactly if the marked text contains the marked phrase.
+    """
+    return F.format_string("S%sE", F.regexp_replace(text, f"[^{_WORD_CHARACTERS}]", "E$0S"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.functions.cadence import reply_command
+from daybrief.operators.skew import as_lookup
 from daybrief.sources.mail import extract_message_text
 
 MAIL_QUARANTINE_SCHEMA = (
@@ -39,8 +40,8 @@ def read_replies(messages: DataFrame) -> DataFrame:
 
 
 def listed_senders(senders: DataFrame) -> DataFrame:
-    """The allowed addresses as (report_id, sender). They are lower-cased but otherwise taken as typed."""
-    return senders.select("report_id", F.lower("address").alias("sender"))
+    """The allowed addresses as distinct (report_id, sender), lower-cased but otherwise as typed."""
+    return as_lookup(senders.select("report_id", F.lower("address").alias("sender")).distinct())
 
 
 def allow_senders(replies: DataFrame, senders: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.functions.markup import NO_NEWS, news_item_html
-from daybrief.functions.phrases import mentions_any
+from daybrief.functions.phrases import mentions_any, phrase_list
 from daybrief.functions.prompts import NOT_RELEVANT, SUMMARY_SENTENCES, SUMMARY_TOKENS, article_prompt, is_relevant
 from daybrief.functions.text import article_text, first_sentences, trimmed
 from daybrief.operators.models import Model, ask_model
@@ -21,8 +21,9 @@ def with_article_text(selected: DataFrame, articles: DataFrame) -> DataFrame:
 
 
 def with_themes(rows: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Add the `themes` of each row's report; null without a subscription."""
-    return rows.join(subscriptions.select("report_id", "themes"), "report_id", "left")
+    """Add the `themes` of each row's report, as typed and as `theme_phrases`; null without a subscription."""
+    themes = subscriptions.select("report_id", "themes", phrase_list(F.col("themes")).alias("theme_phrases"))
+    return rows.join(themes, "report_id", "left")
 
 
 def judge_offline(rows: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def judge_offline(rows: DataFrame) -> DataFrame:
     An article is relevant if its title or text mentions a theme, and its opening sentences are its
     summary. Any other gets the refusal that a model would give.
     """
-    judged = rows.withColumn("relevant", mentions_any(F.col("themes"), F.col("title"), F.col("text")))
+    judged = rows.withColumn("relevant", mentions_any(F.col("theme_phrases"), "title", "text"))
     opening = first_sentences(F.col("text"), SUMMARY_SENTENCES)
     return judged.withColumn("summary", F.when(F.col("relevant"), opening).otherwise(NOT_RELEVANT))
 

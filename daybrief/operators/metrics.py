@@ -10,9 +10,10 @@ visitors still count once, so they are also what the incremental jobs store.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybrief.days import REPORT_PERIODS, DayRange, Periods
@@ -120,19 +121,32 @@ def rolling_period_values(
     if len(run_dates) == 1:
         return period_values(events, run_dates.last, periods, keys).withColumn("report_date", F.lit(run_dates.last))
     events = filter_days(events, periods.span(run_dates.first, run_dates.last))
-    report_dates = F.sequence(F.date_add("day", periods.newest), F.date_add("day", periods.oldest))
-    tallies = repeat_tallies(daily_tallies(events, F.col("event_date"), keys), "report_date", report_dates)
-    membership = periods.membership(F.col("day"), F.col("report_date"))
-    return metric_values(tallies.where(run_dates.holds(F.col("report_date"))), [*keys, "report_date"], membership)
+    values = rolling_values(daily_tallies(events, F.col("event_date"), keys), keys, asdict(periods))
+    return values.where(run_dates.holds(F.col("report_date")))
 
 
-def repeat_tallies(tallies: DataFrame, name: str, values: Column) -> DataFrame:
-    """Repeat daily tallies for each of `values`, such as the windows that hold their day.
+def rolling_values(daily: DataFrame, keys: Sequence[str], periods: Mapping[str, tuple[int, int]]) -> DataFrame:
+    """Like `metric_values`, for every `report_date` and its `periods` of (oldest, newest) days before it.
 
-    The days of each tally are brought together first, so `metric_values` does not shuffle the copies.
+    A visitor counts on the first of their days within a period. That makes all daily tallies
+    additive, so they are repeated for each report date only on their way into one sum.
     """
-    identity = [column for column in tallies.columns if column not in ("day", "n")]
-    return tallies.repartition(*identity).withColumn(name, F.explode(values))
+    visits = Window.partitionBy(*keys, "metric", "label", "visitor").orderBy("day")
+    offsets = [offset for period in periods.values() for offset in period]
+    aged = (
+        daily.withColumn("gap", F.datediff("day", F.lag("day").over(visits)))
+        .withColumn("age", F.explode(F.sequence(F.lit(min(offsets)), F.lit(max(offsets)))))
+        .withColumn("report_date", F.date_add("day", "age"))
+    )
+
+    def value(oldest: int, newest: int) -> Column:
+        counted_before = F.col("age") + F.col("gap") <= oldest
+        contribution = F.when(F.isnull("visitor"), F.col("n")).when(counted_before, 0).otherwise(1)
+        return F.sum(F.when(F.col("age").between(newest, oldest), contribution))
+
+    return aged.groupBy(*keys, "report_date", "metric", "label").agg(
+        *(value(*period).alias(name) for name, period in periods.items())
+    )
 
 
 def metrics_long(events: DataFrame, run_date: date, periods: Periods = REPORT_PERIODS) -> DataFrame:

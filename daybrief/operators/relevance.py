@@ -25,7 +25,7 @@ _BASE_RATE = "#all"
 
 
 def train_relevance(examples: DataFrame) -> DataFrame:
-    """(feature, weight) in log odds, from articles with their report's `themes` and the label `relevant`."""
+    """(feature, weight) in log odds, from articles with their report's themes and the label `relevant`."""
     counts = materialize(
         examples.select("relevant", F.explode(_features()).alias("feature"))
         .groupBy("feature")
@@ -54,7 +54,7 @@ def score_relevance(rows: DataFrame, weights: DataFrame, keys: list[str]) -> Dat
 
 
 def _features() -> Column:
-    themes, title, content = F.col("themes"), F.col("title"), F.col("content")
+    themes, title, content = F.col("theme_phrases"), F.col("title"), F.col("content")
     text = article_text(F.col("description"), content)
     theme_place = (
         F.when(mentions_any(themes, title, text), "#theme_in_text")

@@ -91,6 +91,15 @@ class OrderedGroups(NamedTuple):
         )
 
 
+def as_lookup(table: DataFrame) -> DataFrame:
+    """Prepare a table that was just grouped by a key for a join on that key with skewed rows.
+
+    Adaptive execution only splits a hot key if each side of the join has a shuffle of its own. Left
+    as it is, the table would reuse the shuffle of its grouping.
+    """
+    return table.hint("rebalance")
+
+
 def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop, without a shuffle, most of the rows whose `keys` are not in `wanted`.
 

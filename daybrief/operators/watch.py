@@ -7,14 +7,17 @@ or tried against each article in turn. Every step is an equi-join on a word, dom
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybrief.functions.phrases import is_word, marked, tokens
+from daybrief.functions.phrases import has_word, occurs, searchable, tokens
 from daybrief.functions.text import folded
 from daybrief.functions.urls import enclosing_domains, url_host
-from daybrief.operators.skew import Fold, screen, top_k, with_group_totals
+from daybrief.operators.skew import screen, top_k
 from daybrief.storage.scratch import materialize
 
 SEARCHED_FIELDS = ("title", "description", "content")
 
+# This many of the tokens that keywords share most are broadcast. Any other counts as rare.
+SHARED_TOKENS = 100_000
+
 _TERM = ["is_keyword", "term"]
 
 
@@ -46,13 +49,11 @@ class WatchIndex:
         entries = _as_terms(keywords, "keyword")
         if domains is not None:
             entries = entries.union(_as_terms(domains, "domain"))
+        entries = entries.distinct()
         if reports is not None:
             entries = entries.join(reports, "report_id", "left_semi")
-        self._follows = materialize(entries.distinct())
-
-        terms = self._follows.groupBy(*_TERM).agg(F.count("*").alias("followers"))
-        filed_keywords = _with_anchor(terms.where("is_keyword"))
-        self._terms = materialize(filed_keywords.unionByName(terms.where("not is_keyword"), allowMissingColumns=True))
+        self._follows = materialize(entries)
+        self._terms = materialize(_with_anchor(self._follows.groupBy(*_TERM).agg(F.count("*").alias("followers"))))
 
     @property
     def keywords(self) -> DataFrame:
@@ -94,19 +95,13 @@ class WatchIndex:
 
         Tokens travel as bare hashes to find the candidates, which the whole text then confirms.
         """
-        texts = [F.col(name) for name in SEARCHED_FIELDS]
-        keywords = self._terms.where("is_keyword").select(
-            "anchor", "pattern", F.col("term").alias("keyword"), F.col("followers").alias("keyword_followers")
-        )
-        article_tokens = articles.select("article_id", F.explode(tokens(*texts)).alias("token"))
+        keywords = self._terms.where("is_keyword").selectExpr("anchor", "term as keyword", "followers as keyword_followers")
+        texts = articles.withColumn("searchable", searchable(*SEARCHED_FIELDS)).drop(*SEARCHED_FIELDS)
+        article_tokens = texts.select("article_id", F.explode(tokens(F.col("searchable"))).alias("token"))
         anchors = article_tokens.select("article_id", F.xxhash64("token").alias("anchor"))
         candidates = screen(anchors, keywords, ["anchor"]).join(keywords, "anchor")
-        return (
-            articles.withColumn("marked_text", marked(*texts))
-            .join(candidates, "article_id")
-            .where(F.contains("marked_text", "pattern"))
-            .drop(*SEARCHED_FIELDS, "marked_text", "anchor", "pattern")
-        )
+        confirmed = texts.join(candidates, "article_id").where(occurs(F.col("keyword"), F.col("searchable")))
+        return confirmed.drop("searchable", "anchor")
 
 
 def _as_terms(entries: DataFrame, column: str) -> DataFrame:
@@ -114,13 +109,14 @@ def _as_terms(entries: DataFrame, column: str) -> DataFrame:
     return entries.select("report_id", is_keyword, folded(F.col(column)).alias("term")).dropna(subset="term")
 
 
-def _with_anchor(keywords: DataFrame) -> DataFrame:
+def _with_anchor(terms: DataFrame) -> DataFrame:
     """File each keyword under the word that it shares with the fewest others; failing words, a sign.
 
     Filed under its first word, 'st. ives' would be a candidate for every article with any 'st.'.
     """
     token = F.col("token")
-    choices = keywords.withColumn("token", F.explode(tokens(F.col("term"))))
-    choices = with_group_totals(choices, ["token"], ["term"], sharers=Fold(F.sum, F.lit(1)))
-    best = top_k(choices, ["term"], [is_word(token).desc(), F.asc("sharers"), F.length(token).desc(), token], 1)
-    return best.select(*keywords.columns, F.xxhash64(token).alias("anchor"), marked(F.col("term")).alias("pattern"))
+    choices = terms.withColumn("token", F.explode_outer(F.when(F.col("is_keyword"), tokens(F.col("term")))))
+    most_shared = choices.groupBy(token).count().orderBy(F.desc("count"), token).limit(SHARED_TOKENS)
+    preference = [has_word(token).desc(), F.asc_nulls_first("count"), F.length(token).desc(), token]
+    best = top_k(choices.join(F.broadcast(most_shared), "token", "left"), _TERM, preference, 1)
+    return best.select(*terms.columns, F.xxhash64(token).alias("anchor"))

@@ -1,8 +1,9 @@
 """Topics of the news that the reports follow."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +11,8 @@ from daybrief.functions.text import letter_runs
 from daybrief.operators.search import eligible_hits
 from daybrief.operators.watch import SEARCHED_FIELDS
 from daybrief.plans.news.selection import watch_index
-from daybrief.sources.inputs import Inputs, spread
-from daybrief.storage.files import empty_table
-from daybrief.storage.scratch import materialize
-
-TOPICS_SCHEMA = "article_id bigint, topic int, topic_words array<string>, topic_share double"
+from daybrief.sources.inputs import Inputs
+from daybrief.storage.scratch import cached, materialize
 
 # The model is a matrix of topics by words, so the vocabulary is what bounds its size.
 VOCABULARY_SIZE = 20_000
@@ -24,49 +22,47 @@ PASSES = 10
 
 
 def news_topics(spark: SparkSession, data_dir: str, *, n_topics: int = 12) -> DataFrame:
-    """The main topic of every article that is eligible for some report, named by its typical words.
+    """The `topic` of every article that is eligible for some report, and the `topic_words` that name it.
 
-    Topics are learned by latent Dirichlet allocation from the whole texts. `topic_share` is the part
-    of the article that its main topic explains. An article that shares no telling word with any
-    other has no topic and no row.
+    Topics are k-means clusters of the whole texts, in which rare words weigh more than common ones.
+    A topic is named by the words that set it apart from the average article.
     """
     inputs = Inputs(spark, data_dir)
     articles = inputs.read("articles")
     matched = articles.join(eligible_hits(articles, watch_index(inputs)).select("article_id").distinct(), "article_id")
-    documents = spread(materialize(matched.select("article_id", letter_runs(F.concat_ws(" ", *SEARCHED_FIELDS)).alias("words"))))
+    words = F.array_distinct(letter_runs(F.concat_ws(" ", *SEARCHED_FIELDS)))
+    documents = materialize(matched.select("article_id", words.alias("words")))
 
-    vocabulary = _telling_words(documents)
-    if not vocabulary:
-        return empty_table(spark, TOPICS_SCHEMA)
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(documents)
-    model = LDA(k=n_topics, maxIter=PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=0).fit(counts)
+    weights = _telling_words(documents)
+    if not weights:
+        return documents.selectExpr("article_id", "0 as topic", "cast(array() as array<string>) as topic_words")
+    vocabulary = list(weights)
+    stages = [
+        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="present"),
+        ElementwiseProduct(scalingVec=list(weights.values()), inputCol="present", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+    ]
+    vectors = PipelineModel(stages).transform(documents).select("article_id", "features")
+    with cached(vectors):
+        model = KMeans(k=n_topics, maxIter=PASSES, predictionCol="topic", seed=0).fit(vectors)
+        centres = np.array(model.clusterCenters())
+        average = np.average(centres, axis=0, weights=model.summary.clusterSizes[: len(centres)])
 
-    names = [[vocabulary[index] for index in topic.termIndices] for topic in model.describeTopics(NAMING_WORDS).collect()]
-    shares = F.col("shares")
-    topic = (F.array_position(shares, F.array_max(shares)) - 1).cast("int")
-    return (
-        model.transform(counts)
-        .select("article_id", vector_to_array(F.col("topicDistribution")).alias("shares"))
-        .select(
-            "article_id",
-            topic.alias("topic"),
-            F.get(F.lit(names), topic).alias("topic_words"),
-            F.array_max(shares).alias("topic_share"),
-        )
-        .where(F.col("topic_share") > 0)
-    )
+    names = [" ".join(vocabulary[index] for index in np.argsort(average - centre)[:NAMING_WORDS]) for centre in centres]
+    topic_words = F.split(F.get(F.lit(names), "topic"), " ")
+    return model.transform(vectors).select("article_id", "topic", topic_words.alias("topic_words"))
 
 
-def _telling_words(documents: DataFrame) -> list[str]:
-    """The most widespread words that are in several articles but not in most, without stop words."""
-    most_articles = max(2, COMMON_WORD_SHARE * documents.count())
+def _telling_words(documents: DataFrame) -> dict[str, float]:
+    """The inverse document frequency of the most widespread words that are in several articles but not in most."""
+    n_documents = documents.count()
     widespread = (
-        documents.select(F.explode(F.array_distinct("words")).alias("word"))
+        documents.select(F.explode("words").alias("word"))
         .groupBy("word")
         .count()
-        .where(F.col("count").between(2, most_articles))
-        .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
+        .where(F.col("count").between(2, COMMON_WORD_SHARE * n_documents))
         .orderBy(F.desc("count"), "word")
         .limit(VOCABULARY_SIZE)
     )
-    return [row.word for row in widespread.collect()]
+    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
+    return {word: np.log(n_documents / count) for word, count in widespread.collect() if word not in stop_words}

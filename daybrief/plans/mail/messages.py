@@ -34,7 +34,7 @@ def message_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     read = inputs.read("processed_messages").distinct().withColumn("is_read", F.lit(True))
-    listed = materialize(listed_senders(inputs.read("allowed_senders")).distinct()).withColumn("is_listed", F.lit(True))
+    listed = listed_senders(inputs.read("allowed_senders")).withColumn("is_listed", F.lit(True))
     rejection = (
         F.when(F.col("is_read"), "read")
         .when(F.isnull("is_listed"), "denied")

@@ -13,19 +13,21 @@ from daybrief.operators.dry_run import DRY_RUN_MODEL
 from daybrief.operators.models import Model
 from daybrief.operators.search import filter_recent
 from daybrief.operators.skew import screen
-from daybrief.plans.news.selection import selected_articles
+from daybrief.plans.news.selection import articles_to_judge, selected_articles
 from daybrief.sources.inputs import Inputs
-from daybrief.storage.batches import KeyedTable, latest_wins
+from daybrief.storage.batches import BatchLog
 from daybrief.storage.files import Location
 from daybrief.storage.scratch import materialize, output_folder
 
-SUMMARY_SCHEMA = "report_id bigint, article_id bigint, summary string, error string"
+SUMMARY_SCHEMA = """
+    report_id bigint, article_id bigint, position int, url string, title string, summary string, error string
+"""
 
 
 def article_prompts(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
     """The prompt for every selected article, for a model that takes its requests as a batch."""
     title, text = F.col("title"), F.col("text")
-    return selected_articles(Inputs(spark, data_dir), run_time).select(
+    return articles_to_judge(Inputs(spark, data_dir), run_time).select(
         *PAIR,
         article_part(title, text).alias("article_part"),
         article_prompt(F.col("themes"), title, text).alias("prompt"),
@@ -35,7 +37,7 @@ def article_prompts(spark: SparkSession, data_dir: str, *, run_time: datetime =
 
 def article_summaries(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
     """Every selected article judged by its report's themes and cut to two sentences, without a model."""
-    return judge_offline(selected_articles(Inputs(spark, data_dir), run_time)).select(*PAIR, "relevant", "summary")
+    return judge_offline(articles_to_judge(Inputs(spark, data_dir), run_time)).select(*PAIR, "relevant", "summary")
 
 
 def model_article_summaries(
@@ -50,7 +52,7 @@ def model_article_summaries(
 
     Answers and errors are stored in `summaries`, and a rerun repeats only the calls that failed.
     """
-    selected = selected_articles(Inputs(spark, data_dir), run_time)
+    selected = articles_to_judge(Inputs(spark, data_dir), run_time)
     summaries = stored_summaries(selected, run_time, model, output_folder(spark, out_dir))
     return summaries.select(*PAIR, "position", is_relevant(F.col("summary")).alias("relevant"), "summary", "error")
 
@@ -68,7 +70,7 @@ def news_brief(
     The judge is `model`, or by default the offline rule. Its answers are kept in `summaries`.
     """
     inputs = Inputs(spark, data_dir)
-    summaries = stored_summaries(selected_articles(inputs, run_time), run_time, model, output_folder(spark, out_dir))
+    summaries = stored_summaries(articles_to_judge(inputs, run_time), run_time, model, output_folder(spark, out_dir))
     digests = news_digest(summaries, inputs.read("subscriptions").select("report_id"))
     return digests.select("report_id", "n_articles", "n_items", "digest")
 
@@ -83,10 +85,16 @@ def news_brief_replay(spark: SparkSession, data_dir: str, *, run_time: datetime
 
 
 def stored_summaries(selected: DataFrame, run_time: datetime, model: Model | None, out: Location) -> DataFrame:
-    """Add `summary` and `error` to one run's selected articles, asking only about those not yet answered."""
-    location = out / "summaries" / as_utc(run_time).date().isoformat()
-    table = KeyedTable(location, SUMMARY_SCHEMA, latest_wins(*PAIR))
-    selected = materialize(selected)
-    unanswered = selected.join(table.read().dropna(subset="summary"), PAIR, "left_anti")
-    table.upsert(summarize_articles(unanswered, model))
-    return selected.join(table.read(), PAIR)
+    """One run's selected articles with their `summary` or `error`, asking only about those not yet answered.
+
+    Every attempt at a day's run stores all its articles as one batch, so the last batch is complete.
+    """
+    attempts = BatchLog(out / "summaries" / f"report_date={as_utc(run_time).date()}", SUMMARY_SCHEMA)
+    if attempts.batch_ids():
+        answers = attempts.read().groupBy(*PAIR).agg(F.max("summary").alias("summary"))
+        known = materialize(selected.join(answers, PAIR, "left"))
+        asked = summarize_articles(known.where(F.isnull("summary")).drop("summary"), model)
+        attempts.append(asked.unionByName(known.dropna(subset="summary"), allowMissingColumns=True))
+    else:
+        attempts.append(summarize_articles(selected, model))
+    return attempts.read_last()

@@ -13,7 +13,7 @@ from daybrief.functions.times import delay_micros, micros, utc_date
 from daybrief.functions.urls import outlet_name, url_key
 from daybrief.operators.metrics import daily_counts, filter_days, filter_event_name
 from daybrief.operators.search import eligible_hits, filter_published_on
-from daybrief.operators.skew import Fold, OrderedGroups, screen
+from daybrief.operators.skew import Fold, OrderedGroups, as_lookup, screen
 from daybrief.plans.news.selection import watch_index
 from daybrief.sources.inputs import Inputs
 from daybrief.storage.scratch import materialize
@@ -74,7 +74,7 @@ def coverage_traffic_correlation(spark: SparkSession, data_dir: str, *, days: Da
     sessions = daily_counts(filter_days(inputs.read("web_events"), days), SESSION_START)
     both = (
         inputs.read("subscriptions")
-        .join(materialize(sessions.groupBy("site_id").agg(_series("event_date").alias("y"))), "site_id", "left")
+        .join(as_lookup(sessions.groupBy("site_id").agg(_series("event_date").alias("y"))), "site_id", "left")
         .join(coverage.groupBy("report_id").agg(_series("day").alias("x")), "report_id", "left")
     )
 

@@ -13,7 +13,7 @@ from daybrief.operators.digests import PAIR, latest_answers, summarize_articles
 from daybrief.operators.models import Model
 from daybrief.operators.search import filter_recent
 from daybrief.operators.skew import Fold, screen, with_group_totals
-from daybrief.plans.news.selection import selected_articles
+from daybrief.plans.news.selection import articles_to_judge
 from daybrief.sources.inputs import Inputs
 from daybrief.sources.schemas import input_schema
 from daybrief.storage.batches import BatchLog
@@ -84,7 +84,7 @@ def model_call_resume(
             F.max_by("error", "reply_id").alias("last_error"),
         )
     )
-    history = selected_articles(inputs, run_time).join(calls, PAIR, "left").fillna(0, ["attempts", "answers"])
+    history = articles_to_judge(inputs, run_time).join(calls, PAIR, "left").fillna(0, ["attempts", "answers"])
     answered = summarize_articles(history.where(F.col("answers") == 0), model)
     answered = materialize(answered.select(*PAIR, "attempts", "last_error", "summary", "error"))
 

@@ -33,10 +33,14 @@ def watch_index(inputs: Inputs, reports: DataFrame | None = None) -> WatchIndex:
 
 
 def selected_articles(inputs: Inputs, run_time: datetime, reports: DataFrame | None = None) -> DataFrame:
-    """One run's page of articles for each of the `reports`, with all that it takes to judge them."""
+    """One run's page of articles for each of the `reports`, with their titles and texts."""
     recent = filter_recent(inputs.read("articles"), run_time)
-    selected = select_articles(eligible_hits(recent, watch_index(inputs, reports)))
-    return with_article_text(with_themes(selected, inputs.read("subscriptions")), recent)
+    return with_article_text(select_articles(eligible_hits(recent, watch_index(inputs, reports))), recent)
+
+
+def articles_to_judge(inputs: Inputs, run_time: datetime, reports: DataFrame | None = None) -> DataFrame:
+    """The `selected_articles`, each with the themes of its report."""
+    return with_themes(selected_articles(inputs, run_time, reports), inputs.read("subscriptions"))
 
 
 def article_search(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:

@@ -13,11 +13,10 @@ from daybrief.operators.comparison import TOP_LABELS, with_change
 from daybrief.operators.cover import greedy_cover
 from daybrief.operators.digests import PAIR, latest_verdicts
 from daybrief.operators.search import eligible_hits, filter_published_on, keywords_per_article
-from daybrief.operators.skew import top_k
+from daybrief.operators.skew import as_lookup, top_k
 from daybrief.operators.watch import articles_per_host
 from daybrief.plans.news.selection import watch_index
 from daybrief.sources.inputs import Inputs
-from daybrief.storage.scratch import materialize
 
 
 def keyword_yield(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +47,7 @@ def domain_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     articles, index = inputs.read("articles"), watch_index(inputs)
     entry = ["report_id", "domain"]
 
-    published = materialize(
+    published = as_lookup(
         articles_per_host(articles)
         .withColumn("domain", F.explode(enclosing_domains(F.col("host"))))
         .groupBy("domain")

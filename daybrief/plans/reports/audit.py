@@ -12,8 +12,8 @@ from daybrief.functions.cadence import cadence_days, normalize_cadence
 from daybrief.functions.events import PAGE_VIEW, SESSION_START
 from daybrief.functions.text import comma_list, trimmed, usable_entries
 from daybrief.operators.metrics import filter_days, filter_event_name
+from daybrief.operators.skew import as_lookup
 from daybrief.sources.inputs import Inputs
-from daybrief.storage.scratch import materialize
 
 
 def subscription_audit(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
@@ -32,7 +32,7 @@ def subscription_audit(spark: SparkSession, data_dir: str, *, run_date: date = R
     known = reduce(DataFrame.union, facts).groupBy("report_id").agg(F.collect_set("fact").alias("facts"))
 
     events = filter_days(inputs.read("web_events"), REPORT_PERIODS.span(run_date))
-    active_sites = materialize(filter_event_name(events, PAGE_VIEW, SESSION_START).select("site_id").distinct())
+    active_sites = as_lookup(filter_event_name(events, PAGE_VIEW, SESSION_START).select("site_id").distinct())
     reports = (
         inputs.read("subscriptions")
         .withColumn("is_subscribed", F.lit(True))

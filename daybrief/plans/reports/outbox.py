@@ -19,7 +19,7 @@ from daybrief.operators.search import filter_runs, hits_per_run, select_articles
 from daybrief.operators.sections import with_traffic_section
 from daybrief.plans.mail.cadence import apply_unread_mail
 from daybrief.plans.news.briefs import stored_summaries
-from daybrief.plans.news.selection import selected_articles, watch_index
+from daybrief.plans.news.selection import articles_to_judge, watch_index
 from daybrief.sources.inputs import Inputs
 from daybrief.storage.daily import DailyTable, publish_days
 from daybrief.storage.files import Location
@@ -63,7 +63,7 @@ def report_run(
 
     settings = apply_unread_mail(inputs, out)
     reports = materialize(due_reports(inputs.read("subscriptions"), settings, run_date))
-    summaries = stored_summaries(selected_articles(inputs, run_time, reports), run_time, model, out)
+    summaries = stored_summaries(articles_to_judge(inputs, run_time, reports), run_time, model, out)
     sections = with_traffic_section(reports, inputs.read("web_events"), DayRange(run_date, run_date), model)
     write_report_outbox(assemble_reports(sections, summaries.withColumn("report_date", F.lit(run_date))), out, [run_date])
     return outbox_table(out).read([run_date])
@@ -124,8 +124,7 @@ def assemble_reports(sections: DataFrame, summaries: DataFrame) -> DataFrame:
 
 def write_report_outbox(reports: DataFrame, out: Location, days: Sequence[date]) -> None:
     """Make `reports` the outbox of `days`, and only then mark those days as finished."""
-    table = outbox_table(out)
-    table.write(reports.select(*table.schema.names), days)
+    outbox_table(out).write(reports, days)
     for day in days:
         (_finished_days(out) / day.isoformat()).touch()
 

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Without this, a search response that repeats a JSON key is quarantined as unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A whole run generates more classes than the default cache holds, and streams repeat theirs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -47,6 +47,7 @@ class DailyTable:
 
         `rebalance` spends a shuffle on files of even size: small days get one, large days many.
         """
+        rows = rows.select(*self.schema.names)
         if rebalance:
             rows = rows.hint("rebalance", self.day_column)
         earlier_files = {day: self.folder(day).names() for day in self.days().intersection(days)}

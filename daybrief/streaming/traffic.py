@@ -11,7 +11,8 @@ from daybrief.functions.events import SESSION_START
 from daybrief.functions.sketches import visitor_sketch
 from daybrief.functions.times import is_late, utc_date, utc_moment
 from daybrief.operators.comparison import COMPARISON_TYPE, nest_comparison, top_compared
-from daybrief.operators.metrics import daily_tallies, filter_event_name, metric_values, repeat_tallies
+from daybrief.operators.metrics import daily_tallies, filter_event_name, metric_values, rolling_values
+from daybrief.operators.skew import as_lookup
 from daybrief.sources.inputs import Inputs
 from daybrief.storage.batches import BatchLog, KeyedTable, latest_wins
 from daybrief.storage.daily import DailyTable
@@ -66,11 +67,11 @@ def stream_metrics(spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP,
         late_events.append(batch.where(_came_late()), batch_id)
         days = store.add(daily_tallies(batch.where(~_came_late()), utc_date(F.col("event_ts"))), batch_id)
         starts = _shifted(days, range(1 - WINDOW_DAYS, 1))
-        tallies = repeat_tallies(store.read(_shifted(starts, range(WINDOW_DAYS))), "start_date", _window_starts())
-        metrics = metric_values(tallies.where(F.col("start_date").isin(*starts)), ["site_id", "start_date"])
-        start = F.col("start_date")
-        bounds = {"window_start": utc_moment(start), "window_end": utc_moment(F.date_add(start, WINDOW_DAYS))}
-        table.write(metrics.withColumns(bounds))
+        tallies = store.read(_shifted(starts, range(WINDOW_DAYS)))
+        metrics = rolling_values(tallies, ["site_id"], {"value": (WINDOW_DAYS - 1, 0)})
+        start, end = F.date_sub("report_date", WINDOW_DAYS - 1), F.date_add("report_date", 1)
+        windows = {"start_date": start, "window_start": utc_moment(start), "window_end": utc_moment(end)}
+        table.write(metrics.withColumns(windows).where(start.isin(*starts)))
 
     run_streams(out, pace, window_metrics=events.writeStream.foreachBatch(absorb))
     return table.read().drop("start_date")
@@ -133,12 +134,14 @@ def stream_traffic_comparison(
             .join(table.read(), "site_id", "left")
             .select("site_id", F.greatest("newest", "report_date").alias("report_date"))
         )
-        with cached(latest_days.hint("rebalance")) as sites:
+        with cached(as_lookup(latest_days)) as sites:
             # A site's day never moves back, so tallies that are already too old are not worth storing.
             store.add(in_periods(daily_tallies(batch, F.col("event_date")), sites), batch_id)
             report_dates = sites.agg(F.collect_set("report_date")).first()[0]
             tallies = store.read(day for report_date in report_dates for day in REPORT_PERIODS.span(report_date))
-            values = metric_values(in_periods(tallies, sites), ["site_id"], membership)
+            # Left as the join partitions them, all tallies of a large site would be added up by one task.
+            current = in_periods(tallies, sites).repartition("site_id", "metric", "label", "visitor")
+            values = metric_values(current, ["site_id"], membership)
             comparisons = nest_comparison(top_compared(values, ["site_id"]), ["site_id"])
             table.upsert(sites.join(comparisons, "site_id", "left"), batch_id)
 

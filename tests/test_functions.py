@@ -44,6 +44,10 @@ def random_texts(pieces, count, longest, seed=0):
     return ["".join(random.choices(pieces, k=random.randint(1, longest))) for _ in range(count)]
 
 
+def mentions(typed_phrases, *fields):
+    return phrases.mentions_any(phrases.phrase_list(typed_phrases), *fields)
+
+
 def test_white_space_is_what_python_strips():
     assert set(text.WHITE_SPACE) == set(filter(str.isspace, map(chr, range(sys.maxunicode))))
 
@@ -69,13 +73,13 @@ def test_article_text_falls_back_only_from_an_empty_description(check):
 def test_long_texts_are_read_to_their_end(evaluate):
     long_text = "word " * 200_000 + "harbour"
     assert evaluate(lambda value: text.first_sentences(value, 2), [long_text]) == [long_text]
-    assert evaluate(phrases.mentions_any, [(["Harbour"], long_text)], "array<string> string") == [True]
+    assert evaluate(mentions, [(["Harbour"], long_text)], "array<string> string") == [True]
     assert evaluate(cadence.reply_command, ["> quoted\n \n" * 100_000 + "daily"]) == ["DAILY"]
 
 
 def test_phrase_matching_agrees_with_a_regular_expression(evaluate):
-    pieces = ["a", "a", "S", "e", "É", "_", "1", "+", ".", " ", " ", "\\", "$", "😀", "\N{COMBINING ACUTE ACCENT}"]
-    cases = list(zip(random_texts(pieces, 20_000, 3), random_texts(pieces, 20_000, 14, seed=1)))
+    pieces = ["a", "a", "S", "e", "X", "É", "𠀀", "_", "1", "+", ".", " ", " ", "\\", "$", "😀", "\N{COMBINING ACUTE ACCENT}"]
+    cases = list(zip(random_texts(pieces, 25_000, 3), random_texts(pieces, 25_000, 14, seed=1)))
 
     def occurs(phrase, field):
         pattern = rf"(?<![\pL\pM\p{{Nd}}_]){regex.escape(phrase.strip().lower())}(?![\pL\pM\p{{Nd}}_])"
@@ -83,12 +87,12 @@ def test_phrase_matching_agrees_with_a_regular_expression(evaluate):
 
     expected = [occurs(*case) for case in cases]
     assert sum(expected) > 500
-    assert evaluate(lambda phrase, field: phrases.mentions_any(F.array(phrase), field), cases, "string string") == expected
+    assert evaluate(lambda phrase, field: mentions(F.array(phrase), field), cases, "string string") == expected
 
 
 def test_a_phrase_never_spans_two_fields(evaluate):
     cases = [(["old harbour"], "the old", "harbour"), (["old harbour"], None, "Old Harbour"), (None, "a", "a")]
-    assert evaluate(phrases.mentions_any, cases, "array<string> string string") == [False, True, False]
+    assert evaluate(mentions, cases, "array<string> string string") == [False, True, False]
 
 
 def test_url_key_cuts_only_the_query(check):
