@@ -72,10 +72,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
+    flag = f"--{parameter.name.replace('_', '-')}"
     if kind is Pace:
         command.add_argument("--interval", help="keep running, with a micro-batch this often, such as '5 minutes'")
         command.add_argument("--max-files", type=int, metavar="N", help="the most files in one micro-batch")
         command.add_argument("--disorder", type=_hours, metavar="HOURS", help="how far out of order rows may be read")
+    elif kind is bool:
+        command.add_argument(flag, action="store_true")
     else:
         reader, placeholder = _READERS[kind]
-        command.add_argument(f"--{parameter.name.replace('_', '-')}", type=reader, metavar=placeholder)
+        command.add_argument(flag, type=reader, metavar=placeholder)

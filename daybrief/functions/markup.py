@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from daybrief.functions.cadence import CADENCE_DAYS
+from daybrief.functions.narration import shown_label
 from daybrief.functions.text import or_empty
 
 # The layouts and fixed sentences that readers see.
@@ -12,8 +13,11 @@ NO_NEWS = "No relevant news articles today."
 TRAFFIC_SECTION = "<pre>%s</pre><br><b>AI Summary:</b><br>%s"
 NO_TRAFFIC = "No traffic was recorded for this site in the report period."
 NO_NARRATIVE = "<pre>%s</pre><br>The summary of this traffic could not be written: %s"
+CHART = "<h3>Top %s</h3><table>%s</table>"
+CHART_BAR = "<tr><td>%s</td><td><div style='width:%dpx;height:1em;background:steelblue'></div></td><td>%d</td></tr>"
+CHART_WIDTH = 300
 REPORT_BODY = (
-    "<html><body><h2>In the news</h2>%s<h2>Site traffic</h2>%s"
+    "<html><body><h2>In the news</h2>%s<h2>Site traffic</h2>%s%s"
     "<p>To change how often this report comes, reply with one of these words alone on the first line: "
     f"{', '.join(cadence.title() for cadence in CADENCE_DAYS)}.</p></body></html>"
 )
@@ -41,6 +45,22 @@ def traffic_html(tables: Column, narrative: Column, error: Column) -> Column:
     return F.printf(layout, escape_html(tables), escape_html(F.coalesce(narrative, error)))
 
 
-def report_html(news_html: Column, section_html: Column) -> Column:
-    """A whole report: the news, the traffic section and how to change the cadence."""
-    return F.format_string(REPORT_BODY, news_html, section_html)
+def charts_html(charts: Column) -> Column:
+    """A bar chart for each metric in a list of bars, as plain tables that need no images in a mail."""
+
+    def chart(metric: Column) -> Column:
+        bars = F.filter(charts, lambda bar: bar["metric"] == metric)
+        tallest = F.greatest(F.array_max(bars["value"]), F.lit(1))
+
+        def row(bar: Column) -> Column:
+            width = F.ceil(bar["value"] * CHART_WIDTH / tallest)
+            return F.format_string(CHART_BAR, escape_html(shown_label(bar)), width, bar["value"])
+
+        return F.format_string(CHART, metric, F.array_join(F.transform(bars, row), ""))
+
+    return F.array_join(F.transform(F.array_distinct(charts["metric"]), chart), "")
+
+
+def report_html(news_html: Column, section_html: Column, charts: Column) -> Column:
+    """A whole report: the news, the traffic section with its charts, and how to change the cadence."""
+    return F.format_string(REPORT_BODY, news_html, section_html, charts_html(charts))

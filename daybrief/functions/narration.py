@@ -1,7 +1,6 @@
 """A site's comparison in words.
 
-Each function takes the site's whole comparison: a short list of (metric, rank, label, value_now,
-value_prev, change) in report order.
+A comparison is a short list of (metric, rank, label, value_now, value_prev, change) in report order.
 """
 
 from pyspark.sql import Column
@@ -16,11 +15,16 @@ NO_LABEL = "(not set)"
 HIGHLIGHT_SENTENCE = "In %s, %s %s, a change of %.1f%%."
 
 
+def shown_label(row: Column) -> Column:
+    """A row's label as readers see it."""
+    return F.coalesce(row["label"], F.lit(NO_LABEL))
+
+
 def comparison_tables(comparison: Column) -> Column:
     """One headed text table per metric, separated by blank lines. Empty tables keep their heading."""
 
     def line(row: Column) -> Column:
-        return F.format_string(TABLE_ROW, _label(row), row["value_now"], row["value_prev"], row["change"])
+        return F.format_string(TABLE_ROW, shown_label(row), row["value_now"], row["value_prev"], row["change"])
 
     def table(metric: Column) -> Column:
         lines = F.transform(_rows_of(comparison, metric), line)
@@ -49,14 +53,10 @@ def offline_narrative(comparison: Column) -> Column:
     def sentence(row: Column) -> Column:
         change = row["change"]
         movement = F.when(change > 0, "rose").when(change < 0, "fell").otherwise("stayed level")
-        return F.format_string(HIGHLIGHT_SENTENCE, row["metric"], _label(row), movement, change)
+        return F.format_string(HIGHLIGHT_SENTENCE, row["metric"], shown_label(row), movement, change)
 
     return F.array_join(F.transform(highlights(comparison), sentence), " ")
 
 
 def _rows_of(comparison: Column, metric: Column) -> Column:
     return F.filter(comparison, lambda row: row["metric"] == metric)
-
-
-def _label(row: Column) -> Column:
-    return F.coalesce(row["label"], F.lit(NO_LABEL))

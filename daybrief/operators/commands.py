@@ -57,7 +57,8 @@ def accepted_commands(messages: DataFrame, senders: DataFrame) -> DataFrame:
 
 def latest_command(replies: DataFrame) -> DataFrame:
     """Per report, the last `command` in mailbox order and its message_id. Other mail clears nothing."""
-    last = replies.dropna(subset="command").groupBy("report_id").agg(F.max(F.struct("message_id", "command")).alias("last"))
+    commands = replies.dropna(subset="command")
+    last = commands.groupBy("report_id").agg(F.max(F.struct("message_id", "command")).alias("last"))
     return last.select("report_id", "last.command", "last.message_id")
 
 

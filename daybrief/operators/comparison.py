@@ -60,7 +60,9 @@ def nest_charts(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _nest(bars, keys, "charts", CHART_FIELDS, CHARTED_METRICS)
 
 
-def _nest(ranked: DataFrame, keys: Sequence[str], name: str, fields: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+def _nest(
+    ranked: DataFrame, keys: Sequence[str], name: str, fields: Sequence[str], metrics: Sequence[str]
+) -> DataFrame:
     """Collect ranked rows by metric and rank. The limit on the rank bounds the list."""
     place = F.array_position(F.lit(list(metrics)), F.col("metric"))
     entries = F.collect_list(F.struct(place, "rank", F.struct(*fields).alias("entry")))

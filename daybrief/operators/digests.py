@@ -1,7 +1,5 @@
 """Judging and summarising selected articles, and joining the summaries into digests."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

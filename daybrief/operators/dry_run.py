@@ -21,7 +21,7 @@ def _complete(prompts: list[str], max_tokens: int) -> list[str]:
 
 def _summarise(themes: str, title: str, text: str) -> str:
     article = f"{title}\n{text}".lower()
-    if not any(theme and theme in article for theme in themes.lower().split("; ")):
+    if not any(theme and theme.strip() in article for theme in themes.lower().split("; ")):
         return NOT_RELEVANT
     return " ".join(re.split(r"(?<=[.!?])\s+", text.strip() or title)[:SUMMARY_SENTENCES])
 

@@ -42,13 +42,14 @@ def forecast_counts(daily: DataFrame, horizon: DayRange) -> DataFrame:
     usual, calm = F.col("usual"), F.col("calm")
     weight = F.when(is_past, F.pow(DAILY_DECAY, F.datediff(F.lit(horizon.first), day)))
     weekend_or_not = Window.partitionBy("site_id", F.col("weekday") >= 5)
+    same_weekday = Window.partitionBy("site_id", "weekday")
     return (
         series.withColumn("usual", F.median(F.when(is_past & (n > 0), n)).over(site))
         # A one-day spike says little about the next days, so it is cut to what growth and chance explain.
         .withColumn("calm", F.when(is_past, F.least(n, F.ceil(2 * usual + 3 * F.sqrt(usual)))))
         .withColumn("mean", F.avg(calm).over(site))
         .withColumn("rhythm", _shrunk_ratio(weekend_or_not, F.lit(1.0), WEEKEND_PRIOR_VIEWS))
-        .withColumn("rhythm", _shrunk_ratio(Window.partitionBy("site_id", "weekday"), F.col("rhythm"), WEEKDAY_PRIOR_VIEWS))
+        .withColumn("rhythm", _shrunk_ratio(same_weekday, F.col("rhythm"), WEEKDAY_PRIOR_VIEWS))
         .withColumn("level", _stable_sum(weight * calm, site) / _stable_sum(weight * F.col("rhythm"), site))
         .where(~is_past)
         .select("site_id", day, n, (F.col("level") * F.col("rhythm")).alias("forecast"))

@@ -20,6 +20,8 @@ from daybrief.days import REPORT_PERIODS, DayRange, Periods
 from daybrief.functions.events import PAGE_VIEW, SESSION_START, event_param, source_label
 from daybrief.operators.skew import SLICE, Fold, OrderedGroups
 
+DAILY_TALLY_SCHEMA = "site_id bigint, day date, metric string, label string, visitor string, n bigint"
+
 # Group by these as well to keep apart the source and medium pairs that share a label.
 SOURCE_PAIR = ("source", "medium")
 

@@ -61,4 +61,5 @@ def _features() -> Column:
         .when(mentions_any(themes, content), "#theme_in_content")
         .otherwise("#no_theme")
     )
-    return F.concat(F.array(F.lit(_BASE_RATE), theme_place), F.array_distinct(letter_runs(F.concat_ws(" ", title, text))))
+    words = F.array_distinct(letter_runs(F.concat_ws(" ", title, text)))
+    return F.concat(F.array(F.lit(_BASE_RATE), theme_place), words)

@@ -25,7 +25,9 @@ def narrate_trends(sites: DataFrame, model: Model | None = None) -> DataFrame:
     return ask_model(sites, prompt, model, NARRATIVE_TOKENS).withColumnRenamed("answer", "narrative")
 
 
-def with_traffic_section(reports: DataFrame, events: DataFrame, days: DayRange, model: Model | None = None) -> DataFrame:
+def with_traffic_section(
+    reports: DataFrame, events: DataFrame, days: DayRange, model: Model | None = None
+) -> DataFrame:
     """Add has_traffic, comparison, charts and section_html for each report's site_id and report_date.
 
     `days` must span the report dates. The events are scanned once, without those of sites that no

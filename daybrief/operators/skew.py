@@ -108,6 +108,8 @@ def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
     digest = F.xxhash64(*keys)
     word = F.pmod(digest, F.lit(SCREEN_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(digest, 58).cast("int"))
+    # Equal numbers of different types have different hashes, so the wanted keys take the rows' types.
+    wanted = wanted.select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")

@@ -95,7 +95,9 @@ class WatchIndex:
 
         Tokens travel as bare hashes to find the candidates, which the whole text then confirms.
         """
-        keywords = self._terms.where("is_keyword").selectExpr("anchor", "term as keyword", "followers as keyword_followers")
+        keywords = self._terms.where("is_keyword").select(
+            "anchor", F.col("term").alias("keyword"), F.col("followers").alias("keyword_followers")
+        )
         texts = articles.withColumn("searchable", searchable(*SEARCHED_FIELDS)).drop(*SEARCHED_FIELDS)
         article_tokens = texts.select("article_id", F.explode(tokens(F.col("searchable"))).alias("token"))
         anchors = article_tokens.select("article_id", F.xxhash64("token").alias("anchor"))

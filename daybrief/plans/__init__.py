@@ -30,7 +30,7 @@ from daybrief.plans.news.selection import (
 )
 from daybrief.plans.news.stories import dedup_by_url, story_groups
 from daybrief.plans.news.watch_lists import domain_yield, keyword_cover, keyword_trends, keyword_yield
-from daybrief.plans.reports.audit import subscription_audit
+from daybrief.plans.reports.audit import sender_list_audit, subscription_audit
 from daybrief.plans.reports.outbox import outbox_deliveries, report_backfill, report_run
 from daybrief.plans.reports.schedule import due_calendar, search_requests
 from daybrief.plans.traffic.comparisons import (
@@ -108,6 +108,7 @@ __all__ = [
     "report_backfill",
     "report_run",
     "search_requests",
+    "sender_list_audit",
     "sessions_by_source",
     "story_groups",
     "subscription_audit",

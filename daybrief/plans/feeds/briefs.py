@@ -7,8 +7,8 @@ from daybrief.functions.text import article_text
 from daybrief.operators.digests import news_digest, summarize_articles, with_themes
 from daybrief.operators.models import Model
 from daybrief.operators.search import first_per_url
-from daybrief.plans.feeds.ingest import quarantine_responses
-from daybrief.sources.feeds import GOOD, parse_responses, scan_article_feed
+from daybrief.plans.feeds.ingest import scan_with_quarantine
+from daybrief.sources.feeds import accepted_entries, good_responses
 from daybrief.sources.inputs import Inputs
 from daybrief.storage.scratch import materialize, output_folder
 
@@ -22,13 +22,11 @@ def feed_news_brief(
     `feed_quarantine`: a failed search must not be reported as a day without news.
     """
     inputs = Inputs(spark, data_dir)
-    responses = inputs.read("feed_responses")
-    quarantine_responses(responses, output_folder(spark, out_dir))
-
-    entries = scan_article_feed(responses).withColumn("text", article_text(F.col("description"), F.col("content")))
+    feed = scan_with_quarantine(inputs.read("feed_responses"), output_folder(spark, out_dir))
+    entries = accepted_entries(feed).withColumn("text", article_text(F.col("description"), F.col("content")))
     unique = first_per_url(entries, ["response_id"], [F.asc("position")])
     summaries = summarize_articles(with_themes(unique, inputs.read("subscriptions")), model)
     if model is not None:
         summaries = materialize(summaries)
-    good_responses = parse_responses(responses).where(F.col("outcome") == GOOD).select("response_id", "report_id")
-    return news_digest(summaries, good_responses).select("response_id", "report_id", "n_articles", "n_items", "digest")
+    digests = news_digest(summaries, good_responses(feed))
+    return digests.select("response_id", "report_id", "n_articles", "n_items", "digest")

@@ -7,21 +7,21 @@ from daybrief.operators.search import first_per_url, newest_per_url
 from daybrief.sources.feeds import (
     FEED_ARTICLE_SCHEMA,
     FEED_QUARANTINE_SCHEMA,
+    accepted_entries,
     read_response_files,
-    rejected_feed_rows,
+    rejected_entries,
     scan_article_feed,
 )
 from daybrief.sources.inputs import Inputs
 from daybrief.storage.batches import BatchLog, KeyedTable, latest_wins
 from daybrief.storage.files import Location
-from daybrief.storage.scratch import output_folder
+from daybrief.storage.scratch import materialize, output_folder
 
 ARTICLE_STORE_SCHEMA = """
     url_key string, article_id bigint, url string, title string, description string,
     published_at timestamp, action string, merge_id bigint
 """
 
-_ENTRY = ["response_id", "position"]
 _VERSION = ["url", "title", "description", "published_at"]
 
 
@@ -35,9 +35,9 @@ def feed_ingest(
     """
     responses = read_response_files(spark, json_dir) if json_dir else Inputs(spark, data_dir).read("feed_responses")
     out = output_folder(spark, out_dir)
-    quarantine_responses(responses, out)
     articles = BatchLog(out / "feed_articles", FEED_ARTICLE_SCHEMA)
-    articles.append(scan_article_feed(responses.join(articles.read(), "response_id", "left_anti")))
+    new_responses = responses.join(articles.read().select("response_id").distinct(), "response_id", "left_anti")
+    articles.append(accepted_entries(scan_with_quarantine(new_responses, out)))
     return articles.read()
 
 
@@ -49,14 +49,13 @@ def feed_article_merge(spark: SparkSession, data_dir: str, *, out_dir: str | Non
     written, in one step, so a stop leaves the old state or the new.
     """
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    responses = inputs.read("feed_responses")
     store = KeyedTable(out / "article_store", ARTICLE_STORE_SCHEMA, latest_wins("url_key"))
     indexed = newest_per_url(inputs.read("articles"), ["article_id", *_VERSION])
     store.seed(indexed.withColumns({"action": F.lit("kept"), "merge_id": F.lit(None).cast("long")}))
-    quarantine_responses(responses, out)
 
+    feed = scan_with_quarantine(inputs.read("feed_responses"), out)
     newest_first = [F.desc_nulls_last("published_at"), F.desc("response_id"), F.asc("position")]
-    incoming = first_per_url(scan_article_feed(responses), [], newest_first)
+    incoming = first_per_url(accepted_entries(feed), [], newest_first)
     # Inside a struct, a missing time compares as equal to another and as earlier than any real one.
     stored = store.read().select("url_key", "article_id", F.struct("published_at").alias("stored"))
     action = F.when(F.isnull("stored"), "inserted").when(F.struct("published_at") >= F.col("stored"), "updated")
@@ -68,6 +67,9 @@ def feed_article_merge(spark: SparkSession, data_dir: str, *, out_dir: str | Non
     return store.read().select("url_key", "article_id", *_VERSION, this_action.alias("action"))
 
 
-def quarantine_responses(responses: DataFrame, out: Location) -> None:
-    """Set bad responses and rejected entries aside in `feed_quarantine`, each once and with its reason."""
-    BatchLog(out / "feed_quarantine", FEED_QUARANTINE_SCHEMA).append_new(rejected_feed_rows(responses), _ENTRY)
+def scan_with_quarantine(responses: DataFrame, out: Location) -> DataFrame:
+    """The scanned feed, after its bad responses and rejected entries were added to `feed_quarantine`, each once."""
+    feed = materialize(scan_article_feed(responses))
+    quarantine = BatchLog(out / "feed_quarantine", FEED_QUARANTINE_SCHEMA)
+    quarantine.append_new(rejected_entries(feed), ["response_id", "position"])
+    return feed

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daybrief.days import as_utc
 from daybrief.defaults import RUN_DATE
+from daybrief.functions.numbers import exact
 from daybrief.functions.text import letter_runs
 from daybrief.operators.digests import PAIR, latest_verdicts, with_themes
 from daybrief.operators.relevance import WEIGHTS_SCHEMA, score_relevance, train_relevance
@@ -49,21 +50,24 @@ def keyword_suggestions(spark: SparkSession, data_dir: str, *, k: int = 5) -> Da
     titles = inputs.read("articles").select("article_id", "title")
     judged = materialize(latest_verdicts(inputs.read("model_replies")).join(titles, "article_id"))
     relevant, other = F.count_if("relevant"), F.count_if(~F.col("relevant"))
-    totals = materialize(judged.groupBy("report_id").agg(relevant.alias("all_relevant"), other.alias("all_other")))
+    watched = clean_list(inputs.read("watch_keywords"), "keyword").withColumnRenamed("keyword", "word")
     words = (
         judged.withColumn("word", F.explode(F.array_distinct(letter_runs(F.col("title")))))
         .groupBy("report_id", "word")
         .agg(relevant.alias("n_relevant"), other.alias("n_other"))
         .where(F.col("n_relevant") >= 2)
-        .join(clean_list(inputs.read("watch_keywords"), "keyword").toDF("report_id", "word"), ["report_id", "word"], "left_anti")
-        .join(totals, "report_id")
+        .join(watched, ["report_id", "word"], "left_anti")
     )
 
-    with_word, without_word = F.col("n_relevant") + 1, F.col("n_other") + 1
-    numerator = with_word.cast("decimal(12,0)") * (F.col("all_other") + 2)
-    denominator = without_word.cast("decimal(12,0)") * (F.col("all_relevant") + 2)
     # Within a report the scores are ordered like this ratio, whose 25 decimals tell any two apart.
-    ratio = with_word.cast("decimal(24,12)") / without_word.cast("decimal(12,0)")
-    ranked = top_k(words.where(numerator > denominator), ["report_id"], [ratio.desc(), F.asc("word")], k)
+    in_relevant, in_other = F.col("n_relevant") + 1, F.col("n_other") + 1
+    ratio = in_relevant.cast("decimal(24,12)") / in_other.cast("decimal(12,0)")
+    totals = judged.groupBy("report_id").agg(relevant.alias("all_relevant"), other.alias("all_other"))
+    best = top_k(words, ["report_id"], [ratio.desc(), F.asc("word")], k).join(totals, "report_id")
+
+    numerator = exact(in_relevant) * (F.col("all_other") + 2)
+    denominator = exact(in_other) * (F.col("all_relevant") + 2)
     score = numerator.cast("double") / denominator.cast("double")
-    return ranked.select("report_id", "rank", "word", "n_relevant", "n_other", score.alias("score"))
+    return best.where(numerator > denominator).select(
+        "report_id", "rank", "word", "n_relevant", "n_other", score.alias("score")
+    )

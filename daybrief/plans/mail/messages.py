@@ -61,7 +61,10 @@ def missed_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs, body = Inputs(spark, data_dir), F.col("body")
     decoded = extract_message_text(inputs.read_spread("raw_messages")).select(
-        "message_id", "report_id", "sender", reply_command(body).alias("command"), mentioned_cadence(body).alias("wanted")
+        "message_id",
+        *SENDER_KEY,
+        reply_command(body).alias("command"),
+        mentioned_cadence(body).alias("wanted"),
     )
     mentions = materialize(allow_senders(decoded.dropna(subset="wanted"), inputs.read("allowed_senders")).distinct())
     last_accepted = Fold(F.max, F.when(F.isnotnull("command"), F.col("message_id")))

@@ -28,29 +28,19 @@ def article_referrals(spark: SparkSession, data_dir: str, *, credit_hours: int =
     article is carried forward. So a session meets one article, however many the outlet published.
     """
     inputs = Inputs(spark, data_dir)
-    referrer = ["site_id", "outlet"]
+    credit = micros(timedelta(hours=credit_hours))
     articles = materialize(
         eligible_hits(inputs.read("articles").dropna(subset="published_at"), watch_index(inputs))
         .groupBy("report_id", outlet_name(F.col("host")).alias("outlet"), F.col("published_at").alias("moment"))
         .agg(F.min("article_id").alias("article_id"))
     )
-    sites = inputs.read("subscriptions").select("report_id", "site_id")
-    audiences = materialize(articles.select("report_id", "outlet").distinct().join(sites, "report_id"))
-
-    starts = filter_event_name(inputs.read("web_events"), SESSION_START)
-    sessions = (
-        screen(starts.withColumn("outlet", outlet_name(F.col("traffic_source.source"))), audiences, referrer)
-        .groupBy(*referrer, F.col("event_ts").alias("moment"), "user_pseudo_id")
-        .agg(F.count("*").alias("sessions"))
-        .join(audiences, referrer)
-        .drop("site_id")
-    )
+    sessions = _referred_sessions(inputs, articles, credit)
 
     # At the same instant the article comes first, as it has no count of sessions.
     timeline = OrderedGroups(["report_id", "outlet"], [F.asc("moment"), F.asc("sessions"), F.asc("user_pseudo_id")])
     latest_article = Fold(F.max, F.when(F.isnotnull("article_id"), F.struct("moment", "article_id")))
     merged = timeline.slice(articles.unionByName(sessions, allowMissingColumns=True))
-    is_fresh = delay_micros(F.col("latest.moment"), F.col("moment")) <= micros(timedelta(hours=credit_hours))
+    is_fresh = delay_micros(F.col("latest.moment"), F.col("moment")) <= credit
     return (
         timeline.with_running(merged, "latest", latest_article)
         .where(F.isnotnull("sessions") & is_fresh)
@@ -59,6 +49,29 @@ def article_referrals(spark: SparkSession, data_dir: str, *, credit_hours: int =
     )
 
 
+def _referred_sessions(inputs: Inputs, articles: DataFrame, credit_micros: int) -> DataFrame:
+    """Session starts per outlet, moment and user, for each report with an article that could earn them that day."""
+    referral = ["site_id", "outlet", "day"]
+    published = F.col("moment")
+    expiry = F.timestamp_micros(F.unix_micros(published) + credit_micros)
+    credited_days = F.sequence(utc_date(published), utc_date(expiry))
+    open_days = materialize(
+        articles.select("report_id", "outlet", F.explode(credited_days).alias("day"))
+        .distinct()
+        .join(inputs.read("subscriptions").select("report_id", "site_id"), "report_id")
+    )
+    starts = filter_event_name(inputs.read("web_events"), SESSION_START).withColumns(
+        {"outlet": outlet_name(F.col("traffic_source.source")), "day": utc_date(F.col("event_ts"))}
+    )
+    return (
+        screen(starts, open_days, referral)
+        .groupBy(*referral, F.col("event_ts").alias("moment"), "user_pseudo_id")
+        .agg(F.count("*").alias("sessions"))
+        .join(open_days, referral)
+        .drop("site_id", "day")
+    )
+
+
 def coverage_traffic_correlation(spark: SparkSession, data_dir: str, *, days: DayRange = LAST_FOUR_WEEKS) -> DataFrame:
     """Per report, Pearson's correlation of its daily news coverage with its site's daily sessions.
 

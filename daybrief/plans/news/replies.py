@@ -54,7 +54,8 @@ def model_call_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("reply_id") > F.col("first_answer")).alias("n_repeats"),
         )
     )
-    return daily.withColumn("calls_to_date", F.sum("n_calls").over(Window.partitionBy("report_id").orderBy("call_date")))
+    days_so_far = Window.partitionBy("report_id").orderBy("call_date")
+    return daily.withColumn("calls_to_date", F.sum("n_calls").over(days_so_far))
 
 
 def model_call_resume(

@@ -85,9 +85,9 @@ def cadence_catch_up_news(spark: SparkSession, data_dir: str, *, run_time: datet
     longest = reports.agg(F.max("lookback_days")).first()[0] or 1
     articles = filter_recent(inputs.read("articles"), run_time, timedelta(days=longest))
     age = delay_micros(F.col("published_at"), F.lit(run_time))
-    hits = eligible_hits(articles, watch_index(inputs, reports)).join(reports, "report_id")
-    in_reach = hits.where(age <= F.col("lookback_days") * DAY_MICROS)
-    return select_articles(in_reach, ["report_id", "lookback_days"]).select(
+    # Pages run from new to old, so the page of a shorter lookback is the start of that of the longest.
+    pages = select_articles(eligible_hits(articles, watch_index(inputs, reports))).join(reports, "report_id")
+    return pages.where(age <= F.col("lookback_days") * DAY_MICROS).select(
         "report_id",
         "position",
         "lookback_days",

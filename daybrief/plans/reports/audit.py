@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from daybrief.days import REPORT_PERIODS
 from daybrief.defaults import RUN_DATE
+from daybrief.functions.addresses import is_deliverable, sender_address
 from daybrief.functions.cadence import cadence_days, normalize_cadence
 from daybrief.functions.events import PAGE_VIEW, SESSION_START
+from daybrief.functions.numbers import zero_fill
 from daybrief.functions.text import comma_list, trimmed, usable_entries
+from daybrief.operators.commands import SENDER_KEY, read_replies
 from daybrief.operators.metrics import filter_days, filter_event_name
-from daybrief.operators.skew import as_lookup
+from daybrief.operators.skew import as_lookup, screen
 from daybrief.sources.inputs import Inputs
 
 
@@ -52,3 +55,25 @@ def subscription_audit(spark: SparkSession, data_dir: str, *, run_date: date = R
     found = F.array(*(F.when(applies, problem) for problem, applies in checks.items()))
     problems = F.when(F.col("is_subscribed"), found).otherwise(F.lit(["not_subscribed"]))
     return reports.select("report_id", F.explode(problems).alias("problem")).dropna(subset="problem")
+
+
+def sender_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allowed senders who are locked out, because their entry has a display name or stray white space.
+
+    Senders must equal an entry as it was typed. For each `address` that a report lists only in such a
+    form, `typed_as` shows one of the entries and `n_denied` counts the commands that it has cost.
+    """
+    inputs, typed = Inputs(spark, data_dir), F.col("address")
+    locked_out = (
+        inputs.read("allowed_senders")
+        .withColumn("sender", sender_address(typed))
+        .where(is_deliverable(F.col("sender")))
+        .groupBy(*SENDER_KEY)
+        .agg(F.min(typed).alias("typed_as"), F.bool_or(F.lower(typed) == F.col("sender")).alias("has_working_entry"))
+        .where(~F.col("has_working_entry"))
+    )
+    messages = screen(inputs.read_spread("raw_messages"), locked_out, ["report_id"])
+    commands = read_replies(messages).groupBy(*SENDER_KEY).agg(F.count("command").alias("n_denied"))
+    return locked_out.join(commands, SENDER_KEY, "left").select(
+        "report_id", F.col("sender").alias("address"), "typed_as", zero_fill(F.col("n_denied")).alias("n_denied")
+    )

@@ -1,7 +1,7 @@
 WITH days AS (
     SELECT report_id,
-           coalesce(upper(regexp_extract(cadence, '(?s)[^\t-\r\x1c-\x1f\x85\pZ](.*[^\t-\r\x1c-\x1f\x85\pZ])?')), 'DAILY')
-               AS cadence,
+           coalesce(upper(regexp_extract(cadence, '(?s)[^\t-\r\x1c-\x1f\x85\pZ](.*[^\t-\r\x1c-\x1f\x85\pZ])?')),
+                    'DAILY') AS cadence,
            DATE '2024-01-16' + unnest(range(28))::INTEGER AS report_date
     FROM subscriptions LEFT JOIN cadence_settings USING (report_id)
 ), flagged AS (

@@ -64,8 +64,9 @@ def report_run(
     settings = apply_unread_mail(inputs, out)
     reports = materialize(due_reports(inputs.read("subscriptions"), settings, run_date))
     summaries = stored_summaries(articles_to_judge(inputs, run_time, reports), run_time, model, out)
-    sections = with_traffic_section(reports, inputs.read("web_events"), DayRange(run_date, run_date), model)
-    write_report_outbox(assemble_reports(sections, summaries.withColumn("report_date", F.lit(run_date))), out, [run_date])
+    summaries = summaries.withColumn("report_date", F.lit(run_date))
+    finished = assemble_reports(reports, summaries, inputs.read("web_events"), DayRange(run_date, run_date), model)
+    write_report_outbox(finished, out, [run_date])
     return outbox_table(out).read([run_date])
 
 
@@ -76,15 +77,16 @@ def report_backfill(
     days: DayRange = LAST_FORTNIGHT,
     run_hour: time = REPORT_HOUR,
     days_per_step: int = 14,
+    redo: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Build the reports that were due on `days` into the `outbox`, by the stored settings and offline rules.
 
-    Days that a run or an earlier backfill has finished are left alone. The others are built
-    `days_per_step` at a time from one scan of the inputs, and a stop costs at most one such step.
+    Days that a run or an earlier backfill has finished are left alone, unless `redo` is set. The others
+    are built `days_per_step` at a time from one scan of the inputs, so a stop costs at most one step.
     """
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    finished = set(_finished_days(out).names())
+    finished = set() if redo else set(_finished_days(out).names())
     missing = [day for day in days if day.isoformat() not in finished]
     for start in range(0, len(missing), days_per_step):
         step = missing[start : start + days_per_step]
@@ -111,13 +113,16 @@ def outbox_deliveries(
     return publish_days(deliveries, output_folder(spark, out_dir) / "deliveries", "report_date", [run_date])
 
 
-def assemble_reports(sections: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Join dated reports that have their traffic section with the digests of their `summaries`."""
-    digests = news_digest(summaries, sections.select(*_EDITION)).select(*_EDITION, F.col("digest").alias("news_html"))
+def assemble_reports(
+    reports: DataFrame, summaries: DataFrame, events: DataFrame, days: DayRange, model: Model | None = None
+) -> DataFrame:
+    """Give each of the due `reports`, all dated within `days`, its news digest, traffic section and body."""
+    digests = news_digest(summaries, reports.select(*_EDITION)).select(*_EDITION, F.col("digest").alias("news_html"))
+    sections = with_traffic_section(reports, events, days, model)
     return sections.join(digests, _EDITION).withColumns(
         {
             "recipients": comma_list(F.col("recipients")),
-            "body": report_html(F.col("news_html"), F.col("section_html")),
+            "body": report_html(F.col("news_html"), F.col("section_html"), F.col("charts")),
         }
     )
 
@@ -147,4 +152,4 @@ def _past_reports(inputs: Inputs, days: Sequence[date], run_hour: time) -> DataF
     hits = hits_per_run(articles, watch_index(inputs, reports), span, run_hour)
     selected = select_articles(hits, _EDITION).join(reports, _EDITION, "left_semi")
     summaries = summarize_articles(with_article_text(with_themes(selected, subscriptions), articles))
-    return assemble_reports(with_traffic_section(reports, inputs.read("web_events"), span), summaries)
+    return assemble_reports(reports, summaries, inputs.read("web_events"), span)

@@ -57,9 +57,11 @@ def traffic_movers(spark: SparkSession, data_dir: str, *, run_date: date = RUN_D
     """Each site's largest rises and drops per metric, which a ranking by current value can hide."""
     values = with_change(period_values(Inputs(spark, data_dir).read("web_events"), run_date))
     delta = F.col("value_now") - F.col("value_prev")
-    moved = values.where(delta != 0).withColumns({"delta": delta, "direction": F.when(delta > 0, "up").otherwise("down")})
-    ranked = top_k(moved, ["site_id", "metric", "direction"], [F.abs("delta").desc(), F.asc_nulls_last("label")], k)
-    return ranked.select("site_id", "metric", "direction", "rank", "label", "value_now", "value_prev", "delta", "change")
+    direction = F.when(delta > 0, "up").otherwise("down")
+    moved = values.where(delta != 0).withColumns({"delta": delta, "direction": direction})
+    keys = ["site_id", "metric", "direction"]
+    ranked = top_k(moved, keys, [F.abs("delta").desc(), F.asc_nulls_last("label")], k)
+    return ranked.select(*keys, "rank", "label", "value_now", "value_prev", "delta", "change")
 
 
 def all_sites_comparison(

@@ -25,13 +25,10 @@ DOMINANT_SHARE = 0.015
 def approx_users_by_country(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Estimated visitors per period and country: for each site, and under a null site_id for all together."""
     sessions = filter_event_name(flatten_events(Inputs(spark, data_dir).read("web_events")), SESSION_START)
-    per_site = (
-        tag_periods(sessions, run_date)
-        .groupBy("site_id", "period", "country")
-        .agg(visitor_sketch(F.col("user_pseudo_id")).alias("sketch"))
-    )
-    levels = per_site.groupingSets([("site_id", "period", "country"), ("period", "country")], "site_id", "period", "country")
-    return levels.agg(estimated_visitors(F.col("sketch")).alias("users"))
+    per_site, overall = ["site_id", "period", "country"], ["period", "country"]
+    sketch = visitor_sketch(F.col("user_pseudo_id"))
+    sketches = tag_periods(sessions, run_date).groupBy(*per_site).agg(sketch.alias("sketch"))
+    return sketches.groupingSets([per_site, overall], *per_site).agg(estimated_visitors(F.col("sketch")).alias("users"))
 
 
 def approx_rolling_visitors(
@@ -42,7 +39,8 @@ def approx_rolling_visitors(
     One sketch per site and day is stored in `visitor_summaries`, and every span is answered from those.
     """
     summarised_days = days.with_lead_in(max(VISITOR_SPANS) - 1)
-    sessions = filter_event_name(filter_days(Inputs(spark, data_dir).read("web_events"), summarised_days), SESSION_START)
+    events = filter_days(Inputs(spark, data_dir).read("web_events"), summarised_days)
+    sessions = filter_event_name(events, SESSION_START)
     summaries = sessions.groupBy("site_id", "event_date").agg(
         F.count("*").alias("sessions"), visitor_sketch(F.col("user_pseudo_id")).alias("sketch")
     )

@@ -11,13 +11,13 @@ from daybrief.defaults import RUN_DATE, RUN_TIME
 from daybrief.functions.events import PAGE_VIEW, SESSION_START
 from daybrief.functions.numbers import zero_fill
 from daybrief.functions.times import shard_name
-from daybrief.operators.metrics import daily_tallies, metric_values
+from daybrief.operators.metrics import DAILY_TALLY_SCHEMA, daily_tallies, metric_values
 from daybrief.sources.inputs import Inputs
 from daybrief.sources.shards import scan_event_range, write_event_shards
 from daybrief.storage.daily import DailyTable
 from daybrief.storage.files import Location
+from daybrief.storage.loads import DailyLoads
 from daybrief.storage.scratch import output_folder
-from daybrief.storage.tallies import TallyStore
 
 DAILY_METRICS_SCHEMA = "site_id bigint, event_date date, metric string, label string, value bigint"
 
@@ -64,7 +64,7 @@ def merge_load(events: DataFrame, load_id: int, out: Location) -> None:
 
     A late event corrects its own day, and merging the same `load_id` again changes nothing.
     """
-    store = TallyStore(out / "daily_tallies")
+    store = DailyLoads(out / "daily_tallies", DAILY_TALLY_SCHEMA)
     touched_days = store.add(daily_tallies(events, F.col("event_date")), load_id)
     metrics = metric_values(store.read(touched_days), ["site_id", "day"])
     daily_metrics_table(out).write(metrics.withColumnRenamed("day", "event_date"))

@@ -59,46 +59,43 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 
 def scan_article_feed(responses: DataFrame) -> DataFrame:
-    """One row per entry with an address, beside its response's id, report and fetch time.
+    """One row per entry of a response, with its decoded fields and its `position` in the list, from 1.
 
-    `position` is the entry's place in the response, from 1, counting rejected entries too.
+    A response without entries has one row at position 0. A bad response and an entry without an
+    address have a `reason`, and their JSON in `rejected`. Parsing is the costly part of every feed
+    job, so store this once and split it with `accepted_entries` and `rejected_entries`.
     """
-    entry = F.col("entry")
-    entries = _with_entry(parse_responses(responses)).where(_has_url(entry))
+    entry, position = F.col("entry"), F.coalesce(F.col("index") + 1, F.lit(0))
+    is_bad_response = F.col("outcome") != GOOD
+    is_bad_entry = (position > 0) & (or_empty(_json_string(entry["url"])) == "")
+    entry_problem = F.when(entry.isNull(), "not_an_object").otherwise("no_url")
+    entries = parse_responses(responses).select("*", F.posexplode_outer("entries").alias("index", "entry"))
     return entries.select(
         "response_id",
-        "position",
+        position.alias("position"),
         "report_id",
+        "fetched_at",
         *(_json_string(entry[name]).alias(name) for name in _TEXT_FIELDS),
         _iso_timestamp(_json_string(entry["publishedAt"])).alias("published_at"),
-        "fetched_at",
+        F.when(is_bad_response, F.col("outcome")).when(is_bad_entry, entry_problem).alias("reason"),
+        F.when(is_bad_response, F.col("body")).when(is_bad_entry, F.to_json(entry)).alias("rejected"),
     )
 
 
-def rejected_feed_rows(responses: DataFrame) -> DataFrame:
-    """All that `scan_article_feed` leaves out, with the `reason` and the `rejected` JSON.
-
-    A whole response has position 0.
-    """
-    entry, is_good = F.col("entry"), F.col("outcome") == GOOD
-    entries = _with_entry(parse_responses(responses))
-    return entries.where(~is_good | ((F.col("position") > 0) & ~_has_url(entry))).select(
-        "response_id",
-        "position",
-        "report_id",
-        F.when(~is_good, F.col("outcome")).when(entry.isNull(), "not_an_object").otherwise("no_url").alias("reason"),
-        F.when(is_good, F.to_json(entry)).otherwise(F.col("body")).alias("rejected"),
-    )
+def accepted_entries(feed: DataFrame) -> DataFrame:
+    """The rows of a scanned feed that are articles."""
+    return feed.where(F.isnull("reason") & (F.col("position") > 0))
 
 
-def _with_entry(parsed: DataFrame) -> DataFrame:
-    """One row per `entry` and its `position`; a response without entries has one at position 0."""
-    exploded = parsed.select("*", F.posexplode_outer("entries").alias("position", "entry"))
-    return exploded.withColumn("position", F.coalesce(F.col("position") + 1, F.lit(0)))
+def rejected_entries(feed: DataFrame) -> DataFrame:
+    """The rows of a scanned feed that belong in quarantine."""
+    return feed.dropna(subset="reason")
 
 
-def _has_url(entry: Column) -> Column:
-    return or_empty(_json_string(entry["url"])) != ""
+def good_responses(feed: DataFrame) -> DataFrame:
+    """(response_id, report_id) of each good response in a scanned feed, with or without articles."""
+    position = F.col("position")
+    return feed.where((position == 1) | ((position == 0) & F.isnull("reason"))).select("response_id", "report_id")
 
 
 def _with_answer(responses: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Reading the input tables, at rest or as streams."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -46,9 +47,7 @@ class Inputs:
 
     def stream(self, table: str, max_files: int | None = None) -> DataFrame:
         """A table as a stream of the files added to it, at most `max_files` per micro-batch."""
-        location = self._location(table)
-        is_empty_folder = location.is_folder() and not location.names()
-        schema = input_schema(table) if is_empty_folder else self._checked_schema(table)
+        location, schema = self._location(table), self._checked_schema(table)
         reader = self.spark.readStream.schema(schema)
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
@@ -61,6 +60,11 @@ class Inputs:
         return self._folder / f"{table}.parquet"
 
     def _checked_schema(self, table: str) -> StructType:
+        """The declared schema, once the table's files agree with it. A folder without files does."""
         declared = input_schema(table)
-        check_schema(table, declared, self.spark.read.parquet(self._location(table).path).schema)
+        try:
+            check_schema(table, declared, self.spark.read.parquet(self._location(table).path).schema)
+        except AnalysisException as failure:
+            if failure.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
         return declared

@@ -37,7 +37,7 @@ class BatchLog:
         target = self._folder(batch_id)
         if not target.exists():
             staged = self.location / f"_staged-{uuid.uuid4().hex}"
-            rows.select(*self.schema.names).write.parquet(staged.path)
+            rows.selectExpr(*self.schema.names).write.parquet(staged.path)
             staged.move_to(target)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -60,6 +60,10 @@ class BatchLog:
         reader = self.location.spark.read.schema(self._numbered_schema).option("basePath", self.location.path)
         return reader.parquet(*(self._folder(batch_id).path for batch_id in batch_ids))
 
+    def size(self, batch_ids: Sequence[int]) -> int:
+        """The bytes that the given batches take."""
+        return sum(self._folder(batch_id).size() for batch_id in batch_ids)
+
     def stream(self) -> DataFrame:
         """The rows of all batches, those still to come included, as a stream."""
         self.location.make_folder()
@@ -73,7 +77,8 @@ class KeyedTable:
     """A table with one row per key, in which an upsert writes only the keys that it changes.
 
     Reading merges the last snapshot with the changes since. Every `snapshot_every` upserts these
-    are folded into a new snapshot, so that reads stay short however long the table lives.
+    are folded into a new snapshot, provided that they have reached half its size. So a large table
+    is rewritten rarely, and never costs much more to read than its own size.
     """
 
     def __init__(self, location: Location, schema: StructType | str, merge: Merge, snapshot_every: int = 16) -> None:
@@ -94,8 +99,9 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge in `rows`, which hold one row per key. A `batch_id` that was merged before is skipped."""
         self._changes.append(rows, batch_id)
-        _, changes = self._live_batches()
-        if len(changes) >= self._snapshot_every:
+        snapshot, changes = self._live_batches()
+        is_time = changes and len(changes) % self._snapshot_every == 0
+        if is_time and 2 * self._changes.size(changes) >= self._snapshots.size(snapshot):
             self._snapshots.append(self.read(), changes[-1])
 
     def read(self) -> DataFrame:

@@ -40,14 +40,14 @@ class DailyTable:
         if not wanted:
             return empty_table(self.location.spark, self.schema)
         reader = self.location.spark.read.schema(self.schema).option("basePath", self.location.path)
-        return reader.parquet(*(self.folder(day).path for day in sorted(wanted))).select(*self.schema.names)
+        return reader.parquet(*(self.folder(day).path for day in sorted(wanted))).selectExpr(*self.schema.names)
 
     def write(self, rows: DataFrame, days: Iterable[date] = (), rebalance: bool = True) -> None:
         """Replace every day that `rows` holds, and empty those of `days` for which it holds nothing.
 
         `rebalance` spends a shuffle on files of even size: small days get one, large days many.
         """
-        rows = rows.select(*self.schema.names)
+        rows = rows.selectExpr(*self.schema.names)
         if rebalance:
             rows = rows.hint("rebalance", self.day_column)
         earlier_files = {day: self.folder(day).names() for day in self.days().intersection(days)}

@@ -34,6 +34,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes of all files here."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def partition_values(self, column: str) -> list[str]:
         """The values of the `column=value` folders in this folder."""
         prefix = f"{column}="

@@ -12,6 +12,7 @@ from daybrief.streaming.traffic import (
     stream_event_shards,
     stream_metrics,
     stream_traffic_comparison,
+    stream_window_comparison,
 )
 
 __all__ = [
@@ -24,4 +25,5 @@ __all__ = [
     "stream_metrics",
     "stream_news_alerts",
     "stream_traffic_comparison",
+    "stream_window_comparison",
 ]

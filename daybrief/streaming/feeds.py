@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.functions.urls import url_key
-from daybrief.sources.feeds import FEED_QUARANTINE_SCHEMA, rejected_feed_rows, scan_article_feed
+from daybrief.sources.feeds import FEED_QUARANTINE_SCHEMA, accepted_entries, rejected_entries, scan_article_feed
 from daybrief.sources.inputs import Inputs
 from daybrief.storage.batches import BatchLog, KeyedTable
-from daybrief.storage.scratch import output_folder
+from daybrief.storage.scratch import cached, output_folder
 from daybrief.streaming.runner import CATCH_UP, Pace, run_streams
 
 TRACKING_SCHEMA = """
@@ -28,8 +28,9 @@ def stream_feed_ingest(
     table = KeyedTable(out / "feed_addresses", TRACKING_SCHEMA, _merge_sightings)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        quarantine.append(rejected_feed_rows(batch), batch_id)
-        table.upsert(_sightings(scan_article_feed(batch)), batch_id)
+        with cached(scan_article_feed(batch).select(*quarantine.schema.names, "url", "fetched_at")) as feed:
+            quarantine.append(rejected_entries(feed), batch_id)
+            table.upsert(_sightings(accepted_entries(feed)), batch_id)
 
     responses = Inputs(spark, data_dir).stream("feed_responses", pace.max_files)
     run_streams(out, pace, feed_addresses=responses.writeStream.foreachBatch(absorb))

@@ -12,7 +12,9 @@ from daybrief.streaming.runner import CATCH_UP, Pace, run_streams
 LIVE_SETTINGS_SCHEMA = "report_id bigint, cadence string, message_id bigint"
 
 
-def stream_cadence(spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, out_dir: str | None = None) -> DataFrame:
+def stream_cadence(
+    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, out_dir: str | None = None
+) -> DataFrame:
     """Keep every report's cadence current in `live_cadence_settings` as mail arrives.
 
     A setting remembers the message that made it, so mail that comes late or twice never undoes a

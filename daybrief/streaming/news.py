@@ -11,13 +11,15 @@ from daybrief.operators.digests import filter_relevant
 from daybrief.operators.search import eligible_hits, first_per_url, newest_copy, newest_per_url
 from daybrief.plans.news.selection import watch_index
 from daybrief.sources.inputs import Inputs
-from daybrief.storage.batches import BatchLog, KeyedTable
+from daybrief.storage.batches import BatchLog
+from daybrief.storage.daily import DailyTable
+from daybrief.storage.loads import DailyLoads
 from daybrief.storage.scratch import output_folder
 from daybrief.streaming.runner import CATCH_UP, Pace, run_streams
 
-DAILY_ARTICLES_SCHEMA = (
-    "window_start timestamp, url_key string, article_id bigint, url string, published_at timestamp, n_copies bigint"
-)
+DAILY_ARTICLES_SCHEMA = """
+    day date, url_key string, article_id bigint, url string, published_at timestamp, n_copies bigint
+"""
 ALERT_SCHEMA = "report_id bigint, url_key string, article_id bigint, url string"
 
 
@@ -28,6 +30,7 @@ def stream_article_dedup(
 
     A reporting day runs from one report hour to the next. Articles without an address or a publish
     time, and those indexed more than a day after it, go to `set_aside_articles` with the reason.
+    A micro-batch rewrites just the days that it touches, so no state has to expire and order plays no role.
     """
     out = output_folder(spark, out_dir)
     published = F.col("published_at")
@@ -39,18 +42,18 @@ def stream_article_dedup(
     articles = Inputs(spark, data_dir).stream("articles", pace.max_files).withColumn("reason", reason)
     version = ["article_id", "url", "published_at"]
     set_aside = BatchLog(out / "set_aside_articles", articles.schema)
-    table = KeyedTable(
-        out / "daily_articles", DAILY_ARTICLES_SCHEMA, lambda rows: newest_copy(rows, ["window_start", "url_key"], version)
-    )
+    partials = DailyLoads(out / "daily_article_loads", DAILY_ARTICLES_SCHEMA)
+    table = DailyTable(out / "daily_articles", DAILY_ARTICLES_SCHEMA, "day")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         set_aside.append(batch.dropna(subset="reason"), batch_id)
-        day_start = utc_moment(utc_date(published, REPORT_HOUR), REPORT_HOUR)
-        counted = batch.where(F.isnull("reason")).withColumn("window_start", day_start)
-        table.upsert(newest_per_url(counted, version, ["window_start"]), batch_id)
+        counted = batch.where(F.isnull("reason")).withColumn("day", utc_date(published, REPORT_HOUR))
+        touched_days = partials.add(newest_per_url(counted, version, ["day"]), batch_id)
+        table.write(newest_copy(partials.read(touched_days), ["day", "url_key"], version))
 
     run_streams(out, pace, daily_articles=articles.writeStream.foreachBatch(absorb))
-    return table.read()
+    window_start = utc_moment(F.col("day"), REPORT_HOUR)
+    return table.read().select(window_start.alias("window_start"), "url_key", *version, "n_copies")
 
 
 def stream_news_alerts(

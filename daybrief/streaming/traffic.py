@@ -7,17 +7,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.days import REPORT_PERIODS
+from daybrief.defaults import RUN_DATE
 from daybrief.functions.events import SESSION_START
 from daybrief.functions.sketches import visitor_sketch
 from daybrief.functions.times import is_late, utc_date, utc_moment
-from daybrief.operators.comparison import COMPARISON_TYPE, nest_comparison, top_compared
-from daybrief.operators.metrics import daily_tallies, filter_event_name, metric_values, rolling_values
+from daybrief.operators.comparison import (
+    COMPARISON_FIELDS,
+    COMPARISON_TYPE,
+    join_periods,
+    nest_comparison,
+    top_compared,
+)
+from daybrief.operators.metrics import (
+    DAILY_TALLY_SCHEMA,
+    daily_tallies,
+    filter_event_name,
+    metric_values,
+    rolling_values,
+)
 from daybrief.operators.skew import as_lookup
 from daybrief.sources.inputs import Inputs
 from daybrief.storage.batches import BatchLog, KeyedTable, latest_wins
 from daybrief.storage.daily import DailyTable
+from daybrief.storage.files import Location
+from daybrief.storage.loads import DailyLoads
 from daybrief.storage.scratch import cached, output_folder
-from daybrief.storage.tallies import TallyStore
 from daybrief.streaming.runner import CATCH_UP, Pace, run_streams
 
 # A window starts at every UTC midnight, so each event lies in this many.
@@ -41,7 +55,8 @@ def stream_event_shards(
     out = output_folder(spark, out_dir)
     events = Inputs(spark, data_dir).stream("web_events", pace.max_files)
     shards = (out / "landed_events").path
-    run_streams(out, pace, landed_events=events.writeStream.partitionBy("event_date").format("parquet").option("path", shards))
+    writer = events.writeStream.partitionBy("event_date").format("parquet").option("path", shards)
+    run_streams(out, pace, landed_events=writer)
     landed = spark.read.schema(events.schema).parquet(shards)
     return landed.groupBy("site_id", "event_date").agg(
         F.count("*").alias("n_events"),
@@ -50,17 +65,36 @@ def stream_event_shards(
     )
 
 
-def stream_metrics(spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, out_dir: str | None = None) -> DataFrame:
+def stream_metrics(
+    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, out_dir: str | None = None
+) -> DataFrame:
     """Keep the three traffic metrics current in `window_metrics`, over four-day windows that advance daily.
 
     Events that arrive more than a day after they happened go to `late_events` instead. Exact visitor
     counts need every visitor remembered, so the state is a table of daily tallies rather than
     executor memory, and each micro-batch rewrites just the windows that it touches.
     """
-    out = output_folder(spark, out_dir)
-    events = Inputs(spark, data_dir).stream("web_events", pace.max_files)
+    return _update_windows(Inputs(spark, data_dir), output_folder(spark, out_dir), pace).read().drop("start_date")
+
+
+def stream_window_comparison(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, out_dir: str | None = None
+) -> DataFrame:
+    """Bring the windows of `stream_metrics` up to date, then rank the two that are a run's periods.
+
+    This is the traffic comparison by UTC event time and without late events. On a table that is
+    kept current it reads only the events that came since, and two days' folders of metrics.
+    """
+    windows = _update_windows(Inputs(spark, data_dir), output_folder(spark, out_dir), CATCH_UP)
+    now = windows.read([REPORT_PERIODS.recent_days(run_date).first])
+    prev = windows.read([REPORT_PERIODS.span(run_date).first])
+    return top_compared(join_periods(now, prev, ["site_id"]), ["site_id"]).select("site_id", *COMPARISON_FIELDS)
+
+
+def _update_windows(inputs: Inputs, out: Location, pace: Pace) -> DailyTable:
+    events = inputs.stream("web_events", pace.max_files)
     late_events = BatchLog(out / "late_events", events.schema)
-    store = TallyStore(out / "window_tallies")
+    store = DailyLoads(out / "window_tallies", DAILY_TALLY_SCHEMA)
     table = DailyTable(out / "window_metrics", WINDOW_METRICS_SCHEMA, "start_date")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
@@ -74,7 +108,7 @@ def stream_metrics(spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP,
         table.write(metrics.withColumns(windows).where(start.isin(*starts)))
 
     run_streams(out, pace, window_metrics=events.writeStream.foreachBatch(absorb))
-    return table.read().drop("start_date")
+    return table
 
 
 def stream_approx_visitors(
@@ -103,7 +137,7 @@ def stream_approx_visitors(
 
     def absorb(changed: DataFrame, _batch_id: int) -> None:
         # Uniting a sketch twice changes nothing, so a replayed micro-batch needs no skipping.
-        windows = changed.withColumn("start_date", F.explode(_window_starts()))
+        windows = changed.withColumn("start_date", F.explode(F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day")))
         table.upsert(unite(windows.withColumn("window_start", utc_moment(F.col("start_date")))))
 
     run_streams(out, pace, visitor_estimates=daily_sketches.writeStream.outputMode("update").foreachBatch(absorb))
@@ -120,7 +154,7 @@ def stream_traffic_comparison(
     """
     out = output_folder(spark, out_dir)
     events = Inputs(spark, data_dir).stream("web_events", pace.max_files)
-    store = TallyStore(out / "comparison_tallies")
+    store = DailyLoads(out / "comparison_tallies", DAILY_TALLY_SCHEMA)
     table = KeyedTable(out / "live_comparisons", LIVE_COMPARISON_SCHEMA, latest_wins("site_id"))
     membership = REPORT_PERIODS.membership(F.col("day"), F.col("report_date"))
 
@@ -153,10 +187,5 @@ def _came_late() -> Column:
     return is_late(F.col("event_ts"), F.col("received_at"))
 
 
-def _window_starts() -> Column:
-    """The start dates of the windows that hold a row's `day`."""
-    return F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day")
-
-
 def _shifted(days: Iterable[date], offsets: range) -> set[date]:
     return {day + timedelta(days=offset) for day in days for offset in offsets}

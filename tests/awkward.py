@@ -12,13 +12,15 @@ from random import Random
 from tests.support import Rows, january
 
 REPORTS = range(1, 13)
+PAGE_TITLES = ["Home", "home", "Home ", "", "(not set)", "a<b", "😀", "～"]
 PHRASES = [
     "harbour", "old harbour", "c++", "st. ives", "(trust)", "café", "a a", "o'neil", "☀", "++", "мир", "x_y", "%s",
     "a\\b", "two  spaces",
 ]
 FILLER = [
-    "the", "Harbours", "harbour_", "CAFÉ", "cafe", "ba a a", "c++x", "st ives", "МИР.", "<b>&\"'", "end.", "Why?", "No!",
-    "old\nharbour", "harbour\N{COMBINING ACUTE ACCENT}", "harbour\N{ARABIC-INDIC DIGIT ONE}", "two spaces", "+++",
+    "the", "Harbours", "harbour_", "CAFÉ", "cafe", "ba a a", "c++x", "st ives", "МИР.", "<b>&\"'", "end.", "Why?",
+    "No!", "old\nharbour", "harbour\N{COMBINING ACUTE ACCENT}", "harbour\N{ARABIC-INDIC DIGIT ONE}", "two spaces",
+    "+++",
 ]
 HOSTS = [
     "news.example", "www.news.example", "m.news.example", "NEWS.EXAMPLE", "badnews.example", "wire.test",
@@ -33,8 +35,9 @@ ANSWERS = [
     "It's fine. Really.", None, None,
 ]
 BODIES = [
-    "Daily", "  WEEKLY \r\nthanks", "> daily\n\nfortnightly", "\xa0daily\t", "weekly please", "weekly.", "thanks\ndaily",
-    "> weekly", "", "\n\x0c >x\x85Weekly\N{LINE SEPARATOR}bye", "biweekly, daily_ or é", "Make it (Fortnightly), not daily",
+    "Daily", "  WEEKLY \r\nthanks", "> daily\n\nfortnightly", "\xa0daily\t", "weekly please", "weekly.",
+    "thanks\ndaily", "> weekly", "", "\n\x0c >x\x85Weekly\N{LINE SEPARATOR}bye", "biweekly, daily_ or é",
+    "Make it (Fortnightly), not daily",
 ]
 SENDERS = [
     "owner@mail.example", "The Owner <OWNER@Mail.Example>", '"Owner, The" <owner@mail.example>',
@@ -94,7 +97,8 @@ def awkward_tables(seed: int = 7) -> dict[str, Rows]:
 def _moment(random: Random) -> datetime:
     """Mostly near the default run, and often on or beside midnight or the report hour."""
     day = random.choice([28, 28, 28, 29, 29, random.randint(22, 30), random.randint(-1, 32)])
-    return january(day, random.choice([0, 8, 8, random.randrange(24), random.randrange(24)]), random.choice([-1, 0, 0, 1]))
+    hour = random.choice([0, 8, 8, random.randrange(24), random.randrange(24)])
+    return january(day, hour, random.choice([-1, 0, 0, 1]))
 
 
 def _arrival(random: Random, happened: datetime) -> datetime:
@@ -106,7 +110,7 @@ def _event(random: Random) -> dict:
     pick = random.choice
     site_id = pick([1, 1, 1, 2, 2, 3, pick([4, 5, 6, 7, 8, 9])])
     happened = pick([_moment(random), january(random.randint(1, 30), 5)]) - timedelta(days=11 * (site_id == 5))
-    title = {"key": "page_title", "value": {"string_value": pick(["Home", "home", "Home ", "", "(not set)", "a<b", "😀", "～"])}}
+    title = {"key": "page_title", "value": {"string_value": pick(PAGE_TITLES)}}
     untitled = {"key": "page_title", "value": pick([None, {"int_value": 7}])}
     other = pick([None, {"key": None}, {"key": "page_location", "value": {"string_value": "/"}}])
     source = pick(["a", "a / b", "", None, "WWW.news.example", "news.example", "m.wire.test", "www.m.news.example"])
@@ -176,7 +180,8 @@ def _response(random: Random, response_id: int) -> dict:
         '{"status": "error", "code": "rateLimited"}', '{"status": "error", "code": 429}', f" \n{good}\n",
     ]
     body = odd[response_id % len(odd)] if response_id % 2 else good
-    return {"response_id": response_id, "report_id": pick([1, 1, 3, 4, 12]), "fetched_at": _moment(random), "body": body}
+    report_id = pick([1, 1, 3, 4, 12])
+    return {"response_id": response_id, "report_id": report_id, "fetched_at": _moment(random), "body": body}
 
 
 def _model_reply(random: Random, reply_id: int) -> dict:

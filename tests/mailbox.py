@@ -54,7 +54,11 @@ def settings_after(dataset: Dataset, mails: list[Mail]) -> list[dict]:
     settings = {row["report_id"]: {**row, "message_id": None} for row in dataset.rows("cadence_settings")}
     for mail in mails:
         if mail.is_accepted:
-            settings[mail.report_id] = {"report_id": mail.report_id, "cadence": mail.command, "message_id": mail.message_id}
+            settings[mail.report_id] = {
+                "report_id": mail.report_id,
+                "cadence": mail.command,
+                "message_id": mail.message_id,
+            }
     return list(settings.values())
 
 

@@ -18,7 +18,9 @@ def test_a_statement_is_self_contained(awkward):
     assert_same_rows(awkward.query(job_sql("traffic_comparison")), awkward.rows("traffic_comparison"))
 
 
-@pytest.mark.parametrize("name", ["article_search_backfill", "model_call_audit", "search_requests", "stream_article_dedup"])
+@pytest.mark.parametrize(
+    "name", ["article_search_backfill", "model_call_audit", "search_requests", "stream_article_dedup"]
+)
 def test_the_session_time_zone_plays_no_role(spark, awkward, configure, name):
     configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
     assert_same_rows(JOBS[name](spark, awkward.folder), awkward.rows(name))

@@ -13,7 +13,7 @@ def data(tmp_path):
 
 
 def test_options_reach_the_job_and_the_result_is_saved(data, tmp_path):
-    main(["traffic_comparison", data, "--run-date", "2024-01-05", "--periods", "1,1,2,2", "--save", f"{tmp_path}/result"])
+    main(["traffic_comparison", data, "--run-date=2024-01-05", "--periods=1,1,2,2", f"--save={tmp_path}/result"])
     assert [(row["value_now"], row["value_prev"]) for row in stored_rows(tmp_path / "result")] == [(2, 1)]
 
 

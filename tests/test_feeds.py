@@ -71,7 +71,8 @@ def test_merging_the_same_responses_again_changes_no_version(spark, awkward, tmp
 
 def test_a_later_merge_builds_on_the_store(spark, tmp_path):
     def merge(name, *entries):
-        data = write_inputs(tmp_path / name, articles=[article(1, url="/a")], feed_responses=[response(1, found(*entries))])
+        responses = [response(1, found(*entries))]
+        data = write_inputs(tmp_path / name, articles=[article(1, url="/a")], feed_responses=responses)
         return tuples_of(plans.feed_article_merge(spark, data, out_dir=tmp_path / "out"), "url", "article_id", "action")
 
     assert merge("monday", {"url": "/a?undated"}, {"url": "/b"}) == [("/a", 1, "kept"), ("/b", None, "inserted")]

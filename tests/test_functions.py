@@ -62,8 +62,8 @@ def test_comma_list_keeps_order_case_and_repeats(check):
 
 
 def test_first_sentences(check):
-    expected = {" A. B!\nC? D ": "A. B!", "A. B.": "A. B.", "St. 3.5 km?! Yes.": "St. 3.5 km?!", ". . .": ". .", " ": ""}
-    check(lambda value: text.first_sentences(value, 2), expected)
+    cases = {" A. B!\nC? D ": "A. B!", "A. B.": "A. B.", "St. 3.5 km?! Yes.": "St. 3.5 km?!", ". . .": ". .", " ": ""}
+    check(lambda value: text.first_sentences(value, 2), cases)
 
 
 def test_article_text_falls_back_only_from_an_empty_description(check):
@@ -78,7 +78,7 @@ def test_long_texts_are_read_to_their_end(evaluate):
 
 
 def test_phrase_matching_agrees_with_a_regular_expression(evaluate):
-    pieces = ["a", "a", "S", "e", "X", "É", "𠀀", "_", "1", "+", ".", " ", " ", "\\", "$", "😀", "\N{COMBINING ACUTE ACCENT}"]
+    pieces = "aaSeXÉ𠀀_1+.  \\$😀\N{COMBINING ACUTE ACCENT}"
     cases = list(zip(random_texts(pieces, 25_000, 3), random_texts(pieces, 25_000, 14, seed=1)))
 
     def occurs(phrase, field):
@@ -180,6 +180,15 @@ def test_escaping_matches_the_standard_library(evaluate):
     assert evaluate(markup.escape_html, cases) == list(map(html.escape, cases))
 
 
+def test_each_chart_is_scaled_to_its_tallest_bar(evaluate):
+    bars = [("sources", "a<b", 8), ("sources", None, 2), ("countries", "Peru", 0)]
+    drawn, nothing = evaluate(markup.charts_html, [bars, []], "array<struct<metric:string,label:string,value:bigint>>")
+    assert regex.findall(r"<h3>(.*?)<", drawn) == ["Top sources", "Top countries"]
+    widths = regex.findall(r"<tr><td>(.*?)<.*?width:(\d+)", drawn)
+    assert widths == [("a&lt;b", "300"), ("(not set)", "75"), ("Peru", "0")]
+    assert nothing == ""
+
+
 def test_only_the_lenient_test_knows_the_refusal_with_its_full_stop(check):
     check(prompts.is_relevant, {"Not relevant.": False, "NOT RELEVANT": False, "Not relevant to us": True, "": True})
     check(lambda summary: prompts.is_relevant(summary, strict=True), {"Not relevant.": True, "NOT RELEVANT": False})

@@ -75,15 +75,15 @@ def test_keyword_suggestions(spark, dataset):
         }
         best = sorted((-score, word) for word, score in scores.items() if score > 1)[:5]
         for rank, (_, word) in enumerate(best, 1):
-            counts = {"n_relevant": words[True][word], "n_other": words[False][word]}
-            expected.append({"report_id": report_id, "rank": rank, "word": word, **counts, "score": float(scores[word])})
+            figures = {"n_relevant": words[True][word], "n_other": words[False][word], "score": float(scores[word])}
+            expected.append({"report_id": report_id, "rank": rank, "word": word, **figures})
     assert_same_rows(plans.keyword_suggestions(spark, dataset.folder), expected)
 
 
 def test_planted_topics_are_found_and_named(spark, tmp_path):
     random = Random(0)
     subjects = [["boat", "tide", "sail", "anchor", "ferry"], ["vote", "mayor", "council", "ballot", "seat"]]
-    articles = [article(n, title="Harbour", description=" ".join(random.choices(subjects[n % 2], k=12))) for n in range(80)]
+    articles = [article(n, description=" ".join(random.choices(subjects[n % 2], k=12))) for n in range(80)]
     articles.append(article(99, title="Unwatched", description="boat tide"))
     topics = rows_of(plans.news_topics(spark, write_inputs(tmp_path, articles=articles, **one_report()), n_topics=2))
     assert sorted(row["article_id"] for row in topics) == list(range(80))

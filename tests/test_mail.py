@@ -56,7 +56,7 @@ def test_bodies(spark, tmp_path):
 
 def test_senders(spark, tmp_path):
     senders = {
-        b'FROM: "boss@mail.example"\r\n\t<Other@Mail.Example>\r\nFrom: second@mail.example\r\n\r\n': "other@mail.example",
+        b'FROM: "boss@mail.example"\r\n\t<Other@Mail.Example>\r\nFrom: b@mail.example\r\n\r\n': "other@mail.example",
         b"From: a@mail.example (A <b@mail.example>)\n\n": "a@mail.example",
         "From: Øy <Ø@mail.example>\n\n".encode(): "ø@mail.example",
         b"From: a@mail.example\nContent-Type: text/plain; charset=x-unknown\n\nx": "a@mail.example",
@@ -111,6 +111,17 @@ def test_missed_commands(spark, dataset):
     assert_same_rows(plans.missed_commands(spark, dataset.folder), expected)
 
 
+def test_senders_who_are_locked_out_by_their_entry(spark, tmp_path):
+    entries = ["The Owner <Owner@mail.example>", " quiet@mail.example", " b@mail.example", "B@mail.example", "x", None]
+    messages = [reply(1, "weekly"), reply(1, "weekly"), reply(2, "hello"), reply(3, "daily", report_id=2)]
+    senders = [{"report_id": 1, "address": entry} for entry in entries]
+    audit = plans.sender_list_audit(spark, write_inputs(tmp_path, raw_messages=messages, allowed_senders=senders))
+    assert tuples_of(audit, "address", "typed_as", "n_denied") == [
+        ("owner@mail.example", entries[0], 1),
+        ("quiet@mail.example", entries[1], 0),
+    ]
+
+
 def test_cadence_update(spark, dataset, tmp_path):
     unread = [mail for mail in read_mailbox(dataset) if not mail.is_read]
     stored = {row["report_id"] for row in dataset.rows("cadence_settings")}
@@ -185,7 +196,8 @@ def threads_of(messages):
     rows, bearers = {}, {}
     for message_id, message in sorted({message["message_id"]: message for message in messages}.items()):
         headers = message_from_bytes(message["raw"] or b"")
-        name, answered = ("".join(headers.get(header, "").splitlines()).strip() for header in ("Message-ID", "In-Reply-To"))
+        values = headers.get("Message-ID", ""), headers.get("In-Reply-To", "")
+        name, answered = ("".join(value.splitlines()).strip() for value in values)
         parent_id = bearers.get((message["report_id"], answered))
         parent = rows.get(parent_id, {"root_id": message_id, "depth": -1})
         place = {"parent_id": parent_id, "root_id": parent["root_id"], "depth": parent["depth"] + 1}

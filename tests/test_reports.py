@@ -24,7 +24,6 @@ from tests.support import (
     rows_of,
     stop_before,
     stored_rows,
-    tuples_of,
     write_file,
     write_inputs,
 )
@@ -123,6 +122,14 @@ def test_a_stopped_backfill_finishes_only_the_missing_days(spark, awkward, tmp_p
     assert finished < data_files(tmp_path / "outbox")
 
 
+def test_a_backfill_can_redo_finished_days(spark, tmp_path):
+    day = DayRange(date(2024, 1, 29), date(2024, 1, 29))
+    plans.report_backfill(spark, write_inputs(tmp_path / "before"), days=day, out_dir=tmp_path)
+    corrected = write_inputs(tmp_path / "after", **one_report())
+    assert plans.report_backfill(spark, corrected, days=day, out_dir=tmp_path).count() == 0
+    assert plans.report_backfill(spark, corrected, days=day, redo=True, out_dir=tmp_path).count() == 1
+
+
 def test_deliveries_are_kept_by_day(spark, tmp_path):
     data = write_inputs(tmp_path / "in", **one_report())
     for day in (28, 29, 29):

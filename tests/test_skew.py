@@ -40,7 +40,7 @@ def test_slices_split_the_large_group(rows):
 
 
 def test_a_screen_drops_nearly_all_unwanted_rows(rows):
-    kept = {row["id"] for row in rows_of(screen(rows, rows.where("id < 100"), ["id"]))}
+    kept = {row["id"] for row in rows_of(screen(rows, rows.where("id < 100").selectExpr("int(id) id"), ["id"]))}
     assert kept >= set(range(100))
     assert len(kept) < 110
 

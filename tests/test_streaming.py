@@ -1,5 +1,7 @@
 """Each stream gives its batch result, whatever the order of the files and in spite of stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
@@ -7,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from daybrief import streaming
 from daybrief.sources.schemas import INPUT_SCHEMAS
-from daybrief.storage.batches import BatchLog
+from daybrief.storage.daily import DailyTable
 from daybrief.streaming.runner import Pace, RowsDroppedError
 from tests.mailbox import read_mailbox, settings_after
 from tests.support import (
@@ -132,12 +134,31 @@ def test_the_comparison_rolls_forward_with_each_sites_own_events(spark, feed, tm
 
 def test_a_stop_between_a_micro_batchs_writes_doubles_nothing(spark, feed, tmp_path):
     data = feed(articles=[article(1), article(2, url=None)])
-    with stop_before(BatchLog, "append", "changes"), pytest.raises(StreamingQueryException):
+    with stop_before(DailyTable, "write", "daily_articles"), pytest.raises(StreamingQueryException):
         streaming.stream_article_dedup(spark, data, out_dir=tmp_path)
     assert tuples_of(streaming.stream_article_dedup(spark, data, out_dir=tmp_path), "n_copies") == [(1,)]
     assert len(stored_rows(tmp_path / "set_aside_articles")) == 1
 
 
+def test_a_continuous_stream_starts_on_an_empty_folder_and_runs_until_stopped(spark, feed, tmp_path):
+    data = feed(**one_report())
+    (data / "articles.parquet").mkdir()
+    write_file(tmp_path / "incoming.parquet", "articles", [article(1)])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(streaming.stream_news_alerts, spark, data, pace=Pace(interval="1 second"), out_dir=tmp_path)
+        try:
+            while len(spark.streams.active) < 2 and not job.done():
+                time.sleep(0.1)
+            (tmp_path / "incoming.parquet").rename(data / "articles.parquet/part-0.parquet")
+            for query in spark.streams.active * 2:
+                query.processAllAvailable()
+        finally:
+            for query in spark.streams.active[:1]:
+                query.stop()
+        assert tuples_of(job.result(), "article_id") == [(1,)]
+    assert not spark.streams.active
+
+
 def test_a_wrong_clock_moves_no_watermark_and_a_row_behind_it_is_an_error(spark, feed, tmp_path):
     def after(session):
         return streaming.stream_approx_visitors(spark, feed(web_events=[session]), out_dir=tmp_path).count()

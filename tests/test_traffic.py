@@ -6,7 +6,6 @@ from collections import defaultdict
 from datetime import date, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from daybrief import plans
 from daybrief.days import DayRange, Periods
@@ -203,7 +202,8 @@ def crowded(spark, tmp_path_factory):
         "named_struct('country', if(id % 11 = 0, 'Peru', null)) as geo",
         "named_struct('source', 'a', 'medium', 'b') as traffic_source",
         """array(named_struct('key', 'page_title', 'value', named_struct(
-            'string_value', nullif(cast(floor(exp(rand(2) * 10)) as string), '1'), 'int_value', 0L))) as event_params""",
+            'string_value', nullif(cast(floor(exp(rand(2) * 10)) as string), '1'), 'int_value', 0L
+        ))) as event_params""",
     ).write.parquet(str(folder / "web_events.parquet"))
     return Dataset(folder)
 
@@ -240,7 +240,8 @@ def test_dominant_pages(spark, any_events):
     totals = defaultdict(int)
     for (site_id, _), views in exact.items():
         totals[site_id] += views
-    found = {(row["site_id"], row["page_title"]): row for row in rows_of(plans.approx_top_pages(spark, any_events.folder))}
+    estimates = rows_of(plans.approx_top_pages(spark, any_events.folder))
+    found = {(row["site_id"], row["page_title"]): row for row in estimates}
     assert set(found) >= {page for page, views in exact.items() if views > 0.02 * totals[page[0]]}
     for page, row in found.items():
         assert row["total_views"] == totals[page[0]]
@@ -249,7 +250,8 @@ def test_dominant_pages(spark, any_events):
 
 def test_delay_quantiles(spark, any_events):
     sites = any_events.query(
-        "SELECT site_id, list_sort(list(epoch_us(received_at) - epoch_us(event_ts))) AS delays FROM web_events GROUP BY 1"
+        """SELECT site_id, list_sort(list(epoch_us(received_at) - epoch_us(event_ts))) AS delays
+           FROM web_events GROUP BY site_id"""
     )
     found = grouped(rows_of(plans.arrival_delay_quantiles(spark, any_events.folder)), "site_id")
     assert len(found) == len(sites)
@@ -264,7 +266,9 @@ def test_delay_quantiles(spark, any_events):
 
 
 def test_the_forecast_beats_repeating_last_week(spark, sample):
-    counts = sample.query("SELECT site_id, event_date, count(*) FROM web_events WHERE event_name = 'page_view' GROUP BY ALL")
+    counts = sample.query(
+        "SELECT site_id, event_date, count(*) FROM web_events WHERE event_name = 'page_view' GROUP BY ALL"
+    )
     views = {(site_id, day): n for site_id, day, n in map(dict.values, counts)}
     rows = tuples_of(plans.traffic_forecast(spark, sample.folder), "site_id", "event_date", "views", "forecast")
     assert len(rows) == 4 * len({site_id for site_id, day in views if day < date(2024, 1, 26)})
@@ -277,10 +281,8 @@ def test_the_forecast_beats_repeating_last_week(spark, sample):
 def test_the_forecast_ignores_the_days_that_it_predicts(spark, tmp_path):
     past = [event(25), event(3, site_id=2), event(-900, site_id=3)]
     future = [event(26)] * 50 + [event(27, site_id=4)]
-    alone, with_future = (
-        tuples_of(plans.traffic_forecast(spark, write_inputs(tmp_path / name, web_events=events)), "site_id", "forecast")
-        for name, events in {"past": past, "all": past + future}.items()
-    )
+    folders = write_inputs(tmp_path / "past", web_events=past), write_inputs(tmp_path / "all", web_events=past + future)
+    alone, with_future = (tuples_of(plans.traffic_forecast(spark, data), "site_id", "forecast") for data in folders)
     assert alone == with_future
     assert len(alone) == 12
     assert all(0 <= forecast <= 1 for _, forecast in alone)
