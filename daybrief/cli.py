@@ -81,4 +81,5 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, action="store_true")
     else:
         reader, placeholder = _READERS[kind]
-        command.add_argument(flag, type=reader, metavar=placeholder)
+        # A scheduled command that forgot its time must not quietly repeat the example run.
+        command.add_argument(flag, type=reader, metavar=placeholder, required=kind in (date, datetime, DayRange))

@@ -35,10 +35,6 @@ def next_run_date(moment: Column, run_hour: time) -> Column:
     return F.date_add(utc_date(just_before, run_hour), 1)
 
 
-def _since_midnight(time_of_day: time) -> int:
-    return micros(datetime.combine(datetime.min, time_of_day, tzinfo=None) - datetime.min)
-
-
 def delay_micros(happened: Column, arrived: Column) -> Column:
     """Microseconds from `happened` to `arrived`; negative if the sender's clock runs ahead."""
     return F.unix_micros(arrived) - F.unix_micros(happened)
@@ -56,4 +52,14 @@ def shard_name(day: Column) -> Column:
 
 def iso_instant(day: Column, time_of_day: time) -> Column:
     """A UTC time on `day` as the news service expects it, like 2024-01-28T08:00:00Z."""
-    return F.concat(day.cast("string"), F.lit(f"T{time_of_day:%H:%M:%S}Z"))
+    return F.concat(day.cast("string"), F.lit(f"T{_checked_utc(time_of_day):%H:%M:%S}Z"))
+
+
+def _since_midnight(time_of_day: time) -> int:
+    return micros(datetime.combine(datetime.min, _checked_utc(time_of_day), tzinfo=None) - datetime.min)
+
+
+def _checked_utc(time_of_day: time) -> time:
+    if time_of_day.utcoffset():
+        raise ValueError(f"give the time of day in UTC, not as {time_of_day}")
+    return time_of_day

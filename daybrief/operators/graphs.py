@@ -28,9 +28,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     vertex_type = edges.schema["a"].dataType.simpleString()
     levels = []
     while True:
+        # Sorted, so that a retried task cuts the same chunks as the attempt whose output others have read.
         stars = (
             edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
             .hint("rebalance", "high")
+            .sortWithinPartitions("high", "low")
             .mapInArrow(_contract_chunks, f"vertex {vertex_type}, root {vertex_type}")
         )
         # A vertex has one root per chunk that saw it. Where those differ, they are the next graph.

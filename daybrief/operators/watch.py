@@ -93,17 +93,18 @@ class WatchIndex:
     def _find_keywords(self, articles: DataFrame) -> DataFrame:
         """One row per article and distinct `keyword` in it.
 
-        Tokens travel as bare hashes to find the candidates, which the whole text then confirms.
+        Tokens travel without their text to find the candidates. A keyword of one word is then found;
+        a longer one is confirmed in the whole text.
         """
         keywords = self._terms.where("is_keyword").select(
-            "anchor", F.col("term").alias("keyword"), F.col("followers").alias("keyword_followers")
+            "anchor", "is_one_word", F.col("term").alias("keyword"), F.col("followers").alias("keyword_followers")
         )
+        text = F.col("searchable")
         texts = articles.withColumn("searchable", searchable(*SEARCHED_FIELDS)).drop(*SEARCHED_FIELDS)
-        article_tokens = texts.select("article_id", F.explode(tokens(F.col("searchable"))).alias("token"))
-        anchors = article_tokens.select("article_id", F.xxhash64("token").alias("anchor"))
+        anchors = texts.select("article_id", F.explode(tokens(text)).alias("anchor"))
         candidates = screen(anchors, keywords, ["anchor"]).join(keywords, "anchor")
-        confirmed = texts.join(candidates, "article_id").where(occurs(F.col("keyword"), F.col("searchable")))
-        return confirmed.drop("searchable", "anchor")
+        confirmed = texts.join(candidates, "article_id").where(F.col("is_one_word") | occurs(F.col("keyword"), text))
+        return confirmed.drop("searchable", "anchor", "is_one_word")
 
 
 def _as_terms(entries: DataFrame, column: str) -> DataFrame:
@@ -121,4 +122,5 @@ def _with_anchor(terms: DataFrame) -> DataFrame:
     most_shared = choices.groupBy(token).count().orderBy(F.desc("count"), token).limit(SHARED_TOKENS)
     preference = [has_word(token).desc(), F.asc_nulls_first("count"), F.length(token).desc(), token]
     best = top_k(choices.join(F.broadcast(most_shared), "token", "left"), _TERM, preference, 1)
-    return best.select(*terms.columns, F.xxhash64(token).alias("anchor"))
+    is_one_word = (token == F.col("term")) & has_word(token)
+    return best.select(*terms.columns, token.alias("anchor"), is_one_word.alias("is_one_word"))

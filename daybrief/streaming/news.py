@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from daybrief.defaults import REPORT_HOUR
 from daybrief.functions.markup import news_item_html
 from daybrief.functions.text import trimmed
-from daybrief.functions.times import LATENESS, is_late, utc_date, utc_moment
-from daybrief.operators.digests import filter_relevant
+from daybrief.functions.times import LATENESS, is_late, micros, utc_date, utc_moment
+from daybrief.operators.digests import PAIR, filter_relevant
 from daybrief.operators.search import eligible_hits, first_per_url, newest_copy, newest_per_url
 from daybrief.plans.news.selection import watch_index
 from daybrief.sources.inputs import Inputs
@@ -15,7 +15,7 @@ from daybrief.storage.batches import BatchLog
 from daybrief.storage.daily import DailyTable
 from daybrief.storage.loads import DailyLoads
 from daybrief.storage.scratch import output_folder
-from daybrief.streaming.runner import CATCH_UP, Pace, run_streams
+from daybrief.streaming.runner import CATCH_UP, Pace, run_streams, with_watermark
 
 DAILY_ARTICLES_SCHEMA = """
     day date, url_key string, article_id bigint, url string, published_at timestamp, n_copies bigint
@@ -96,20 +96,28 @@ def stream_digest_items(
     articles = (
         inputs.stream("articles", pace.max_files)
         .dropna(subset="url")
-        .select("article_id", "title", "url", "indexed_at", F.explode(F.lit(list(range(salts)))).alias("salt"))
-        .withWatermark("indexed_at", pace.watermark_delay)
+        .select("article_id", "title", "url", F.unix_micros("indexed_at").alias("indexed"))
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
-    replies = inputs.stream("model_replies", pace.max_files).withColumns(
-        {"summary": trimmed(F.col("reply")), "salt": F.pmod(F.hash("reply_id"), F.lit(salts))}
+    replies = inputs.stream("model_replies", pace.max_files).select(
+        "reply_id",
+        *PAIR,
+        trimmed(F.col("reply")).alias("summary"),
+        F.unix_micros("replied_at").alias("replied"),
+        F.pmod(F.hash("reply_id"), F.lit(salts)).alias("salt"),
     )
-    answers = filter_relevant(replies).drop("reply", "error").withWatermark("replied_at", pace.watermark_delay)
+    articles = with_watermark(articles, "article_arrival", F.timestamp_micros("indexed"), pace)
+    answers = with_watermark(filter_relevant(replies), "answer_arrival", F.timestamp_micros("replied"), pace)
 
-    indexed = F.col("indexed_at")
+    # The first test is the rule. The second follows from it, and tells Spark when rows can be forgotten.
+    is_in_time = (F.col("replied") - F.col("indexed")).between(0, micros(LATENESS))
+    since = F.col("article_arrival")
+    is_in_reach = F.col("answer_arrival").between(since, since + F.lit(2 * LATENESS))
     item = news_item_html(F.col("title"), F.col("summary"), F.col("url"))
     items = (
         answers.join(articles, ["article_id", "salt"])
-        .where(F.col("replied_at").between(indexed, indexed + F.lit(LATENESS)))
-        .select("reply_id", "report_id", "article_id", "summary", item.alias("item"))
+        .where(is_in_time & is_in_reach)
+        .select("reply_id", *PAIR, "summary", item.alias("item"))
     )
     table = (out / "digest_items").path
     run_streams(out, pace, digest_items=items.writeStream.format("parquet").option("path", table))

@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from daybrief.storage.files import Location
@@ -24,11 +26,6 @@ class Pace:
     max_files: int | None = None
     disorder: timedelta = timedelta(days=45)
 
-    @property
-    def watermark_delay(self) -> str:
-        """`disorder` as Spark writes it."""
-        return f"{self.disorder.total_seconds():.0f} seconds"
-
 
 CATCH_UP = Pace()
 
@@ -37,6 +34,15 @@ class RowsDroppedError(RuntimeError):
     """Rows came further out of order than `Pace.disorder` allows, so the stream's table is incomplete."""
 
 
+def with_watermark(rows: DataFrame, name: str, arrival: Column, pace: Pace) -> DataFrame:
+    """Add the `arrival` time as the column `name`, with a watermark that trails it by `pace.disorder`.
+
+    Spark's watermark starts in 1970, so an earlier time, such as a placeholder, is raised to pass it.
+    """
+    watermarked = F.greatest(arrival, F.timestamp_seconds(F.lit(1)))
+    return rows.withColumn(name, watermarked).withWatermark(name, f"{pace.disorder.total_seconds():.0f} seconds")
+
+
 def run_streams(out: Location, pace: Pace, **writers: DataStreamWriter) -> None:
     """Run the named streams, each with its own checkpoint under `out`.
 

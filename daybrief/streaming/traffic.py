@@ -1,12 +1,11 @@
 """Streams of web events."""
 
-from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybrief.days import REPORT_PERIODS
+from daybrief.days import REPORT_PERIODS, shifted_days
 from daybrief.defaults import RUN_DATE
 from daybrief.functions.events import SESSION_START
 from daybrief.functions.sketches import visitor_sketch
@@ -32,7 +31,7 @@ from daybrief.storage.daily import DailyTable
 from daybrief.storage.files import Location
 from daybrief.storage.loads import DailyLoads
 from daybrief.storage.scratch import cached, output_folder
-from daybrief.streaming.runner import CATCH_UP, Pace, run_streams
+from daybrief.streaming.runner import CATCH_UP, Pace, run_streams, with_watermark
 
 # A window starts at every UTC midnight, so each event lies in this many.
 WINDOW_DAYS = 4
@@ -100,12 +99,12 @@ def _update_windows(inputs: Inputs, out: Location, pace: Pace) -> DailyTable:
     def absorb(batch: DataFrame, batch_id: int) -> None:
         late_events.append(batch.where(_came_late()), batch_id)
         days = store.add(daily_tallies(batch.where(~_came_late()), utc_date(F.col("event_ts"))), batch_id)
-        starts = _shifted(days, range(1 - WINDOW_DAYS, 1))
-        tallies = store.read(_shifted(starts, range(WINDOW_DAYS)))
+        starts = shifted_days(days, range(1 - WINDOW_DAYS, 1))
+        tallies = store.read(shifted_days(starts, range(WINDOW_DAYS)))
         metrics = rolling_values(tallies, ["site_id"], {"value": (WINDOW_DAYS - 1, 0)})
         start, end = F.date_sub("report_date", WINDOW_DAYS - 1), F.date_add("report_date", 1)
         windows = {"start_date": start, "window_start": utc_moment(start), "window_end": utc_moment(end)}
-        table.write(metrics.withColumns(windows).where(start.isin(*starts)))
+        table.write(metrics.withColumns(windows).where(start.isin(*map(date.isoformat, starts))))
 
     run_streams(out, pace, window_metrics=events.writeStream.foreachBatch(absorb))
     return table
@@ -121,11 +120,12 @@ def stream_approx_visitors(
     """
     out = output_folder(spark, out_dir)
     events = Inputs(spark, data_dir).stream("web_events", pace.max_files)
+    sessions = filter_event_name(events.where(~_came_late()), SESSION_START).select(
+        "site_id", "geo.country", "user_pseudo_id", "received_at", utc_date(F.col("event_ts")).alias("day")
+    )
     daily_sketches = (
-        filter_event_name(events.where(~_came_late()), SESSION_START)
-        .select("site_id", "geo.country", "user_pseudo_id", "received_at", utc_date(F.col("event_ts")).alias("day"))
-        .withWatermark("received_at", pace.watermark_delay)
-        .groupBy(F.window("received_at", "1 day"), "site_id", "day", "country")
+        with_watermark(sessions, "arrival", F.col("received_at"), pace)
+        .groupBy(F.window("arrival", "1 day"), "site_id", "day", "country")
         .agg(visitor_sketch(F.col("user_pseudo_id")).alias("sketch"))
     )
 
@@ -172,7 +172,7 @@ def stream_traffic_comparison(
             # A site's day never moves back, so tallies that are already too old are not worth storing.
             store.add(in_periods(daily_tallies(batch, F.col("event_date")), sites), batch_id)
             report_dates = sites.agg(F.collect_set("report_date")).first()[0]
-            tallies = store.read(day for report_date in report_dates for day in REPORT_PERIODS.span(report_date))
+            tallies = store.read(shifted_days(report_dates, range(-REPORT_PERIODS.oldest, 1)))
             # Left as the join partitions them, all tallies of a large site would be added up by one task.
             current = in_periods(tallies, sites).repartition("site_id", "metric", "label", "visitor")
             values = metric_values(current, ["site_id"], membership)
@@ -185,7 +185,3 @@ def stream_traffic_comparison(
 
 def _came_late() -> Column:
     return is_late(F.col("event_ts"), F.col("received_at"))
-
-
-def _shifted(days: Iterable[date], offsets: range) -> set[date]:
-    return {day + timedelta(days=offset) for day in days for offset in offsets}

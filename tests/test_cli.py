@@ -28,10 +28,11 @@ def test_a_stream_takes_its_pace_and_output_folder(data, tmp_path):
     assert len(stored_rows(tmp_path / "landed_events")) == 3
 
 
-def test_a_bad_range_is_a_usage_error(data, capsys):
+@pytest.mark.parametrize("options", [["--days", "2024-01-09..2024-01-01"], []])
+def test_a_bad_or_missing_range_is_a_usage_error(data, capsys, options):
     with pytest.raises(SystemExit):
-        main(["report_backfill", data, "--days", "2024-01-09..2024-01-01"])
-    assert "--days" in capsys.readouterr().err
+        main(["report_backfill", data, *options])
+    assert "--days" in capsys.readouterr().err.splitlines()[-1]
 
 
 def test_the_help_lists_every_job(capsys):

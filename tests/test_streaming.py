@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from random import Random
 
 import pytest
@@ -30,6 +31,10 @@ STREAMED_TABLES = ("web_events", "articles", "model_replies", "feed_responses",
 FILE_BY_FILE = Pace(max_files=1)
 
 
+def answer(article_id, replied_at):
+    return {"reply_id": article_id, "report_id": 1, "article_id": article_id, "replied_at": replied_at, "reply": "Yes."}
+
+
 @pytest.fixture
 def feed(tmp_path):
     """A function that adds one file to each of the given tables and returns the input folder."""
@@ -159,6 +164,27 @@ def test_a_continuous_stream_starts_on_an_empty_folder_and_runs_until_stopped(sp
     assert not spark.streams.active
 
 
+def test_times_at_the_ends_of_the_calendar_are_not_lost(spark, feed):
+    moments = [january(1).replace(year=1970), january(10).replace(year=1), january(10).replace(year=9999)]
+    data = feed(
+        web_events=[event(name="session_start", event_ts=moment, received_at=moment) for moment in moments],
+        articles=[article(number, indexed_at=moment) for number, moment in enumerate(moments)],
+        model_replies=[answer(number, moment) for number, moment in enumerate(moments)],
+    )
+    assert streaming.stream_metrics(spark, data).count() == 3 * 4 * 2
+    assert streaming.stream_approx_visitors(spark, data).count() == 3 * 4
+    assert streaming.stream_digest_items(spark, data).count() == 3
+
+
+def test_articles_are_forgotten_once_no_answer_can_come(spark, feed, tmp_path):
+    for day in (1, 20):
+        data = feed(articles=[article(day, indexed_at=january(day))], model_replies=[answer(day, january(day, 1))])
+        items = streaming.stream_digest_items(spark, data, pace=Pace(disorder=timedelta(hours=6)), out_dir=tmp_path)
+    assert items.count() == 2
+    state = spark.read.format("statestore").option("joinSide", "right").load(str(tmp_path / "checkpoints/digest_items"))
+    assert set(tuples_of(state, "value.article_id")) == {(20,)}
+
+
 def test_a_wrong_clock_moves_no_watermark_and_a_row_behind_it_is_an_error(spark, feed, tmp_path):
     def after(session):
         return streaming.stream_approx_visitors(spark, feed(web_events=[session]), out_dir=tmp_path).count()
