@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daybrief.functions.text import WHITE_SPACE, folded
+from daybrief.functions.text import WHITE_SPACE, folded, null_if_empty
 
 
 def is_deliverable(address: Column) -> Column:
@@ -13,4 +13,4 @@ def is_deliverable(address: Column) -> Column:
 
 def sender_address(mailbox: Column) -> Column:
     """The bare lower-cased address in 'Name <address>' or in a plain address; null if empty."""
-    return folded(F.substring_index(F.substring_index(mailbox, "<", -1), ">", 1))
+    return null_if_empty(folded(F.substring_index(F.substring_index(mailbox, "<", -1), ">", 1)))

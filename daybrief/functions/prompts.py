@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daybrief.functions.text import or_empty, trimmed
+from daybrief.functions.text import is_filled, or_empty
 
 # The answer by which the model turns an article down, and the limits on its other answers.
 NOT_RELEVANT = "Not relevant."
@@ -35,8 +35,7 @@ def article_part(title: Column, text: Column) -> Column:
 
 def article_prompt(themes: Column, title: Column, text: Column) -> Column:
     """The request to judge an article against a report's themes and to summarise it."""
-    named = F.array_join(F.filter(themes, lambda theme: trimmed(theme) != ""), "; ")
-    return build_prompt(ARTICLE_PROMPT, named, article_part(title, text))
+    return build_prompt(ARTICLE_PROMPT, F.array_join(F.filter(themes, is_filled), "; "), article_part(title, text))
 
 
 def trend_prompt(tables: Column) -> Column:

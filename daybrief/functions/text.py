@@ -24,15 +24,19 @@ def or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def is_filled(text: Column) -> Column:
+    """Whether `text` has more than white space."""
+    return text.rlike(f"[^{WHITE_SPACE}]")
+
+
 def folded(text: Column) -> Column:
-    """The form in which hand-typed text is compared: trimmed and lower-cased, null if blank."""
-    return null_if_empty(F.lower(trimmed(text)))
+    """The form in which hand-typed text is compared: trimmed and lower-cased."""
+    return F.lower(trimmed(text))
 
 
 def usable_entries(entries: Column) -> Column:
     """The trimmed entries of a list that are neither null nor blank. A null list has none."""
-    kept = F.filter(F.transform(entries, trimmed), lambda entry: entry != "")
-    return F.coalesce(kept, F.array())
+    return F.coalesce(F.transform(F.filter(entries, is_filled), trimmed), F.array())
 
 
 def comma_list(text: Column) -> Column:

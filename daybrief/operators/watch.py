@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.functions.phrases import has_word, occurs, searchable, tokens
-from daybrief.functions.text import folded
+from daybrief.functions.text import folded, is_filled
 from daybrief.functions.urls import enclosing_domains, url_host
 from daybrief.operators.skew import screen, top_k
 from daybrief.storage.scratch import materialize
@@ -23,7 +23,7 @@ _TERM = ["is_keyword", "term"]
 
 def clean_list(entries: DataFrame, column: str) -> DataFrame:
     """A hand-typed list as distinct (report_id, `column`), trimmed, lower-cased and without blanks."""
-    return entries.select("report_id", folded(F.col(column)).alias(column)).dropna().distinct()
+    return _as_terms(entries, column).select("report_id", F.col("term").alias(column)).distinct()
 
 
 def allow_domains(rows: DataFrame, domains: DataFrame) -> DataFrame:
@@ -108,8 +108,8 @@ class WatchIndex:
 
 
 def _as_terms(entries: DataFrame, column: str) -> DataFrame:
-    is_keyword = F.lit(column == "keyword").alias("is_keyword")
-    return entries.select("report_id", is_keyword, folded(F.col(column)).alias("term")).dropna(subset="term")
+    typed, is_keyword = F.col(column), F.lit(column == "keyword").alias("is_keyword")
+    return entries.where(is_filled(typed)).select("report_id", is_keyword, folded(typed).alias("term"))
 
 
 def _with_anchor(terms: DataFrame) -> DataFrame:

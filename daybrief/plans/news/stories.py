@@ -24,7 +24,7 @@ def story_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     paired with each other: addresses and titles are the vertices, and an article is the edge between its two.
     """
     address = _vertex("address", null_if_empty(url_key(F.col("url"))))
-    title = _vertex("title", folded(F.col("title")))
+    title = _vertex("title", null_if_empty(folded(F.col("title"))))
     itself = _vertex("article", F.col("article_id").cast("string"))
     articles = materialize(
         Inputs(spark, data_dir)

@@ -12,7 +12,7 @@ from daybrief.functions.addresses import is_deliverable, sender_address
 from daybrief.functions.cadence import cadence_days, normalize_cadence
 from daybrief.functions.events import PAGE_VIEW, SESSION_START
 from daybrief.functions.numbers import zero_fill
-from daybrief.functions.text import comma_list, trimmed, usable_entries
+from daybrief.functions.text import comma_list, is_filled, usable_entries
 from daybrief.operators.commands import SENDER_KEY, read_replies
 from daybrief.operators.metrics import filter_days, filter_event_name
 from daybrief.operators.skew import as_lookup, screen
@@ -26,9 +26,9 @@ def subscription_audit(spark: SparkSession, data_dir: str, *, run_date: date = R
     """
     inputs = Inputs(spark, data_dir)
     facts_by_table = {
-        "watch_keywords": F.when(trimmed(F.col("keyword")) != "", "has_keywords"),
-        "watch_domains": F.when(trimmed(F.col("domain")) != "", "has_domains"),
-        "allowed_senders": F.when(trimmed(F.col("address")) != "", "has_senders"),
+        "watch_keywords": F.when(is_filled(F.col("keyword")), "has_keywords"),
+        "watch_domains": F.when(is_filled(F.col("domain")), "has_domains"),
+        "allowed_senders": F.when(is_filled(F.col("address")), "has_senders"),
         "cadence_settings": F.when(cadence_days(normalize_cadence(F.col("cadence"))).isNull(), "bad_cadence"),
     }
     facts = (inputs.read(table).select("report_id", fact.alias("fact")) for table, fact in facts_by_table.items())

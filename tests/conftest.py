@@ -2,14 +2,16 @@
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from daybrief.catalog import JOBS
 from daybrief.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import Dataset, write_inputs
+from tests.support import Dataset, Rows, rows_of, write_inputs
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -19,11 +21,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         # Jobs this short are over before the optimizing compiler could pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -47,6 +48,22 @@ def dataset(request: pytest.FixtureRequest) -> Dataset:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def job_results(request: pytest.FixtureRequest, spark: SparkSession) -> dict[tuple[str, str], Future]:
+    """The rows for each `job` and `tables` with which the module's selected tests are parametrized.
+
+    Small jobs spend most of their time being planned, so they are run side by side.
+    """
+
+    def run(job: str, folder: str) -> Rows:
+        return rows_of(JOBS[job](spark, folder))
+
+    tests = [test for test in request.session.items if test.path == request.path and "job_results" in test.fixturenames]
+    cases = [(test.callspec.params["job"], test.callspec.params["tables"]) for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {(job, tables): pool.submit(run, job, request.getfixturevalue(tables).folder) for job, tables in cases}
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator:
     """A function that changes session settings until the end of the test."""

@@ -7,11 +7,12 @@ from daybrief.sql import has_sql, job_sql
 from tests.support import assert_same_rows
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if has_sql(name)])
-def test_job_matches_its_statement(spark, dataset, name):
-    expected = dataset.rows(name)
+@pytest.mark.parametrize("job", list(filter(has_sql, JOBS)))
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_job_matches_its_statement(request, job_results, job, tables):
+    expected = request.getfixturevalue(tables).rows(job)
     assert expected
-    assert_same_rows(JOBS[name](spark, dataset.folder), expected)
+    assert_same_rows(job_results[job, tables].result(), expected)
 
 
 def test_a_statement_is_self_contained(awkward):

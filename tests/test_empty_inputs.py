@@ -3,14 +3,15 @@
 import pytest
 
 from daybrief.catalog import JOBS
-from tests.support import rows_of, write_inputs
+from tests.support import Dataset, write_inputs
 
 
 @pytest.fixture(scope="module")
-def empty_tables(spark, tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("empty"))
+def empty(spark, tmp_path_factory):
+    return Dataset(write_inputs(tmp_path_factory.mktemp("empty")))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_no_rows_in_no_rows_out(spark, empty_tables, name):
-    assert rows_of(JOBS[name](spark, empty_tables)) == []
+@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("tables", ["empty"])
+def test_no_rows_in_no_rows_out(job_results, job, tables):
+    assert job_results[job, tables].result() == []
