@@ -33,7 +33,8 @@ def occurs(phrase: Column, text: Column) -> Column:
     """
     start = F.instr(text, phrase)
     neighbours = F.concat(F.substring(text, start - 1, 1), F.substring(text, start + F.length(phrase), 1))
-    return F.when(start == 0, False).when(has_word(neighbours), _marked(text).contains(_marked(phrase))).otherwise(True)
+    stands_alone = F.when(has_word(neighbours), F.contains(_marked(text), _marked(phrase))).otherwise(True)
+    return F.contains(text, phrase) & stands_alone
 
 
 def mentions_any(phrases: Column, *fields: Column | str) -> Column:

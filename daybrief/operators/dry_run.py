@@ -31,4 +31,4 @@ def _narrate(tables: str) -> str:
     return " ".join(f"{row['label']} went from {row['prev']} to {row['now']}." for row in rows[:3])
 
 
-DRY_RUN_MODEL = Model(_complete, batch_size=1000)
+DRY_RUN_MODEL = Model(_complete, name="dry_run", batch_size=1000)

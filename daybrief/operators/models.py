@@ -16,9 +16,11 @@ class Model:
 
     `complete(prompts, max_tokens)` returns one answer per prompt. It runs on the executors, so it
     must be picklable. `concurrency` is the number of tasks that call it; by default one per core.
+    Answers are stored under `name`, so that those of one model are never reused for another.
     """
 
     complete: Callable[[list[str], int], Sequence[str]]
+    name: str = "model"
     batch_size: int = 32
     concurrency: int | None = None
 

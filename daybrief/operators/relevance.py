@@ -1,7 +1,8 @@
 """A relevance model that is trained by counting and kept as a table.
 
 It is naive Bayes over an article's words and over where the report's themes turn up in it. Training
-is one aggregation and scoring one join, and both give the same result however the rows are split.
+and scoring are joins and sums, and give the same result however the rows are split. An article's
+words are handled once, however many reports judged it.
 """
 
 import math
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from daybrief.functions.numbers import zero_fill
 from daybrief.functions.phrases import mentions_any
 from daybrief.functions.text import article_text, letter_runs
+from daybrief.operators.skew import as_lookup
 from daybrief.storage.scratch import materialize
 
 WEIGHTS_SCHEMA = "feature string, weight decimal(14,9)"
@@ -23,13 +25,28 @@ PRIOR_EXAMPLES = 2
 # Every example has this feature, and its weight is the log odds of relevance as such.
 _BASE_RATE = "#all"
 
+# Examples that agree in these columns have the same features.
+_CASE = ["article_id", "theme_place"]
 
-def train_relevance(examples: DataFrame) -> DataFrame:
-    """(feature, weight) in log odds, from articles with their report's themes and the label `relevant`."""
+
+def with_theme_place(rows: DataFrame, articles: DataFrame) -> DataFrame:
+    """Replace each row's themes by their `theme_place` in its article. Unknown articles are dropped."""
+    themes = F.col("theme_phrases")
+    place = (
+        F.when(mentions_any(themes, "title", _judged_text()), "#theme_in_text")
+        .when(mentions_any(themes, "content"), "#theme_in_content")
+        .otherwise("#no_theme")
+    )
+    placed = rows.join(articles, "article_id").select(*rows.columns, place.alias("theme_place"))
+    return placed.drop("themes", "theme_phrases")
+
+
+def train_relevance(examples: DataFrame, articles: DataFrame) -> DataFrame:
+    """(feature, weight) in log odds, from rows with an article_id, a `theme_place` and the label `relevant`."""
+    relevant = F.col("relevant")
+    cases = examples.groupBy(*_CASE).agg(F.count_if(relevant).alias("yes"), F.count_if(~relevant).alias("no"))
     counts = materialize(
-        examples.select("relevant", F.explode(_features()).alias("feature"))
-        .groupBy("feature")
-        .agg(F.count_if("relevant").alias("yes"), F.count_if(~F.col("relevant")).alias("no"))
+        _with_feature(cases, articles).groupBy("feature").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
     )
     is_base_rate = F.col("feature") == _BASE_RATE
     n_yes, n_no = counts.where(is_base_rate).select("yes", "no").first() or (0, 0)
@@ -43,23 +60,23 @@ def train_relevance(examples: DataFrame) -> DataFrame:
     return counts.select("feature", weight.cast("decimal(14,9)").alias("weight")).where(F.col("weight") != 0)
 
 
-def score_relevance(rows: DataFrame, weights: DataFrame, keys: list[str]) -> DataFrame:
-    """Per `keys`, which must identify a row, the chance of relevance as `score`."""
-    return (
-        rows.select(*keys, F.explode(_features()).alias("feature"))
+def score_relevance(rows: DataFrame, articles: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add to rows with an article_id and a `theme_place` their chance of relevance as `score`."""
+    scores = (
+        _with_feature(rows.select(*_CASE).distinct(), articles)
         .join(weights, "feature", "left")
-        .groupBy(*keys)
+        .groupBy(*_CASE)
         .agg((1 / (1 + F.exp(-zero_fill(F.sum("weight"))))).alias("score"))
     )
+    return rows.join(as_lookup(scores), _CASE)
 
 
-def _features() -> Column:
-    themes, title, content = F.col("theme_phrases"), F.col("title"), F.col("content")
-    text = article_text(F.col("description"), content)
-    theme_place = (
-        F.when(mentions_any(themes, title, text), "#theme_in_text")
-        .when(mentions_any(themes, content), "#theme_in_content")
-        .otherwise("#no_theme")
-    )
-    words = F.array_distinct(letter_runs(F.concat_ws(" ", title, text)))
-    return F.concat(F.array(F.lit(_BASE_RATE), theme_place), words)
+def _with_feature(cases: DataFrame, articles: DataFrame) -> DataFrame:
+    words = F.array_distinct(letter_runs(F.concat_ws(" ", "title", _judged_text())))
+    features = F.concat(F.array(F.lit(_BASE_RATE), "theme_place"), "words")
+    worded = cases.join(articles.select("article_id", words.alias("words")), "article_id")
+    return worded.select(*cases.columns, F.explode(features).alias("feature"))
+
+
+def _judged_text() -> Column:
+    return article_text(F.col("description"), F.col("content"))

@@ -10,7 +10,7 @@ from daybrief.defaults import RUN_DATE
 from daybrief.functions.numbers import exact
 from daybrief.functions.text import letter_runs
 from daybrief.operators.digests import PAIR, latest_verdicts, with_themes
-from daybrief.operators.relevance import WEIGHTS_SCHEMA, score_relevance, train_relevance
+from daybrief.operators.relevance import WEIGHTS_SCHEMA, score_relevance, train_relevance, with_theme_place
 from daybrief.operators.skew import top_k
 from daybrief.operators.watch import clean_list
 from daybrief.sources.inputs import Inputs
@@ -29,15 +29,16 @@ def relevance_classifier(
     not train again.
     """
     inputs, cutoff = Inputs(spark, data_dir), as_utc(cutoff)
-    verdicts = materialize(latest_verdicts(inputs.read("model_replies")))
-    examples = with_themes(verdicts, inputs.read("subscriptions")).join(inputs.read("articles"), "article_id")
+    articles = inputs.read("articles")
+    verdicts = with_themes(latest_verdicts(inputs.read("model_replies")), inputs.read("subscriptions"))
+    examples = materialize(with_theme_place(verdicts, articles))
     is_past = F.col("replied_at") < cutoff
 
     model = BatchLog(output_folder(spark, out_dir) / "relevance_models" / f"{cutoff:%Y%m%dT%H%M%S}", WEIGHTS_SCHEMA)
     if not model.batch_ids():
-        model.append(train_relevance(examples.where(is_past)))
-    scored = score_relevance(examples.where(~is_past), model.read_last(), [*PAIR, "relevant"])
-    return scored.withColumn("predicted", F.col("score") >= 0.5)
+        model.append(train_relevance(examples.where(is_past), articles))
+    scored = score_relevance(examples.where(~is_past), articles, model.read_last())
+    return scored.select(*PAIR, "relevant", "score", (F.col("score") >= 0.5).alias("predicted"))
 
 
 def keyword_suggestions(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:

@@ -66,7 +66,7 @@ def missed_commands(spark: SparkSession, data_dir: str) -> DataFrame:
         reply_command(body).alias("command"),
         mentioned_cadence(body).alias("wanted"),
     )
-    mentions = materialize(allow_senders(decoded.dropna(subset="wanted"), inputs.read("allowed_senders")).distinct())
+    mentions = materialize(allow_senders(decoded.dropna(subset="wanted").distinct(), inputs.read("allowed_senders")))
     last_accepted = Fold(F.max, F.when(F.isnotnull("command"), F.col("message_id")))
     followed_up = F.coalesce(F.col("last_accepted") > F.col("message_id"), F.lit(False))
     return (

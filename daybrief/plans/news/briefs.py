@@ -89,7 +89,8 @@ def stored_summaries(selected: DataFrame, run_time: datetime, model: Model | Non
 
     Every attempt at a day's run stores all its articles as one batch, so the last batch is complete.
     """
-    attempts = BatchLog(out / "summaries" / f"report_date={as_utc(run_time).date()}", SUMMARY_SCHEMA)
+    judge, day = model.name if model else "offline", as_utc(run_time).date()
+    attempts = BatchLog(out / "summaries" / f"judge={judge}" / f"report_date={day}", SUMMARY_SCHEMA)
     if attempts.batch_ids():
         answers = attempts.read().groupBy(*PAIR).agg(F.max("summary").alias("summary"))
         known = materialize(selected.join(answers, PAIR, "left"))
