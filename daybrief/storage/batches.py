@@ -93,12 +93,13 @@ class KeyedTable:
             self._snapshots.append(rows, batch_id=-1)
 
     def next_batch_id(self) -> int:
-        """The number after that of the last upsert."""
-        return max(self._changes.batch_ids(), default=-1) + 1
+        """The number after that of the last upsert, even if its changes now live on only in a snapshot."""
+        snapshot, changes = self._live_batches()
+        return max(snapshot + changes, default=-1) + 1
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Merge in `rows`, which hold one row per key. A `batch_id` that was merged before is skipped."""
-        self._changes.append(rows, batch_id)
+        """Merge in `rows`, which hold one row per key. A `batch_id` that was merged before changes nothing."""
+        self._changes.append(rows, self.next_batch_id() if batch_id is None else batch_id)
         snapshot, changes = self._live_batches()
         is_time = changes and len(changes) % self._snapshot_every == 0
         if is_time and 2 * self._changes.size(changes) >= self._snapshots.size(snapshot):

@@ -85,6 +85,13 @@ def test_upserts_read_the_same_before_and_after_a_snapshot(location, frame, tmp_
     assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"batch=2", "batch=3"}
 
 
+def test_upserts_go_on_from_a_snapshot_whose_changes_have_expired(location, frame):
+    BatchLog(location / "snapshots", SCHEMA).append(frame((MONDAY, 1, "old")), batch_id=15)
+    table = KeyedTable(location, SCHEMA, latest_wins("key"))
+    table.upsert(frame((MONDAY, 1, "new")))
+    assert tuples_of(table.read(), "value") == [("new",)]
+
+
 def test_scratch_tables_go_to_the_configured_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 
