@@ -24,17 +24,13 @@ def greedy_cover(matches: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
     for a task are whittled down by joins until they fit, with the same outcome.
     """
     groups = materialize(matches.groupBy("report_id", "keywords").agg(F.count("*").alias("n")))
+    size, is_large = Fold(F.sum, F.size("keywords")), F.col("size") > task_limit
     picks = []
-    while True:
-        sizes = groups.groupBy("report_id").agg(F.sum(F.size("keywords")).alias("size"))
-        large_reports = sizes.where(F.col("size") > task_limit)
-        if large_reports.isEmpty():
-            picks.append(_solve_in_tasks(groups))
-            break
-        large_reports = materialize(large_reports)
-        picks.append(_solve_in_tasks(groups.join(large_reports, "report_id", "left_anti")))
-        taken, groups = _take_unrivalled(groups.join(large_reports, "report_id", "left_semi"))
-        picks.append(taken)
+    while not groups.groupBy("report_id").agg(F.sum(size.value).alias("size")).where(is_large).isEmpty():
+        sized = materialize(with_group_totals(groups, ["report_id"], ["keywords"], size=size))
+        taken, groups = _take_unrivalled(sized.where(is_large).drop("size"))
+        picks += [taken, _solve_in_tasks(sized.where(~is_large))]
+    picks.append(_solve_in_tasks(groups))
 
     # Gains never rise, so sorting the picks by gain and keyword restores the order of the steps.
     steps = Window.partitionBy("report_id").orderBy(F.desc("n_new"), "keyword")

@@ -21,11 +21,11 @@ from daybrief.operators.commands import (
 from daybrief.operators.skew import Fold, OrderedGroups
 from daybrief.sources.inputs import Inputs
 from daybrief.sources.schemas import input_schema
+from daybrief.sources.settings import current_settings, settings_versions
 from daybrief.storage.batches import BatchLog
 from daybrief.storage.files import Location
 from daybrief.storage.scratch import materialize, output_folder
 
-SETTINGS_SCHEMA = "report_id bigint, cadence string, message_id bigint, action string"
 PAST_RUNS = DayRange(HISTORY.first, RUN_DATE)
 
 
@@ -44,10 +44,10 @@ def apply_unread_mail(inputs: Inputs, out: Location) -> DataFrame:
     In this order, a stop between the two writes only means that the same commands are applied again.
     Mail from allowed senders that cannot be decoded goes to `mail_quarantine`.
     """
-    versions = BatchLog(out / "cadence_settings", SETTINGS_SCHEMA)
+    versions = settings_versions(out)
     processed = BatchLog(out / "processed_messages", input_schema("processed_messages"))
     quarantine = BatchLog(out / "mail_quarantine", MAIL_QUARANTINE_SCHEMA)
-    settings = versions.read_last() if versions.batch_ids() else inputs.read("cadence_settings")
+    settings = current_settings(inputs, out.path)
 
     already_read = inputs.read("processed_messages").union(processed.read())
     replies = materialize(read_replies(unseen_messages(inputs.read_spread("raw_messages"), already_read)))

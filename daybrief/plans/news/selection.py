@@ -22,6 +22,7 @@ from daybrief.operators.search import (
 )
 from daybrief.operators.watch import WatchIndex, allow_domains, articles_per_host
 from daybrief.sources.inputs import Inputs
+from daybrief.sources.settings import current_settings
 from daybrief.storage.daily import publish_days
 from daybrief.storage.scratch import materialize, output_folder
 
@@ -76,10 +77,12 @@ def article_search_backfill(
     return publish_days(selections, output_folder(spark, out_dir) / "article_selections", "report_date", days)
 
 
-def cadence_catch_up_news(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
+def cadence_catch_up_news(
+    spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME, out_dir: str | None = None
+) -> DataFrame:
     """Each due report's news search over its whole cadence, so that weekly readers see the week."""
     inputs, run_time = Inputs(spark, data_dir), as_utc(run_time)
-    reports = due_reports(inputs.read("subscriptions"), inputs.read("cadence_settings"), run_time.date()).select(
+    reports = due_reports(inputs.read("subscriptions"), current_settings(inputs, out_dir), run_time.date()).select(
         "report_id", cadence_days(F.col("cadence")).alias("lookback_days")
     )
     longest = reports.agg(F.max("lookback_days")).first()[0] or 1

@@ -17,21 +17,25 @@ from daybrief.operators.commands import SENDER_KEY, read_replies
 from daybrief.operators.metrics import filter_days, filter_event_name
 from daybrief.operators.skew import as_lookup, screen
 from daybrief.sources.inputs import Inputs
+from daybrief.sources.settings import current_settings
 
 
-def subscription_audit(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+def subscription_audit(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, out_dir: str | None = None
+) -> DataFrame:
     """One row per report and `problem` that keeps it from being sent, changed or filled.
 
     A report that only appears in lists or settings has the single problem 'not_subscribed'.
     """
     inputs = Inputs(spark, data_dir)
-    facts_by_table = {
-        "watch_keywords": F.when(is_filled(F.col("keyword")), "has_keywords"),
-        "watch_domains": F.when(is_filled(F.col("domain")), "has_domains"),
-        "allowed_senders": F.when(is_filled(F.col("address")), "has_senders"),
-        "cadence_settings": F.when(cadence_days(normalize_cadence(F.col("cadence"))).isNull(), "bad_cadence"),
+    is_unknown_cadence = cadence_days(normalize_cadence(F.col("cadence"))).isNull()
+    evidence = {
+        "has_keywords": (inputs.read("watch_keywords"), is_filled(F.col("keyword"))),
+        "has_domains": (inputs.read("watch_domains"), is_filled(F.col("domain"))),
+        "has_senders": (inputs.read("allowed_senders"), is_filled(F.col("address"))),
+        "bad_cadence": (current_settings(inputs, out_dir), is_unknown_cadence),
     }
-    facts = (inputs.read(table).select("report_id", fact.alias("fact")) for table, fact in facts_by_table.items())
+    facts = (rows.select("report_id", F.when(shows, fact).alias("fact")) for fact, (rows, shows) in evidence.items())
     known = reduce(DataFrame.union, facts).groupBy("report_id").agg(F.collect_set("fact").alias("facts"))
 
     events = filter_days(inputs.read("web_events"), REPORT_PERIODS.span(run_date))

@@ -21,6 +21,7 @@ from daybrief.plans.mail.cadence import apply_unread_mail
 from daybrief.plans.news.briefs import stored_summaries
 from daybrief.plans.news.selection import articles_to_judge, watch_index
 from daybrief.sources.inputs import Inputs
+from daybrief.sources.settings import current_settings
 from daybrief.storage.daily import DailyTable, publish_days
 from daybrief.storage.files import Location
 from daybrief.storage.scratch import materialize, output_folder
@@ -90,7 +91,7 @@ def report_backfill(
     missing = [day for day in days if day.isoformat() not in finished]
     for start in range(0, len(missing), days_per_step):
         step = missing[start : start + days_per_step]
-        write_report_outbox(_past_reports(inputs, step, run_hour), out, step)
+        write_report_outbox(_past_reports(inputs, current_settings(inputs, out_dir), step, run_hour), out, step)
     return outbox_table(out).read(days).select(*_EDITION, "cadence", "news_html", "comparison")
 
 
@@ -102,7 +103,7 @@ def outbox_deliveries(
     Stored in `deliveries` by report_date, where a rerun replaces only its own day.
     """
     inputs = Inputs(spark, data_dir)
-    reports = due_reports(inputs.read("subscriptions"), inputs.read("cadence_settings"), run_date)
+    reports = due_reports(inputs.read("subscriptions"), current_settings(inputs, out_dir), run_date)
     deliveries = (
         reports.select(*_EDITION, "subject", F.posexplode(comma_list(F.col("recipients"))).alias("index", "entry"))
         .groupBy(*_EDITION, "subject", F.lower("entry").alias("address"))
@@ -143,9 +144,9 @@ def _finished_days(out: Location) -> Location:
     return out / "outbox" / "_finished"
 
 
-def _past_reports(inputs: Inputs, days: Sequence[date], run_hour: time) -> DataFrame:
+def _past_reports(inputs: Inputs, settings: DataFrame, days: Sequence[date], run_hour: time) -> DataFrame:
     span, subscriptions = DayRange(days[0], days[-1]), inputs.read("subscriptions")
-    calendar = report_calendar(subscriptions, inputs.read("cadence_settings"), span)
+    calendar = report_calendar(subscriptions, settings, span)
     reports = materialize(calendar.where(F.col("due") & F.col("report_date").isin(*days)))
 
     articles = filter_runs(inputs.read("articles"), span, run_hour)

@@ -14,22 +14,30 @@ from daybrief.operators.schedule import report_calendar
 from daybrief.operators.search import LOOKBACK
 from daybrief.operators.watch import clean_list
 from daybrief.sources.inputs import Inputs
+from daybrief.sources.settings import current_settings
 
 
-def due_calendar(spark: SparkSession, data_dir: str, *, days: DayRange = LAST_FORTNIGHT) -> DataFrame:
+def due_calendar(
+    spark: SparkSession, data_dir: str, *, days: DayRange = LAST_FORTNIGHT, out_dir: str | None = None
+) -> DataFrame:
     """For every report and day: its cadence, whether it is due, and when it is due next.
 
     Weekly reports go out on Mondays and fortnightly ones on every other Monday. A report without a
     setting is daily; one with an unknown setting is never due.
     """
     inputs = Inputs(spark, data_dir)
-    calendar = report_calendar(inputs.read("subscriptions"), inputs.read("cadence_settings"), days)
+    calendar = report_calendar(inputs.read("subscriptions"), current_settings(inputs, out_dir), days)
     upcoming = next_due(F.col("cadence"), F.col("report_date"))
     return calendar.select("report_id", "report_date", "cadence", "due", upcoming.alias("next_due"))
 
 
 def search_requests(
-    spark: SparkSession, data_dir: str, *, days: DayRange = LAST_FORTNIGHT, run_hour: time = REPORT_HOUR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: DayRange = LAST_FORTNIGHT,
+    run_hour: time = REPORT_HOUR,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """For every due report and day, the terms of its news request and the range of event shards to fetch."""
     inputs, day = Inputs(spark, data_dir), F.col("report_date")
@@ -38,7 +46,7 @@ def search_requests(
         .join(_spelled_out(inputs.read("watch_keywords"), "keyword", " OR "), "report_id", "left")
         .join(_spelled_out(inputs.read("watch_domains"), "domain", ","), "report_id", "left")
     )
-    calendar = report_calendar(reports, inputs.read("cadence_settings"), days)
+    calendar = report_calendar(reports, current_settings(inputs, out_dir), days)
     return calendar.where("due").select(
         "report_id",
         day,

@@ -14,6 +14,7 @@ from daybrief.operators.metrics import event_tallies, filter_days, metric_values
 from daybrief.operators.schedule import due_reports
 from daybrief.operators.skew import screen, top_k
 from daybrief.sources.inputs import Inputs
+from daybrief.sources.settings import current_settings
 from daybrief.storage.daily import publish_days
 from daybrief.storage.scratch import output_folder
 
@@ -88,7 +89,9 @@ def all_sites_comparison(
     return top_compared(values, [], k).select(*COMPARISON_FIELDS, "n_sites")
 
 
-def cadence_traffic_comparison(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+def cadence_traffic_comparison(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, out_dir: str | None = None
+) -> DataFrame:
     """Each due report's comparison over its own cadence: day, week or fortnight against the one before.
 
     A site is worked out once per period length that its reports need, and only the days that the
@@ -96,7 +99,7 @@ def cadence_traffic_comparison(spark: SparkSession, data_dir: str, *, run_date:
     """
     inputs = Inputs(spark, data_dir)
     keys = ["site_id", "period_days"]
-    reports = due_reports(inputs.read("subscriptions"), inputs.read("cadence_settings"), run_date).select(
+    reports = due_reports(inputs.read("subscriptions"), current_settings(inputs, out_dir), run_date).select(
         "report_id", "site_id", cadence_days(F.col("cadence")).alias("period_days")
     )
     lengths = reports.agg(F.collect_set("period_days")).first()[0] or [1]

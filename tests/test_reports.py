@@ -130,6 +130,16 @@ def test_a_backfill_can_redo_finished_days(spark, tmp_path):
     assert plans.report_backfill(spark, corrected, days=day, redo=True, out_dir=tmp_path).count() == 1
 
 
+def test_later_jobs_go_by_the_updated_cadence(spark, tmp_path):
+    data = write_inputs(tmp_path / "in", raw_messages=[reply(1, "weekly")], **one_report())
+    plans.cadence_update(spark, data, out_dir=tmp_path)
+    tuesday = date(2024, 1, 30)
+    assert plans.outbox_deliveries(spark, data, run_date=tuesday).count() == 1
+    assert plans.outbox_deliveries(spark, data, run_date=tuesday, out_dir=tmp_path).count() == 0
+    assert plans.due_calendar(spark, data, out_dir=tmp_path).where("due").count() == 2
+    assert plans.search_requests(spark, data, out_dir=tmp_path).count() == 2
+
+
 def test_deliveries_are_kept_by_day(spark, tmp_path):
     data = write_inputs(tmp_path / "in", **one_report())
     for day in (28, 29, 29):
