@@ -1,19 +1,20 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Lookups by site, outlet or article rely on adaptive execution to split their hot keys, even at the cost of a shuffle.
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Lookups by site, outlet or article rely on adaptive execution to split their hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Without this, a search response that repeats a JSON key is quarantined as unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    _SPLIT_HOT_KEYS: "true",
     # A whole run generates more classes than the default cache holds, and streams repeat theirs.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time to build a plan.
@@ -27,3 +28,20 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def split_hot_keys(spark: SparkSession) -> None:
+    """Have a caller's own session split every skewed join, unless the caller has decided otherwise."""
+    if spark.conf.get(_SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(_SPLIT_HOT_KEYS, "true")
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one setting of the session within the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -93,9 +93,10 @@ def rejected_entries(feed: DataFrame) -> DataFrame:
 
 
 def good_responses(feed: DataFrame) -> DataFrame:
-    """(response_id, report_id) of each good response in a scanned feed, with or without articles."""
+    """(response_id, report_id, fetched_at) of each good response in a scanned feed, with or without articles."""
     position = F.col("position")
-    return feed.where((position == 1) | ((position == 0) & F.isnull("reason"))).select("response_id", "report_id")
+    first_rows = feed.where((position == 1) | ((position == 0) & F.isnull("reason")))
+    return first_rows.select("response_id", "report_id", "fetched_at")
 
 
 def _with_answer(responses: DataFrame) -> DataFrame:
@@ -104,6 +105,8 @@ def _with_answer(responses: DataFrame) -> DataFrame:
     Spark's parser stops at the end of the first value and ignores the rest. So the body is put in a
     list before its own checksum, which only comes out second if nothing else stood between them.
     """
+    # JSON allows a repeated key, but Spark takes that only as a setting, and reads it when the plan is run.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     checksum = F.xxhash64("body").cast("string")
     listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"'), checksum, F.lit('"]')))
     is_whole = F.try_variant_get("listed", "$[1]", "string") == checksum

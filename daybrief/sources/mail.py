@@ -2,6 +2,7 @@
 
 import codecs
 import email
+import re
 from collections.abc import Iterator
 from email.message import Message
 from email.utils import parseaddr
@@ -17,6 +18,10 @@ DEFAULT_CHARSET = "utf-8"
 # One line of a header block: a field, the continuation of one, or the envelope line of a mailbox file.
 _HEADER_LINE = r"(?:[!-9;-~]*+:|[ \t]|From )[^\n]*+\n"
 
+# The standard parser recurses into nested parts. It is stopped at this depth, and started afresh from there.
+_PARSER_DEPTH = 50
+_ADDRESS_TOKEN = re.compile(r"\\.|<[^<>()\"]*>|[()\"]")
+
 
 def extract_message_text(messages: DataFrame) -> DataFrame:
     """Add the `sender` and the plain-text `body` of each `raw` message.
@@ -40,25 +45,67 @@ def header_value(raw: Column, name: str) -> Column:
     return null_if_empty(trimmed(F.regexp_replace(folded_value, r"\r?\n", "")))
 
 
+class _Part(Message):
+    """A part of a message that keeps the parser from looking into it if it lies too deep."""
+
+    depth = 0
+
+    def attach(self, payload: "_Part") -> None:
+        payload.depth = self.depth + 1
+        super().attach(payload)
+
+    def get_content_type(self) -> str:
+        return "application/octet-stream" if self.depth == _PARSER_DEPTH else super().get_content_type()
+
+    def opened(self) -> "_Part":
+        """This part with its own type and parts, parsed now if that was put off."""
+        if self.depth < _PARSER_DEPTH:
+            return self
+        headers = [*self.raw_items(), ("Content-Type", self.get_default_type())]
+        source = "".join(f"{name}: {value}\n" for name, value in headers) + "\n" + self._payload
+        return email.message_from_string(source, _Part)
+
+
 def _decode(raw: bytes | None) -> tuple[str | None, str | None, str | None]:
     if raw is None:
         return None, None, "the message has no content"
     sender = None
     try:
-        message = email.message_from_bytes(raw)
+        message = email.message_from_bytes(raw, _Part)
         sender = _sender(message)
-        is_multipart = message.is_multipart()
-        parts = [part for part in message.walk() if not is_multipart or part.get_content_type() == "text/plain"]
-        return sender, "".join(map(_part_text, parts)), None
+        return sender, "".join(map(_part_text, _plain_parts(message) if message.is_multipart() else [message])), None
     except Exception as failure:
         return sender, None, ascii(failure)
 
 
+def _plain_parts(message: _Part) -> Iterator[_Part]:
+    pending = [message]
+    while pending:
+        part = pending.pop().opened()
+        if part.is_multipart():
+            pending += reversed(part.get_payload())
+        elif part.get_content_type() == "text/plain":
+            yield part
+
+
 def _sender(message: Message) -> str | None:
     header = next((value for name, value in message.raw_items() if name.lower() == "from"), "")
     # The parser keeps bytes beyond ASCII as escapes; in today's mail they are UTF-8.
     unfolded = b"".join(header.encode("ascii", "surrogateescape").splitlines()).decode(errors="ignore")
-    return parseaddr(unfolded)[1].lower() or None
+    return (_bracketed_address(unfolded) or parseaddr(unfolded)[1]).lower() or None
+
+
+def _bracketed_address(header: str) -> str:
+    """The last <address> outside quotes and comments. What precedes it is a name, even if it should be quoted."""
+    address, is_quoted, comments = "", False, 0
+    for token in _ADDRESS_TOKEN.findall(header):
+        if token == '"' and not comments:
+            is_quoted = not is_quoted
+        elif token in "()" and not is_quoted:
+            comments = comments + 1 if token == "(" else max(comments - 1, 0)
+        elif token.startswith("<") and not is_quoted and not comments:
+            address = token
+    return parseaddr(address)[1]
 
 
 def _part_text(part: Message) -> str:

@@ -37,6 +37,9 @@ def decoded(spark, folder, raws, *columns):
 def test_bodies(spark, tmp_path):
     html = b"Content-Type: text/html; charset=x-unknown\n\n<p>daily</p>"
     forwarded = b"Content-Type: message/rfc822\n\nFrom: inner@mail.example\n\n!"
+    nested = b"Content-Transfer-Encoding: base64\n\nd2Vla2x5"
+    for depth in range(1200):
+        nested = multipart(b"\n<", nested, b"\n>", boundary=b"cut%d" % depth)
     bodies = {
         multipart(b"\nweek", multipart(html, b"content-type: TEXT/plain\n\nly", boundary=b"in"), forwarded): "weekly!",
         multipart(html): "",
@@ -48,7 +51,8 @@ def test_bodies(spark, tmp_path):
         b"": "",
         b"Content-Type: text/plain; charset=x-unknown\n\n": None,
         b"Content-Type: text/plain; charset=hex\n\n00": None,
-        b"Content-Type: message/rfc822\n\n" * 3000: None,
+        b"Content-Type: message/rfc822\n\n" * 3000 + "\ndéep".encode(): "déep",
+        nested: "<" * 1200 + "weekly" + ">" * 1200,
         None: None,
     }
     assert decoded(spark, tmp_path, bodies, "body", "failed") == [(body, body is None) for body in bodies.values()]
@@ -60,6 +64,11 @@ def test_senders(spark, tmp_path):
         b"From: a@mail.example (A <b@mail.example>)\n\n": "a@mail.example",
         "From: Øy <Ø@mail.example>\n\n".encode(): "ø@mail.example",
         b"From: a@mail.example\nContent-Type: text/plain; charset=x-unknown\n\nx": "a@mail.example",
+        b"From: Doe, Jo <jo@b.example>\n\n": "jo@b.example",
+        b"From: Jo [Ops] <jo@b.example> (was (once) <old@b.example>)\n\n": "jo@b.example",
+        b"From: boss@a.example <eve@b.example>\n\n": "eve@b.example",
+        b'From: <eve@b.example> "\\" <boss@a.example>"\n\n': "eve@b.example",
+        b"From: deep@mail.example\n" + b"Content-Type: message/rfc822\n\n" * 3000: "deep@mail.example",
         b"From: <>\n\n": None,
         b"Subject: none\n\nFrom: body@mail.example\n": None,
     }
