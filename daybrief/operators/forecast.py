@@ -1,16 +1,13 @@
 """A forecast of daily counts per site: a recent level times a weekly rhythm."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybrief.days import DayRange
 from daybrief.functions.numbers import zero_fill
 
-# Each day weighs this much of the next in the level; after a year no weight is left to speak of.
+# Each day weighs this much of the next in the level. The rhythm is learned from all days alike.
 DAILY_DECAY = 0.8
-MEMORY_DAYS = 364
 
 # The views that a site needs before its own rhythm outweighs the assumption that it has none.
 WEEKEND_PRIOR_VIEWS = 30
@@ -20,49 +17,59 @@ WEEKDAY_PRIOR_VIEWS = 1000
 def forecast_counts(daily: DataFrame, horizon: DayRange) -> DataFrame:
     """(site_id, event_date, n, forecast) over `horizon`, for each site with a count before it.
 
-    `daily` holds (site_id, event_date, n), and only its days before `horizon` are learned from.
-    Sites are fitted apart, each on one row per day, so the calendar bounds every window.
+    `daily` holds (site_id, event_date, n) for the days with a count, and all of them before `horizon`
+    are learned from. Sites are fitted apart, each on one row per day, so the calendar bounds every window.
     """
-    day, n = F.col("event_date"), F.col("n")
-    is_past = day < horizon.first
-    oldest = horizon.first - timedelta(days=MEMORY_DAYS)
-
-    per_site = daily.groupBy("site_id").agg(
-        F.min(day).alias("first_seen"),
-        F.map_from_entries(F.collect_list(F.when(day.between(oldest, horizon.last), F.struct(day, n)))).alias("counts"),
-    )
-    calendar = F.explode(F.sequence(F.greatest("first_seen", F.lit(oldest)), F.lit(horizon.last)))
-    series = (
-        per_site.where(F.col("first_seen") < horizon.first)
-        .withColumn("event_date", calendar)
-        .select("site_id", day, zero_fill(F.try_element_at("counts", day)).alias("n"), F.weekday(day).alias("weekday"))
+    day, n, usual, age, lag = map(F.col, ("event_date", "n", "usual", "age", "lag"))
+    site = Window.partitionBy("site_id")
+    # A one-day spike says little about the next days, so it is cut to what growth and chance explain.
+    calm = F.least(n, F.ceil(2 * usual + 3 * F.sqrt(usual)))
+    seen = (
+        daily.where(day < horizon.first)
+        .withColumns({"usual": F.median(n).over(site), "age": F.datediff(F.lit(horizon.first), day)})
+        .groupBy("site_id", _lag(age).alias("lag"))
+        .agg(
+            F.max(age).alias("age"),
+            F.sum(calm).alias("calm"),
+            F.sum(_fixed_point(calm * F.pow(DAILY_DECAY, age))).alias("decayed"),
+        )
     )
 
-    site = Window.partitionBy("site_id")
-    usual, calm = F.col("usual"), F.col("calm")
-    weight = F.when(is_past, F.pow(DAILY_DECAY, F.datediff(F.lit(horizon.first), day)))
-    weekend_or_not = Window.partitionBy("site_id", F.col("weekday") >= 5)
-    same_weekday = Window.partitionBy("site_id", "weekday")
+    # Days without a count have no row. How many there were since a site's first follows from the calendar.
+    weekdays = (
+        seen.groupBy("site_id")
+        .agg(F.max(age).alias("oldest"))
+        .withColumn("lag", F.explode(F.sequence(F.lit(1), F.lit(7))))
+        .join(seen, ["site_id", "lag"], "left")
+        .withColumn("days", F.floor((F.col("oldest") - lag) / 7) + 1)
+    )
+    weight = F.pow(DAILY_DECAY, lag) * (1 - F.pow(DAILY_DECAY**7, "days")) / (1 - DAILY_DECAY**7)
+    weekend_or_not = Window.partitionBy("site_id", F.pmod(horizon.first.weekday() - lag, F.lit(7)) >= 5)
+    expected = F.sum(_fixed_point(weight * F.col("rhythm"))).over(site)
     return (
-        series.withColumn("usual", F.median(F.when(is_past & (n > 0), n)).over(site))
-        # A one-day spike says little about the next days, so it is cut to what growth and chance explain.
-        .withColumn("calm", F.when(is_past, F.least(n, F.ceil(2 * usual + 3 * F.sqrt(usual)))))
-        .withColumn("mean", F.avg(calm).over(site))
+        weekdays.withColumn("mean", F.sum("calm").over(site) / F.col("oldest"))
         .withColumn("rhythm", _shrunk_ratio(weekend_or_not, F.lit(1.0), WEEKEND_PRIOR_VIEWS))
-        .withColumn("rhythm", _shrunk_ratio(same_weekday, F.col("rhythm"), WEEKDAY_PRIOR_VIEWS))
-        .withColumn("level", _stable_sum(weight * calm, site) / _stable_sum(weight * F.col("rhythm"), site))
-        .where(~is_past)
-        .select("site_id", day, n, (F.col("level") * F.col("rhythm")).alias("forecast"))
+        .withColumn("rhythm", _shrunk_ratio(Window.partitionBy("site_id", lag), F.col("rhythm"), WEEKDAY_PRIOR_VIEWS))
+        .withColumn("level", F.sum("decayed").over(site).cast("double") / expected.cast("double"))
+        .withColumn("event_date", horizon.explode())
+        .where(_lag(F.datediff(F.lit(horizon.first), day)) == lag)
+        .join(daily.where(horizon.holds(day)), ["site_id", "event_date"], "left")
+        .select("site_id", day, zero_fill(n).alias("n"), (F.col("level") * F.col("rhythm")).alias("forecast"))
     )
 
 
-def _shrunk_ratio(days: WindowSpec, prior: Column, prior_views: int) -> Column:
-    """How busy `days` are against the site's mean, pulled towards `prior` while they have few views."""
-    return (zero_fill(F.sum("calm").over(days)) + prior * prior_views) / (
-        F.count("calm").over(days) * F.col("mean") + prior_views
+def _lag(age: Column) -> Column:
+    """The weekday of the day `age` days before the horizon, as the age from 1 to 7 of the last such weekday."""
+    return F.pmod(age - 1, F.lit(7)) + 1
+
+
+def _shrunk_ratio(weekdays: WindowSpec, prior: Column, prior_views: int) -> Column:
+    """How busy `weekdays` are against the site's mean, pulled towards `prior` while they have few views."""
+    return (zero_fill(F.sum("calm").over(weekdays)) + prior * prior_views) / (
+        F.sum("days").over(weekdays) * F.col("mean") + prior_views
     )
 
 
-def _stable_sum(value: Column, rows: WindowSpec) -> Column:
-    """A sum in fixed point, which unlike one of doubles does not depend on the order of the rows."""
-    return F.sum(value.cast("decimal(28,12)")).over(rows).cast("double")
+def _fixed_point(value: Column) -> Column:
+    """Sums of these, unlike those of doubles, do not depend on the order of the rows."""
+    return value.cast("decimal(28,12)")

@@ -1,68 +1,64 @@
 """Topics of the news that the reports follow."""
 
-import numpy as np
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybrief.functions.text import letter_runs
 from daybrief.operators.search import eligible_hits
+from daybrief.operators.skew import top_k
 from daybrief.operators.watch import SEARCHED_FIELDS
 from daybrief.plans.news.selection import watch_index
 from daybrief.sources.inputs import Inputs
 from daybrief.storage.scratch import cached, materialize
 
-# The model is a matrix of topics by words, so the vocabulary is what bounds its size.
-VOCABULARY_SIZE = 20_000
-COMMON_WORD_SHARE = 0.5
 NAMING_WORDS = 8
 PASSES = 10
 
 
-def news_topics(spark: SparkSession, data_dir: str, *, n_topics: int = 12) -> DataFrame:
+def news_topics(spark: SparkSession, data_dir: str, *, n_topics: int = 12, word_slots: int = 1 << 16) -> DataFrame:
     """The `topic` of every article that is eligible for some report, and the `topic_words` that name it.
 
     Topics are k-means clusters of the whole texts, in which rare words weigh more than common ones.
+    Every word is hashed to one of `word_slots`, which bounds the model however many words there are.
     A topic is named by the words that set it apart from the average article.
     """
     inputs = Inputs(spark, data_dir)
     articles = inputs.read("articles")
     matched = articles.join(eligible_hits(articles, watch_index(inputs)).select("article_id").distinct(), "article_id")
-    words = F.array_distinct(letter_runs(F.concat_ws(" ", *SEARCHED_FIELDS)))
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    words = F.array_except(letter_runs(F.concat_ws(" ", *SEARCHED_FIELDS)), stop_words)
     documents = materialize(matched.select("article_id", words.alias("words")))
+    if documents.isEmpty():
+        return documents.select("article_id", F.lit(0).alias("topic"), F.col("words").alias("topic_words"))
 
-    weights = _telling_words(documents)
-    if not weights:
-        return documents.selectExpr("article_id", "0 as topic", "cast(array() as array<string>) as topic_words")
-    vocabulary = list(weights)
     stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="present"),
-        ElementwiseProduct(scalingVec=list(weights.values()), inputCol="present", outputCol="weighted"),
+        HashingTF(numFeatures=word_slots, binary=True, inputCol="words", outputCol="present"),
+        IDF(inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
     ]
-    vectors = PipelineModel(stages).transform(documents).select("article_id", "features")
-    with cached(vectors):
-        model = KMeans(k=n_topics, maxIter=PASSES, predictionCol="topic", seed=0).fit(vectors)
-        centres = np.array(model.clusterCenters())
-        average = np.average(centres, axis=0, weights=model.summary.clusterSizes[: len(centres)])
+    vectors = Pipeline(stages=stages).fit(documents).transform(documents)
+    with cached(vectors.select("features")) as features:
+        model = KMeans(k=n_topics, maxIter=PASSES, predictionCol="topic", seed=0).fit(features)
+    assigned = materialize(model.transform(vectors).select("article_id", "topic", "words"))
+    # There is one name per topic, which bounds the broadcast.
+    named = assigned.join(F.broadcast(_topic_names(assigned, n_topics)), "topic", "left")
+    return named.select("article_id", "topic", F.coalesce("topic_words", F.array()).alias("topic_words"))
 
-    names = [" ".join(vocabulary[index] for index in np.argsort(average - centre)[:NAMING_WORDS]) for centre in centres]
-    topic_words = F.split(F.get(F.lit(names), "topic"), " ")
-    return model.transform(vectors).select("article_id", "topic", topic_words.alias("topic_words"))
 
-
-def _telling_words(documents: DataFrame) -> dict[str, float]:
-    """The inverse document frequency of the most widespread words that are in several articles but not in most."""
-    n_documents = documents.count()
-    widespread = (
-        documents.select(F.explode("words").alias("word"))
-        .groupBy("word")
+def _topic_names(assigned: DataFrame, n_topics: int) -> DataFrame:
+    """Per topic, the words whose share of its articles most exceeds their share of all, weighted by their rarity."""
+    sizes = dict(assigned.groupBy("topic").count().collect())
+    topic_size = F.lit([sizes.get(topic, 0) for topic in range(n_topics)])[F.col("topic")]
+    overall = F.sum("count").over(Window.partitionBy("word")) / sum(sizes.values())
+    scored = (
+        assigned.select("topic", F.explode("words").alias("word"))
+        .groupBy("topic", "word")
         .count()
-        .where(F.col("count").between(2, COMMON_WORD_SHARE * n_documents))
-        .orderBy(F.desc("count"), "word")
-        .limit(VOCABULARY_SIZE)
+        .withColumn("score", (overall - F.col("count") / topic_size) * F.log(overall))
     )
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    return {word: np.log(n_documents / count) for word, count in widespread.collect() if word not in stop_words}
+    best = top_k(scored, ["topic"], [F.desc("score"), F.asc("word")], NAMING_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))
+    return best.groupBy("topic").agg(in_order["word"].alias("topic_words"))

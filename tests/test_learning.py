@@ -2,6 +2,7 @@
 
 from collections import Counter
 from fractions import Fraction
+from itertools import product
 from random import Random
 
 import pandas as pd
@@ -88,3 +89,13 @@ def test_planted_topics_are_found_and_named(spark, tmp_path):
     topics = rows_of(plans.news_topics(spark, write_inputs(tmp_path, articles=articles, **one_report()), n_topics=2))
     assert sorted(row["article_id"] for row in topics) == list(range(80))
     assert all(set(row["topic_words"][:5]) == set(subjects[row["article_id"] % 2]) for row in topics)
+
+
+def test_a_topic_of_words_that_rank_far_down_is_found(spark, tmp_path):
+    filler = " ".join("x" + "".join(letters) for letters in product("abcdefghijklm", repeat=4))
+    subject = ["boat", "tide", "sail", "anchor", "ferry"]
+    # 28,561 words are each in more articles than those of the subject, yet in fewer than half.
+    texts = [filler] * 5 + [" ".join(subject)] * 3 + ["vote mayor"] * 4
+    articles = [article(n, description=text) for n, text in enumerate(texts)]
+    topics = rows_of(plans.news_topics(spark, write_inputs(tmp_path, articles=articles, **one_report()), n_topics=3))
+    assert sorted(row["article_id"] for row in topics if set(row["topic_words"][:5]) == set(subject)) == [5, 6, 7]
