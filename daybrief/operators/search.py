@@ -45,6 +45,15 @@ def eligible_hits(articles: DataFrame, index: WatchIndex) -> DataFrame:
     return index.hits(filter_language(articles))
 
 
+def page_hits(articles: DataFrame, index: WatchIndex, n: int = PAGE_SIZE) -> DataFrame:
+    """Those of the `eligible_hits` that can be among a report's newest `n` articles.
+
+    Such an article is also among the newest `n` of each keyword and domain through which it matches.
+    So the others go before they are paired with the reports that follow those two.
+    """
+    return index.hits(filter_language(articles), lambda found: newest_articles(found, ["keyword", "domain"], n))
+
+
 def keywords_per_article(hits: DataFrame) -> DataFrame:
     """One row per report and article, with the distinct matching `keywords` in code point order."""
     return hits.groupBy("report_id", "article_id").agg(F.sort_array(F.collect_set("keyword")).alias("keywords"))
@@ -82,14 +91,18 @@ def select_articles(hits: DataFrame, keys: Sequence[str] = ("report_id",), n: in
 
 
 def hits_per_run(articles: DataFrame, index: WatchIndex, days: DayRange, run_hour: time) -> DataFrame:
-    """The eligible hits of a run on each of `days`, under its `report_date`, from one pass of matching.
+    """The `page_hits` of a run on each of `days`, under its `report_date`, from one pass of matching.
 
     An article published on the stroke of `run_hour` belongs to that run and to the next.
     """
-    hits = eligible_hits(filter_runs(articles, days, run_hour), index)
     published = F.col("published_at")
     report_dates = F.sequence(next_run_date(published, run_hour), F.date_add(utc_date(published, run_hour), 1))
-    return hits.withColumn("report_date", F.explode(report_dates)).where(days.holds(F.col("report_date")))
+
+    def newest_per_run(found: DataFrame) -> DataFrame:
+        dated = found.withColumn("report_date", F.explode(report_dates)).where(days.holds(F.col("report_date")))
+        return newest_articles(dated, ["keyword", "domain", "report_date"])
+
+    return index.hits(filter_language(filter_runs(articles, days, run_hour)), newest_per_run)
 
 
 def newest_copy(articles: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

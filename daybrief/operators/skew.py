@@ -15,6 +15,9 @@ from daybrief.storage.scratch import materialize
 # The screen is a bitmap of this many 64-bit words, which bounds its broadcast at any data size.
 SCREEN_WORDS = 1 << 19
 
+# In a many-to-many join, about this many rows of each side meet in one cell.
+CELL_ROWS = 256
+
 SLICE = "_slice"
 
 
@@ -100,6 +103,34 @@ def as_lookup(table: DataFrame) -> DataFrame:
     return table.hint("rebalance")
 
 
+def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
+    """The inner join of two stored tables that may both have many rows for one of the non-null `keys`.
+
+    Adaptive execution goes by the bytes that a task reads, and cannot see what it will put out. So
+    each side of a crowded key is hashed into parts by its id, and every pair of parts is a cell of
+    its own. That repeats about one row of input for every `CELL_ROWS` / 2 rows of output.
+    """
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    is_left = F.col("is_left")
+    grids = (
+        sides.groupBy(*keys)
+        .agg(*(F.ceil(F.count_if(side) / CELL_ROWS).alias(axis) for axis, side in (("_x", is_left), ("_y", ~is_left))))
+        .where(F.col("_x") * F.col("_y") > 1)
+    )
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_cells(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(as_lookup(grids), list(keys), "left")
+            .withColumn(own, F.pmod(F.xxhash64(row_id), F.coalesce(own, F.lit(1))))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)))
+        )
+
+    # The number of tasks is fixed, or the few bytes of a crowded key's cells would be merged into one again.
+    cells = in_cells(left, left_id, "_x", "_y").repartition(tasks, *keys, "_x", "_y")
+    return cells.join(in_cells(right, right_id, "_y", "_x").hint("shuffle_hash"), [*keys, "_x", "_y"]).drop("_x", "_y")
+
+
 def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop, without a shuffle, most of the rows whose `keys` are not in `wanted`.
 

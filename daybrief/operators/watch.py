@@ -4,13 +4,15 @@ The lists grow with the number of reports, so they are joined and never compiled
 or tried against each article in turn. Every step is an equi-join on a word, domain or report.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.functions.phrases import has_word, occurs, searchable, tokens
 from daybrief.functions.text import folded, is_filled
 from daybrief.functions.urls import enclosing_domains, url_host
-from daybrief.operators.skew import screen, top_k
+from daybrief.operators.skew import fan_out, screen, top_k
 from daybrief.storage.scratch import materialize
 
 SEARCHED_FIELDS = ("title", "description", "content")
@@ -20,6 +22,8 @@ SHARED_TOKENS = 100_000
 
 _TERM = ["is_keyword", "term"]
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def clean_list(entries: DataFrame, column: str) -> DataFrame:
     """A hand-typed list as distinct (report_id, `column`), trimmed, lower-cased and without blanks."""
@@ -67,44 +71,59 @@ class WatchIndex:
 
     def match_keywords(self, articles: DataFrame) -> DataFrame:
         """One row per article, `keyword` that occurs in it and `report_id` that follows the keyword."""
-        return self._find_keywords(articles).join(self.keywords, "keyword").drop("keyword_followers")
+        found = materialize(self._find_keywords(articles.select("article_id", *SEARCHED_FIELDS), materialize))
+        return fan_out(found.drop("keyword_followers"), self.keywords, ["keyword"], "article_id", "report_id")
 
-    def hits(self, articles: DataFrame) -> DataFrame:
+    def hits(self, articles: DataFrame, thin: Step | None = None, keep: Step = materialize) -> DataFrame:
         """One row per article, `report_id`, and `keyword` and `domain` of that report which it matches.
 
         The article's columns come along, apart from the searched texts. Of a keyword and a domain,
         the one with fewer followers proposes the reports and the other confirms them, so a phrase
         or an outlet that everybody follows does not multiply the work.
+
+        `thin` may cut the rows per article, keyword and domain before they are paired with reports.
+        `keep` holds on to the narrow tables that are read more than once.
         """
         domains = self._terms.where("not is_keyword").select(F.col("term").alias("domain"), "followers")
-        found = self._find_keywords(articles.withColumn("host", url_host(F.col("url"))))
+        hosted = articles.withColumn("host", url_host(F.col("url")))
+        # The cheap test comes first: an article from an outlet that nobody follows is never split into words.
+        listed = screen(hosted.withColumn("domain", F.explode(enclosing_domains(F.col("host")))), domains, ["domain"])
+        found = self._find_keywords(listed, keep)
         term = F.when(F.col("is_keyword"), F.col("keyword")).otherwise(F.col("domain"))
-        return (
-            allow_domains(found, domains)
+        proposing = keep(
+            (thin(found) if thin else found)
+            .join(domains, "domain")
             .withColumn("is_keyword", F.col("keyword_followers") <= F.col("followers"))
             .withColumn("term", term)
-            .join(self._follows, _TERM)
+            .drop("keyword_followers", "followers")
+        )
+        return (
+            fan_out(proposing, self._follows, _TERM, "article_id", "report_id")
             .withColumn("is_keyword", ~F.col("is_keyword"))
             .withColumn("term", term)
             .join(self._follows, ["report_id", *_TERM], "left_semi")
-            .drop(*_TERM, "keyword_followers", "followers")
+            .drop(*_TERM)
         )
 
-    def _find_keywords(self, articles: DataFrame) -> DataFrame:
-        """One row per article and distinct `keyword` in it.
+    def _find_keywords(self, articles: DataFrame, keep: Step) -> DataFrame:
+        """Each row of `articles`, without the searched texts, once for every distinct `keyword` in them.
 
-        Tokens travel without their text to find the candidates. A keyword of one word is then found;
-        a longer one is confirmed in the whole text.
+        Tokens travel without their text to find the candidates. A keyword of one word is then found.
+        A longer one is confirmed in the whole text, which is shuffled only if it has such a candidate.
         """
         keywords = self._terms.where("is_keyword").select(
             "anchor", "is_one_word", F.col("term").alias("keyword"), F.col("followers").alias("keyword_followers")
         )
-        text = F.col("searchable")
-        texts = articles.withColumn("searchable", searchable(*SEARCHED_FIELDS)).drop(*SEARCHED_FIELDS)
-        anchors = texts.select("article_id", F.explode(tokens(text)).alias("anchor"))
-        candidates = screen(anchors, keywords, ["anchor"]).join(keywords, "anchor")
-        confirmed = texts.join(candidates, "article_id").where(F.col("is_one_word") | occurs(F.col("keyword"), text))
-        return confirmed.drop("searchable", "anchor", "is_one_word")
+        text = searchable(*SEARCHED_FIELDS)
+        anchors = articles.withColumn("anchor", F.explode(tokens(text))).drop(*SEARCHED_FIELDS)
+        candidates = keep(screen(anchors, keywords, ["anchor"]).join(keywords, "anchor").drop("anchor"))
+
+        phrases = candidates.where("not is_one_word")
+        # An article has a row for each of its domains, if those were added.
+        row_key = [name for name in ("article_id", "domain") if name in articles.columns]
+        texts = screen(articles, phrases, row_key).select(*row_key, text.alias("searchable"))
+        confirmed = phrases.join(texts, row_key).where(occurs(F.col("keyword"), F.col("searchable")))
+        return candidates.where("is_one_word").unionByName(confirmed.drop("searchable")).drop("is_one_word")
 
 
 def _as_terms(entries: DataFrame, column: str) -> DataFrame:

@@ -14,18 +14,23 @@ from daybrief.operators.schedule import due_reports
 from daybrief.operators.search import (
     LOOKBACK,
     PAGE_SIZE,
-    eligible_hits,
     filter_language,
     filter_recent,
     hits_per_run,
+    page_hits,
     select_articles,
 )
 from daybrief.operators.watch import WatchIndex, allow_domains, articles_per_host
 from daybrief.sources.inputs import Inputs
 from daybrief.sources.settings import current_settings
-from daybrief.storage.daily import publish_days
+from daybrief.storage.daily import DailyTable
 from daybrief.storage.scratch import materialize, output_folder
 
+SELECTIONS_SCHEMA = """
+    report_id bigint, report_date date, position int, article_id bigint, url_key string,
+    first_date date, repeated boolean
+"""
+
 
 def watch_index(inputs: Inputs, reports: DataFrame | None = None) -> WatchIndex:
     """The index of the watch lists of `reports`, by default of all subscriptions."""
@@ -36,7 +41,7 @@ def watch_index(inputs: Inputs, reports: DataFrame | None = None) -> WatchIndex:
 def selected_articles(inputs: Inputs, run_time: datetime, reports: DataFrame | None = None) -> DataFrame:
     """One run's page of articles for each of the `reports`, with their titles and texts."""
     recent = filter_recent(inputs.read("articles"), run_time)
-    return with_article_text(select_articles(eligible_hits(recent, watch_index(inputs, reports))), recent)
+    return with_article_text(select_articles(page_hits(recent, watch_index(inputs, reports))), recent)
 
 
 def articles_to_judge(inputs: Inputs, run_time: datetime, reports: DataFrame | None = None) -> DataFrame:
@@ -61,20 +66,25 @@ def article_search_backfill(
     run_hour: time = REPORT_HOUR,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """The news search of every day in a range, marking the addresses that an earlier of these days had.
+    """The news search of every day in a range, marking the addresses that an earlier day had.
 
-    Stored in `article_selections` by report_date, where a rerun replaces only its own days.
+    Stored in `article_selections` by report_date, where a rerun replaces only its own days. The
+    stored days before the range count as earlier days too.
     """
     inputs = Inputs(spark, data_dir)
     hits = hits_per_run(inputs.read("articles"), watch_index(inputs), days, run_hour)
-    # An address has at most one row per report and day, so this window is bounded by the range.
+    table = DailyTable(output_folder(spark, out_dir) / "article_selections", SELECTIONS_SCHEMA, "report_date")
+    earlier = table.read(day for day in table.days() if day < days.first).select("report_id", "url_key", "report_date")
+    # An address has at most one row per report and day, so the calendar bounds this window.
     first_date = F.min("report_date").over(Window.partitionBy("report_id", "url_key"))
     selections = (
         select_articles(hits, ["report_id", "report_date"])
-        .select("report_id", "report_date", "position", "article_id", "url_key", first_date.alias("first_date"))
+        .unionByName(earlier, allowMissingColumns=True)
+        .withColumn("first_date", first_date)
         .withColumn("repeated", F.col("first_date") < F.col("report_date"))
     )
-    return publish_days(selections, output_folder(spark, out_dir) / "article_selections", "report_date", days)
+    table.write(selections.where(days.holds(F.col("report_date"))), days)
+    return table.read(days)
 
 
 def cadence_catch_up_news(
@@ -89,7 +99,7 @@ def cadence_catch_up_news(
     articles = filter_recent(inputs.read("articles"), run_time, timedelta(days=longest))
     age = delay_micros(F.col("published_at"), F.lit(run_time))
     # Pages run from new to old, so the page of a shorter lookback is the start of that of the longest.
-    pages = select_articles(eligible_hits(articles, watch_index(inputs, reports))).join(reports, "report_id")
+    pages = select_articles(page_hits(articles, watch_index(inputs, reports))).join(reports, "report_id")
     return pages.where(age <= F.col("lookback_days") * DAY_MICROS).select(
         "report_id",
         "position",

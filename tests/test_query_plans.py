@@ -1,12 +1,16 @@
 """Properties of the physical plans on which the cost at scale depends."""
 
 import re
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from daybrief import plans
+from daybrief.operators import watch
 from daybrief.operators.commands import allow_senders
+from daybrief.operators.search import page_hits
 from daybrief.operators.watch import WatchIndex
 from daybrief.sources.inputs import Inputs
 
@@ -37,12 +41,48 @@ def test_the_comparison_scans_once_and_only_what_it_needs(spark, awkward, plan_o
 
 
 def test_the_search_uses_only_equi_joins_and_limits_before_its_shuffle(spark, awkward, plan_of, at_scale):
-    plan = plan_of(plans.article_search(spark, awkward.folder))
-    assert not re.search("NestedLoop|Cartesian|SinglePartition|Python", plan)
-    assert plan.count("BroadcastExchange") == 1
-    assert "EqualTo(language,en)" in plan
-    assert "GreaterThanOrEqual(published_at" in plan
-    assert ", 40, Partial" in plan
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as writes:
+        result = plans.article_search(spark, awkward.folder)
+    *_, candidates, matches = (plan_of(call.args[0]._df) for call in writes.call_args_list)
+    for plan in (candidates, matches, pages := plan_of(result)):
+        assert not re.search("NestedLoop|Cartesian|SinglePartition|Python", plan)
+        assert "GreaterThanOrEqual(published_at" in plan
+    # The only broadcasts are the screens: by outlet and word, and then by outlet and article with a phrase to confirm.
+    assert [plan.count("BroadcastExchange") for plan in (candidates, matches, pages)] == [2, 2, 0]
+    assert "EqualTo(language,en)" in candidates
+    assert re.search(r"Generate .*regexp_extract_all.*\n(.*\n)?.*xxhash64\(domain.*LeftSemi", candidates)
+    assert re.search(r"AS searchable.*\n.*BroadcastHashJoin.*xxhash64\(article_id.*LeftSemi", matches)
+    assert ", 40, Partial" in matches and ", 40, Partial" in pages
+
+
+@pytest.fixture
+def one_crowd(spark):
+    """An index in which 600 reports follow one keyword at one outlet, and 3,000 articles that have both."""
+    lists = spark.range(600).selectExpr("id report_id", "'all' keyword", "'all' domain")
+    articles = spark.range(3000).selectExpr(
+        *("id article_id", "'http://all' url", "'all' title", "'' description", "'' content"),
+        *("'en' language", "timestamp_seconds(id) published_at"),
+    )
+    return lists, articles
+
+
+@pytest.mark.parametrize("crowded", ["keyword", "keyword of a search", "outlet of a search"])
+def test_the_followers_of_one_term_meet_its_articles_in_many_tasks(spark, configure, one_crowd, crowded):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lists, articles = one_crowd
+    # Of a keyword and an outlet, the one with fewer followers is joined to them.
+    more = lists.union(spark.sql("select -1L, 'all', 'all'")) if crowded.startswith("outlet") else lists
+    with mock.patch.object(watch, "fan_out", side_effect=watch.fan_out) as fan_out:
+        index = WatchIndex(more, lists)
+        assert (index.match_keywords if crowded == "keyword" else index.hits)(articles).count() == 600 * 3000
+    per_task = watch.fan_out(*fan_out.call_args.args).groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 600 * 3000 / 3
+
+
+def test_a_paged_search_pairs_only_the_newest_articles_with_reports(one_crowd):
+    lists, articles = one_crowd
+    hits = page_hits(articles, WatchIndex(lists, lists))
+    assert hits.agg(F.count("*"), F.min("article_id")).first() == (600 * 40, 2960)
 
 
 def test_mail_and_responses_are_decoded_once(spark, awkward, plan_of):
