@@ -5,7 +5,7 @@ import inspect
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 
 from daybrief.catalog import JOBS
 from daybrief.days import DayRange, Periods
@@ -18,7 +18,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then save its result or show the first rows."""
     options = vars(_parser().parse_args(arguments))
     job, data_dir, save_to = JOBS[options.pop("job")], options.pop("data_dir"), options.pop("save", None)
-    pace = {name: options.pop(name) for name in ("interval", "max_files", "disorder") if name in options}
+    pace = {name: options.pop(name) for name in ("interval", "max_files") if name in options}
     if pace:
         options["pace"] = Pace(**pace)
 
@@ -38,10 +38,6 @@ def _periods(text: str) -> Periods:
     return Periods((recent_oldest, recent_newest), (previous_oldest, previous_newest))
 
 
-def _hours(text: str) -> timedelta:
-    return timedelta(hours=float(text))
-
-
 # For each type of argument, how to read it from text and how the help shows it.
 _READERS: dict[type, tuple[Callable[[str], object], str]] = {
     str: (str, "PATH"),
@@ -76,10 +72,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is Pace:
         command.add_argument("--interval", help="keep running, with a micro-batch this often, such as '5 minutes'")
         command.add_argument("--max-files", type=int, metavar="N", help="the most files in one micro-batch")
-        command.add_argument("--disorder", type=_hours, metavar="HOURS", help="how far out of order rows may be read")
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     else:
         reader, placeholder = _READERS[kind]
         # A scheduled command that forgot its time must not quietly repeat the example run.
-        command.add_argument(flag, type=reader, metavar=placeholder, required=kind in (date, datetime, DayRange))
+        required = kind in (date, datetime, DayRange) or parameter.default is parameter.empty
+        command.add_argument(flag, type=reader, metavar=placeholder, required=required)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 
@@ -15,7 +15,7 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
-def shifted_days(days: Iterable[date], offsets: range) -> set[date]:
+def shifted_days(days: Iterable[date], offsets: Sequence[int]) -> set[date]:
     """All days that lie one of `offsets` from one of `days`. A wrong clock may be at the calendar's very end."""
     ordinals = {day.toordinal() + offset for day in days for offset in offsets}
     return {date.fromordinal(ordinal) for ordinal in ordinals if 1 <= ordinal <= date.max.toordinal()}

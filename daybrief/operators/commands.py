@@ -63,10 +63,12 @@ def latest_command(replies: DataFrame) -> DataFrame:
 
 
 def upsert_cadence(settings: DataFrame, commands: DataFrame) -> DataFrame:
-    """The settings with each report's command applied, the deciding message_id and the `action` taken."""
+    """The `current_settings` with each report's command applied, the deciding message_id and the `action` taken."""
     action = F.when(F.isnull("command"), "kept").when(F.isnull("cadence"), "inserted").otherwise("updated")
-    return (
-        settings.select("report_id", "cadence")
-        .join(commands, "report_id", "full")
-        .select("report_id", F.coalesce("command", "cadence").alias("cadence"), "message_id", action.alias("action"))
+    return settings.join(commands, "report_id", "full").select(
+        "report_id",
+        F.coalesce("command", "cadence").alias("cadence"),
+        "message_id",
+        action.alias("action"),
+        F.coalesce("message_id", "set_by").alias("set_by"),
     )

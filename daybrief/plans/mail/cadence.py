@@ -33,7 +33,7 @@ def cadence_update(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     """Apply the unread mail: each report takes the last command from one of its allowed senders.
 
     Returns the settings as written. The input tables are the starting point and stay unchanged;
-    from the first run on, the state under `out_dir` counts.
+    from the first run on, the state under `out_dir` counts for the reports that it has.
     """
     return apply_unread_mail(Inputs(spark, data_dir), output_folder(spark, out_dir))
 
@@ -56,7 +56,7 @@ def apply_unread_mail(inputs: Inputs, out: Location) -> DataFrame:
     quarantine.append_new(allowed.dropna(subset="error"), ["message_id"])
     versions.append(upsert_cadence(settings, latest_command(allowed)))
     processed.append(replies)
-    return versions.read_last()
+    return versions.read_last().drop("set_by")
 
 
 def cadence_history(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

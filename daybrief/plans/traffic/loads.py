@@ -1,16 +1,17 @@
 """Loading events into daily shards, and keeping a daily metrics table current."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.days import REPORT_PERIODS, as_utc
 from daybrief.defaults import RUN_DATE, RUN_TIME
 from daybrief.functions.events import PAGE_VIEW, SESSION_START
 from daybrief.functions.numbers import zero_fill
-from daybrief.functions.times import shard_name
+from daybrief.functions.times import micros, shard_name
 from daybrief.operators.metrics import DAILY_TALLY_SCHEMA, daily_tallies, metric_values
 from daybrief.sources.inputs import Inputs
 from daybrief.sources.shards import scan_event_range, write_event_shards
@@ -21,6 +22,10 @@ from daybrief.storage.scratch import output_folder
 
 DAILY_METRICS_SCHEMA = "site_id bigint, event_date date, metric string, label string, value bigint"
 
+_EPOCH = datetime.fromtimestamp(0, timezone.utc)
+# Arrival times in microseconds lie between these.
+_EVER, _NEVER = -(2**62), 2**62
+
 
 def event_shard_load(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, out_dir: str | None = None
@@ -49,23 +54,35 @@ def daily_metrics_merge(
     """The three metrics per site and day, built up in `daily_metrics` from three loads.
 
     The loads are the events that arrived before the previous day's run, those that arrived before
-    this run, and the rest. A service that receives its loads one by one calls `merge_load` for each.
+    this run, and the rest. A load is an interval of arrival times. The cuts of earlier runs stay, so
+    intervals never overlap, and one is merged again only if it has been cut or has gained events.
+    A service that receives its loads one by one calls `merge_load` for each instead.
     """
-    events = Inputs(spark, data_dir).read("web_events")
-    out = output_folder(spark, out_dir)
-    cuts = [as_utc(run_time) - timedelta(days=1), as_utc(run_time)]
-    for load_id, load in enumerate(_split_by_arrival(events, cuts)):
-        merge_load(load, load_id, out)
+    events, out = Inputs(spark, data_dir).read("web_events"), output_folder(spark, out_dir)
+    cuts, merged = out / "daily_tallies" / "_cuts", out / "daily_tallies" / "_merged"
+    # Recorded first, so that a run after a stop knows every interval under which tallies may be stored.
+    for cut in (as_utc(run_time) - timedelta(days=1), as_utc(run_time)):
+        (cuts / str(micros(cut - _EPOCH))).touch()
+    starts = [_EVER, *sorted(map(int, cuts.names()))]
+
+    arrival, done = F.col("received_at"), set(merged.names())
+    sizes = dict(events.groupBy(_latest_start(F.unix_micros(arrival), starts)).count().collect())
+    for start, end in pairwise([*starts, _NEVER]):
+        receipt = f"{start}_{end}_{sizes.get(start, 0)}"
+        if receipt not in done:
+            load = events.where(arrival >= F.timestamp_micros(F.lit(start))) if start > _EVER else events
+            merge_load(load.where(arrival < F.timestamp_micros(F.lit(end))) if end < _NEVER else load, start, out)
+            (merged / receipt).touch()
     return daily_metrics_table(out).read()
 
 
 def merge_load(events: DataFrame, load_id: int, out: Location) -> None:
     """Merge one load of events into the daily metrics, rewriting only the days that it touches.
 
-    A late event corrects its own day, and merging the same `load_id` again changes nothing.
+    A late event corrects its own day, and a `load_id` that was merged before is replaced whole.
     """
     store = DailyLoads(out / "daily_tallies", DAILY_TALLY_SCHEMA)
-    touched_days = store.add(daily_tallies(events, F.col("event_date")), load_id)
+    touched_days = store.replace(daily_tallies(events, F.col("event_date")), load_id)
     metrics = metric_values(store.read(touched_days), ["site_id", "day"])
     daily_metrics_table(out).write(metrics.withColumnRenamed("day", "event_date"))
 
@@ -75,9 +92,10 @@ def daily_metrics_table(out: Location) -> DailyTable:
     return DailyTable(out / "daily_metrics", DAILY_METRICS_SCHEMA, "event_date")
 
 
-def _split_by_arrival(events: DataFrame, cuts: Sequence[datetime]) -> list[DataFrame]:
-    loads = []
-    for cut in cuts:
-        loads.append(events.where(F.col("received_at") < cut))
-        events = events.where(F.col("received_at") >= cut)
-    return [*loads, events]
+def _latest_start(moment: Column, starts: Sequence[int]) -> Column:
+    """The last of the ascending `starts` that is not after `moment`, by bisection."""
+    if len(starts) == 1:
+        return F.lit(starts[0]).cast("long")
+    middle = len(starts) // 2
+    earlier, later = _latest_start(moment, starts[:middle]), _latest_start(moment, starts[middle:])
+    return F.when(moment < starts[middle], earlier).otherwise(later)

@@ -1,12 +1,17 @@
-"""The cadence settings: the input table at first, and what the cadence update wrote once it has run."""
+"""The one cadence of each report, from the input table and from the commands that batch and stream have applied."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daybrief.sources.inputs import Inputs
-from daybrief.storage.batches import BatchLog
+from daybrief.storage.batches import BatchLog, KeyedTable
 from daybrief.storage.files import Location
 
-SETTINGS_SCHEMA = "report_id bigint, cadence string, message_id bigint, action string"
+# `message_id` is a command that this very run applied. `set_by` is the one behind the cadence, however long ago.
+SETTINGS_SCHEMA = "report_id bigint, cadence string, message_id bigint, action string, set_by bigint"
+LIVE_SETTINGS_SCHEMA = "report_id bigint, cadence string, message_id bigint"
 
 
 def settings_versions(out: Location) -> BatchLog:
@@ -14,10 +19,31 @@ def settings_versions(out: Location) -> BatchLog:
     return BatchLog(out / "cadence_settings", SETTINGS_SCHEMA)
 
 
+def live_settings(out: Location) -> KeyedTable:
+    """The settings that the mail stream keeps, each with the message that made it."""
+    return KeyedTable(out / "live_cadence_settings", LIVE_SETTINGS_SCHEMA, lambda rows: _greatest(rows, "message_id"))
+
+
 def current_settings(inputs: Inputs, out_dir: str | None) -> DataFrame:
-    """The last version of the settings under `out_dir`, or the input table if there is none."""
+    """(report_id, cadence, set_by) for every report that has a setting.
+
+    The last command in the mailbox counts, whether a run or the stream applied it under `out_dir`.
+    Without one it is the setting that the last run wrote, and for a report new since then the input's.
+    """
+    sources = [inputs.read("cadence_settings").withColumn("set_by", F.lit(None).cast("long"))]
     if out_dir is not None:
-        versions = settings_versions(Location(inputs.spark, out_dir))
+        out = Location(inputs.spark, out_dir)
+        versions, live = settings_versions(out), live_settings(out)
         if versions.batch_ids():
-            return versions.read_last().select("report_id", "cadence")
-    return inputs.read("cadence_settings")
+            sources.append(versions.read_last().select(*sources[0].columns))
+        if live.next_batch_id():
+            sources.append(live.read().dropna(subset="message_id").withColumnRenamed("message_id", "set_by"))
+    if len(sources) == 1:
+        return sources[0]
+    ranked = (source.withColumn("precedence", F.lit(rank)) for rank, source in enumerate(sources))
+    return _greatest(reduce(DataFrame.unionByName, ranked), "set_by", "precedence").drop("precedence")
+
+
+def _greatest(settings: DataFrame, *order: str) -> DataFrame:
+    last = settings.groupBy("report_id").agg(F.max(F.struct(*order, "cadence")).alias("last"))
+    return last.select("report_id", "last.*")

@@ -1,6 +1,7 @@
 """The event store: one shard per event_date, so that a report reads only its own days."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daybrief.days import DayRange
 from daybrief.sources.schemas import check_schema, input_schema
@@ -9,15 +10,22 @@ from daybrief.storage.files import Location
 
 
 def write_event_shards(events: DataFrame, location: Location) -> None:
-    """Store `events` unchanged, replacing the shards of the days that they hold. Needs no shuffle."""
+    """Store `events` unchanged in files of even size, replacing the shards of the days that they hold."""
     shards = _shards(location)
     check_schema("web_events", shards.schema, events.schema)
-    shards.write(events, rebalance=False)
+    shards.write(events)
 
 
 def scan_event_range(location: Location, days: DayRange) -> DataFrame:
-    """The events of `days`. A day without a shard has none."""
-    return _shards(location).read(days)
+    """The events of `days`, from shards that were loaded or streamed. A day without a shard has none."""
+    if not location.exists():
+        raise FileNotFoundError(f"there are no event shards at {location.path}")
+    shards = _shards(location)
+    if (location / "_spark_metadata").exists():
+        # Only a stream's own log tells its committed files from those of a failed attempt.
+        landed = location.spark.read.schema(shards.schema).parquet(location.path)
+        return landed.where(days.holds(F.col("event_date"))).selectExpr(*shards.schema.names)
+    return shards.read(days)
 
 
 def _shards(location: Location) -> DailyTable:

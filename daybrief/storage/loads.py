@@ -1,27 +1,145 @@
-"""Partial results by day and load, from which a daily table is kept current without rereading its input."""
+"""A daily table that grows by loads, so that keeping it current costs what the new rows cost."""
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from daybrief.storage.daily import DailyTable, overwrite_partitions
-from daybrief.storage.files import Location
+from daybrief.storage.batches import Merge
+from daybrief.storage.daily import overwrite_partitions
+from daybrief.storage.files import Location, empty_table
+
+# Files are sorted by this many hash buckets of the lookup key. It also bounds the list that a lookup collects.
+BUCKETS = 1024
+
+# The first and last number of the loads that one folder holds.
+_Span = tuple[int, int]
 
 
 class DailyLoads:
-    """Rows in one folder per `day` and load. Adding a load again replaces it, so it counts once."""
+    """Rows in the folders `day=<date>/loads=<first>_<last>`, each of which is stored whole or not at all.
+
+    A load adds one folder to each day that it has rows for. Once a day has `fold_at` folders, its
+    latest ones are folded into one, together with any earlier one that is no more than twice their
+    size. So a day stays quick to read, and a row is rewritten only a logarithmic number of times.
 
-    def __init__(self, location: Location, schema: str) -> None:
-        self._table = DailyTable(location, schema, "day")
+    `merge` reduces the rows of several loads to one per key; without it they are just put together.
+    """
+
+    def __init__(
+        self,
+        location: Location,
+        schema: StructType | str,
+        merge: Merge | None = None,
+        lookup_by: Sequence[str] = (),
+        fold_at: int = 16,
+    ) -> None:
+        self.location = location
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._merge = merge
+        self._lookup_by = lookup_by
+        self._fold_at = fold_at
 
     def add(self, rows: DataFrame, load_id: int) -> list[date]:
-        """Store the rows of one load and return the days that it touches."""
-        rows = rows.selectExpr(*self._table.schema.names).hint("rebalance", "day")
-        overwrite_partitions(rows.withColumn("load", F.lit(load_id)), self._table.location, "day", "load")
-        return sorted(day for day in self._table.days() if (self._table.folder(day) / f"load={load_id}").exists())
-
-    def read(self, days: Iterable[date]) -> DataFrame:
-        """The rows of `days`, from all loads."""
-        return self._table.read(days)
+        """Store a load of merged rows and return its days. Ids must rise; a load that is added again counts once."""
+        days = self._commit(rows, lambda _: (load_id, load_id))
+        due = {day: self._worth_folding(day, spans) for day in days if len(spans := self._spans(day)) >= self._fold_at}
+        if due:
+            self._commit(self._read_spans(due), lambda day: (due[day][0][0], due[day][-1][1]))
+        return days
+
+    def replace(self, rows: DataFrame, load_id: int) -> list[date]:
+        """Make `rows` all that a load holds, and return the days that it has or had. Do not mix this with `add`."""
+        span = load_id, load_id
+        earlier_files = {day: self._folder(day, span).names() for day in self.days()}
+        labelled = self._arranged(rows).withColumn("loads", F.lit(_name(span)))
+        overwrite_partitions(labelled, self.location, "day", "loads")
+        files = {day: self._folder(day, span).names() for day in self.days()}
+        for day, names in files.items():
+            # File names are unique to a write, so a folder whose files are the same got no rows this time.
+            if names and names == earlier_files.get(day):
+                nothing = empty_table(self.location.spark, self.schema).drop("day")
+                nothing.write.mode("overwrite").parquet(self._folder(day, span).path)
+        return [day for day, names in files.items() if names]
+
+    def days(self) -> list[date]:
+        """The days that have a folder, ascending."""
+        return _days_in(self.location)
+
+    def next_load_id(self, days: Iterable[date]) -> int:
+        """A number above that of every load of `days`."""
+        return max((last for day in days for _, last in self._spans(day)), default=-1) + 1
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The merged rows of `days`, or of all days. Other days are not even listed."""
+        return self._read_spans({day: self._spans(day) for day in (self.days() if days is None else days)})
+
+    def look_up(self, days: Iterable[date], wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Like `read`, but only the buckets of the keys in `wanted`; the scan skips the pages of the others.
+
+        With `before`, folders that have nothing from before that load are left out as well.
+        """
+        spans = {day: [span for span in self._spans(day) if before is None or span[0] < before] for day in days}
+        buckets = wanted.agg(F.collect_set(self._bucket())).first()[0] if any(spans.values()) else []
+        return self._read_spans(spans, F.col("bucket").isin(buckets))
+
+    def _read_spans(self, spans: dict[date, list[_Span]], condition: Column | None = None) -> DataFrame:
+        folders = [self._folder(day, span).path for day in spans for span in spans[day]]
+        if not folders:
+            return empty_table(self.location.spark, self.schema)
+        stored_schema = StructType(list(self.schema)).add("bucket", "integer").add("loads", "string")
+        rows = self.location.spark.read.schema(stored_schema).option("basePath", self.location.path).parquet(*folders)
+        if condition is not None:
+            rows = rows.where(condition)
+        if self._merge is not None and max(map(len, spans.values())) > 1:
+            rows = self._merge(rows)
+        return rows.selectExpr(*self.schema.names)
+
+    def _commit(self, rows: DataFrame, span_of: Callable[[date], _Span]) -> list[date]:
+        """Write `rows` aside, then move each day into place unless it is there already."""
+        staged = self.location / "_staged" / uuid.uuid4().hex
+        self._arranged(rows).write.partitionBy("day").parquet(staged.path)
+        days = _days_in(staged)
+        for day in days:
+            first, last = span_of(day)
+            if not any(low <= first and last <= high for low, high in self._spans(day)):
+                (self.location / f"day={day}").make_folder()
+                (staged / f"day={day}").move_to(self._folder(day, (first, last)))
+        return days
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        bucketed = rows.selectExpr(*self.schema.names).withColumn("bucket", self._bucket())
+        return bucketed.hint("rebalance", "day").sortWithinPartitions("day", "bucket")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.lit(0), *self._lookup_by), F.lit(BUCKETS))
+
+    def _spans(self, day: date) -> list[_Span]:
+        """The folders of a day that are not folded into another, oldest first."""
+        stored = [tuple(map(int, name.split("_"))) for name in (self.location / f"day={day}").partition_values("loads")]
+        live = []
+        for first, last in sorted(stored, key=lambda span: (span[0], -span[1])):
+            if not live or last > live[-1][1]:
+                live.append((first, last))
+        return live
+
+    def _worth_folding(self, day: date, spans: list[_Span]) -> list[_Span]:
+        sizes = [self._folder(day, span).size() for span in spans]
+        start = min(len(spans) // 2, len(spans) - 2)
+        while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        return spans[start:]
+
+    def _folder(self, day: date, span: _Span) -> Location:
+        return self.location / f"day={day}" / f"loads={_name(span)}"
+
+
+def _name(span: _Span) -> str:
+    return f"{span[0]}_{span[1]}"
+
+
+def _days_in(folder: Location) -> list[date]:
+    return [date.fromisoformat(value) for value in folder.partition_values("day")]

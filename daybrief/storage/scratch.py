@@ -21,7 +21,7 @@ def scratch_folder(spark: SparkSession) -> Location:
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         root = Path(_local_folder().name).as_uri()
     return Location(spark, root) / f"daybrief-{spark.sparkContext.applicationId}" / uuid.uuid4().hex
@@ -32,14 +32,14 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> Location:
     return scratch_folder(spark) if out_dir is None else Location(spark, out_dir)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
     This cuts the lineage, and it gives Spark the table's real size: a join broadcasts it only if
     it is under the broadcast threshold, and otherwise shuffles it with hot keys split adaptively.
     """
     path = scratch_folder(rows.sparkSession).path
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

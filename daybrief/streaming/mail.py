@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from daybrief.operators.commands import MAIL_QUARANTINE_SCHEMA, allow_senders, latest_command, read_replies
 from daybrief.sources.inputs import Inputs, spread
-from daybrief.storage.batches import BatchLog, KeyedTable
+from daybrief.sources.settings import live_settings
+from daybrief.storage.batches import BatchLog
 from daybrief.storage.scratch import cached, output_folder
 from daybrief.streaming.runner import CATCH_UP, Pace, run_streams
 
-LIVE_SETTINGS_SCHEMA = "report_id bigint, cadence string, message_id bigint"
-
 
 def stream_cadence(
     spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, out_dir: str | None = None
@@ -19,11 +18,12 @@ def stream_cadence(
 
     A setting remembers the message that made it, so mail that comes late or twice never undoes a
     later command. Mail from allowed senders that cannot be decoded goes to `streamed_mail_quarantine`.
+    Every job that is given the same `out_dir` goes by these commands.
     """
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
     senders = inputs.read("allowed_senders")
     quarantine = BatchLog(out / "streamed_mail_quarantine", MAIL_QUARANTINE_SCHEMA)
-    settings = KeyedTable(out / "live_cadence_settings", LIVE_SETTINGS_SCHEMA, _last_message_wins)
+    settings = live_settings(out)
     settings.seed(inputs.read("cadence_settings").withColumn("message_id", F.lit(None).cast("long")))
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
@@ -35,8 +35,3 @@ def stream_cadence(
     messages = inputs.stream("raw_messages", pace.max_files)
     run_streams(out, pace, live_cadence_settings=messages.writeStream.foreachBatch(absorb))
     return settings.read()
-
-
-def _last_message_wins(rows: DataFrame) -> DataFrame:
-    last = rows.groupBy("report_id").agg(F.max(F.struct("message_id", "cadence")).alias("last"))
-    return last.select("report_id", "last.*")

@@ -1,26 +1,39 @@
 """Streams of articles and of the model's answers about them."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybrief.days import shifted_days
 from daybrief.defaults import REPORT_HOUR
 from daybrief.functions.markup import news_item_html
 from daybrief.functions.text import trimmed
-from daybrief.functions.times import LATENESS, is_late, micros, utc_date, utc_moment
+from daybrief.functions.times import LATENESS, delay_micros, is_late, micros, utc_date, utc_moment
 from daybrief.operators.digests import PAIR, filter_relevant
-from daybrief.operators.search import eligible_hits, first_per_url, newest_copy, newest_per_url
+from daybrief.operators.search import filter_language, first_per_url, newest_copy, newest_per_url
+from daybrief.operators.skew import screen
 from daybrief.plans.news.selection import watch_index
+from daybrief.session import setting
 from daybrief.sources.inputs import Inputs
 from daybrief.storage.batches import BatchLog
-from daybrief.storage.daily import DailyTable
 from daybrief.storage.loads import DailyLoads
-from daybrief.storage.scratch import output_folder
-from daybrief.streaming.runner import CATCH_UP, Pace, run_streams, with_watermark
+from daybrief.storage.scratch import cached, output_folder
+from daybrief.streaming.runner import CATCH_UP, Pace, run_streams
 
 DAILY_ARTICLES_SCHEMA = """
     day date, url_key string, article_id bigint, url string, published_at timestamp, n_copies bigint
 """
 ALERT_SCHEMA = "report_id bigint, url_key string, article_id bigint, url string"
+DIGEST_ITEMS_SCHEMA = "reply_id bigint, report_id bigint, article_id bigint, summary string, item string"
+
+_WAITING_ARTICLES_SCHEMA = "day date, article_id bigint, title string, url string, indexed_at timestamp"
+_WAITING_ANSWERS_SCHEMA = """
+    day date, article_id bigint, reply_id bigint, report_id bigint, summary string,
+    replied_at timestamp, batch_id bigint
+"""
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_article_dedup(
@@ -30,7 +43,7 @@ def stream_article_dedup(
 
     A reporting day runs from one report hour to the next. Articles without an address or a publish
     time, and those indexed more than a day after it, go to `set_aside_articles` with the reason.
-    A micro-batch rewrites just the days that it touches, so no state has to expire and order plays no role.
+    A micro-batch writes only its own addresses, no state has to expire, and order plays no role.
     """
     out = output_folder(spark, out_dir)
     published = F.col("published_at")
@@ -42,14 +55,14 @@ def stream_article_dedup(
     articles = Inputs(spark, data_dir).stream("articles", pace.max_files).withColumn("reason", reason)
     version = ["article_id", "url", "published_at"]
     set_aside = BatchLog(out / "set_aside_articles", articles.schema)
-    partials = DailyLoads(out / "daily_article_loads", DAILY_ARTICLES_SCHEMA)
-    table = DailyTable(out / "daily_articles", DAILY_ARTICLES_SCHEMA, "day")
+    table = DailyLoads(
+        out / "daily_articles", DAILY_ARTICLES_SCHEMA, lambda rows: newest_copy(rows, ["day", "url_key"], version)
+    )
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         set_aside.append(batch.dropna(subset="reason"), batch_id)
         counted = batch.where(F.isnull("reason")).withColumn("day", utc_date(published, REPORT_HOUR))
-        touched_days = partials.add(newest_per_url(counted, version, ["day"]), batch_id)
-        table.write(newest_copy(partials.read(touched_days), ["day", "url_key"], version))
+        table.add(newest_per_url(counted, version, ["day"]), batch_id)
 
     run_streams(out, pace, daily_articles=articles.writeStream.foreachBatch(absorb))
     window_start = utc_moment(F.col("day"), REPORT_HOUR)
@@ -63,7 +76,7 @@ def stream_news_alerts(
 
     One stream matches the articles against the watch lists, as they were at the start. A second
     remembers what was alerted, without ever rereading it. An address must never come up twice, so
-    that memory does not expire: on a cluster, keep it in the RocksDB state store.
+    that memory does not expire, and is kept in RocksDB rather than on the executors' heap.
     """
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
     index = watch_index(inputs)
@@ -72,53 +85,59 @@ def stream_news_alerts(
 
     def match(batch: DataFrame, batch_id: int) -> None:
         first_to_arrive = [F.asc("indexed_at"), F.asc("article_id")]
-        matches.append(first_per_url(eligible_hits(batch, index), ["report_id"], first_to_arrive), batch_id)
+        # Steps in between are cached, as scratch tables would pile up with every micro-batch.
+        with ExitStack() as steps:
+            hits = index.hits(filter_language(batch), keep=lambda rows: steps.enter_context(cached(rows)))
+            matches.append(first_per_url(hits, ["report_id"], first_to_arrive), batch_id)
 
     new_matches = matches.stream().dropDuplicates(["report_id", "url_key"])
-    run_streams(
-        out,
-        pace,
-        alert_matches=inputs.stream("articles", pace.max_files).writeStream.foreachBatch(match),
-        news_alerts=new_matches.writeStream.format("parquet").option("path", alerts),
-    )
+    with setting(spark, _STATE_STORE, _ROCKSDB):
+        run_streams(
+            out,
+            pace,
+            alert_matches=inputs.stream("articles", pace.max_files).writeStream.foreachBatch(match),
+            news_alerts=new_matches.writeStream.format("parquet").option("path", alerts),
+        )
     return spark.read.schema(ALERT_SCHEMA).parquet(alerts)
 
 
 def stream_digest_items(
-    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, salts: int = 4, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, out_dir: str | None = None
 ) -> DataFrame:
     """Append a finished item to `digest_items` for each relevant answer given within a day of its article's indexing.
 
-    Either of the two may be read first. Each article waits under `salts` keys, which spreads the
-    answers about a story that every report picked; keep that number fixed for a checkpoint.
+    Either of the two may be read first, and any time before the other. Both wait in tables by their
+    day, and a micro-batch looks up only its own articles in the neighbouring days of the other side.
     """
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    articles = (
-        inputs.stream("articles", pace.max_files)
-        .dropna(subset="url")
-        .select("article_id", "title", "url", F.unix_micros("indexed_at").alias("indexed"))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    )
-    replies = inputs.stream("model_replies", pace.max_files).select(
-        "reply_id",
-        *PAIR,
-        trimmed(F.col("reply")).alias("summary"),
-        F.unix_micros("replied_at").alias("replied"),
-        F.pmod(F.hash("reply_id"), F.lit(salts)).alias("salt"),
-    )
-    articles = with_watermark(articles, "article_arrival", F.timestamp_micros("indexed"), pace)
-    answers = with_watermark(filter_relevant(replies), "answer_arrival", F.timestamp_micros("replied"), pace)
-
-    # The first test is the rule. The second follows from it, and tells Spark when rows can be forgotten.
-    is_in_time = (F.col("replied") - F.col("indexed")).between(0, micros(LATENESS))
-    since = F.col("article_arrival")
-    is_in_reach = F.col("answer_arrival").between(since, since + F.lit(2 * LATENESS))
-    item = news_item_html(F.col("title"), F.col("summary"), F.col("url"))
-    items = (
-        answers.join(articles, ["article_id", "salt"])
-        .where(is_in_time & is_in_reach)
-        .select("reply_id", *PAIR, "summary", item.alias("item"))
+    articles = DailyLoads(out / "waiting_articles", _WAITING_ARTICLES_SCHEMA, lookup_by=["article_id"])
+    answers = DailyLoads(out / "waiting_answers", _WAITING_ANSWERS_SCHEMA, lookup_by=["article_id"])
+    items = BatchLog(out / "digest_items", DIGEST_ITEMS_SCHEMA)
+    reach = LATENESS.days
+
+    def pair(some_answers: DataFrame, some_articles: DataFrame) -> DataFrame:
+        is_in_time = delay_micros(F.col("indexed_at"), F.col("replied_at")).between(0, micros(LATENESS))
+        item = news_item_html(F.col("title"), F.col("summary"), F.col("url"))
+        paired = some_answers.join(some_articles, "article_id").where(is_in_time)
+        return paired.select("reply_id", *PAIR, "summary", item.alias("item"))
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        new_articles = batch.where(F.isnull("reply_id")).select(*articles.schema.names)
+        new_answers = batch.where(F.isnotnull("reply_id")).select(*answers.schema.names)
+        days_of_answers = shifted_days(articles.add(new_articles, batch_id), range(reach + 1))
+        days_of_articles = shifted_days(answers.add(new_answers, batch_id), range(-reach, 1))
+        # A pair is made by the micro-batch that brings the later of the two.
+        all_articles = screen(articles.look_up(days_of_articles, new_answers), new_answers, ["article_id"])
+        stored_answers = screen(answers.look_up(days_of_answers, new_articles, batch_id), new_articles, ["article_id"])
+        earlier_answers = stored_answers.where(F.col("batch_id") < batch_id)
+        items.append(pair(new_answers, all_articles).union(pair(earlier_answers, new_articles)), batch_id)
+
+    indexed = inputs.stream("articles", pace.max_files).select("article_id", "title", "url", "indexed_at")
+    replied = inputs.stream("model_replies", pace.max_files).select(
+        "reply_id", *PAIR, trimmed(F.col("reply")).alias("summary"), "replied_at"
     )
-    table = (out / "digest_items").path
-    run_streams(out, pace, digest_items=items.writeStream.format("parquet").option("path", table))
-    return spark.read.schema(items.schema).parquet(table)
+    arrivals = indexed.dropna(subset="url").unionByName(filter_relevant(replied), allowMissingColumns=True)
+    dated = arrivals.withColumn("day", utc_date(F.coalesce("indexed_at", "replied_at")))
+    run_streams(out, pace, digest_items=dated.writeStream.foreachBatch(absorb))
+    return items.read()

@@ -1,10 +1,7 @@
 """Starting streams with checkpoints, and seeing them through."""
 
 from dataclasses import dataclass
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from daybrief.storage.files import Location
@@ -16,33 +13,16 @@ class Pace:
 
     Without an `interval`, such as '5 minutes', it catches up with the files that are there and
     returns; the next call resumes from its checkpoint. `max_files` limits each micro-batch.
-
-    `disorder` is how much older, by arrival time, a row may be than one that was read before it.
-    Streams with a watermark keep their state that long. The default lets a month of files be
-    replayed in any order; files that land in order need only hours.
+    No stream has a watermark, so files may come in any order and however far apart.
     """
 
     interval: str | None = None
     max_files: int | None = None
-    disorder: timedelta = timedelta(days=45)
 
 
 CATCH_UP = Pace()
 
 
-class RowsDroppedError(RuntimeError):
-    """Rows came further out of order than `Pace.disorder` allows, so the stream's table is incomplete."""
-
-
-def with_watermark(rows: DataFrame, name: str, arrival: Column, pace: Pace) -> DataFrame:
-    """Add the `arrival` time as the column `name`, with a watermark that trails it by `pace.disorder`.
-
-    Spark's watermark starts in 1970, so an earlier time, such as a placeholder, is raised to pass it.
-    """
-    watermarked = F.greatest(arrival, F.timestamp_seconds(F.lit(1)))
-    return rows.withColumn(name, watermarked).withWatermark(name, f"{pace.disorder.total_seconds():.0f} seconds")
-
-
 def run_streams(out: Location, pace: Pace, **writers: DataStreamWriter) -> None:
     """Run the named streams, each with its own checkpoint under `out`.
 
@@ -64,11 +44,6 @@ def run_streams(out: Location, pace: Pace, **writers: DataStreamWriter) -> None:
 
 
 def _await_any(queries: list[StreamingQuery]) -> None:
-    """Wait until one of the queries ends. Losing a row to a watermark is a failure, not a statistic."""
-    has_ended = False
-    while not has_ended:
-        for query in queries:
-            has_ended |= query.awaitTermination(timeout=5)
-            states = (state for progress in query.recentProgress for state in progress.stateOperators)
-            if any(state.numRowsDroppedByWatermark for state in states):
-                raise RowsDroppedError("rows arrived behind the watermark; rebuild the table with a larger disorder")
+    """Wait until one of the queries ends, and raise its error if it has one."""
+    while not any(query.awaitTermination(timeout=5) for query in queries):
+        continue

@@ -14,32 +14,19 @@ from daybrief.operators.comparison import (
     COMPARISON_FIELDS,
     COMPARISON_TYPE,
     join_periods,
+    merge_labels,
     nest_comparison,
     top_compared,
 )
-from daybrief.operators.metrics import (
-    DAILY_TALLY_SCHEMA,
-    daily_tallies,
-    filter_event_name,
-    metric_values,
-    rolling_values,
-)
+from daybrief.operators.metrics import daily_tallies, filter_event_name
 from daybrief.operators.skew import as_lookup
 from daybrief.sources.inputs import Inputs
 from daybrief.storage.batches import BatchLog, KeyedTable, latest_wins
-from daybrief.storage.daily import DailyTable
 from daybrief.storage.files import Location
-from daybrief.storage.loads import DailyLoads
 from daybrief.storage.scratch import cached, output_folder
-from daybrief.streaming.runner import CATCH_UP, Pace, run_streams, with_watermark
-
-# A window starts at every UTC midnight, so each event lies in this many.
-WINDOW_DAYS = 4
+from daybrief.streaming.runner import CATCH_UP, Pace, run_streams
+from daybrief.streaming.windows import WINDOW_DAYS, WindowMetrics, in_windows
 
-WINDOW_METRICS_SCHEMA = """
-    site_id bigint, window_start timestamp, window_end timestamp,
-    metric string, label string, value bigint, start_date date
-"""
 VISITOR_ESTIMATES_SCHEMA = "site_id bigint, window_start timestamp, country string, users bigint, sketch binary"
 LIVE_COMPARISON_SCHEMA = f"site_id bigint, report_date date, comparison {COMPARISON_TYPE}"
 
@@ -54,7 +41,9 @@ def stream_event_shards(
     out = output_folder(spark, out_dir)
     events = Inputs(spark, data_dir).stream("web_events", pace.max_files)
     shards = (out / "landed_events").path
-    writer = events.writeStream.partitionBy("event_date").format("parquet").option("path", shards)
+    # Without this, every task would write a tiny file for each day of which it has a few late events.
+    by_day = events.hint("rebalance", "event_date")
+    writer = by_day.writeStream.partitionBy("event_date").format("parquet").option("path", shards)
     run_streams(out, pace, landed_events=writer)
     landed = spark.read.schema(events.schema).parquet(shards)
     return landed.groupBy("site_id", "event_date").agg(
@@ -70,10 +59,12 @@ def stream_metrics(
     """Keep the three traffic metrics current in `window_metrics`, over four-day windows that advance daily.
 
     Events that arrive more than a day after they happened go to `late_events` instead. Exact visitor
-    counts need every visitor remembered, so the state is a table of daily tallies rather than
-    executor memory, and each micro-batch rewrites just the windows that it touches.
+    counts need every visitor remembered, so that state is the table `window_visits` rather than
+    executor memory. A micro-batch writes only what it adds to its own sites, labels and windows.
     """
-    return _update_windows(Inputs(spark, data_dir), output_folder(spark, out_dir), pace).read().drop("start_date")
+    windows = _update_windows(Inputs(spark, data_dir), output_folder(spark, out_dir), pace).read()
+    start, end = utc_moment(F.col("day")), utc_moment(F.date_add("day", WINDOW_DAYS))
+    return windows.select("site_id", start.alias("window_start"), end.alias("window_end"), "metric", "label", "value")
 
 
 def stream_window_comparison(
@@ -90,24 +81,17 @@ def stream_window_comparison(
     return top_compared(join_periods(now, prev, ["site_id"]), ["site_id"]).select("site_id", *COMPARISON_FIELDS)
 
 
-def _update_windows(inputs: Inputs, out: Location, pace: Pace) -> DailyTable:
+def _update_windows(inputs: Inputs, out: Location, pace: Pace) -> WindowMetrics:
     events = inputs.stream("web_events", pace.max_files)
     late_events = BatchLog(out / "late_events", events.schema)
-    store = DailyLoads(out / "window_tallies", DAILY_TALLY_SCHEMA)
-    table = DailyTable(out / "window_metrics", WINDOW_METRICS_SCHEMA, "start_date")
+    windows = WindowMetrics(out / "window_metrics", out / "window_visits")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         late_events.append(batch.where(_came_late()), batch_id)
-        days = store.add(daily_tallies(batch.where(~_came_late()), utc_date(F.col("event_ts"))), batch_id)
-        starts = shifted_days(days, range(1 - WINDOW_DAYS, 1))
-        tallies = store.read(shifted_days(starts, range(WINDOW_DAYS)))
-        metrics = rolling_values(tallies, ["site_id"], {"value": (WINDOW_DAYS - 1, 0)})
-        start, end = F.date_sub("report_date", WINDOW_DAYS - 1), F.date_add("report_date", 1)
-        windows = {"start_date": start, "window_start": utc_moment(start), "window_end": utc_moment(end)}
-        table.write(metrics.withColumns(windows).where(start.isin(*map(date.isoformat, starts))))
+        windows.add(daily_tallies(batch.where(~_came_late()), utc_date(F.col("event_ts"))), batch_id)
 
     run_streams(out, pace, window_metrics=events.writeStream.foreachBatch(absorb))
-    return table
+    return windows
 
 
 def stream_approx_visitors(
@@ -115,18 +99,13 @@ def stream_approx_visitors(
 ) -> DataFrame:
     """Keep estimated visitors per country current in `visitor_estimates`, over the windows of `stream_metrics`.
 
-    The state is one small sketch per site, day and country. It expires by arrival time, because a
-    visitor's clock may be years ahead and would carry a watermark on event time along with it.
+    Each micro-batch is sketched by itself and united with the stored sketches of its windows. The
+    table is all the state, so nothing expires and the order of the events plays no role.
     """
     out = output_folder(spark, out_dir)
     events = Inputs(spark, data_dir).stream("web_events", pace.max_files)
     sessions = filter_event_name(events.where(~_came_late()), SESSION_START).select(
-        "site_id", "geo.country", "user_pseudo_id", "received_at", utc_date(F.col("event_ts")).alias("day")
-    )
-    daily_sketches = (
-        with_watermark(sessions, "arrival", F.col("received_at"), pace)
-        .groupBy(F.window("arrival", "1 day"), "site_id", "day", "country")
-        .agg(visitor_sketch(F.col("user_pseudo_id")).alias("sketch"))
+        "site_id", "geo.country", "user_pseudo_id", utc_date(F.col("event_ts")).alias("day")
     )
 
     def unite(sketches: DataFrame) -> DataFrame:
@@ -135,12 +114,11 @@ def stream_approx_visitors(
 
     table = KeyedTable(out / "visitor_estimates", VISITOR_ESTIMATES_SCHEMA, unite)
 
-    def absorb(changed: DataFrame, _batch_id: int) -> None:
-        # Uniting a sketch twice changes nothing, so a replayed micro-batch needs no skipping.
-        windows = changed.withColumn("start_date", F.explode(F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day")))
-        table.upsert(unite(windows.withColumn("window_start", utc_moment(F.col("start_date")))))
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        daily = batch.groupBy("site_id", "day", "country").agg(visitor_sketch(F.col("user_pseudo_id")).alias("sketch"))
+        table.upsert(unite(in_windows(daily).withColumn("window_start", utc_moment(F.col("day")))), batch_id)
 
-    run_streams(out, pace, visitor_estimates=daily_sketches.writeStream.outputMode("update").foreachBatch(absorb))
+    run_streams(out, pace, visitor_estimates=sessions.writeStream.foreachBatch(absorb))
     return table.read().drop("sketch")
 
 
@@ -149,17 +127,16 @@ def stream_traffic_comparison(
 ) -> DataFrame:
     """Keep each site's traffic comparison current in `live_comparisons`, as of the site's own latest day.
 
-    A micro-batch redoes only the sites that it has events of. Each site is one stored row, so rows
+    A micro-batch adds to four-day windows by event_date, and ranks anew only the sites that it has
+    events of, each from the two windows that are its periods. Each site is one stored row, so rows
     of an earlier day and ranks that are no longer filled go when it is replaced.
     """
     out = output_folder(spark, out_dir)
     events = Inputs(spark, data_dir).stream("web_events", pace.max_files)
-    store = DailyLoads(out / "comparison_tallies", DAILY_TALLY_SCHEMA)
+    windows = WindowMetrics(out / "comparison_windows", out / "comparison_visits")
     table = KeyedTable(out / "live_comparisons", LIVE_COMPARISON_SCHEMA, latest_wins("site_id"))
-    membership = REPORT_PERIODS.membership(F.col("day"), F.col("report_date"))
-
-    def in_periods(tallies: DataFrame, sites: DataFrame) -> DataFrame:
-        return tallies.join(sites, "site_id").where(membership["recent"] | membership["previous"])
+    age = F.datediff("report_date", "day")
+    starts = {"recent": REPORT_PERIODS.recent[0], "previous": REPORT_PERIODS.previous[0]}
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         latest_days = (
@@ -170,13 +147,13 @@ def stream_traffic_comparison(
         )
         with cached(as_lookup(latest_days)) as sites:
             # A site's day never moves back, so tallies that are already too old are not worth storing.
-            store.add(in_periods(daily_tallies(batch, F.col("event_date")), sites), batch_id)
+            tallies = daily_tallies(batch, F.col("event_date")).join(sites, "site_id")
+            windows.add(tallies.where(age <= REPORT_PERIODS.oldest), batch_id)
             report_dates = sites.agg(F.collect_set("report_date")).first()[0]
-            tallies = store.read(shifted_days(report_dates, range(-REPORT_PERIODS.oldest, 1)))
-            # Left as the join partitions them, all tallies of a large site would be added up by one task.
-            current = in_periods(tallies, sites).repartition("site_id", "metric", "label", "visitor")
-            values = metric_values(current, ["site_id"], membership)
-            comparisons = nest_comparison(top_compared(values, ["site_id"]), ["site_id"])
+            stored = windows.of_sites(shifted_days(report_dates, [-back for back in starts.values()]), sites)
+            values = stored.join(sites, "site_id").where(age.isin(*starts.values()))
+            values = values.withColumns({name: F.when(age == back, F.col("value")) for name, back in starts.items()})
+            comparisons = nest_comparison(top_compared(merge_labels(values, ["site_id"]), ["site_id"]), ["site_id"])
             table.upsert(sites.join(comparisons, "site_id", "left"), batch_id)
 
     run_streams(out, pace, live_comparisons=events.drop("event_ts", "received_at").writeStream.foreachBatch(absorb))

@@ -13,6 +13,7 @@ from daybrief.sources.schemas import SchemaMismatchError
 from daybrief.storage.batches import BatchLog, KeyedTable, latest_wins
 from daybrief.storage.daily import DailyTable
 from daybrief.storage.files import Location
+from daybrief.storage.loads import DailyLoads
 from daybrief.storage.scratch import materialize, scratch_folder
 from tests.support import data_files, stored_rows, tuples_of
 
@@ -92,6 +93,26 @@ def test_upserts_go_on_from_a_snapshot_whose_changes_have_expired(location, fram
     assert tuples_of(table.read(), "value") == [("new",)]
 
 
+def test_loads_are_folded_and_count_once_however_often_they_come(spark, location):
+    schema = "day date, key int, n bigint"
+    table = DailyLoads(location, schema, lambda rows: rows.groupBy("day", "key").agg(F.sum("n").alias("n")), ["key"], 3)
+    for load_id in (0, 1, 2, 2, 3, 4, 1, 5):
+        days = table.add(spark.createDataFrame([(MONDAY, load_id % 2, 1), (TUESDAY, 7, load_id)], schema), load_id)
+        assert days == [MONDAY, TUESDAY]
+    assert tuples_of(table.read(), "*") == [(MONDAY, 0, 3), (MONDAY, 1, 3), (TUESDAY, 7, 15)]
+    assert {file.split("/")[-2] for file in table.read([MONDAY]).inputFiles()} == {"loads=0_4", "loads=5_5"}
+    wanted = spark.createDataFrame([(1,)], "key int")
+    assert tuples_of(table.look_up([MONDAY, WEDNESDAY], wanted), "*") == [(MONDAY, 1, 3)]
+
+
+def test_a_replaced_load_leaves_the_days_that_it_no_longer_has(location, frame):
+    table = DailyLoads(location, SCHEMA)
+    table.replace(frame((MONDAY, 1, "other load")), 0)
+    table.replace(frame((MONDAY, 2, "old"), (TUESDAY, 3, "old")), 1)
+    assert table.replace(frame((TUESDAY, 4, "new")), 1) == [MONDAY, TUESDAY]
+    assert tuples_of(table.read(), "key") == [(1,), (4,)]
+
+
 def test_scratch_tables_go_to_the_configured_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 
@@ -102,8 +123,9 @@ def test_only_a_local_session_may_lack_a_checkpoint_folder():
         return SimpleNamespace(conf={}, sparkContext=context)
 
     assert scratch_folder(session("local[2]")).path.startswith("file:")
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(session("yarn"))
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            scratch_folder(session(master))
 
 
 @pytest.mark.parametrize(

@@ -2,7 +2,6 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
 from random import Random
 
 import pytest
@@ -10,13 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from daybrief import streaming
 from daybrief.sources.schemas import INPUT_SCHEMAS
-from daybrief.storage.daily import DailyTable
-from daybrief.streaming.runner import Pace, RowsDroppedError
+from daybrief.storage.loads import DailyLoads
+from daybrief.streaming.runner import Pace
 from tests.mailbox import read_mailbox, settings_after
 from tests.support import (
     article,
     assert_close_estimates,
     assert_same_rows,
+    data_files,
     event,
     january,
     one_report,
@@ -125,6 +125,7 @@ def test_an_alert_is_neither_blocked_by_an_ineligible_copy_nor_changed_later(spa
     for article_id, language, expected in [(7, "fr", []), (8, "en", [(8,)]), (1, "en", [(8,)])]:
         data = feed(articles=[article(article_id, url="https://news.example/a", language=language)])
         assert tuples_of(streaming.stream_news_alerts(spark, data, out_dir=tmp_path), "article_id") == expected
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoints/news_alerts/offsets/0").read_text()
 
 
 def test_the_comparison_rolls_forward_with_each_sites_own_events(spark, feed, tmp_path):
@@ -139,7 +140,7 @@ def test_the_comparison_rolls_forward_with_each_sites_own_events(spark, feed, tm
 
 def test_a_stop_between_a_micro_batchs_writes_doubles_nothing(spark, feed, tmp_path):
     data = feed(articles=[article(1), article(2, url=None)])
-    with stop_before(DailyTable, "write", "daily_articles"), pytest.raises(StreamingQueryException):
+    with stop_before(DailyLoads, "add", "daily_articles"), pytest.raises(StreamingQueryException):
         streaming.stream_article_dedup(spark, data, out_dir=tmp_path)
     assert tuples_of(streaming.stream_article_dedup(spark, data, out_dir=tmp_path), "n_copies") == [(1,)]
     assert len(stored_rows(tmp_path / "set_aside_articles")) == 1
@@ -176,20 +177,45 @@ def test_times_at_the_ends_of_the_calendar_are_not_lost(spark, feed):
     assert streaming.stream_digest_items(spark, data).count() == 3
 
 
-def test_articles_are_forgotten_once_no_answer_can_come(spark, feed, tmp_path):
-    for day in (1, 20):
-        data = feed(articles=[article(day, indexed_at=january(day))], model_replies=[answer(day, january(day, 1))])
-        items = streaming.stream_digest_items(spark, data, pace=Pace(disorder=timedelta(hours=6)), out_dir=tmp_path)
-    assert items.count() == 2
-    state = spark.read.format("statestore").option("joinSide", "right").load(str(tmp_path / "checkpoints/digest_items"))
-    assert set(tuples_of(state, "value.article_id")) == {(20,)}
+@pytest.mark.parametrize("days", [(1, 401), (401, 1)])
+def test_files_far_apart_give_the_result_of_one_batch(spark, feed, tmp_path, days):
+    jobs = streaming.stream_approx_visitors, streaming.stream_digest_items
+    # Each answer comes in the other file than its article, so one is read before it and one after.
+    for day, other in (days, days[::-1]):
+        data = feed(
+            web_events=[event(day, "session_start")],
+            articles=[article(day, indexed_at=january(day, 23))],
+            model_replies=[answer(other, january(other + 1, 23))],
+        )
+        restarted = [job(spark, data, out_dir=tmp_path) for job in jobs]
+    assert [result.count() for result in restarted] == [8, 2]
+    for job, result in zip(jobs, restarted):
+        assert_same_rows(result, rows_of(job(spark, data)))
 
 
-def test_a_wrong_clock_moves_no_watermark_and_a_row_behind_it_is_an_error(spark, feed, tmp_path):
+def test_a_wrong_clock_shuts_no_other_row_out(spark, feed, tmp_path):
     def after(session):
         return streaming.stream_approx_visitors(spark, feed(web_events=[session]), out_dir=tmp_path).count()
 
-    assert after(event(28, "session_start", event_ts=january(9000))) == 4
+    assert after(event(28, "session_start", event_ts=january(9000), received_at=january(9000))) == 4
     assert after(event(1, "session_start")) == 8
-    with pytest.raises(RowsDroppedError):
-        after(event(-90, "session_start"))
+    assert after(event(-90, "session_start")) == 12
+
+
+@pytest.mark.parametrize(
+    ("job", "rows_written"),
+    [
+        # The visit, four windows of its source, and the one window of its country in which the visitor is new.
+        (streaming.stream_metrics, 1 + 4 + 1),
+        (streaming.stream_traffic_comparison, 1 + 4 + 1 + 1),
+        (streaming.stream_article_dedup, 1),
+    ],
+)
+def test_one_new_row_writes_only_its_own_keys(spark, feed, tmp_path, job, rows_written):
+    sessions = [event(27, "session_start", site_id=n % 20, user_pseudo_id=str(n)) for n in range(200)]
+    job(spark, feed(web_events=sessions, articles=[article(n) for n in range(200)]), out_dir=tmp_path / "out")
+    before = data_files(tmp_path / "out")
+    returning = event(28, "session_start", user_pseudo_id="1")
+    job(spark, feed(web_events=[returning], articles=[article(200)]), out_dir=tmp_path / "out")
+    assert before < data_files(tmp_path / "out")
+    assert sum(len(stored_rows(file)) for file in data_files(tmp_path / "out") - before) == rows_written
