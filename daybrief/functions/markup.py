@@ -10,6 +10,7 @@ from daybrief.functions.text import or_empty
 # The layouts and fixed sentences that readers see.
 NEWS_ITEM = "<b>%1$s</b><br>%2$s<br><a href='%3$s'>%3$s</a><br><br>"
 NO_NEWS = "No relevant news articles today."
+UNANSWERED_NEWS = "The news is incomplete: %d of %d articles could not be summarised."
 TRAFFIC_SECTION = "<pre>%s</pre><br><b>AI Summary:</b><br>%s"
 NO_TRAFFIC = "No traffic was recorded for this site in the report period."
 NO_NARRATIVE = "<pre>%s</pre><br>The summary of this traffic could not be written: %s"

@@ -1,12 +1,15 @@
 """Judging and summarising selected articles, and joining the summaries into digests."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybrief.functions.markup import NO_NEWS, news_item_html
+from daybrief.functions.markup import NO_NEWS, UNANSWERED_NEWS, news_item_html
 from daybrief.functions.phrases import mentions_any, phrase_list
 from daybrief.functions.prompts import NOT_RELEVANT, SUMMARY_SENTENCES, SUMMARY_TOKENS, article_prompt, is_relevant
 from daybrief.functions.text import article_text, first_sentences, trimmed
+from daybrief.operators.answers import StoredAnswers
 from daybrief.operators.models import Model, ask_model
 
 PAIR = ["report_id", "article_id"]
@@ -43,6 +46,16 @@ def summarize_articles(rows: DataFrame, model: Model | None = None) -> DataFrame
     return ask_model(rows, prompt, model, SUMMARY_TOKENS).withColumnRenamed("answer", "summary")
 
 
+def summarize_once(
+    rows: DataFrame, answers: StoredAnswers | None, keys: Sequence[str] = PAIR, table: str = "summaries"
+) -> DataFrame:
+    """Like `summarize_articles` for rows with a report_date, asking only what the stored `answers` lack."""
+    if answers is None:
+        return summarize_articles(rows)
+    prompt = article_prompt(F.col("themes"), F.col("title"), F.col("text"))
+    return answers.ask(table, rows, keys, prompt, SUMMARY_TOKENS).withColumnRenamed("answer", "summary")
+
+
 def filter_relevant(summaries: DataFrame, strict: bool = False) -> DataFrame:
     """The rows that have a `summary` other than the refusal."""
     return summaries.where(is_relevant(F.col("summary"), strict))
@@ -71,11 +84,12 @@ def latest_verdicts(replies: DataFrame) -> DataFrame:
     )
 
 
-def news_digest(summaries: DataFrame, readers: DataFrame) -> DataFrame:
+def news_digest(summaries: DataFrame, readers: DataFrame, admit_gaps: bool = True) -> DataFrame:
     """One HTML `digest` for each row of `readers`, whose columns are the keys of `summaries`.
 
     Items follow `position`. Of the n_articles, n_unanswered have no summary, n_rejected were turned
     down and n_items are shown. A digest holds at most one page of articles, which bounds the list.
+    With `admit_gaps`, a digest with unanswered articles says so, and never that there is no news.
     """
     is_shown = is_relevant(F.col("summary"))
     item = news_item_html(F.col("title"), F.col("summary"), F.col("url"))
@@ -93,4 +107,7 @@ def news_digest(summaries: DataFrame, readers: DataFrame) -> DataFrame:
             F.array_join(F.sort_array(items)["html"], "").alias("digest"),
         )
     )
+    if admit_gaps:
+        notice = F.when(F.col("n_unanswered") > 0, F.format_string(UNANSWERED_NEWS, "n_unanswered", "n_articles"))
+        digests = digests.withColumn("digest", F.concat_ws("", "digest", notice))
     return digests.replace("", NO_NEWS, "digest")

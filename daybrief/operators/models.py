@@ -1,6 +1,7 @@
 """Calling a language model from Spark tasks."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.functions.text import trimmed
+from daybrief.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -17,12 +19,25 @@ class Model:
     `complete(prompts, max_tokens)` returns one answer per prompt. It runs on the executors, so it
     must be picklable. `concurrency` is the number of tasks that call it; by default one per core.
     Answers are stored under `name`, so that those of one model are never reused for another.
+    They are committed about `calls_per_commit` at a time, which is the most that a stop can lose.
     """
 
     complete: Callable[[list[str], int], Sequence[str]]
     name: str = "model"
     batch_size: int = 32
     concurrency: int | None = None
+    calls_per_commit: int = 20_000
+
+
+def in_slices(work: DataFrame, keys: Sequence[str], model: Model) -> Iterator[DataFrame]:
+    """All of `work`, cut by a hash of `keys` into slices whose answers are worth one commit each."""
+    stored = materialize(work)
+    count = math.ceil(stored.count() / model.calls_per_commit)
+    if count <= 1:
+        return iter([stored] * count)
+    numbered = stored.withColumn("slice", F.pmod(F.hash(*keys), F.lit(count)))
+    sliced = materialize(numbered.hint("rebalance", "slice"), "slice")
+    return (sliced.where(F.col("slice") == number).drop("slice") for number in range(count))
 
 
 def ask_model(rows: DataFrame, prompt: Column, model: Model, max_tokens: int) -> DataFrame:

@@ -7,26 +7,30 @@ from daybrief.days import DayRange
 from daybrief.functions.markup import NO_TRAFFIC, traffic_html
 from daybrief.functions.narration import comparison_tables, offline_narrative
 from daybrief.functions.prompts import NARRATIVE_TOKENS, trend_prompt
+from daybrief.operators.answers import StoredAnswers
 from daybrief.operators.comparison import chart_bars, merge_labels, nest_charts, nest_comparison, top_compared
 from daybrief.operators.metrics import SOURCE_PAIR, rolling_period_values
-from daybrief.operators.models import Model, ask_model
-from daybrief.operators.skew import screen
+from daybrief.operators.skew import as_lookup, screen
 from daybrief.storage.scratch import materialize
 
 _SITE_DAY = ["site_id", "report_date"]
 
 
-def narrate_trends(sites: DataFrame, model: Model | None = None) -> DataFrame:
-    """Add to each nested `comparison` its `narrative`, or the `error` of the failed model call."""
+def narrate_trends(sites: DataFrame, answers: StoredAnswers | None = None) -> DataFrame:
+    """Add to each nested `comparison` its `narrative`, or the `error` of the failed model call.
+
+    Without `answers` it is written by a rule. A model is asked once per site_id, report_date and comparison.
+    """
     comparison = F.col("comparison")
-    if model is None:
+    if answers is None:
         return sites.withColumns({"narrative": offline_narrative(comparison), "error": F.lit(None).cast("string")})
     prompt = trend_prompt(comparison_tables(comparison))
-    return ask_model(sites, prompt, model, NARRATIVE_TOKENS).withColumnRenamed("answer", "narrative")
+    answered = answers.ask("trend_narratives", sites, ["site_id"], prompt, NARRATIVE_TOKENS)
+    return answered.withColumnRenamed("answer", "narrative")
 
 
 def with_traffic_section(
-    reports: DataFrame, events: DataFrame, days: DayRange, model: Model | None = None
+    reports: DataFrame, events: DataFrame, days: DayRange, answers: StoredAnswers | None = None
 ) -> DataFrame:
     """Add has_traffic, comparison, charts and section_html for each report's site_id and report_date.
 
@@ -39,8 +43,8 @@ def with_traffic_section(
     charts = nest_charts(chart_bars(values.withColumnRenamed("recent", "value"), _SITE_DAY), _SITE_DAY)
 
     html = traffic_html(comparison_tables(F.col("comparison")), F.col("narrative"), F.col("error"))
-    narrated = narrate_trends(comparisons.join(charts, _SITE_DAY, "left"), model)
-    sections = materialize(narrated.select(*_SITE_DAY, "comparison", "charts", html.alias("section_html")))
+    narrated = narrate_trends(comparisons.join(charts, _SITE_DAY, "left"), answers)
+    sections = as_lookup(narrated.select(*_SITE_DAY, "comparison", "charts", html.alias("section_html")))
     return reports.join(sections, _SITE_DAY, "left").withColumns(
         {
             "has_traffic": F.isnotnull("comparison"),

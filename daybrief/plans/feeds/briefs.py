@@ -1,15 +1,21 @@
 """News digests straight from stored search responses."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybrief.days import as_utc
 from daybrief.functions.text import article_text
-from daybrief.operators.digests import news_digest, summarize_articles, with_themes
+from daybrief.functions.times import utc_date
+from daybrief.operators.answers import StoredAnswers
+from daybrief.operators.digests import news_digest, summarize_once, with_themes
 from daybrief.operators.models import Model
-from daybrief.operators.search import first_per_url
+from daybrief.operators.search import LOOKBACK, first_per_url
 from daybrief.plans.feeds.ingest import scan_with_quarantine
 from daybrief.sources.feeds import accepted_entries, good_responses
 from daybrief.sources.inputs import Inputs
+from daybrief.storage.files import Location
 from daybrief.storage.scratch import materialize, output_folder
 
 
@@ -19,14 +25,36 @@ def feed_news_brief(
     """One HTML digest per good response, in the service's own order and with one item per address.
 
     The judge is `model`, or by default the offline rule. Error and unreadable responses go to
-    `feed_quarantine`: a failed search must not be reported as a day without news.
+    `feed_quarantine`: a failed search must not be reported as a day without news. Nor must a failed
+    call, so it leaves a notice. A model's answers are kept in `feed_summaries`.
     """
-    inputs = Inputs(spark, data_dir)
-    feed = scan_with_quarantine(inputs.read("feed_responses"), output_folder(spark, out_dir))
+    inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    feed = scan_with_quarantine(inputs.read("feed_responses"), out)
+    feed = feed.withColumn("report_date", utc_date(F.col("fetched_at")))
+    answers = None if model is None else StoredAnswers(model, out, feed.agg(F.collect_set("report_date")).first()[0])
+    summaries = _summarize_entries(inputs, feed, answers)
+    digests = news_digest(summaries, good_responses(feed).select("response_id", "report_id"))
+    return digests.select("response_id", "report_id", "n_articles", "n_items", "digest")
+
+
+def fetched_news(
+    inputs: Inputs, run_time: datetime, reports: DataFrame, answers: StoredAnswers | None, out: Location
+) -> tuple[DataFrame, DataFrame]:
+    """The summaries of the last good response that each of the `reports` got in the 24 hours up to a run.
+
+    The second table has the report_id of those that got one.
+    """
+    is_fresh = F.col("fetched_at").between(as_utc(run_time) - LOOKBACK, as_utc(run_time))
+    responses = inputs.read("feed_responses").where(is_fresh).join(reports, "report_id", "left_semi")
+    feed = scan_with_quarantine(responses, out).withColumn("report_date", F.lit(as_utc(run_time).date()))
+    last = F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id")
+    chosen = materialize(good_responses(feed).groupBy("report_id").agg(last))
+    summaries = _summarize_entries(inputs, feed.join(chosen, "response_id", "left_semi"), answers)
+    return summaries, chosen.select("report_id")
+
+
+def _summarize_entries(inputs: Inputs, feed: DataFrame, answers: StoredAnswers | None) -> DataFrame:
     entries = accepted_entries(feed).withColumn("text", article_text(F.col("description"), F.col("content")))
     unique = first_per_url(entries, ["response_id"], [F.asc("position")])
-    summaries = summarize_articles(with_themes(unique, inputs.read("subscriptions")), model)
-    if model is not None:
-        summaries = materialize(summaries)
-    digests = news_digest(summaries, good_responses(feed))
-    return digests.select("response_id", "report_id", "n_articles", "n_items", "digest")
+    themed = with_themes(unique, inputs.read("subscriptions"))
+    return summarize_once(themed, answers, ["response_id", "position"], "feed_summaries")

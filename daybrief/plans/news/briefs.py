@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from daybrief.days import as_utc
 from daybrief.defaults import RUN_TIME
 from daybrief.functions.prompts import SUMMARY_TOKENS, article_part, article_prompt, is_relevant
-from daybrief.operators.digests import PAIR, judge_offline, latest_answers, news_digest, summarize_articles
-from daybrief.operators.dry_run import DRY_RUN_MODEL
+from daybrief.operators.answers import answers_of
+from daybrief.operators.digests import PAIR, judge_offline, latest_answers, news_digest, summarize_once
 from daybrief.operators.models import Model
 from daybrief.operators.search import filter_recent
 from daybrief.operators.skew import screen
 from daybrief.plans.news.selection import articles_to_judge, selected_articles
 from daybrief.sources.inputs import Inputs
-from daybrief.storage.batches import BatchLog
+from daybrief.storage.daily import DailyTable
 from daybrief.storage.files import Location
-from daybrief.storage.scratch import materialize, output_folder
+from daybrief.storage.scratch import output_folder
 
-SUMMARY_SCHEMA = """
-    report_id bigint, article_id bigint, position int, url string, title string, summary string, error string
+OFFLINE_SUMMARIES_SCHEMA = """
+    report_id bigint, article_id bigint, position int, url string, title string, summary string, report_date date
 """
 
 
@@ -41,12 +41,7 @@ def article_summaries(spark: SparkSession, data_dir: str, *, run_time: datetime
 
 
 def model_article_summaries(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    run_time: datetime = RUN_TIME,
-    model: Model = DRY_RUN_MODEL,
-    out_dir: str | None = None,
+    spark: SparkSession, data_dir: str, *, model: Model, run_time: datetime = RUN_TIME, out_dir: str | None = None
 ) -> DataFrame:
     """Every selected article judged and summarised by a language model.
 
@@ -67,7 +62,8 @@ def news_brief(
 ) -> DataFrame:
     """Every report's HTML news digest: its selected articles that are judged relevant, summarised.
 
-    The judge is `model`, or by default the offline rule. Its answers are kept in `summaries`.
+    The judge is `model`, or by default the offline rule. Its answers are kept in `summaries`. Where
+    calls failed, the digest ends with a notice, and a rerun makes those calls again.
     """
     inputs = Inputs(spark, data_dir)
     summaries = stored_summaries(articles_to_judge(inputs, run_time), run_time, model, output_folder(spark, out_dir))
@@ -81,21 +77,15 @@ def news_brief_replay(spark: SparkSession, data_dir: str, *, run_time: datetime
     recent = filter_recent(inputs.read("articles"), run_time)
     answers = latest_answers(screen(inputs.read("model_replies"), recent, ["article_id"]))
     summaries = selected_articles(inputs, run_time).join(answers, PAIR, "left")
-    return news_digest(summaries, inputs.read("subscriptions").select("report_id"))
+    return news_digest(summaries, inputs.read("subscriptions").select("report_id"), admit_gaps=False)
 
 
 def stored_summaries(selected: DataFrame, run_time: datetime, model: Model | None, out: Location) -> DataFrame:
-    """One run's selected articles with their `summary` or `error`, asking only about those not yet answered.
-
-    Every attempt at a day's run stores all its articles as one batch, so the last batch is complete.
-    """
-    judge, day = model.name if model else "offline", as_utc(run_time).date()
-    attempts = BatchLog(out / "summaries" / f"judge={judge}" / f"report_date={day}", SUMMARY_SCHEMA)
-    if attempts.batch_ids():
-        answers = attempts.read().groupBy(*PAIR).agg(F.max("summary").alias("summary"))
-        known = materialize(selected.join(answers, PAIR, "left"))
-        asked = summarize_articles(known.where(F.isnull("summary")).drop("summary"), model)
-        attempts.append(asked.unionByName(known.dropna(subset="summary"), allowMissingColumns=True))
-    else:
-        attempts.append(summarize_articles(selected, model))
-    return attempts.read_last()
+    """One run's selected articles with their stored `summary`. A model is asked only about those that have none."""
+    day = as_utc(run_time).date()
+    summaries = summarize_once(selected.withColumn("report_date", F.lit(day)), answers_of(model, out, [day]))
+    if model is not None:
+        return summaries
+    table = DailyTable(out / "summaries" / "offline", OFFLINE_SUMMARIES_SCHEMA, "report_date")
+    table.write(summaries, [day], rebalance=False)
+    return table.read([day])

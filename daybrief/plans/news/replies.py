@@ -10,7 +10,7 @@ from daybrief.defaults import RUN_TIME
 from daybrief.functions.prompts import is_relevant
 from daybrief.functions.times import utc_date
 from daybrief.operators.digests import PAIR, latest_answers, summarize_articles
-from daybrief.operators.models import Model
+from daybrief.operators.models import Model, in_slices
 from daybrief.operators.search import filter_recent
 from daybrief.operators.skew import Fold, screen, with_group_totals
 from daybrief.plans.news.selection import articles_to_judge
@@ -19,6 +19,9 @@ from daybrief.sources.schemas import input_schema
 from daybrief.storage.batches import BatchLog
 from daybrief.storage.scratch import materialize, output_folder
 
+# New calls are numbered from here on, far above any id that the input may gain later.
+FIRST_OWN_REPLY_ID = 2**62
+
 
 def relevance_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's last answer per report and article, and whether it calls the article relevant.
@@ -68,13 +71,15 @@ def model_call_resume(
 ) -> DataFrame:
     """Finish an interrupted summarising step: ask about the selected articles that have no answer yet.
 
-    The log `model_replies` starts as a copy of the input and gains every new call, failed ones with
-    their error. Returns the articles asked about, with their earlier `attempts` and the new `summary`.
+    The log `model_replies` is first brought up to date with the input, and then gains every new call,
+    failed ones with their error, a slice at a time. Returns the articles asked about, with their
+    earlier `attempts` and the new `summary`.
     """
     inputs = Inputs(spark, data_dir)
     log = BatchLog(output_folder(spark, out_dir) / "model_replies", input_schema("model_replies"))
-    log.append(inputs.read("model_replies"), batch_id=0)
-    replies = log.read()
+    log.append_new(inputs.read("model_replies"), ["reply_id"])
+    earlier_batches = log.batch_ids()
+    replies = log.read(earlier_batches)
 
     calls = (
         screen(replies, filter_recent(inputs.read("articles"), run_time), ["article_id"])
@@ -86,14 +91,17 @@ def model_call_resume(
         )
     )
     history = articles_to_judge(inputs, run_time).join(calls, PAIR, "left").fillna(0, ["attempts", "answers"])
-    answered = summarize_articles(history.where(F.col("answers") == 0), model)
-    answered = materialize(answered.select(*PAIR, "attempts", "last_error", "summary", "error"))
+    unanswered = materialize(history.where(F.col("answers") == 0))
+
+    last_id = replies.agg(F.max("reply_id")).first()[0] or 0
+    for some in [unanswered] if model is None else in_slices(unanswered, PAIR, model):
+        new_calls = {
+            "reply_id": max(last_id + 1, FIRST_OWN_REPLY_ID) + F.monotonically_increasing_id(),
+            "replied_at": F.lit(as_utc(run_time)),
+            "reply": F.col("summary"),
+        }
+        log.append(summarize_articles(some, model).withColumns(new_calls))
+        last_id = log.read_last().agg(F.max("reply_id")).first()[0] or last_id
 
-    first_free_id = replies.agg(F.coalesce(F.max("reply_id") + 1, F.lit(1))).scalar()
-    new_calls = {
-        "reply_id": first_free_id + F.monotonically_increasing_id(),
-        "replied_at": F.lit(as_utc(run_time)),
-        "reply": F.col("summary"),
-    }
-    log.append(answered.withColumns(new_calls))
-    return answered.drop("error")
+    answers = log.read(log.batch_ids()[len(earlier_batches) :])
+    return unanswered.join(answers, PAIR).select(*PAIR, "attempts", "last_error", F.col("reply").alias("summary"))

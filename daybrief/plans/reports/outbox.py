@@ -1,27 +1,29 @@
 """The scheduled run and its backfill, which end in the outbox that a mailer sends from."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybrief.days import DayRange, as_utc
+from daybrief.days import REPORT_PERIODS, DayRange, as_utc
 from daybrief.defaults import LAST_FORTNIGHT, REPORT_HOUR, RUN_DATE, RUN_TIME
 from daybrief.functions.addresses import is_deliverable
 from daybrief.functions.markup import report_html
 from daybrief.functions.text import comma_list
+from daybrief.operators.answers import StoredAnswers, answers_of
 from daybrief.operators.comparison import CHARTS_TYPE, COMPARISON_TYPE
-from daybrief.operators.digests import news_digest, summarize_articles, with_article_text, with_themes
+from daybrief.operators.digests import news_digest, summarize_once, with_article_text, with_themes
 from daybrief.operators.models import Model
 from daybrief.operators.schedule import due_reports, report_calendar
 from daybrief.operators.search import filter_runs, hits_per_run, select_articles
 from daybrief.operators.sections import with_traffic_section
+from daybrief.plans.feeds.briefs import fetched_news
 from daybrief.plans.mail.cadence import apply_unread_mail
-from daybrief.plans.news.briefs import stored_summaries
 from daybrief.plans.news.selection import articles_to_judge, watch_index
 from daybrief.sources.inputs import Inputs
 from daybrief.sources.settings import current_settings
+from daybrief.sources.shards import scan_event_range
 from daybrief.storage.daily import DailyTable, publish_days
 from daybrief.storage.files import Location
 from daybrief.storage.scratch import materialize, output_folder
@@ -40,10 +42,10 @@ RUN_INPUTS = (
     "watch_keywords",
     "watch_domains",
     "articles",
-    "web_events",
 )
 
 _EDITION = ["report_id", "report_date"]
+_DIGEST_ITEM = [*_EDITION, "position", "title", "summary", "url"]
 
 
 def report_run(
@@ -52,23 +54,40 @@ def report_run(
     *,
     run_time: datetime = RUN_TIME,
     model: Model | None = None,
+    shards_dir: str | None = None,
+    use_feeds: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
     """The whole scheduled run: apply mailed commands, then build the due reports into the `outbox`.
 
     A command counts in the run that reads it. Every step can be repeated, so after a stop at any
     point the same call finishes the work. Summaries and narratives come from `model` if one is given.
+    Its answers are stored and reused. While calls fail, the reports say so and the day stays unfinished.
+
+    With `shards_dir`, events come from the week's daily shards in that folder instead of the input
+    table. With `use_feeds`, a report's news is its last good search response of the past 24 hours,
+    and the article index is searched only for the reports that have none.
     """
     inputs, out, run_date = Inputs(spark, data_dir), output_folder(spark, out_dir), as_utc(run_time).date()
-    inputs.check(*RUN_INPUTS)
+    day = DayRange(run_date, run_date)
+    inputs.check(*RUN_INPUTS, *(["feed_responses"] if use_feeds else []))
+    events, answers = _events(inputs, shards_dir, day), answers_of(model, out, day)
+
+    apply_unread_mail(inputs, out)
+    reports = materialize(due_reports(inputs.read("subscriptions"), current_settings(inputs, out.path), run_date))
+
+    def search_for(readers: DataFrame) -> DataFrame:
+        selected = articles_to_judge(inputs, run_time, readers).withColumn("report_date", F.lit(run_date))
+        return summarize_once(selected, answers).select(*_DIGEST_ITEM)
 
-    settings = apply_unread_mail(inputs, out)
-    reports = materialize(due_reports(inputs.read("subscriptions"), settings, run_date))
-    summaries = stored_summaries(articles_to_judge(inputs, run_time, reports), run_time, model, out)
-    summaries = summaries.withColumn("report_date", F.lit(run_date))
-    finished = assemble_reports(reports, summaries, inputs.read("web_events"), DayRange(run_date, run_date), model)
-    write_report_outbox(finished, out, [run_date])
-    return outbox_table(out).read([run_date])
+    if use_feeds:
+        fetched, served = fetched_news(inputs, run_time, reports, answers, out)
+        summaries = search_for(reports.join(served, "report_id", "left_anti")).union(fetched.select(*_DIGEST_ITEM))
+    else:
+        summaries = search_for(reports)
+    assembled = assemble_reports(reports, summaries, events, day, answers)
+    write_report_outbox(assembled, out, [run_date], answers.unanswered_days if answers else ())
+    return outbox_table(out).read(day)
 
 
 def report_backfill(
@@ -79,19 +98,27 @@ def report_backfill(
     run_hour: time = REPORT_HOUR,
     days_per_step: int = 14,
     redo: bool = False,
+    model: Model | None = None,
+    shards_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Build the reports that were due on `days` into the `outbox`, by the stored settings and offline rules.
+    """Build the reports that were due on `days` into the `outbox`, by the stored settings.
 
     Days that a run or an earlier backfill has finished are left alone, unless `redo` is set. The others
     are built `days_per_step` at a time from one scan of the inputs, so a stop costs at most one step.
+    `model` and `shards_dir` are as in `report_run`, whose stored answers are reused.
     """
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    finished = set() if redo else set(_finished_days(out).names())
-    missing = [day for day in days if day.isoformat() not in finished]
+    finished = set() if redo else _finished_days(out)
+    missing = [day for day in days if day not in finished]
     for start in range(0, len(missing), days_per_step):
         step = missing[start : start + days_per_step]
-        write_report_outbox(_past_reports(inputs, current_settings(inputs, out_dir), step, run_hour), out, step)
+        span, answers = DayRange(step[0], step[-1]), answers_of(model, out, step)
+        calendar = report_calendar(inputs.read("subscriptions"), current_settings(inputs, out_dir), span)
+        reports = materialize(calendar.where(F.col("due") & F.col("report_date").isin(*step)))
+        summaries = summarize_once(_past_articles(inputs, reports, span, run_hour), answers)
+        assembled = assemble_reports(reports, summaries, _events(inputs, shards_dir, span), span, answers)
+        write_report_outbox(assembled, out, step, answers.unanswered_days if answers else ())
     return outbox_table(out).read(days).select(*_EDITION, "cadence", "news_html", "comparison")
 
 
@@ -115,11 +142,11 @@ def outbox_deliveries(
 
 
 def assemble_reports(
-    reports: DataFrame, summaries: DataFrame, events: DataFrame, days: DayRange, model: Model | None = None
+    reports: DataFrame, summaries: DataFrame, events: DataFrame, days: DayRange, answers: StoredAnswers | None = None
 ) -> DataFrame:
     """Give each of the due `reports`, all dated within `days`, its news digest, traffic section and body."""
     digests = news_digest(summaries, reports.select(*_EDITION)).select(*_EDITION, F.col("digest").alias("news_html"))
-    sections = with_traffic_section(reports, events, days, model)
+    sections = with_traffic_section(reports, events, days, answers)
     return sections.join(digests, _EDITION).withColumns(
         {
             "recipients": comma_list(F.col("recipients")),
@@ -128,11 +155,19 @@ def assemble_reports(
     )
 
 
-def write_report_outbox(reports: DataFrame, out: Location, days: Sequence[date]) -> None:
-    """Make `reports` the outbox of `days`, and only then mark those days as finished."""
-    outbox_table(out).write(reports, days)
+def write_report_outbox(
+    reports: DataFrame, out: Location, days: Sequence[date], incomplete: Collection[date] = ()
+) -> None:
+    """Make `reports` the outbox of `days`, and only then mark those that are not `incomplete` as finished.
+
+    A day that is finished already is never replaced by an incomplete one.
+    """
+    protected = _finished_days(out).intersection(incomplete)
+    days = [day for day in days if day not in protected]
+    outbox_table(out).write(reports.where(~F.col("report_date").isin(*protected)) if protected else reports, days)
     for day in days:
-        (_finished_days(out) / day.isoformat()).touch()
+        if day not in incomplete:
+            (_finish_marks(out) / day.isoformat()).touch()
 
 
 def outbox_table(out: Location) -> DailyTable:
@@ -140,17 +175,23 @@ def outbox_table(out: Location) -> DailyTable:
     return DailyTable(out / "outbox", OUTBOX_SCHEMA, "report_date")
 
 
-def _finished_days(out: Location) -> Location:
+def _finish_marks(out: Location) -> Location:
     return out / "outbox" / "_finished"
 
 
-def _past_reports(inputs: Inputs, settings: DataFrame, days: Sequence[date], run_hour: time) -> DataFrame:
-    span, subscriptions = DayRange(days[0], days[-1]), inputs.read("subscriptions")
-    calendar = report_calendar(subscriptions, settings, span)
-    reports = materialize(calendar.where(F.col("due") & F.col("report_date").isin(*days)))
+def _finished_days(out: Location) -> set[date]:
+    return set(map(date.fromisoformat, _finish_marks(out).names()))
+
+
+def _events(inputs: Inputs, shards_dir: str | None, report_days: DayRange) -> DataFrame:
+    if shards_dir is None:
+        return inputs.read("web_events")
+    needed = REPORT_PERIODS.span(report_days.first, report_days.last)
+    return scan_event_range(Location(inputs.spark, shards_dir), needed)
+
 
-    articles = filter_runs(inputs.read("articles"), span, run_hour)
-    hits = hits_per_run(articles, watch_index(inputs, reports), span, run_hour)
+def _past_articles(inputs: Inputs, reports: DataFrame, days: DayRange, run_hour: time) -> DataFrame:
+    articles = filter_runs(inputs.read("articles"), days, run_hour)
+    hits = hits_per_run(articles, watch_index(inputs, reports), days, run_hour)
     selected = select_articles(hits, _EDITION).join(reports, _EDITION, "left_semi")
-    summaries = summarize_articles(with_article_text(with_themes(selected, subscriptions), articles))
-    return assemble_reports(reports, summaries, inputs.read("web_events"), span)
+    return with_article_text(with_themes(selected, inputs.read("subscriptions")), articles)

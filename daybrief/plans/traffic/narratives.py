@@ -9,13 +9,12 @@ from daybrief.days import DayRange
 from daybrief.defaults import RUN_DATE
 from daybrief.functions.narration import comparison_tables, highlights
 from daybrief.functions.prompts import trend_prompt
+from daybrief.operators.answers import StoredAnswers, answers_of
 from daybrief.operators.comparison import nest_comparison
-from daybrief.operators.dry_run import DRY_RUN_MODEL
 from daybrief.operators.models import Model
 from daybrief.operators.sections import narrate_trends, with_traffic_section
 from daybrief.plans.traffic.comparisons import traffic_comparison
 from daybrief.sources.inputs import Inputs
-from daybrief.storage.daily import publish_days
 from daybrief.storage.scratch import output_folder
 
 
@@ -36,33 +35,35 @@ def trend_narrative(spark: SparkSession, data_dir: str, *, run_date: date = RUN_
 
 
 def model_trend_narrative(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    run_date: date = RUN_DATE,
-    model: Model = DRY_RUN_MODEL,
-    out_dir: str | None = None,
+    spark: SparkSession, data_dir: str, *, model: Model, run_date: date = RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """A language model's account of each site's spikes, trends and drops.
 
-    Stored in `trend_narratives` by report_date. A failed call leaves its `error` in place of the
-    `narrative` and stops no other site.
+    Stored in `trend_narratives` by model and day, so a rerun repeats only the calls that failed. Such
+    a call leaves its `error` in place of the `narrative` and stops no other site.
     """
-    narrated = narrate_trends(_site_comparisons(spark, data_dir, run_date), model)
-    rows = narrated.select("site_id", F.lit(run_date).alias("report_date"), "narrative", "error")
-    return publish_days(rows, output_folder(spark, out_dir) / "trend_narratives", "report_date", [run_date])
+    sites = _site_comparisons(spark, data_dir, run_date).withColumn("report_date", F.lit(run_date))
+    narrated = narrate_trends(sites, StoredAnswers(model, output_folder(spark, out_dir), [run_date]))
+    return narrated.select("site_id", "report_date", "narrative", "error")
 
 
 def traffic_section(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, model: Model | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    model: Model | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Every report's traffic section: tables, narrative and chart data, or a notice if there is no traffic.
 
-    The narrative comes from `model` if one is given. Where that call fails, the section says so.
+    The narrative comes from `model` if one is given, and is then kept in `trend_narratives`. Where
+    that call fails, the section says so.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs, day = Inputs(spark, data_dir), DayRange(run_date, run_date)
     reports = inputs.read("subscriptions").withColumn("report_date", F.lit(run_date))
-    sections = with_traffic_section(reports, inputs.read("web_events"), DayRange(run_date, run_date), model)
+    answers = answers_of(model, output_folder(spark, out_dir), day)
+    sections = with_traffic_section(reports, inputs.read("web_events"), day, answers)
     return sections.select("report_id", "site_id", "has_traffic", "comparison", "charts", "section_html")
 
 

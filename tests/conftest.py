@@ -1,5 +1,6 @@
 """The Spark session and the two datasets that the tests share."""
 
+import inspect
 import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from daybrief.catalog import JOBS
+from daybrief.operators.dry_run import DRY_RUN_MODEL
 from daybrief.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import Dataset, Rows, rows_of, write_inputs
@@ -56,7 +58,9 @@ def job_results(request: pytest.FixtureRequest, spark: SparkSession) -> dict[tup
     """
 
     def run(job: str, folder: str) -> Rows:
-        return rows_of(JOBS[job](spark, folder))
+        model = inspect.signature(JOBS[job]).parameters.get("model")
+        options = {"model": DRY_RUN_MODEL} if model and model.default is model.empty else {}
+        return rows_of(JOBS[job](spark, folder, **options))
 
     tests = [test for test in request.session.items if test.path == request.path and "job_results" in test.fixturenames]
     cases = [(test.callspec.params["job"], test.callspec.params["tables"]) for test in tests]

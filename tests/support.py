@@ -163,7 +163,7 @@ class RecordingModel:
         self._folder = folder
         folder.mkdir()
 
-    def model(self, answer: str | None, fail_on: str | None = None) -> Model:
+    def model(self, answer: str | None, fail_on: str | None = None, **limits) -> Model:
         """A model that gives `answer`, but fails on a prompt that contains `fail_on`."""
         folder = self._folder
 
@@ -174,7 +174,7 @@ class RecordingModel:
                 raise TimeoutError("no answer")
             return [answer]
 
-        return Model(complete, batch_size=1)
+        return Model(complete, batch_size=1, **limits)
 
     def prompts(self) -> list[str]:
         """All prompts so far."""

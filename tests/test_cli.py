@@ -23,8 +23,14 @@ def test_a_model_is_named_by_its_module(data, capsys):
     assert "Home went from 0 to 3." in capsys.readouterr().out
 
 
+def test_a_job_that_needs_a_model_has_no_default(data, capsys):
+    with pytest.raises(SystemExit):
+        main(["model_trend_narrative", data, "--run-date", "2024-01-05"])
+    assert "--model" in capsys.readouterr().err.splitlines()[-1]
+
+
 def test_a_stream_takes_its_pace_and_output_folder(data, tmp_path):
-    main(["stream_event_shards", data, "--max-files", "1", "--disorder", "6", "--out-dir", str(tmp_path)])
+    main(["stream_event_shards", data, "--max-files", "1", "--out-dir", str(tmp_path)])
     assert len(stored_rows(tmp_path / "landed_events")) == 3
 
 

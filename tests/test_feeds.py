@@ -2,7 +2,7 @@
 
 import json
 
-from daybrief import plans
+from daybrief import plans, streaming
 from tests.support import (
     RecordingModel,
     article,
@@ -55,6 +55,15 @@ def test_publish_times_need_a_zone(spark, tmp_path):
     assert dict(tuples_of(articles, "url", "published_at")) == moments
 
 
+def test_a_repeated_key_is_read_in_a_session_without_the_librarys_settings(spark, tmp_path):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    data = write_inputs(tmp_path, feed_responses=[response(1, '{"status":"ok","x":1,"x":2,"articles":[{"url":"u"}]}')])
+    assert tuples_of(plans.feed_health(plain.newSession(), data), "n_good") == [(1,)]
+    assert tuples_of(streaming.stream_feed_ingest(plain.newSession(), data), "url_key") == [("u",)]
+    assert tuples_of(plans.feed_ingest(plain, data), "url") == [("u",)]
+
+
 def test_responses_can_come_from_json_files(spark, awkward, tmp_path):
     for row in awkward.rows("feed_responses"):
         file = tmp_path / f"report_id={row['report_id']}" / f"{row['response_id']}.json"
@@ -87,3 +96,14 @@ def test_a_model_summarises_each_address_of_a_response_once(spark, tmp_path):
     briefs = plans.feed_news_brief(spark, data, model=recorder.model("Yes."), out_dir=tmp_path)
     assert tuples_of(briefs, "response_id", "digest") == [(1, "<b>A</b><br>Yes.<br><a href='/a'>/a</a><br><br>")]
     assert briefs.count() == len(recorder.prompts()) == len(stored_rows(tmp_path / "feed_quarantine")) == 1
+
+
+def test_failed_calls_are_not_reported_as_no_news_and_are_made_again(spark, tmp_path):
+    data = write_inputs(tmp_path / "in", feed_responses=[response(1, found({"url": "/a"}))], **one_report())
+    recorder = RecordingModel(tmp_path / "calls")
+    digests = [
+        plans.feed_news_brief(spark, data, model=model, out_dir=tmp_path).first()["digest"]
+        for model in (recorder.model(None), recorder.model("Yes."), recorder.model("Never asked."))
+    ]
+    assert digests[0] == "The news is incomplete: 1 of 1 articles could not be summarised."
+    assert digests[1] == digests[2] == "<b></b><br>Yes.<br><a href='/a'>/a</a><br><br>"

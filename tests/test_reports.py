@@ -1,10 +1,11 @@
 """The scheduled run and its backfill, with reruns and stops."""
 
+import json
 from datetime import date
 
 import pytest
 
-from daybrief import plans
+from daybrief import plans, streaming
 from daybrief.days import DayRange
 from daybrief.functions.markup import NO_NEWS, NO_TRAFFIC
 from daybrief.sources.schemas import SchemaMismatchError
@@ -24,6 +25,7 @@ from tests.support import (
     rows_of,
     stop_before,
     stored_rows,
+    tuples_of,
     write_file,
     write_inputs,
 )
@@ -100,6 +102,59 @@ def test_a_restart_keeps_the_command_and_the_summaries(spark, tmp_path):
     assert "Asked once." in report["news_html"]
 
 
+def test_a_rerun_and_a_redo_with_a_model_ask_nothing_again(spark, tmp_path):
+    data = write_inputs(tmp_path / "in", articles=[article(1)], web_events=[event()], **one_report())
+    recorder, day = RecordingModel(tmp_path / "calls"), DayRange(date(2024, 1, 29), date(2024, 1, 29))
+    plans.report_run(spark, data, model=recorder.model("First wording."), out_dir=tmp_path)
+    first = stored_rows(tmp_path / "outbox")
+    assert first[0]["body"].count("First wording.") == 2
+    plans.report_run(spark, data, model=recorder.model("Other wording."), out_dir=tmp_path)
+    assert stored_rows(tmp_path / "outbox") == first
+    plans.report_backfill(spark, data, days=day, redo=True, model=recorder.model("Third wording."), out_dir=tmp_path)
+    assert stored_rows(tmp_path / "outbox") == first
+    assert len(recorder.prompts()) == 2
+
+
+def test_an_outage_is_admitted_and_leaves_the_day_unfinished(spark, tmp_path):
+    data = write_inputs(tmp_path / "in", articles=[article(1)], **one_report())
+    recorder = RecordingModel(tmp_path / "calls")
+
+    def run(model):
+        report = plans.report_run(spark, data, model=model, out_dir=tmp_path).first()
+        return report["news_html"], (tmp_path / "outbox/_finished/2024-01-29").exists()
+
+    assert run(recorder.model(None)) == ("The news is incomplete: 1 of 1 articles could not be summarised.", False)
+    news, is_finished = run(recorder.model("Back again."))
+    assert "Back again." in news and is_finished
+    assert run(recorder.model(None, name="another")) == (news, True)
+
+
+@pytest.mark.parametrize(
+    ("load", "table"), [(plans.event_shard_load, "event_shards"), (streaming.stream_event_shards, "landed_events")]
+)
+def test_a_run_reads_only_its_week_of_shards(spark, tmp_path, load, table):
+    load(spark, write_inputs(tmp_path / "events", web_events=[event(day) for day in range(20, 32)]), out_dir=tmp_path)
+    for day in (20, 21, 22, 30, 31):
+        (file,) = data_files(tmp_path / table / f"event_date=2024-01-{day}")
+        file.write_text("Deliberately not Parquet, so that reading this day fails.")
+    report = plans.report_run(spark, write_inputs(tmp_path / "in", **one_report()), shards_dir=str(tmp_path / table))
+    assert tuples_of(report, "comparison.value_now", "comparison.value_prev") == [([4], [4])]
+
+
+def test_a_run_can_take_its_news_from_the_last_good_response(spark, tmp_path):
+    def response(number, report_id, hour, status="ok"):
+        body = json.dumps({"status": status, "articles": [{"url": f"/fetched/{number}", "title": "Harbour"}]})
+        return {"response_id": number, "report_id": report_id, "fetched_at": january(29, hour), "body": body}
+
+    responses = [response(1, 1, 5), response(2, 1, 6), response(3, 1, 7, "error"), response(4, 1, 9)]
+    responses += [response(5, 2, 7, "error"), response(6, 2, -17)]
+    two_reports = {table: [*rows, {**rows[0], "report_id": 2}] for table, rows in one_report().items()}
+    data = write_inputs(tmp_path, feed_responses=responses, articles=[article(1)], **two_reports)
+    news = dict(tuples_of(plans.report_run(spark, data, use_feeds=True), "report_id", "news_html"))
+    assert news[1] == "<b>Harbour</b><br><br><a href='/fetched/2'>/fetched/2</a><br><br>"
+    assert "news.example/1" in news[2] and "fetched" not in news[2]
+
+
 def test_a_backfilled_day_equals_that_days_run(spark, awkward, tmp_path):
     names = "subscriptions", "cadence_settings", "watch_keywords", "watch_domains", "articles", "web_events"
     data = write_inputs(tmp_path / "in", **{name: awkward.rows(name) for name in names})
@@ -130,9 +185,10 @@ def test_a_backfill_can_redo_finished_days(spark, tmp_path):
     assert plans.report_backfill(spark, corrected, days=day, redo=True, out_dir=tmp_path).count() == 1
 
 
-def test_later_jobs_go_by_the_updated_cadence(spark, tmp_path):
+@pytest.mark.parametrize("apply_mail", [plans.cadence_update, streaming.stream_cadence])
+def test_later_jobs_go_by_the_updated_cadence(spark, tmp_path, apply_mail):
     data = write_inputs(tmp_path / "in", raw_messages=[reply(1, "weekly")], **one_report())
-    plans.cadence_update(spark, data, out_dir=tmp_path)
+    apply_mail(spark, data, out_dir=tmp_path)
     tuesday = date(2024, 1, 30)
     assert plans.outbox_deliveries(spark, data, run_date=tuesday).count() == 1
     assert plans.outbox_deliveries(spark, data, run_date=tuesday, out_dir=tmp_path).count() == 0
@@ -140,6 +196,19 @@ def test_later_jobs_go_by_the_updated_cadence(spark, tmp_path):
     assert plans.search_requests(spark, data, out_dir=tmp_path).count() == 2
 
 
+def test_the_last_command_counts_whoever_read_it_and_a_new_report_keeps_its_setting(spark, tmp_path):
+    def mail(number, command):
+        return write_inputs(tmp_path / str(number), raw_messages=[reply(number, command)], **one_report())
+
+    for _ in range(2):
+        plans.cadence_update(spark, mail(5, "weekly"), out_dir=tmp_path)
+    streaming.stream_cadence(spark, mail(4, "daily"), out_dir=tmp_path)
+    settings = [{"report_id": report_id, "cadence": "fortnightly"} for report_id in (1, 2)]
+    later = write_inputs(tmp_path / "later", subscriptions=settings, cadence_settings=settings)
+    cadences = plans.due_calendar(spark, later, out_dir=tmp_path).select("report_id", "cadence").distinct()
+    assert tuples_of(cadences, "*") == [(1, "WEEKLY"), (2, "FORTNIGHTLY")]
+
+
 def test_deliveries_are_kept_by_day(spark, tmp_path):
     data = write_inputs(tmp_path / "in", **one_report())
     for day in (28, 29, 29):

@@ -12,18 +12,25 @@ from daybrief.days import DayRange, Periods
 from daybrief.functions.events import METRICS
 from daybrief.functions.markup import NO_TRAFFIC
 from daybrief.operators.comparison import join_periods
+from daybrief.operators.dry_run import DRY_RUN_MODEL
 from daybrief.operators.models import Model
+from daybrief.plans.dry_runs import dry_run_trend_narrative
 from daybrief.plans.traffic.loads import daily_metrics_table, merge_load
 from daybrief.sources.inputs import Inputs
+from daybrief.storage.daily import DailyTable
 from daybrief.storage.files import Location
 from tests.support import (
     Dataset,
+    RecordingModel,
+    Stopped,
     assert_close_estimates,
     assert_same_rows,
     data_files,
     event,
     grouped,
+    january,
     rows_of,
+    stop_before,
     stored_rows,
     tuples_of,
     write_inputs,
@@ -155,7 +162,16 @@ def test_a_failed_narrative_stops_no_other_report(spark, tmp_path):
 
 def test_the_dry_run_model_narrates_from_the_tables(spark, tmp_path):
     data = write_inputs(tmp_path, web_events=[event(24), event(), event(), event()])
-    assert tuples_of(plans.model_trend_narrative(spark, data), "narrative") == [("Home went from 1 to 3.",)]
+    assert tuples_of(dry_run_trend_narrative(spark, data), "narrative") == [("Home went from 1 to 3.",)]
+
+
+def test_the_stand_in_does_not_replace_a_real_narrative(spark, tmp_path):
+    data, recorder = write_inputs(tmp_path / "in", web_events=[event()]), RecordingModel(tmp_path / "calls")
+    narratives = [
+        plans.model_trend_narrative(spark, data, model=model, out_dir=tmp_path).first()["narrative"]
+        for model in (recorder.model("Real."), DRY_RUN_MODEL, recorder.model("Never asked."))
+    ]
+    assert narratives == ["Real.", "Home went from 0 to 1.", "Real."]
 
 
 def test_a_backfill_replaces_only_its_own_days(spark, awkward, tmp_path):
@@ -188,6 +204,23 @@ def test_a_late_load_corrects_its_day_once_and_leaves_the_others(spark, tmp_path
     assert data_files(tmp_path / "out/daily_metrics/event_date=2024-01-21") == untouched
 
 
+def test_runs_on_following_days_count_each_event_once_and_leave_old_days_alone(spark, tmp_path):
+    def merge(day, events):
+        data = write_inputs(tmp_path / f"in-{day}", web_events=events)
+        merged = plans.daily_metrics_merge(spark, data, run_time=january(day, 8), out_dir=tmp_path)
+        return {shard.day: value for shard, value in tuples_of(merged, "event_date", "value")}
+
+    events = [event(10), event(20, received_at=january(27, 9)), event(21, received_at=january(28, 9)), event(29)]
+    assert merge(28, events) == {10: 1, 20: 1, 21: 1, 29: 1}
+    untouched = data_files(tmp_path / "daily_metrics/event_date=2024-01-10")
+    events += [event(21, received_at=january(29, 1)), event(31)]
+    assert merge(29, events) == {10: 1, 20: 1, 21: 2, 29: 1, 31: 1}
+    with stop_before(DailyTable, "write", "daily_metrics", after_calls=1), pytest.raises(Stopped):
+        merge(30, events)
+    assert merge(33, events) == {10: 1, 20: 1, 21: 2, 29: 1, 31: 1}
+    assert data_files(tmp_path / "daily_metrics/event_date=2024-01-10") == untouched
+
+
 @pytest.fixture(scope="module")
 def crowded(spark, tmp_path_factory):
     """Sites with more visitors and titles than a sketch holds exactly."""
@@ -286,3 +319,12 @@ def test_the_forecast_ignores_the_days_that_it_predicts(spark, tmp_path):
     assert alone == with_future
     assert len(alone) == 12
     assert all(0 <= forecast <= 1 for _, forecast in alone)
+
+
+def test_history_older_than_a_year_shapes_the_weekly_rhythm(spark, tmp_path):
+    # 27 January 2024 is a Saturday. Saturdays were busier than other days, but only until 400 days before.
+    even = [event(day) for day in range(-900, 26)]
+    old_saturdays = [event(day) for day in range(27 - 7 * 132, -400, 7)] * 3
+    forecast = plans.traffic_forecast(spark, write_inputs(tmp_path, web_events=even + old_saturdays))
+    (_, friday), (_, saturday), *_ = tuples_of(forecast, "event_date", "forecast")
+    assert saturday > 1.5 * friday
