@@ -20,6 +20,8 @@ _SINGLE_SLOTS, _PAIR_SLOTS = 1 << 22, 1 << 20
 WORD_SLOTS = _SINGLE_SLOTS + _PAIR_SLOTS
 # How far apart the words of a pair stand: 1 makes a bigram, and more a skip-gram.
 PAIR_DISTANCES = (1, 2, 3)
+# Most pairs are accidents of one text. Counting for less than a word, they need more evidence to earn a weight.
+PAIR_VALUE = 0.25
 
 _SPACE = ord(" ")
 _BASE = 0x100000001B3
@@ -62,7 +64,7 @@ def character_counts(texts: pa.Array) -> Vectors:
 
 
 def word_presence(texts: pa.Array) -> Vectors:
-    """1 for each word, and each pair of words at one of the `PAIR_DISTANCES`, that a binary text has.
+    """1 for each word that a binary text has, and `PAIR_VALUE` for each pair at one of the `PAIR_DISTANCES`.
 
     A word is a lower-cased run of letters, marks and digits. A text without one has an empty row.
     """
@@ -81,7 +83,7 @@ def word_presence(texts: pa.Array) -> Vectors:
             yield row[distance:][inside], _SINGLE_SLOTS + _slots(pairs, _PAIR_SLOTS)[inside]
 
     counts = _count(grams(), len(texts), WORD_SLOTS)
-    return counts._replace(values=np.ones_like(counts.values))
+    return counts._replace(values=np.where(counts.slots < _SINGLE_SLOTS, np.float32(1), np.float32(PAIR_VALUE)))
 
 
 def _word_characters(texts: pa.Array, categories: str) -> tuple[np.ndarray, np.ndarray]:

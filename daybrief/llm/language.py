@@ -98,7 +98,8 @@ def _with_prediction(docs: DataFrame, model: LanguageModel, language: str, score
 
         def predict(texts: pa.Array) -> list[pa.Array]:
             logits, has_letter = scorer(texts)
-            return [names.take((logits.argmax(axis=1) + 1) * has_letter), pa.array(softmax(logits).max(axis=1) * has_letter)]
+            best, probability = logits.argmax(axis=1), softmax(logits).max(axis=1)
+            return [names.take((best + 1) * has_letter), pa.array(probability * has_letter)]
 
         return predict
 

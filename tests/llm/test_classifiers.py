@@ -76,9 +76,11 @@ def test_one_shard_follows_the_published_update(spark):
         return 0 if abs(z[i]) <= l1 else (math.copysign(l1, z[i]) - z[i]) / ((beta + math.sqrt(n[i])) / alpha + l2)
 
     for row in sample.rows.collect():
-        slots = [*word_presence(pa.array([row["data"]])).slots, WORD_SLOTS]
-        gradient = 1 / (1 + math.exp(-sum(map(weight, slots)))) - row["label"]
-        for i in slots:
+        vector = word_presence(pa.array([row["data"]]))
+        features = dict(zip(vector.slots.tolist(), vector.values.tolist())) | {WORD_SLOTS: 1}
+        error = 1 / (1 + math.exp(-sum(weight(i) * x for i, x in features.items()))) - row["label"]
+        for i, x in features.items():
+            gradient = error * x
             z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / alpha * weight(i)
             n[i] += gradient**2
 
@@ -128,7 +130,8 @@ def test_languages_of_odd_rows(spark, language_model):
 
 def test_learning_from_one_language_or_none(spark):
     docs = documents(spark, [(1, "some text"), (2, "")])
-    assert tuples_of(identify_language(docs, train_language_model(docs)), "lang_pred", "score") == [("aa", 1), ("und", 0)]
+    single = train_language_model(docs)
+    assert tuples_of(identify_language(docs, single), "lang_pred", "score") == [("aa", 1), ("und", 0)]
     blank = train_language_model(docs.limit(0))
     assert tuples_of(identify_language(docs, blank), "lang_pred", "score") == [("und", 0)] * 2
     assert filter_language(docs.limit(0), blank).isEmpty()
@@ -138,8 +141,10 @@ def test_toxicity_of_the_sample_corpus(spark):
     truth = {row["doc_id"]: row["toxic"] for row in sample_rows("labels")}
     rows = rows_of(toxicity_scores(spark, sample_folder()))
     assert len(rows) == len(sample_rows())
-    assert all(row["held_out"] == in_fold(row["doc_id"], 4, 2) and row["predicted"] == (row["score"] >= 0.3) for row in rows)
-    toxic, clean = ([row["score"] for row in rows if row["held_out"] and truth.get(row["doc_id"]) == label] for label in (1, 0))
+    assert all(row["held_out"] == in_fold(row["doc_id"], 4, 2) for row in rows)
+    assert all(row["predicted"] == (row["score"] >= 0.3) for row in rows)
+    unseen = [(truth.get(row["doc_id"]), row["score"]) for row in rows if row["held_out"]]
+    toxic, clean = ([score for label, score in unseen if label == wanted] for wanted in (1, 0))
     assert np.mean([high > low for high in toxic for low in clean]) >= 0.75
 
 
@@ -164,7 +169,8 @@ def test_held_out_labels_have_no_effect(spark, tmp_path):
     results = []
     for name, spoil in (("true", False), ("spoiled", True)):
         names = list(SYLLABLES)
-        rows = [(n, prose(n, 20, names[n % 3]), "zz" if spoil and in_fold(n, 3, 1) else names[n % 3]) for n in range(90)]
+        stated = ["zz" if spoil and in_fold(n, 3, 1) else names[n % 3] for n in range(90)]
+        rows = [(n, prose(n, 20, names[n % 3]), language) for n, language in enumerate(stated)]
         labels = [{"doc_id": n, "toxic": int(n % 3 == 0) ^ (spoil and in_fold(n, 4, 2))} for n in range(90)]
         (folder := tmp_path / name).mkdir()
         pq.write_table(documents(spark, rows).toArrow(), folder / "documents.parquet")
