@@ -120,7 +120,9 @@ class _TextEncoder(PrefixEncoder):
             table += self.table(piece)
         return array("I", self.tokens(table)).tobytes()
 
-    def splice(self, old: bytes, table: list[int] | None, start: int, end: int, new: bytes) -> tuple[bytes, list[int], int]:
+    def splice(
+        self, old: bytes, table: list[int] | None, start: int, end: int, new: bytes
+    ) -> tuple[bytes, list[int], int]:
         """The text with `new` in place of `old[start:end]`, its table, and how many entries were computed."""
         text = old[:start] + new + old[end:]
         if table is None or len(table) != len(old):

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.functions.text import or_empty
+from daybrief.session import setting
 from daybrief.storage.files import Location
 from daybrief.storage.scratch import scratch_folder
 
@@ -14,6 +15,7 @@ DOCUMENT_KEY = ("doc", "version")
 
 _LAST_ID = 2**63 - 1
 _SMALL_FILE_BYTES = 64 << 20
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -70,10 +72,7 @@ def store(rows: DataFrame) -> DataFrame:
     release them at once. A job then needs disk for its largest step rather than for all of them.
     """
     spark = rows.sparkSession
-    path, before = scratch_folder(spark).path, spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        rows.write.options(compression="zstd", **{"parquet.compression.codec.zstd.level": "1"}).parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+    path = scratch_folder(spark).path
+    with setting(spark, _RELEASE_SHUFFLES, "true"):
+        rows.write.options(**_COMPRESSION).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -115,7 +115,9 @@ def _encoder_factory(definition: str) -> Callable[[], Encoder]:
     parts = json.loads(definition)
     splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
     works_by_word = (
-        (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex", True)) == ("ByteLevel", False, True)
+        splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
         and model.get("type") == "BPE"
         and not any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and sum(len(token) == 1 for token in model["vocab"]) >= 256

@@ -11,6 +11,7 @@ import base64
 import math
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 _MAX_REMEMBERED = 1 << 19
@@ -58,7 +59,7 @@ def merge_bytes(data: bytes, ranks: dict[bytes, int]) -> tuple[list[bytes], list
     """The definition: keep joining the leftmost neighbours of least rank. Returns the parts and the merges."""
     parts, merges = [data[at : at + 1] for at in range(len(data))], []
     while len(parts) > 1:
-        rank, at = min((ranks.get(left + right, math.inf), at) for at, (left, right) in enumerate(zip(parts, parts[1:])))
+        rank, at = min((ranks.get(left + right, math.inf), at) for at, (left, right) in enumerate(pairwise(parts)))
         if rank == math.inf:
             break
         merges.append((parts[at], parts[at + 1]))

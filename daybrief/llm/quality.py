@@ -91,10 +91,11 @@ def text_counts(text: Column) -> Column:
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
-    lines = F.filter(F.split(or_empty(text), "\n"), lambda line: line.rlike(WORD))
-    return bind(
-        or_empty(text), lambda whole: bind(words_of(whole), lambda words: bind(lines, lambda bound: count(whole, words, bound)))
-    )
+    def split(whole: Column) -> Column:
+        filled_lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD))
+        return bind(words_of(whole), lambda words: bind(filled_lines, lambda lines: count(whole, words, lines)))
+
+    return bind(or_empty(text), split)
 
 
 def signal_sketches(counts: DataFrame) -> DataFrame:

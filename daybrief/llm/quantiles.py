@@ -36,8 +36,8 @@ def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, flo
     running = merge(sketches, keys).withColumns(
         {"up_to": F.sum("count").over(group.orderBy("bucket")), "total": F.sum("count").over(group)}
     )
-    middle = 2 * F.pow(F.lit(_GROWTH), F.col("bucket")) / (_GROWTH + 1)
+    total, middle = F.col("total"), 2 * F.pow(F.lit(_GROWTH), F.col("bucket")) / (_GROWTH + 1)
     return running.groupBy(*keys).agg(
-        F.max("total").alias("count"),
-        *(F.min(F.when(F.col("up_to") >= share * F.col("total"), middle)).alias(name) for name, share in shares.items()),
+        F.max(total).alias("count"),
+        *(F.min(F.when(F.col("up_to") >= share * total, middle)).alias(name) for name, share in shares.items()),
     )

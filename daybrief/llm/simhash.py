@@ -64,7 +64,7 @@ def drop_near_duplicates(
     leaders = store(_with_leaders(docs, shingle_words, max_distance).select("leader").distinct())
     others = unused_name(docs)
     tie_break = F.to_json(F.struct("*").withField(others, F.lit(0)).dropFields("text"))
-    rows = docs.select(F.struct(*named(document_key())).alias("leader"), F.struct("*").alias("row"), tie_break.alias("tie"))
+    rows = docs.select(*named({"leader": F.struct(*named(document_key())), "row": F.struct("*"), "tie": tie_break}))
     return top_k(rows, ["leader"], [F.col("tie")], 1).join(leaders, "leader", "left_semi").select("row.*")
 
 
@@ -79,12 +79,14 @@ def link_fingerprints(
     """
     if not 0 <= max_distance <= MAX_DISTANCE or bucket_limit < 2**max_distance:
         raise ValueError(f"the distance must be 0 to {MAX_DISTANCE}, and buckets must hold 2 ** distance fingerprints")
-    keyed = fingerprints.select("fingerprint").mapInArrow(partial(_golay_keys, GolayCode()), "key long, fingerprint long")
+    golay_keys = partial(_golay_keys, GolayCode())
+    keyed = fingerprints.select("fingerprint").mapInArrow(golay_keys, "key long, fingerprint long")
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
     small = []
     for level in count():
         crowded = store(
             keyed.groupBy("key")
-            .agg(F.count("*").alias("size"), F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying"))
+            .agg(F.count("*").alias("size"), varying.alias("varying"))
             .where(F.col("size") > bucket_limit)
             .select("key", *(["varying"] if level else []))
         )
@@ -134,7 +136,7 @@ def _golay_keys(code: GolayCode, batches: Iterator[pa.RecordBatch]) -> Iterator[
 def _split_buckets(members: DataFrame, max_distance: int) -> DataFrame:
     """Deal the bits that vary in a bucket into `max_distance + 1` parts. A linked pair agrees in one of them."""
     parts = max_distance + 1
-    bits = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda at: F.call_function("shiftleft", F.lit(1).cast("long"), at))
+    bits = F.array(*(F.shiftleft(F.lit(1).cast("long"), at) for at in range(64)))
     varying = F.filter(bits, lambda bit: bit.bitwiseAND(F.col("varying")) != 0)
 
     def sub_key(part: int) -> Column:

@@ -18,6 +18,7 @@ from daybrief.operators.skew import Fold, OrderedGroups
 ACTIONS = ("remove", "allow", "block")
 
 _LISTING = ["rule", "list_name"]
+_INTERVAL = ["valid_from", "valid_to", "action"]
 _CAPTURE = ["url", "fetched_at"]
 # An optional scheme and user, the host with an optional wildcard and port, and the path.
 _ADDRESS = r"\A(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(?:\*?\.)?(\[[^\]/]*\]|[^/?#:]*)[^/?#]*([^?#]*)"
@@ -80,12 +81,13 @@ def _deciding_listings(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     domain = F.substring_index("rule", "/", 1)
     labels, steps = intervals.agg(F.max(F.regexp_count(domain, F.lit(r"\.")) + 1), F.max(_depth(F.col("rule")))).first()
     host, path = _host_and_path(F.col("url"))
-    rules = _covering_rules(F.substring_index(host, ".", -(labels or 1)), F.substring_index(path, "/", (steps or 0) + 1))
+    host, path = F.substring_index(host, ".", -(labels or 1)), F.substring_index(path, "/", (steps or 0) + 1)
+    rules = _covering_rules(host, path)
 
     distinct = captures.select(*(value.alias(name) for name, value in _capture_key().items())).dropna().distinct()
     probes = distinct.withColumn("rule", F.explode(rules)).join(store(intervals.select(*_LISTING).distinct()), "rule")
     timeline = probes.withColumn("at", F.col("fetched_at")).unionByName(
-        intervals.select(*_LISTING, F.col("valid_from").alias("at"), F.struct("valid_from", "valid_to", "action").alias("interval")),
+        intervals.select(*_LISTING, F.col("valid_from").alias("at"), F.struct(*_INTERVAL).alias("interval")),
         allowMissingColumns=True,
     )
     # An interval has no address, so it sorts before the captures of the instant at which it starts.

@@ -4,7 +4,6 @@ import hashlib
 import random
 from functools import cache
 
-import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +13,16 @@ from daybrief.llm import bpe
 from daybrief.llm.prefix_bpe import PrefixEncoder, Vocabulary, merge_bytes
 from daybrief.llm.queries import RANK_FILE, bpe_round_trip
 from daybrief.llm.words import SPLIT_PATTERN
-from tests.llm.corpus import awkward_strings, documents, odd_texts, prose, sample_folder, sample_texts, tokenizer_file, with_extras
+from tests.llm.corpus import (
+    awkward_strings,
+    documents,
+    odd_texts,
+    prose,
+    sample_folder,
+    sample_texts,
+    tokenizer_file,
+    with_extras,
+)
 from tests.support import rows_of, tuples_of
 
 
@@ -33,7 +41,9 @@ def sha256(text):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.text("ab", min_size=2, max_size=5), max_size=25, unique=True), st.text("ab", min_size=1, max_size=25))
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5), max_size=25, unique=True), st.text("ab", min_size=1, max_size=25)
+)
 def test_every_prefix_is_encoded_as_by_merging_whatever_the_order_of_ranks(tokens, text):
     ranks = {token: rank for rank, token in enumerate([*map(str.encode, tokens), *(bytes([n]) for n in range(256))])}
     encoder, piece, table = PrefixEncoder(Vocabulary.of(ranks)), text.encode(), []
@@ -71,14 +81,18 @@ def test_bad_bytes_survive_and_bad_ids_decode_to_null(spark):
     docs = spark.range(1).select(F.lit(broken).cast("string").alias("text"))
     assert bpe.decode(bpe.encode(docs, vocabulary()).drop("text"), vocabulary()).first()["decoded"] == broken
     lists = spark.createDataFrame(enumerate([None, [64, None], [-1], [10**6], [], [64]]), "n int, ids array<int>")
-    assert [value for _, value in tuples_of(bpe.decode(lists, vocabulary()), "n", "decoded")] == [None] * 4 + [b"", b"a"]
+    decoded = [value for _, value in tuples_of(bpe.decode(lists, vocabulary()), "n", "decoded")]
+    assert decoded == [None] * 4 + [b"", b"a"]
 
 
 def test_edits_give_what_encoding_afresh_would(spark):
     chance, strings = random.Random(0), awkward_strings(1500)
-    rows = [(old, chance.randint(-1, len(old) + 1), chance.randint(0, 4), chance.choice(strings)[:3]) for old in strings]
+    rows = [
+        (old, chance.randint(-1, len(old) + 1), chance.randint(0, 4), chance.choice(strings)[:3]) for old in strings
+    ]
     rows += [(None, None, None, "new"), ("kept", 2, 10**9, None)]
-    changes = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "n int, text string, at int, size int, new string")
+    numbered = [(n, *row) for n, row in enumerate(rows)]
+    changes = spark.createDataFrame(numbered, "n int, text string, at int, size int, new string")
     edited = bpe.edit(bpe.encode_for_editing(changes, vocabulary()), vocabulary(), *map(F.col, ("at", "size", "new")))
     found = tuples_of(edited, "n", "text", "ids", "last_tokens")
     assert found == tuples_of(bpe.encode_for_editing(edited, vocabulary()), "n", "text", "ids", "last_tokens")
@@ -90,4 +104,5 @@ def test_only_the_neighbourhood_of_a_change_is_encoded(spark):
     encoded = bpe.encode_for_editing(documents(spark, [(1, prose(1, 2000)), (2, "ab" * 4000)]), vocabulary())
     appended = rows_of(bpe.append(encoded, vocabulary(), F.lit("abc")))
     edited = rows_of(bpe.edit(encoded.where("doc_id = 1"), vocabulary(), F.lit(5000), F.lit(3), F.lit("x y")))
-    assert all(row["n_encoded"] < 40 and row["ids"] == library().encode_ordinary(row["text"]) for row in appended + edited)
+    for row in appended + edited:
+        assert row["n_encoded"] < 40 and row["ids"] == library().encode_ordinary(row["text"])

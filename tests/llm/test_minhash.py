@@ -37,7 +37,8 @@ def plain_fingerprint(text, bins, bits):
 
 @pytest.mark.parametrize(("bins", "bits"), [(256, 4), (64, 1)])
 def test_fingerprints_of_odd_rows(spark, bins, bits):
-    rows = tuples_of(MinHash(bins=bins, bits=bits).with_fingerprints(documents(spark, odd_texts())), "text", "fingerprint")
+    printed = MinHash(bins=bins, bits=bits).with_fingerprints(documents(spark, odd_texts()))
+    rows = tuples_of(printed, "text", "fingerprint")
     assert len(rows) == len(odd_texts())
     assert all([number % 2**64 for number in packed] == plain_fingerprint(text, bins, bits) for text, packed in rows)
 

@@ -8,7 +8,16 @@ from tokenizers import Tokenizer
 
 from daybrief.llm.packing import assemble_sequences, pack_documents
 from daybrief.llm.queries import PACKING_TOKENIZER, packed_pieces
-from tests.llm.corpus import awkward_strings, documents, in_order, odd_texts, sample_folder, sample_texts, tokenizer_file, with_extras
+from tests.llm.corpus import (
+    awkward_strings,
+    documents,
+    in_order,
+    odd_texts,
+    sample_folder,
+    sample_texts,
+    tokenizer_file,
+    with_extras,
+)
 from tests.support import rows_of, tuples_of
 
 PLACEMENT = ("sequence_id", "offset", "doc_id", "start", "length", "doc_tokens")
@@ -40,7 +49,8 @@ def test_odd_rows_and_awkward_strings(spark, at_scale, name):
 
 @pytest.mark.parametrize(("words", "last"), [(8, [257, 257, 257, 0]), (9, [257, 257, 257, 257, 0, 9, 9, 9])])
 def test_sequences_are_padded_except_at_a_power_of_two(spark, words, last):
-    pieces = pack_documents(documents(spark, [(1, "a"), (2, None), (3, " a" * words)]), tokenizer_file(PACKING_TOKENIZER), 8)
+    docs = documents(spark, [(1, "a"), (2, None), (3, " a" * words)])
+    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), 8)
     first, second = rows_of(assemble_sequences(pieces, 8, padding=9).orderBy("sequence_id"))
     assert (first["input_ids"], second["input_ids"]) == ([64, 0, 0, 257, 257, 257, 257, 257], last)
     assert [tuple(record.values()) for record in first["boundaries"]] == [(0, 2, 1, 0), (2, 1, 2, 0), (3, 5, 3, 0)]

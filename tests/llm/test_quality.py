@@ -19,7 +19,8 @@ def test_the_sample_corpus(spark, sample):
     assert_same_rows(verdicts.drop("kept", "outliers"), sample.rows("base_quality_counts"))
     kept = dict(tuples_of(verdicts.where("not base_failed"), "doc_id", "kept"))
     for label, least, most in ((1, 0.99, 1), (0, 0, 0.1)):
-        outcomes = [kept[row["doc_id"]] for row in sample_rows("labels") if row["quality"] == label and row["doc_id"] in kept]
+        labelled = {row["doc_id"] for row in sample_rows("labels") if row["quality"] == label}
+        outcomes = [is_kept for doc_id, is_kept in kept.items() if doc_id in labelled]
         assert least <= sum(outcomes) / len(outcomes) <= most
 
 
@@ -39,8 +40,15 @@ def test_counts_of_odd_rows_and_at_the_limits(spark, tmp_path: Path):
     pq.write_table(docs.toArrow(), tmp_path / "documents.parquet")
     verdicts = quality_verdicts(spark, str(tmp_path))
     assert_same_rows(verdicts.drop("kept", "outliers"), Dataset(tmp_path).rows("base_quality_counts"))
-    found = tuples_of(verdicts.where("doc_id between 1 and 6"), "doc_id", "n_repeat_words", "n_dup_lines", "base_failed")
-    assert found == [(1, 0, 0, True), (2, 0, 0, False), (3, 18, 0, False), (4, 18, 0, True), (5, 9, 0, True), (6, 0, 1, True)]
+    at_edges = verdicts.where("doc_id between 1 and 6")
+    assert tuples_of(at_edges, "doc_id", "n_repeat_words", "n_dup_lines", "base_failed") == [
+        (1, 0, 0, True),
+        (2, 0, 0, False),
+        (3, 18, 0, False),
+        (4, 18, 0, True),
+        (5, 9, 0, True),
+        (6, 0, 1, True),
+    ]
     assert verdicts.where("base_failed and kept or kept is null").isEmpty()
 
 
@@ -49,7 +57,8 @@ def test_the_same_text_is_usual_in_one_source_and_an_outlier_in_another(spark, a
         return prose(seed, 80).replace(" ", " && ")
 
     usual = [(n, prose(n, 80), "aa", None) for n in range(300)] + [(n, code(n), "aa", "code") for n in range(300, 360)]
-    probes = [(1001, code(0), "aa", "code"), (1002, code(0), "aa", None), (1003, code(0), "aa", "tiny"), (1004, code(0), None, None)]
+    groups = [("aa", "code"), ("aa", None), ("aa", "tiny"), (None, None)]
+    probes = [(doc_id, code(0), *group) for doc_id, group in enumerate(groups, 1001)]
     junk = [(1005, prose(1, 80).upper(), "aa", None), (1006, " ".join(prose(2, 80)), "aa", None)]
     verdicts = judge_quality(documents(spark, usual + probes + junk))
     rejected = dict(tuples_of(verdicts.where("not kept"), "doc_id", "outliers"))
@@ -65,7 +74,8 @@ def test_the_same_text_is_usual_in_one_source_and_an_outlier_in_another(spark, a
 def test_quantiles_are_within_the_relative_error(spark):
     chance = random.Random(0)
     values = sorted([0.0] * 300 + [chance.lognormvariate(0, 3) for _ in range(1700)])
-    rows = spark.createDataFrame([("all", n % 5, value) for n, value in enumerate([*values, None])], "k string, part int, v double")
+    parted = [("all", n % 5, value) for n, value in enumerate([*values, None])]
+    rows = spark.createDataFrame(parted, "k string, part int, v double")
     shares = {f"q{n}": n / 10 for n in range(1, 11)}
     found = quantiles.quantiles(quantiles.sketch(rows, ["k", "part"], F.col("v")), ["k"], shares).first()
     assert found["count"] == len(values)

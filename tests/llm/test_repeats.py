@@ -158,7 +158,8 @@ def test_a_character_that_loses_a_byte_leaves_the_text(spark):
     # 'é' and 'è' begin with the same byte, and '¨' ends like 'è'.
     passage = prose("passage", 30)
     cut = remove_repeats(documents(spark, [(1, f"a¨{passage}éb"), (2, f"cè{passage}èd"), (3, None)]))
-    assert tuples_of(cut, "doc_id", "text", "kept_bytes", "n_chars")[1:] == [(2, "cd", b"c\xc3\xa8d", 2), (3, None, b"", None)]
+    _, second, third = tuples_of(cut, "doc_id", "text", "kept_bytes", "n_chars")
+    assert (second, third) == ((2, "cd", b"c\xc3\xa8d", 2), (3, None, b"", None))
 
 
 def test_extra_columns_and_no_rows(spark):

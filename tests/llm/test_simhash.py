@@ -62,7 +62,8 @@ def test_every_change_of_up_to_three_bits_keeps_a_key(fingerprint):
 def test_links_connect_what_all_pairs_would(spark, distance, bucket_limit):
     chance = random.Random(distance)
     centres = [chance.getrandbits(64) for _ in range(3)]
-    values = {(centre ^ sum(1 << bit for bit in chance.sample(range(64), n % 7))) - 2**63 for centre in centres for n in range(250)}
+    flips = [sum(1 << bit for bit in chance.sample(range(64), n % 7)) for n in range(750)]
+    values = {(centres[n % 3] ^ flip) - 2**63 for n, flip in enumerate(flips)}
     prints = spark.createDataFrame([(value,) for value in values], "fingerprint long")
     edges = link_fingerprints(prints, distance, bucket_limit).collect()
     assert components(values, edges) == components(values, close_pairs(values, distance))

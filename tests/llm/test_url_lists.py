@@ -8,11 +8,13 @@ from tests.support import january, tuples_of
 
 
 def intervals_of(spark, entries):
-    return validity_intervals(spark.createDataFrame(entries, "list_name string, pattern string, action string, effective_at timestamp"))
+    schema = "list_name string, pattern string, action string, effective_at timestamp"
+    return validity_intervals(spark.createDataFrame(entries, schema))
 
 
 def captures_of(spark, captures):
-    return spark.createDataFrame([(n, *row[:2]) for n, row in enumerate(captures)], "n int, url string, fetched_at timestamp")
+    numbered = [(n, *row[:2]) for n, row in enumerate(captures)]
+    return spark.createDataFrame(numbered, "n int, url string, fetched_at timestamp")
 
 
 def test_entries_become_intervals(spark):
@@ -100,4 +102,5 @@ def test_a_busy_host_with_a_long_history(spark, at_scale):
 def test_no_entries_and_no_captures(spark):
     captures = captures_of(spark, [("https://bad.example/", january(2))])
     assert tuples_of(judge_captures(captures, intervals_of(spark, [])), "blocked", "listing") == [(False, None)]
-    assert judge_captures(captures.limit(0), intervals_of(spark, [("spam", "bad.example", "block", january(1))])).isEmpty()
+    intervals = intervals_of(spark, [("spam", "bad.example", "block", january(1))])
+    assert judge_captures(captures.limit(0), intervals).isEmpty()
