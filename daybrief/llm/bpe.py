@@ -12,9 +12,10 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from daybrief.functions.text import or_empty
 from daybrief.llm.arrays import Kernel, pack_bytes, unpack_bytes, with_computed
@@ -112,7 +113,8 @@ class _TextEncoder(PrefixEncoder):
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__(vocabulary)
-        self._find_pieces = regex.compile(SPLIT_PATTERN).findall
+        # Used only as an engine for the pattern. It agrees with tiktoken on which characters are letters and digits.
+        self._split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
 
     def packed_ids(self, text: bytes) -> bytes:
         table = []
@@ -146,5 +148,8 @@ class _TextEncoder(PrefixEncoder):
         return zip(accumulate(map(len, pieces), initial=low), pieces)
 
     def _pieces(self, text: bytes) -> list[bytes]:
-        found = self._find_pieces(text.decode(errors="surrogateescape"))
-        return [text] if len(found) == 1 else [piece.encode(errors="surrogateescape") for piece in found]
+        characters = text.decode(errors="surrogateescape")
+        if characters.removeprefix(" ").isalpha():
+            return [text]
+        matches = self._split(characters.encode(errors="replace").decode())
+        return [characters[start:end].encode(errors="surrogateescape") for _, (start, end) in matches]

@@ -75,6 +75,14 @@ def test_odd_rows_and_awkward_strings(spark):
     assert bpe.decode(bpe.encode(docs.limit(0), vocabulary()), vocabulary()).isEmpty()
 
 
+def test_letters_and_digits_are_those_that_tiktoken_knows(spark):
+    # An apostrophe and an 's' are one piece after a letter or digit, but two after any other sign.
+    points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 97)]
+    texts = ["".join(f"{chr(point)}'s " for point in points[part::8]) for part in range(8)]
+    rows = tuples_of(bpe.encode(documents(spark, enumerate(texts)), vocabulary()), "doc_id", "ids")
+    assert [ids for _, ids in rows] == library().encode_ordinary_batch(texts)
+
+
 def test_bad_bytes_survive_and_bad_ids_decode_to_null(spark):
     # Deliberately corrupted text, made up for this test.
     broken = b"caf\xc3 \xff\xfe ok \xe2\x80"
