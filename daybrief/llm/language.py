@@ -25,6 +25,7 @@ SETTINGS = Ftrl(alpha=4.0, beta=0.1, l1=0.005, l2=0.001, epochs=3)
 
 # One example in this many is kept from the fit, to choose the temperature.
 _CALIBRATION_FOLD = 5
+_MIN_CALIBRATION_EXAMPLES = 10
 _TEMPERATURES = np.geomspace(0.1, 10, 201)
 
 
@@ -83,7 +84,12 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def filter_language(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows of `docs`, unchanged, whose language is determined with a score of at least `min_score`."""
+    """The rows of `docs`, unchanged, whose language is determined with a score of at least `min_score`.
+
+    A model that knows no language has nothing against a text, so it keeps each that has a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     language, score = (unused_name(docs) + suffix for suffix in ("language", "score"))
     scored = _with_prediction(docs, model, language, score)
     return scored.where((F.col(language) != UNDETERMINED) & (F.col(score) >= min_score)).drop(language, score)
@@ -129,10 +135,10 @@ def _inverse_frequencies(labelled: DataFrame, documents: int) -> np.ndarray:
 
 
 def _temperature(model: LanguageModel, examples: DataFrame) -> float:
-    """The temperature with the least log loss on unseen `examples`, or 1 if none has a letter.
+    """The temperature with the least log loss on unseen `examples`, or 1 if too few of them have a letter.
 
-    The targets are smoothed by the rule of succession. Otherwise a sample without any mistake would
-    drive the temperature to 0, and every score to 1.
+    The targets are smoothed as in Platt scaling. Otherwise a sample without any mistake would drive
+    the temperature to 0, and every score to 1.
     """
 
     def losses_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +154,9 @@ def _temperature(model: LanguageModel, examples: DataFrame) -> float:
         yield pa.record_batch([_TEMPERATURES, *totals], names=["temperature", "own", "every", "examples"])
 
     schema = "temperature double, own double, every double, examples double"
-    loss = F.sum("own") + F.try_divide(F.sum("every"), F.sum("examples"))
+    own, count = F.sum("own"), F.sum("examples")
+    others = (F.sum("every") - own) / max(1, len(model.languages) - 1)
+    loss = F.when(count >= _MIN_CALIBRATION_EXAMPLES, (count + 1) * own + others)
     losses = examples.mapInArrow(losses_in_task, schema).groupBy("temperature").agg(loss.alias("loss"))
     best = losses.dropna().orderBy("loss", "temperature").first()
     return best["temperature"] if best else 1.0

@@ -37,11 +37,12 @@ def score_toxicity(docs: DataFrame, model: Weights, threshold: float = THRESHOLD
     """Add `score`, the probability that the whole `text` is toxic, and `predicted`: 1 from `threshold` on, else 0.
 
     A null, empty or wordless text gets the score of the intercept. Rows are scored one by one, and
-    the weights travel with the tasks, so nothing is shuffled.
+    nothing is shuffled. The weights are broadcast; there are at most `WORD_SLOTS`, and usually a few hundred.
     """
+    weights = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def make_kernel() -> Kernel:
-        scorer = model.scorer(WORD_SLOTS)
+        scorer = Weights(*weights.value).scorer(WORD_SLOTS)
 
         def score(texts: pa.Array) -> list[pa.Array]:
             scores = np.exp(-np.logaddexp(0, -scorer(word_presence(texts))[:, 0]))

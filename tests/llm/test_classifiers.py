@@ -134,7 +134,14 @@ def test_learning_from_one_language_or_none(spark):
     assert tuples_of(identify_language(docs, single), "lang_pred", "score") == [("aa", 1), ("und", 0)]
     blank = train_language_model(docs.limit(0))
     assert tuples_of(identify_language(docs, blank), "lang_pred", "score") == [("und", 0)] * 2
-    assert filter_language(docs.limit(0), blank).isEmpty()
+    assert tuples_of(filter_language(docs, blank), "doc_id") == [(1,)]
+    assert filter_language(docs.limit(0), single).isEmpty()
+
+
+@pytest.mark.parametrize("size", [6, 15, 60])
+def test_a_model_from_few_examples_keeps_clean_texts(spark, size):
+    rows = [(n, prose(n, 40, language), language) for n, language in enumerate(list(SYLLABLES) * 30)]
+    assert filter_language(documents(spark, rows), train_language_model(documents(spark, rows[:size]))).count() == 90
 
 
 def test_toxicity_of_the_sample_corpus(spark):
