@@ -22,7 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts without a letter, null ones among them, and those that fit no language of the corpus.
 
     The languages are learned from the column `lang`. A row in which that is null is judged like any
-    other, but if no row teaches a language, none can be recognised and none stays.
+    other. If no row teaches a language, every text with a letter stays.
     """
     return filter_language(docs, corpus_language_model(docs))
 
