@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybrief.llm.cli import main
 from daybrief.llm.documents import read_table, store
 from daybrief.llm.language import filter_language
 from daybrief.llm.quality import filter_quality
@@ -62,3 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES[:-1]:
         docs = store(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    main({"pipeline": run})
