@@ -12,14 +12,11 @@ from pyspark.sql import functions as F
 from daybrief.functions.phrases import has_word, occurs, searchable, tokens
 from daybrief.functions.text import folded, is_filled
 from daybrief.functions.urls import enclosing_domains, url_host
-from daybrief.operators.skew import fan_out, screen, top_k
+from daybrief.operators.skew import as_lookup, fan_out, screen, top_k
 from daybrief.storage.scratch import materialize
 
 SEARCHED_FIELDS = ("title", "description", "content")
 
-# This many of the tokens that keywords share most are broadcast. Any other counts as rare.
-SHARED_TOKENS = 100_000
-
 _TERM = ["is_keyword", "term"]
 
 Step = Callable[[DataFrame], DataFrame]
@@ -138,8 +135,8 @@ def _with_anchor(terms: DataFrame) -> DataFrame:
     """
     token = F.col("token")
     choices = terms.withColumn("token", F.explode_outer(F.when(F.col("is_keyword"), tokens(F.col("term")))))
-    most_shared = choices.groupBy(token).count().orderBy(F.desc("count"), token).limit(SHARED_TOKENS)
+    shared = choices.dropna(subset="token").groupBy(token).count().where(F.col("count") > 1)
     preference = [has_word(token).desc(), F.asc_nulls_first("count"), F.length(token).desc(), token]
-    best = top_k(choices.join(F.broadcast(most_shared), "token", "left"), _TERM, preference, 1)
+    best = top_k(choices.join(as_lookup(shared), "token", "left"), _TERM, preference, 1)
     is_one_word = (token == F.col("term")) & has_word(token)
     return best.select(*terms.columns, token.alias("anchor"), is_one_word.alias("is_one_word"))

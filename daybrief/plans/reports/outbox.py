@@ -1,8 +1,11 @@
 """The scheduled run and its backfill, which end in the outbox that a mailer sends from."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, time
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,12 +83,11 @@ def report_run(
         selected = articles_to_judge(inputs, run_time, readers).withColumn("report_date", F.lit(run_date))
         return summarize_once(selected, answers).select(*_DIGEST_ITEM)
 
-    if use_feeds:
-        fetched, served = fetched_news(inputs, run_time, reports, answers, out)
-        summaries = search_for(reports.join(served, "report_id", "left_anti")).union(fetched.select(*_DIGEST_ITEM))
-    else:
-        summaries = search_for(reports)
-    assembled = assemble_reports(reports, summaries, events, day, answers)
+    def fetch_for(readers: DataFrame) -> DataFrame:
+        fetched, served = fetched_news(inputs, run_time, readers, answers, out)
+        return search_for(readers.join(served, "report_id", "left_anti")).union(fetched.select(*_DIGEST_ITEM))
+
+    assembled = assemble_reports(reports, fetch_for if use_feeds else search_for, events, day, answers)
     write_report_outbox(assembled, out, [run_date], answers.unanswered_days if answers else ())
     return outbox_table(out).read(day)
 
@@ -116,8 +118,8 @@ def report_backfill(
         span, answers = DayRange(step[0], step[-1]), answers_of(model, out, step)
         calendar = report_calendar(inputs.read("subscriptions"), current_settings(inputs, out_dir), span)
         reports = materialize(calendar.where(F.col("due") & F.col("report_date").isin(*step)))
-        summaries = summarize_once(_past_articles(inputs, reports, span, run_hour), answers)
-        assembled = assemble_reports(reports, summaries, _events(inputs, shards_dir, span), span, answers)
+        find_news = partial(_past_summaries, inputs, span, run_hour, answers)
+        assembled = assemble_reports(reports, find_news, _events(inputs, shards_dir, span), span, answers)
         write_report_outbox(assembled, out, step, answers.unanswered_days if answers else ())
     return outbox_table(out).read(days).select(*_EDITION, "cadence", "news_html", "comparison")
 
@@ -142,11 +144,21 @@ def outbox_deliveries(
 
 
 def assemble_reports(
-    reports: DataFrame, summaries: DataFrame, events: DataFrame, days: DayRange, answers: StoredAnswers | None = None
+    reports: DataFrame,
+    find_news: Callable[[DataFrame], DataFrame],
+    events: DataFrame,
+    days: DayRange,
+    answers: StoredAnswers | None = None,
 ) -> DataFrame:
-    """Give each of the due `reports`, all dated within `days`, its news digest, traffic section and body."""
-    digests = news_digest(summaries, reports.select(*_EDITION)).select(*_EDITION, F.col("digest").alias("news_html"))
-    sections = with_traffic_section(reports, events, days, answers)
+    """Give each of the due `reports`, all dated within `days`, its news digest, traffic section and body.
+
+    `find_news` turns the reports into their summaries. It runs side by side with the traffic sections.
+    """
+    with ThreadPoolExecutor(1) as pool:
+        summaries = pool.submit(inheritable_thread_target(reports.sparkSession)(find_news), reports)
+        sections = with_traffic_section(reports, events, days, answers)
+    digests = news_digest(summaries.result(), reports.select(*_EDITION))
+    digests = digests.select(*_EDITION, F.col("digest").alias("news_html"))
     return sections.join(digests, _EDITION).withColumns(
         {
             "recipients": comma_list(F.col("recipients")),
@@ -190,8 +202,10 @@ def _events(inputs: Inputs, shards_dir: str | None, report_days: DayRange) -> Da
     return scan_event_range(Location(inputs.spark, shards_dir), needed)
 
 
-def _past_articles(inputs: Inputs, reports: DataFrame, days: DayRange, run_hour: time) -> DataFrame:
+def _past_summaries(
+    inputs: Inputs, days: DayRange, run_hour: time, answers: StoredAnswers | None, reports: DataFrame
+) -> DataFrame:
     articles = filter_runs(inputs.read("articles"), days, run_hour)
     hits = hits_per_run(articles, watch_index(inputs, reports), days, run_hour)
     selected = select_articles(hits, _EDITION).join(reports, _EDITION, "left_semi")
-    return with_article_text(with_themes(selected, inputs.read("subscriptions")), articles)
+    return summarize_once(with_article_text(with_themes(selected, inputs.read("subscriptions")), articles), answers)

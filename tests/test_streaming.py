@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from daybrief import streaming
+from daybrief import plans, streaming
 from daybrief.sources.schemas import INPUT_SCHEMAS
 from daybrief.storage.loads import DailyLoads
 from daybrief.streaming.runner import Pace
@@ -193,6 +193,16 @@ def test_files_far_apart_give_the_result_of_one_batch(spark, feed, tmp_path, day
         assert_same_rows(result, rows_of(job(spark, data)))
 
 
+@pytest.mark.parametrize(
+    ("load", "table"), [(plans.event_shard_load, "event_shards"), (streaming.stream_event_shards, "landed_events")]
+)
+def test_late_events_in_many_files_do_not_make_many_shard_files(spark, feed, tmp_path, load, table):
+    for _ in range(6):
+        data = feed(web_events=[event(day) for day in (26, 27, 28)])
+    load(spark, data, out_dir=tmp_path)
+    assert len(data_files(tmp_path / table)) == 3
+
+
 def test_a_wrong_clock_shuts_no_other_row_out(spark, feed, tmp_path):
     def after(session):
         return streaming.stream_approx_visitors(spark, feed(web_events=[session]), out_dir=tmp_path).count()
