@@ -17,9 +17,7 @@ from daybrief.llm.spans import remove_spans
 
 # What ends a sentence, with the white space after it: a stop before white space, perhaps inside closing
 # quotes or brackets; a full-width stop; or a line break.
-_SENTENCE_END = re.compile(
-    r"""(\.["')\]]*\s+|!["')\]]*\s+|\?["')\]]*\s+|。\s*|！\s*|？\s*|\n\s*)""".encode()
-)
+_SENTENCE_END = re.compile(r"""(\.["')\]]*\s+|!["')\]]*\s+|\?["')\]]*\s+|。\s*|！\s*|？\s*|\n\s*)""".encode())
 _SCHEMA = "high long, low long, doc long, version long, start int, end int"
 _CHUNK_BYTES = 2 << 20
 
@@ -35,7 +33,7 @@ class SpanRule(NamedTuple):
 
     sentences: int = 3
     min_words: int = 16
-    long_words: int = 40
+    long_words: int = 20
 
 
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:

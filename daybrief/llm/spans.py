@@ -21,10 +21,9 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     - `text`: the characters that lost none of their bytes; null stays null;
     - `n_chars`, if the table has it: the new length of a text that was cut.
     """
+    gathered = spans.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    edges = gathered.withColumns({"starts": F.sort_array("spans.start"), "ends": F.sort_array("spans.end")})
     # However ranges nest, their union has a gap exactly where the i-th end lies before the next start.
-    edges = spans.groupBy(*DOCUMENT_KEY).agg(
-        F.sort_array(F.collect_list("start")).alias("starts"), F.sort_array(F.collect_list("end")).alias("ends")
-    )
     starts, ends = F.col("starts"), F.col("ends")
     runs = F.zip_with(
         F.filter(starts, lambda start, i: (i == 0) | (start > F.get(ends, i - 1))),
