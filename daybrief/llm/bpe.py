@@ -135,8 +135,12 @@ class _TextEncoder(PrefixEncoder):
         high = int(cuts[cuts >= end + _LOOK_BEHIND].min(initial=len(old)))
         old_pieces = dict(self._placed_pieces(old, low, high))
 
-        result, computed = table[:low], 0
-        for at, piece in self._placed_pieces(text, low, high + len(text) - len(old)):
+        result, computed, shift = table[:low], 0, len(text) - len(old)
+        for at, piece in self._placed_pieces(text, low, high + shift):
+            was_at = at if at < start else at - shift
+            if old_pieces.get(was_at) == piece:
+                result += table[was_at : was_at + len(piece)]
+                continue
             # A piece that starts where one did keeps the entries before the change, except that one's last.
             kept = max(0, min(start - at, len(old_pieces.get(at, b"")) - 1, len(piece) - 1))
             result += self.table(piece, table[at : at + kept])

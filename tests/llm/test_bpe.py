@@ -109,8 +109,9 @@ def test_edits_give_what_encoding_afresh_would(spark):
 
 
 def test_only_the_neighbourhood_of_a_change_is_encoded(spark):
-    encoded = bpe.encode_for_editing(documents(spark, [(1, prose(1, 2000)), (2, "ab" * 4000)]), vocabulary())
+    texts = [prose(1, 2000), "日本語の文章。" * 2000, "ab" * 4000]
+    encoded = bpe.encode_for_editing(documents(spark, enumerate(texts)), vocabulary())
     appended = rows_of(bpe.append(encoded, vocabulary(), F.lit("abc")))
-    edited = rows_of(bpe.edit(encoded.where("doc_id = 1"), vocabulary(), F.lit(5000), F.lit(3), F.lit("x y")))
+    edited = rows_of(bpe.edit(encoded.where("doc_id < 2"), vocabulary(), F.lit(5000), F.lit(3), F.lit("x y")))
     for row in appended + edited:
         assert row["n_encoded"] < 40 and row["ids"] == library().encode_ordinary(row["text"])
