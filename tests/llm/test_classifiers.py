@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from daybrief.llm.features import WORD_SLOTS, character_counts, word_presence
 from daybrief.llm.ftrl import Ftrl, Task, draw_sample, fit
 from daybrief.llm.language import filter_language, identify_language, train_language_model
+from daybrief.llm.model_files import load_model, save_model
 from daybrief.llm.queries import language_predictions, toxicity_scores
 from daybrief.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm.corpus import SYLLABLES, documents, odd_texts, prose, sample_folder, sample_rows, with_extras
@@ -172,6 +173,14 @@ def test_toxicity_of_odd_rows(spark, toxicity_model):
     assert score_toxicity(docs.limit(0), blank).isEmpty()
 
 
+def test_a_saved_model_judges_as_before(spark, language_model, toxicity_model, tmp_path):
+    docs = documents(spark, [(1, insulting(1)), (2, prose(2, 3, "bb")), (3, None)])
+    for model, apply in ((language_model, identify_language), (toxicity_model, score_toxicity)):
+        path = str(tmp_path / apply.__name__)
+        save_model(spark, model, path)
+        assert tuples_of(apply(docs, load_model(spark, path)), "*") == tuples_of(apply(docs, model), "*")
+
+
 def test_held_out_labels_have_no_effect(spark, tmp_path):
     results = []
     for name, spoil in (("true", False), ("spoiled", True)):
