@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 # Lookups by site, outlet or article rely on adaptive execution to split their hot keys, even at the cost of a shuffle.
-_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -14,7 +14,7 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    _SPLIT_HOT_KEYS: "true",
+    SPLIT_HOT_KEYS: "true",
     # A whole run generates more classes than the default cache holds, and streams repeat theirs.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time to build a plan.
@@ -30,10 +30,10 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
-def split_hot_keys(spark: SparkSession) -> None:
-    """Have a caller's own session split every skewed join, unless the caller has decided otherwise."""
-    if spark.conf.get(_SPLIT_HOT_KEYS, None) is None:
-        spark.conf.set(_SPLIT_HOT_KEYS, "true")
+def prefer(spark: SparkSession, name: str, value: str) -> None:
+    """Give a setting of the session this value from now on, unless the caller has chosen one."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
 
 
 @contextmanager

@@ -4,7 +4,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from daybrief.session import split_hot_keys
+from daybrief.session import SPLIT_HOT_KEYS, prefer
 from daybrief.sources.schemas import check_schema, input_schema
 from daybrief.storage.files import Location, empty_table
 
@@ -22,7 +22,7 @@ class Inputs:
     """A folder in which each input table is the Parquet file or folder `<table>.parquet`."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        split_hot_keys(spark)
+        prefer(spark, SPLIT_HOT_KEYS, "true")
         self.spark = spark
         self._folder = Location(spark, data_dir)
         self._tables: dict[str, DataFrame] = {}
