@@ -111,17 +111,20 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str
     its own. That repeats about one row of input for every `CELL_ROWS` / 2 rows of output.
     """
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
-    is_left = F.col("is_left")
+    is_left, n_cells = F.col("is_left"), F.col("_x") * F.col("_y")
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The limit bounds the broadcast. A key beyond it has under an eighth of a task's share, and is joined whole.
     grids = (
         sides.groupBy(*keys)
         .agg(*(F.ceil(F.count_if(side) / CELL_ROWS).alias(axis) for axis, side in (("_x", is_left), ("_y", ~is_left))))
-        .where(F.col("_x") * F.col("_y") > 1)
+        .where(n_cells > 1)
+        .orderBy(n_cells.desc(), *keys)
+        .limit(8 * tasks)
     )
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def in_cells(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         return (
-            rows.join(as_lookup(grids), list(keys), "left")
+            rows.join(F.broadcast(grids), list(keys), "left")
             .withColumn(own, F.pmod(F.xxhash64(row_id), F.coalesce(own, F.lit(1))))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)))
         )

@@ -1,11 +1,9 @@
 """The scheduled run and its backfill, which end in the outbox that a mailer sends from."""
 
 from collections.abc import Callable, Collection, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, time
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +22,7 @@ from daybrief.operators.sections import with_traffic_section
 from daybrief.plans.feeds.briefs import fetched_news
 from daybrief.plans.mail.cadence import apply_unread_mail
 from daybrief.plans.news.selection import articles_to_judge, watch_index
+from daybrief.session import side_by_side
 from daybrief.sources.inputs import Inputs
 from daybrief.sources.settings import current_settings
 from daybrief.sources.shards import scan_event_range
@@ -154,11 +153,10 @@ def assemble_reports(
 
     `find_news` turns the reports into their summaries. It runs side by side with the traffic sections.
     """
-    with ThreadPoolExecutor(1) as pool:
-        summaries = pool.submit(inheritable_thread_target(reports.sparkSession)(find_news), reports)
-        sections = with_traffic_section(reports, events, days, answers)
-    digests = news_digest(summaries.result(), reports.select(*_EDITION))
-    digests = digests.select(*_EDITION, F.col("digest").alias("news_html"))
+    summaries, sections = side_by_side(
+        reports.sparkSession, lambda: find_news(reports), lambda: with_traffic_section(reports, events, days, answers)
+    )
+    digests = news_digest(summaries, reports.select(*_EDITION)).select(*_EDITION, F.col("digest").alias("news_html"))
     return sections.join(digests, _EDITION).withColumns(
         {
             "recipients": comma_list(F.col("recipients")),

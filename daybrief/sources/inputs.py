@@ -1,10 +1,12 @@
 """Reading the input tables, at rest or as streams."""
 
+from functools import partial
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from daybrief.session import SPLIT_HOT_KEYS, prefer
+from daybrief.session import SPLIT_HOT_KEYS, prefer, side_by_side
 from daybrief.sources.schemas import check_schema, input_schema
 from daybrief.storage.files import Location, empty_table
 
@@ -40,8 +42,7 @@ class Inputs:
 
     def check(self, *tables: str) -> None:
         """Raise now if one of the `tables` is missing or has another schema, before a job writes anything."""
-        for table in tables:
-            self.read(table)
+        side_by_side(self.spark, *(partial(self.read, table) for table in tables))
 
     def read_spread(self, table: str) -> DataFrame:
         """Like `read`, for a table whose rows are costly to process; see `spread`."""

@@ -20,6 +20,7 @@ from daybrief.operators.comparison import (
 )
 from daybrief.operators.metrics import daily_tallies, filter_event_name
 from daybrief.operators.skew import as_lookup
+from daybrief.session import side_by_side
 from daybrief.sources.inputs import Inputs
 from daybrief.storage.batches import BatchLog, KeyedTable, latest_wins
 from daybrief.storage.files import Location
@@ -87,8 +88,9 @@ def _update_windows(inputs: Inputs, out: Location, pace: Pace) -> WindowMetrics:
     windows = WindowMetrics(out / "window_metrics", out / "window_visits")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        late_events.append(batch.where(_came_late()), batch_id)
-        windows.add(daily_tallies(batch.where(~_came_late()), utc_date(F.col("event_ts"))), batch_id)
+        late = batch.where(_came_late())
+        tallies = daily_tallies(batch.where(~_came_late()), utc_date(F.col("event_ts")))
+        side_by_side(inputs.spark, lambda: late_events.append(late, batch_id), lambda: windows.add(tallies, batch_id))
 
     run_streams(out, pace, window_metrics=events.writeStream.foreachBatch(absorb))
     return windows
