@@ -76,3 +76,12 @@ def store(rows: DataFrame) -> DataFrame:
     with setting(spark, _RELEASE_SHUFFLES, "true"):
         rows.write.options(**_COMPRESSION).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def store_lookup(rows: DataFrame) -> DataFrame:
+    """`store` a narrow table that grows with the corpus, for one join in which it is never broadcast.
+
+    Spark would go by its compressed size, which can be a twentieth of what it takes in memory. It is
+    hashed partition by partition instead, so the plan is the same at every size and no text is sorted.
+    """
+    return store(rows).hint("shuffle_hash")

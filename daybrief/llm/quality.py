@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.functions.text import or_empty
-from daybrief.llm.documents import DOCUMENT_KEY, attach, document_key, named, store, unused_name
+from daybrief.llm.documents import DOCUMENT_KEY, attach, document_key, named, store, store_lookup, unused_name
 from daybrief.llm.expressions import WORD, bind, window_at, window_hashes, words_of
 from daybrief.llm.quantiles import quantiles, sketch
 
@@ -64,7 +64,7 @@ def filter_quality(docs: DataFrame, thresholds: DataFrame | None = None) -> Data
     """The rows of `docs` that `judge_quality` keeps, unchanged."""
     flag = unused_name(docs)
     rejected = _judge(docs, thresholds).where("not kept").select(*_row_key(), F.lit(True).alias(flag))
-    return attach(docs, store(rejected.distinct()), _row_key()).where(F.col(flag).isNull()).drop(flag)
+    return attach(docs, store_lookup(rejected.distinct()), _row_key()).where(F.col(flag).isNull()).drop(flag)
 
 
 def text_counts(text: Column) -> Column:

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybrief.llm.documents import document_key, named, store, text_bytes
+from daybrief.llm.documents import document_key, named, store, store_lookup, text_bytes
 from daybrief.llm.expressions import bind
 from daybrief.llm.repeats.anchors import PLACE, segments
 
@@ -60,7 +60,7 @@ def _cut_stretches(texts: DataFrame, window: int, anchor: int, family_limit: int
     found = segments(texts, window, anchor)
     crowded = F.sum("weight") > family_limit
     has_one_predecessor = (F.min("previous") == F.max("previous")) & (F.pmod("anchor", STRETCH_ANCHORS) != 0)
-    repeated = store(
+    repeated = store_lookup(
         found.groupBy("anchor")
         .agg(F.sum("weight").alias("weight"), crowded.alias("crowded"), (has_one_predecessor & ~crowded).alias("joins"))
         .where("weight > 1")
@@ -68,13 +68,13 @@ def _cut_stretches(texts: DataFrame, window: int, anchor: int, family_limit: int
     )
     marks = F.sort_array(F.collect_set(F.struct("at", "windows", "anchor", "crowded", "joins")))
     marked = found.join(repeated, "anchor").groupBy(*PLACE).agg(marks.alias("marks"))
-    outlines = store(marked.select(*PLACE, bind(F.col("marks"), _outlines).alias("outlines")))
+    outlines = store_lookup(marked.select(*PLACE, bind(F.col("marks"), _outlines).alias("outlines")))
 
     # Only periodic text has longer segments than this. Cut to this length, most of their parts are equal.
     step = F.when(F.col("crowded"), window - anchor + 1).otherwise(F.col("end") - F.col("at"))
     windows = F.least(step, F.col("end") - F.col("part"))
     return (
-        texts.join(outlines.hint("shuffle_hash"), list(PLACE))
+        texts.join(outlines, list(PLACE))
         .select(*PLACE, "data", F.inline("outlines"))
         .withColumn("part", F.explode(F.sequence("at", F.col("end") - 1, step)))
         .withColumns(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from daybrief.llm.arrays import chunks
-from daybrief.llm.documents import DOCUMENT_KEY, doc_id_of, document_key, named, store, text_bytes
+from daybrief.llm.documents import DOCUMENT_KEY, doc_id_of, document_key, named, store, store_lookup, text_bytes
 from daybrief.llm.spans import remove_spans
 
 # What ends a sentence, with the white space after it: a stop before white space, perhaps inside closing
@@ -61,7 +61,7 @@ def _later_spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
     spans = store(texts.mapInArrow(partial(_hash_spans, rule=rule), _SCHEMA))
     place = F.struct(*DOCUMENT_KEY, "start")
     counted = spans.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-    repeated = store(counted.where("occurrences > 1").drop("occurrences"))
+    repeated = store_lookup(counted.where("occurrences > 1").drop("occurrences"))
     return spans.join(repeated, ["high", "low"]).where(place != F.col("first"))
 
 

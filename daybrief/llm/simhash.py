@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from daybrief.llm.arrays import chunks, with_computed
-from daybrief.llm.documents import DOCUMENT_KEY, doc_id_of, document_key, named, store, text_bytes, unused_name
+from daybrief.llm.documents import DOCUMENT_KEY, doc_id_of, document_key, named, store, store_lookup, text_bytes, unused_name
 from daybrief.llm.golay import MAX_DISTANCE, GolayCode
 from daybrief.operators.graphs import connected_components
 from daybrief.operators.skew import Fold, top_k, with_group_totals
@@ -61,7 +61,7 @@ def drop_near_duplicates(
 
     If it has several rows, the one whose other columns come first as JSON stays.
     """
-    leaders = store(_with_leaders(docs, shingle_words, max_distance).select("leader").distinct())
+    leaders = store_lookup(_with_leaders(docs, shingle_words, max_distance).select("leader").distinct())
     others = unused_name(docs)
     tie_break = F.to_json(F.struct("*").withField(others, F.lit(0)).dropFields("text"))
     rows = docs.select(*named({"leader": F.struct(*named(document_key())), "row": F.struct("*"), "tie": tie_break}))
@@ -112,7 +112,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     members = distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
     members = members.withColumn("component", F.coalesce("component", "fingerprint"))
     led = with_group_totals(members, ["component"], ["fingerprint"], leader=Fold(F.min, F.col("first")))
-    return prints.join(store(led.select("fingerprint", "leader")), "fingerprint")
+    return prints.join(store_lookup(led.select("fingerprint", "leader")), "fingerprint")
 
 
 def _simhash(text: bytes, shingle_words: int) -> bytes:

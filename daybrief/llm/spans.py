@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybrief.llm.documents import DOCUMENT_KEY, attach, document_key, store, text_bytes, unused_name
+from daybrief.llm.documents import DOCUMENT_KEY, attach, document_key, store_lookup, text_bytes, unused_name
 from daybrief.llm.expressions import bind
 
 _REPORTED = ("removed", "kept_bytes")
@@ -30,7 +30,7 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         F.filter(ends, lambda end, i: (i == F.size(ends) - 1) | (end < F.get(starts, i + 1))),
         lambda start, end: F.struct(start.alias("start"), end.alias("end")),
     )
-    marked = attach(docs, store(edges.select(*DOCUMENT_KEY, runs.alias("removed"))), document_key())
+    marked = attach(docs, store_lookup(edges.select(*DOCUMENT_KEY, runs.alias("removed"))), document_key())
 
     removed = F.col("removed")
     is_whole = removed.isNull()

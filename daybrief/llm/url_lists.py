@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daybrief.functions.text import folded, null_if_empty, trimmed
 from daybrief.functions.urls import enclosing_domains
-from daybrief.llm.documents import attach, store, unused_name
+from daybrief.llm.documents import attach, store, store_lookup, unused_name
 from daybrief.llm.expressions import bind
 from daybrief.operators.skew import Fold, OrderedGroups
 
@@ -58,7 +58,7 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     Without one, `listing` is null and the capture is not blocked. The same goes for a null or
     hostless address and a null time. Every row stays, and columns of those two names are replaced.
     """
-    judged = attach(captures, store(_deciding_listings(captures, intervals)), _capture_key())
+    judged = attach(captures, store_lookup(_deciding_listings(captures, intervals)), _capture_key())
     return judged.withColumn("blocked", F.col("listing.action").eqNullSafe("block"))
 
 
@@ -66,7 +66,7 @@ def filter_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     """The rows of `captures`, unchanged, that `judge_captures` does not block."""
     flag = unused_name(captures)
     blocked = _deciding_listings(captures, intervals).where(F.col("listing.action") == "block")
-    flagged = attach(captures, store(blocked.select(*_CAPTURE, F.lit(True).alias(flag))), _capture_key())
+    flagged = attach(captures, store_lookup(blocked.select(*_CAPTURE, F.lit(True).alias(flag))), _capture_key())
     return flagged.where(F.col(flag).isNull()).drop(flag)
 
 
@@ -85,7 +85,8 @@ def _deciding_listings(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     rules = _covering_rules(host, path)
 
     distinct = captures.select(*(value.alias(name) for name, value in _capture_key().items())).dropna().distinct()
-    probes = distinct.withColumn("rule", F.explode(rules)).join(store(intervals.select(*_LISTING).distinct()), "rule")
+    listings = store_lookup(intervals.select(*_LISTING).distinct())
+    probes = distinct.withColumn("rule", F.explode(rules)).join(listings, "rule")
     timeline = probes.withColumn("at", F.col("fetched_at")).unionByName(
         intervals.select(*_LISTING, F.col("valid_from").alias("at"), F.struct(*_INTERVAL).alias("interval")),
         allowMissingColumns=True,
