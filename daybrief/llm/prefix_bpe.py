@@ -9,12 +9,12 @@ encoding of any prefix is read from it backwards.
 
 import base64
 import math
-from collections.abc import Sequence
-from functools import lru_cache
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
-_MAX_REMEMBERED = 1 << 19
+_MAX_REMEMBERED = 1 << 18
 
 
 class Vocabulary(NamedTuple):
@@ -71,26 +71,22 @@ class PrefixEncoder:
     """Builds and reads tables in which entry `i` is the last token of the first `i + 1` bytes of a piece."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._ranks, self._halves, self._irregular = vocabulary
-        self._spellings = vocabulary.spellings()
-        self._lengths = [len(token or b"") for token in self._spellings]
-        self._buildable = {
-            token: rank for token, rank in self._ranks.items() if len(token) == 1 or rank in self._halves
-        }
-        self._beginnings = {token[: end + 1] for token in self._buildable for end in range(len(token))}
-        self._advance = lru_cache(_MAX_REMEMBERED)(self._advance)
-        self._compatible = lru_cache(_MAX_REMEMBERED)(self._compatible)
+        self._ranks, spellings = vocabulary.ranks, vocabulary.spellings()
+        self._lengths = [len(token or b"") for token in spellings]
+        self._longest = max(self._lengths)
+        self._advance = _Remembered(_automaton(vocabulary))
+        self._compatible = _Remembered(partial(_is_compatible, vocabulary, spellings))
 
     def extend(self, table: list[int], piece: bytes) -> None:
         """Grow `table`, which covers some prefix of `piece`, to cover all of it."""
-        advance, compatible, done = self._advance, self._compatible, len(table)
-        state = b""
-        for byte in piece[max(0, done - max(self._lengths)) : done] if done else ():
-            state, _ = advance(state, byte)
+        advance, compatible, ids, done = self._advance, self._compatible, len(self._lengths), len(table)
+        state = 0
+        for byte in piece[max(0, done - self._longest) : done] if done else ():
+            state, _ = advance[state + byte]
         for byte in piece[done:]:
-            state, candidates = advance(state, byte)
+            state, candidates = advance[state + byte]
             for token, length in candidates:
-                if length > done or compatible(table[done - length], token):
+                if length > done or compatible[table[done - length] * ids + token]:
                     break
             table.append(token)
             done += 1
@@ -113,28 +109,54 @@ class PrefixEncoder:
             end -= self._lengths[tokens[-1]]
         return tokens[::-1]
 
-    def _advance(self, state: bytes, byte: int) -> tuple[bytes, tuple[tuple[int, int], ...]]:
-        """A step of the matching automaton: the next state, and the tokens that end here with their lengths.
 
-        A state is the longest end of the bytes so far with which some token begins.
-        """
-        grown = state + bytes([byte])
-        ends = [grown[at:] for at in range(len(grown)) if grown[at:] in self._beginnings]
-        return ends[0], tuple((self._buildable[end], len(end)) for end in ends if end in self._buildable)
-
-    def _compatible(self, left: int, right: int) -> bool:
-        """Undo the merges at the seam of two tokens, latest first. None may have lost to one across the seam."""
-        spellings, halves = self._spellings, self._halves
-        if left in self._irregular or right in self._irregular:
-            pair = [spellings[left], spellings[right]]
-            return merge_bytes(b"".join(pair), self._ranks)[0] == pair
-        must_reach = math.inf
-        while self._ranks.get(spellings[left] + spellings[right], math.inf) >= must_reach:
-            if left in halves and (left > right or right not in halves):
-                must_reach, left = left, halves[left][1]
-            elif right in halves:
-                # Of two merges with one rank the left one goes first, which here is the one across the seam.
-                must_reach, right = right + 1, halves[right][0]
-            else:
-                return True
-        return False
+class _Remembered(dict):
+    """The results of a function of one number. They are all forgotten when they become too many."""
+
+    def __init__(self, compute: Callable[[int], object]) -> None:
+        self._compute = compute
+
+    def __missing__(self, key: int) -> object:
+        if len(self) >= _MAX_REMEMBERED:
+            self.clear()
+        return self.setdefault(key, self._compute(key))
+
+
+def _automaton(vocabulary: Vocabulary) -> Callable[[int], tuple[int, tuple[tuple[int, int], ...]]]:
+    """The step from a state plus a byte to the next state, and to the (token, length) that end there, longest first.
+
+    A state stands for the longest end of the bytes so far with which some token begins. States are
+    multiples of 256, and the first is 0.
+    """
+    tokens = {
+        token: (rank, len(token))
+        for token, rank in vocabulary.ranks.items()
+        if len(token) == 1 or rank in vocabulary.halves
+    }
+    beginnings = list(dict.fromkeys(token[:end] for token in tokens for end in range(len(token) + 1)))
+    states = {beginning: 256 * number for number, beginning in enumerate(beginnings)}
+
+    def step(state_and_byte: int) -> tuple[int, tuple[tuple[int, int], ...]]:
+        number, byte = divmod(state_and_byte, 256)
+        grown = beginnings[number] + bytes([byte])
+        ends = [grown[at:] for at in range(len(grown)) if grown[at:] in states]
+        return states[ends[0]], tuple(tokens[end] for end in ends if end in tokens)
+
+    return step
+
+
+def _is_compatible(vocabulary: Vocabulary, spellings: list[bytes], pair: int) -> bool:
+    """Undo the merges at the seam of two tokens, latest first. None may have lost to one across the seam."""
+    (ranks, halves, irregular), (left, right) = vocabulary, divmod(pair, len(spellings))
+    if left in irregular or right in irregular:
+        return merge_bytes(spellings[left] + spellings[right], ranks)[0] == [spellings[left], spellings[right]]
+    must_reach = math.inf
+    while ranks.get(spellings[left] + spellings[right], math.inf) >= must_reach:
+        if left in halves and (left > right or right not in halves):
+            must_reach, left = left, halves[left][1]
+        elif right in halves:
+            # Of two merges with one rank the left one goes first, which here is the one across the seam.
+            must_reach, right = right + 1, halves[right][0]
+        else:
+            return True
+    return False

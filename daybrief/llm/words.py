@@ -12,10 +12,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Ids are passed around as bytes in this layout.
 ID_TYPE = np.dtype("<u4")
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
-_MAX_REMEMBERED_WORDS = 1 << 19
-_MAX_REMEMBERED_BYTES = 16 << 20
+# Once a task remembers this much, it takes no more words in. The common ones have come up by then.
+_MAX_REMEMBERED_WORDS = 1 << 18
+_MAX_REMEMBERED_BYTES = 8 << 20
 
 
 def word_starts(data: np.ndarray) -> np.ndarray:
@@ -46,8 +47,6 @@ class WordEncoder:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of binary `texts` end to end, and the bounds of each text's among them."""
-        if len(self._known) > _MAX_REMEMBERED_WORDS or self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
         data, text_bounds = unpack_bytes(texts)
         is_cut = np.append(word_starts(data), True)
         is_cut[text_bounds] = True
@@ -55,10 +54,13 @@ class WordEncoder:
         words = pack_bytes(data, cuts).dictionary_encode()
 
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in self._known]
-        self._known.update(zip(new, self._encode_words(new)))
-        self._known_bytes += sum(map(len, new))
+        found = list(map(self._known.get, distinct))
+        new = [word for word, ids in zip(distinct, found) if ids is None]
+        fresh = dict(zip(new, self._encode_words(new)))
+        if len(self._known) < _MAX_REMEMBERED_WORDS and self._known_bytes < _MAX_REMEMBERED_BYTES:
+            self._known |= fresh
+            self._known_bytes += sum(map(len, new))
 
-        encoded = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary())
+        encoded = pa.array(list(map(fresh.get, distinct, found)), pa.large_binary())
         packed, word_bounds = unpack_bytes(encoded.take(words.indices))
         return packed.view(ID_TYPE), word_bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
