@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.llm import bpe
-from daybrief.llm.documents import read_table, store, text_bytes
+from daybrief.llm.documents import read_table, text_bytes
 from daybrief.llm.language import LanguageModel, identify_language, train_language_model
 from daybrief.llm.minhash import as_hex
 from daybrief.llm.packing import pack_documents
@@ -72,9 +72,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learned from the table `labels`. A quarter of the documents is held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", _in_fold(4, 2).alias("held_out"), "text")
     labels = read_table(spark, data_dir, "labels").where(~_in_fold(4, 2))
-    # A document counts as toxic if any of its labels says so.
-    verdicts = store(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    return score_toxicity(docs, train_toxicity_model(docs.join(verdicts, "doc_id"))).drop("text")
+    return score_toxicity(docs, train_toxicity_model(docs, labels)).drop("text")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.llm.arrays import Kernel, with_computed
-from daybrief.llm.documents import text_bytes
+from daybrief.llm.documents import store, text_bytes
 from daybrief.llm.features import CHUNK_BYTES, WORD_SLOTS, word_presence
 from daybrief.llm.ftrl import Ftrl, Task, Weights, draw_sample, fit
 from daybrief.storage.scratch import cached
@@ -17,20 +17,25 @@ SETTINGS = Ftrl(alpha=1.0, beta=1.0, l1=1.0, l2=0.0, epochs=4)
 
 
 def train_toxicity_model(
-    labelled: DataFrame, examples_per_label: int = EXAMPLES_PER_LABEL, settings: Ftrl = SETTINGS
+    docs: DataFrame, labels: DataFrame, examples_per_label: int = EXAMPLES_PER_LABEL, settings: Ftrl = SETTINGS
 ) -> Weights:
-    """Learn from the columns `text` and `toxic`. Rows whose label is not 0 or 1 are skipped.
+    """Learn from the `docs` that have `labels` (doc_id, toxic). A document is toxic if any of its labels is 1.
 
-    The fit uses at most `examples_per_label` distinct whole texts of each label, and is corrected
-    for that. The L1 penalty leaves weights on few slots, so the model is small. Without any example
-    it scores every text 0.5.
+    Labels other than 0 and 1, and null ids, are skipped. The fit uses at most `examples_per_label`
+    distinct whole texts of each label, and is corrected for that. The L1 penalty leaves weights on
+    few slots, so the model is small. Without any example it scores every text 0.5.
     """
-    label = F.col("toxic").cast("int")
-    examples = labelled.where(label.isin(0, 1)).select(label.alias("label"), text_bytes().alias("data"))
-    counts = examples.agg(*(F.count_if(F.col("label") == value) for value in (0, 1))).first()
-    sample = draw_sample(examples, list(counts), examples_per_label)
+    label, draw = F.col("toxic").try_cast("int"), F.xxhash64("doc_id")
+    verdicts = store(labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label")))
+    counts = verdicts.agg(*(F.count_if(F.col("label") == value) for value in (0, 1))).first()
+    rates = examples_per_label / np.maximum(list(counts), examples_per_label)
+    # The labels are sampled before they meet the texts. That bounds the broadcast, and the corpus stays where it is.
+    drawn = verdicts.where(draw / 2.0**64 + 0.5 <= F.lit(rates.tolist())[F.col("label")])
+    chosen = F.broadcast(drawn.orderBy(draw).limit(2 * examples_per_label))
+    examples = docs.select("doc_id", text_bytes().alias("data")).join(chosen, "doc_id")
+    sample = draw_sample(examples, np.minimum(list(counts), examples_per_label), examples_per_label)
     with cached(sample.rows):
-        return fit(sample, Task(word_presence, WORD_SLOTS, has_baseline=True), settings)
+        return fit(sample._replace(rates=rates), Task(word_presence, WORD_SLOTS, has_baseline=True), settings)
 
 
 def score_toxicity(docs: DataFrame, model: Weights, threshold: float = THRESHOLD) -> DataFrame:

@@ -37,6 +37,10 @@ def insulting(seed, words=40):
     return f"{prose(seed, words)} {' and '.join(random.Random(seed).sample(INSULTS, 2))}! {prose(-seed, 5)}"
 
 
+def labelled(spark, rows):
+    return spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, text string, toxic int")
+
+
 @pytest.fixture(scope="module")
 def language_model(spark):
     rows = [(n, prose(n, 5 + n % 60, language), language) for n in range(120) for language in SYLLABLES]
@@ -46,7 +50,8 @@ def language_model(spark):
 @pytest.fixture(scope="module")
 def toxicity_model(spark):
     rows = [(insulting(n), 1) if n % 6 == 0 else (prose(n, 48), 0) for n in range(6000)] + [(None, 0), ("blorg", None)]
-    return train_toxicity_model(spark.createDataFrame(rows, "text string, toxic int"))
+    table = labelled(spark, rows)
+    return train_toxicity_model(table, table)
 
 
 def test_character_counts_are_those_of_the_letters():
@@ -163,12 +168,18 @@ def test_a_compact_model_from_several_shards_separates_unseen_texts(spark, toxic
     assert len(toxicity_model.slots) < 500
 
 
+def test_scores_are_corrected_for_sampling_the_labels_at_different_rates(spark):
+    table = labelled(spark, [(f"plain text {n}", int(n % 10 == 0)) for n in range(5000)])
+    model = train_toxicity_model(table, table, examples_per_label=500)
+    assert score_toxicity(documents(spark, [(1, "plain text")]), model).first()["score"] == pytest.approx(0.1, abs=0.04)
+
+
 def test_toxicity_of_odd_rows(spark, toxicity_model):
     docs = with_extras(documents(spark, [*odd_texts(), (1, "plain " * 50_000 + insulting(1))]), "score", "predicted")
     found = tuples_of(score_toxicity(docs, toxicity_model), "doc_id", "score", "predicted")
     assert len(found) == docs.count() and all(0 <= score <= 1 for _, score, _ in found)
     assert [doc_id for doc_id, _, predicted in found if predicted] == [1]
-    blank = train_toxicity_model(docs.withColumn("toxic", F.lit(1)).limit(0))
+    blank = train_toxicity_model(docs, docs.withColumn("toxic", F.lit(1)).limit(0))
     assert set(tuples_of(score_toxicity(docs, blank), "score")) == {(0.5,)}
     assert score_toxicity(docs.limit(0), blank).isEmpty()
 
