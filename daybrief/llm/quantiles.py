@@ -7,7 +7,7 @@ not depend on how rows were partitioned, and the sketches of several crawls can
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.01
@@ -30,14 +30,17 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """For each value of `keys`, the `count` of values and the named quantiles.
 
-    A group has one row per bucket, which is about 115 for each power of ten that its values span.
+    A group's buckets are gathered into one list: about 115 for each power of ten that its values span.
     """
-    group = Window.partitionBy(*keys)
-    running = merge(sketches, keys).withColumns(
-        {"up_to": F.sum("count").over(group.orderBy("bucket")), "total": F.sum("count").over(group)}
-    )
-    total, middle = F.col("total"), 2 * F.pow(F.lit(_GROWTH), F.col("bucket")) / (_GROWTH + 1)
-    return running.groupBy(*keys).agg(
-        F.max(total).alias("count"),
-        *(F.min(F.when(F.col("up_to") >= share * total, middle)).alias(name) for name, share in shares.items()),
-    )
+    ascending = F.sort_array(F.collect_list(F.struct("bucket", "count")))
+    gathered = merge(sketches, keys).groupBy(*keys).agg(F.sum("count").alias("count"), ascending.alias("buckets"))
+
+    def quantile(share: float) -> Column:
+        def advance(reached: Column, entry: Column) -> Column:
+            is_short = reached["count"] < F.greatest(share * F.col("count"), F.lit(1))
+            return F.when(is_short, entry.withField("count", reached["count"] + entry["count"])).otherwise(reached)
+
+        start = F.struct(F.lit(_ZERO_BUCKET).alias("bucket"), F.lit(0).cast("long").alias("count"))
+        return 2 * F.pow(F.lit(_GROWTH), F.aggregate("buckets", start, advance)["bucket"]) / (_GROWTH + 1)
+
+    return gathered.select(*keys, "count", *(quantile(share).alias(name) for name, share in shares.items()))
