@@ -9,16 +9,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from daybrief.llm.documents import unused_name
+from daybrief.session import prefer
 
 # What a row counts for besides its content, so that a chunk of empty texts is bounded too.
 ROW_BYTES = 64
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+Batches = Iterator[pa.RecordBatch]
 # Computes the new columns of a chunk from its input column.
 Kernel = Callable[[pa.Array], Sequence[pa.Array]]
 
 
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for rows with texts.
+
+    A task holds several copies of each batch on its way to Python and back, and Spark's default of
+    64 MB would make those most of its memory. So the session gets a smaller one, unless it has its own.
+    """
+    prefer(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    return rows.mapInArrow(function, schema)
+
+
 def with_computed(
     rows: DataFrame, source: Column, make_kernel: Callable[[], Kernel], added: str, chunk_bytes: int
 ) -> DataFrame:
@@ -33,18 +45,16 @@ def with_computed(
     schema = StructType(numbered.schema.fields[:-1] + fields.fields)
     names = schema.names
 
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compute(batches: Batches) -> Batches:
         kernel = None
         for chunk in chunks(batches, chunk_bytes, source_column):
             kernel = kernel or make_kernel()
             yield pa.record_batch([*chunk.columns[:-1], *kernel(chunk[source_column])], names=names)
 
-    return numbered.mapInArrow(compute, schema).toDF(*carried.columns[:-1], *fields.names)
+    return map_batches(numbered, compute, schema).toDF(*carried.columns[:-1], *fields.names)
 
 
-def chunks(
-    batches: Iterator[pa.RecordBatch], size: int, content: str | None = None, group: str | None = None
-) -> Iterator[pa.RecordBatch]:
+def chunks(batches: Batches, size: int, content: str | None = None, group: str | None = None) -> Batches:
     """Cut `batches` anew into chunks with about `size` bytes of the column `content`.
 
     Neighbouring rows with the same `group` stay together, so the caller must bound the groups.

@@ -9,7 +9,7 @@ the changes. Only the sums, whose number is fixed by the hashing, reach the call
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybrief.llm.arrays import chunks
+from daybrief.llm.arrays import Batches, chunks, map_batches
 from daybrief.llm.features import CHUNK_BYTES, Vectors
 from daybrief.operators.skew import top_k
 
@@ -99,7 +99,7 @@ def fit(sample: Sample, task: Task, settings: Ftrl) -> Weights:
         touched = np.flatnonzero(sums[1])
         shared = context.broadcast((touched.astype(np.uint32), sums[:, touched]))
         learn = partial(_learn_shard, shared, task, settings, epoch, sample.shards, np.log(sample.rates))
-        changes = sample.rows.mapInArrow(learn, "coordinate int, z float, n float").groupBy("coordinate")
+        changes = map_batches(sample.rows, learn, "coordinate int, z float, n float").groupBy("coordinate")
         mean = changes.agg(*((F.sum(name) / sample.shards).cast("float").alias(name) for name in "zn")).toArrow()
         sums[:, mean["coordinate"].to_numpy()] += [mean[name].to_numpy() for name in "zn"]
         shared.destroy()
@@ -121,8 +121,8 @@ def _learn_shard(
     epoch: int,
     shards: int,
     offsets: np.ndarray,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
+    batches: Batches,
+) -> Batches:
     """One online pass over a shard. Yields what it added to the shared sums."""
     first_output = int(task.has_baseline)
     touched, before = shared.value

@@ -1,6 +1,6 @@
 """Language identification by sparse multinomial regression on TF-IDF character n-grams."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybrief.llm.arrays import Kernel, chunks, with_computed
+from daybrief.llm.arrays import Batches, Kernel, chunks, map_batches, with_computed
 from daybrief.llm.documents import text_bytes, unused_name
 from daybrief.llm.features import CHARACTER_SLOTS, CHUNK_BYTES, Vectors, character_counts
 from daybrief.llm.ftrl import Ftrl, Task, Weights, draw_sample, fit, softmax
@@ -121,13 +121,13 @@ def _tf_idf(idf: np.ndarray, texts: pa.Array) -> Vectors:
 
 
 def _inverse_frequencies(labelled: DataFrame, documents: int) -> np.ndarray:
-    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_in_task(batches: Batches) -> Batches:
         seen = np.zeros(CHARACTER_SLOTS, np.int64)
         for chunk in chunks(batches, CHUNK_BYTES, "data"):
             np.add.at(seen, character_counts(chunk["data"]).slots, 1)
         yield pa.record_batch({"slot": np.flatnonzero(seen), "seen": seen[seen > 0]})
 
-    partial_counts = labelled.select("data").mapInArrow(count_in_task, "slot long, seen long")
+    partial_counts = map_batches(labelled.select("data"), count_in_task, "slot long, seen long")
     totals = partial_counts.groupBy("slot").agg(F.sum("seen").alias("seen")).toArrow()
     seen = np.zeros(CHARACTER_SLOTS)
     seen[totals["slot"].to_numpy()] = totals["seen"].to_numpy()
@@ -141,7 +141,7 @@ def _temperature(model: LanguageModel, examples: DataFrame) -> float:
     the temperature to 0, and every score to 1.
     """
 
-    def losses_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def losses_in_task(batches: Batches) -> Batches:
         scorer, totals = model.scorer(), np.zeros((3, len(_TEMPERATURES)))
         for chunk in chunks(batches, CHUNK_BYTES, "data"):
             logits, has_letter = scorer(chunk["data"])
@@ -157,6 +157,6 @@ def _temperature(model: LanguageModel, examples: DataFrame) -> float:
     own, count = F.sum("own"), F.sum("examples")
     others = (F.sum("every") - own) / max(1, len(model.languages) - 1)
     loss = F.when(count >= _MIN_CALIBRATION_EXAMPLES, (count + 1) * own + others)
-    losses = examples.mapInArrow(losses_in_task, schema).groupBy("temperature").agg(loss.alias("loss"))
+    losses = map_batches(examples, losses_in_task, schema).groupBy("temperature").agg(loss.alias("loss"))
     best = losses.dropna().orderBy("loss", "temperature").first()
     return best["temperature"] if best else 1.0

@@ -1,7 +1,7 @@
 """Packing documents into training sequences: lay their tokens end to end, and cut at fixed distances."""
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from daybrief.functions.text import or_empty
-from daybrief.llm.arrays import chunks, pack_bytes, unpack_bytes, with_computed
+from daybrief.llm.arrays import Batches, chunks, map_batches, pack_bytes, unpack_bytes, with_computed
 from daybrief.llm.documents import DOCUMENT_KEY, document_key, named, store
 from daybrief.llm.words import CHUNK_BYTES, ID_TYPE, WordEncoder, word_starts
 
@@ -42,12 +42,9 @@ def pack_documents(
     texts = docs.select(*named(document_key()), "doc_id", data.alias("data"))
     in_order = texts.repartitionByRange(*DOCUMENT_KEY).sortWithinPartitions(*DOCUMENT_KEY).select("doc_id", "data")
     tokenize = partial(_tokenize_partition, _encoder_factory(Path(tokenizer_file).read_text("utf-8")), separator)
+    counted = map_batches(in_order, tokenize, "doc_id long, ids binary, doc_tokens long, within long")
     # Range bounds come from a sample. Stored, both passes see the same partitions, whatever is retried.
-    tokenized = store(
-        in_order.mapInArrow(tokenize, "doc_id long, ids binary, doc_tokens long, within long").withColumn(
-            "partition", F.spark_partition_id()
-        )
-    )
+    tokenized = store(counted.withColumn("partition", F.spark_partition_id()))
 
     # There is one total per partition, which bounds both the window and the broadcast.
     totals = tokenized.groupBy("partition").agg(F.sum("doc_tokens").alias("tokens"))
@@ -97,8 +94,8 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH
 
 
 def _tokenize_partition(
-    make_encoder: Callable[[], Encoder], separator: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    make_encoder: Callable[[], Encoder], separator: int, batches: Batches
+) -> Batches:
     """Each document's ids, their number, and how many come before them `within` the partition."""
     encoder, so_far = None, 0
     for chunk in chunks(batches, CHUNK_BYTES, "data"):

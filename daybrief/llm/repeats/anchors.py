@@ -5,14 +5,13 @@ inside it that has the smallest hash. Neighbouring windows mostly share their an
 them that does is a segment. A segment whose anchor occurs only once holds no repeated window.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from daybrief.llm.arrays import chunks, mix, ranges, run_starts, unpack_bytes
+from daybrief.llm.arrays import Batches, chunks, map_batches, mix, ranges, run_starts, unpack_bytes
 from daybrief.llm.documents import DOCUMENT_KEY
 
 # Where a text lies: its document, and the byte of that document with which it starts.
@@ -32,10 +31,10 @@ def segments(texts: DataFrame, window: int, anchor: int) -> DataFrame:
     which no other can be. `weight` is 1 unless the anchor recurs within the segment, as in
     periodic text; then it grows with the segment's length.
     """
-    return texts.select(*PLACE, "data").mapInArrow(partial(_segments, window=window, anchor=anchor), _SCHEMA)
+    return map_batches(texts.select(*PLACE, "data"), partial(_segments, window=window, anchor=anchor), _SCHEMA)
 
 
-def _segments(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Iterator[pa.RecordBatch]:
+def _segments(batches: Batches, window: int, anchor: int) -> Batches:
     for chunk in chunks(batches, _CHUNK_BYTES, "data"):
         data, bounds = unpack_bytes(chunk["data"])
         rows = np.flatnonzero(np.diff(bounds) >= window)

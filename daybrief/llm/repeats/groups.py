@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybrief.llm.arrays import chunks, ranges, run_starts, unpack_bytes
+from daybrief.llm.arrays import Batches, chunks, map_batches, ranges, run_starts, unpack_bytes
 from daybrief.llm.documents import DOCUMENT_KEY, doc_id_of, store
 from daybrief.llm.repeats.anchors import PLACE
 from daybrief.llm.repeats.families import split_into_families
@@ -66,10 +66,10 @@ def maximal_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, family_limit:
 def _scan(stretches: DataFrame, select: Selection, min_length: int) -> DataFrame:
     """The selected occurrences of each family's repeats, with the place of the repeat's `first` one."""
     in_order = stretches.repartition("family").sortWithinPartitions("family", *PLACE)
-    return in_order.mapInArrow(partial(_scan_blocks, select=select, min_length=min_length), _SCHEMA)
+    return map_batches(in_order, partial(_scan_blocks, select=select, min_length=min_length), _SCHEMA)
 
 
-def _scan_blocks(batches: Iterator[pa.RecordBatch], select: Selection, min_length: int) -> Iterator[pa.RecordBatch]:
+def _scan_blocks(batches: Batches, select: Selection, min_length: int) -> Batches:
     for block in chunks(batches, _BLOCK_BYTES, "data", group="family"):
         # A repeated row gives the same stretch again. As stretches are sorted, a lower position is an earlier one.
         block = block.take(reduce(np.union1d, (run_starts(block[name].to_numpy()) for name in PLACE)))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from daybrief.llm.arrays import chunks
+from daybrief.llm.arrays import Batches, chunks, map_batches
 from daybrief.llm.documents import DOCUMENT_KEY, doc_id_of, document_key, named, store, store_lookup, text_bytes
 from daybrief.llm.spans import remove_spans
 
@@ -58,14 +58,14 @@ def _later_spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
     if min(rule) < 1:
         raise ValueError("a span needs at least one sentence and one word")
     texts = docs.select(*named(document_key()), text_bytes().alias("data"))
-    spans = store(texts.mapInArrow(partial(_hash_spans, rule=rule), _SCHEMA))
+    spans = store(map_batches(texts, partial(_hash_spans, rule=rule), _SCHEMA))
     place = F.struct(*DOCUMENT_KEY, "start")
     counted = spans.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
     repeated = store_lookup(counted.where("occurrences > 1").drop("occurrences"))
     return spans.join(repeated, ["high", "low"]).where(place != F.col("first"))
 
 
-def _hash_spans(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:
+def _hash_spans(batches: Batches, rule: SpanRule) -> Batches:
     """Hash the words of each span to 128 bits, ignoring the case of A to Z and the kind of white space."""
     for chunk in chunks(batches, _CHUNK_BYTES, "data"):
         texts = [_sentences(text) for text in chunk["data"].to_pylist()]
