@@ -1,6 +1,5 @@
 """Near-duplicate documents by SimHash, with candidates from Golay-code keys."""
 
-from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import count, islice, repeat
 
@@ -10,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from daybrief.llm.arrays import chunks, with_computed
-from daybrief.llm.documents import DOCUMENT_KEY, doc_id_of, document_key, named, store, store_lookup, text_bytes, unused_name
+from daybrief.llm.arrays import Batches, chunks, with_computed
+from daybrief.llm.documents import DOCUMENT_KEY, doc_id_of, document_key, named, store, store_lookup, text_bytes
 from daybrief.llm.golay import MAX_DISTANCE, GolayCode
 from daybrief.operators.graphs import connected_components
 from daybrief.operators.skew import Fold, top_k, with_group_totals
@@ -61,11 +60,12 @@ def drop_near_duplicates(
 
     If it has several rows, the one whose other columns come first as JSON stays.
     """
-    leaders = store_lookup(_with_leaders(docs, shingle_words, max_distance).select("leader").distinct())
-    others = unused_name(docs)
-    tie_break = F.to_json(F.struct("*").withField(others, F.lit(0)).dropFields("text"))
-    rows = docs.select(*named({"leader": F.struct(*named(document_key())), "row": F.struct("*"), "tie": tie_break}))
-    return top_k(rows, ["leader"], [F.col("tie")], 1).join(leaders, "leader", "left_semi").select("row.*")
+    leaders = store_lookup(_with_leaders(docs, shingle_words, max_distance).select("leader.*").distinct())
+    others = F.to_json(F.struct("*").dropFields("text"))
+    rows = docs.select(*named(document_key() | {"row": F.struct("*"), "others": others}))
+    # Both steps go by the document's key, so the texts are shuffled once.
+    single = top_k(rows, DOCUMENT_KEY, [F.col("others")], 1)
+    return single.join(leaders, list(DOCUMENT_KEY), "left_semi").select("row.*")
 
 
 def link_fingerprints(
@@ -126,7 +126,7 @@ def _simhash(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(2 * votes > total).tobytes()
 
 
-def _golay_keys(code: GolayCode, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _golay_keys(code: GolayCode, batches: Batches) -> Batches:
     for chunk in chunks(batches, _KEYING_BYTES):
         fingerprints = chunk["fingerprint"].to_numpy()
         keys, owner = code.keys(fingerprints)
@@ -147,7 +147,7 @@ def _split_buckets(members: DataFrame, max_distance: int) -> DataFrame:
     return members.select(F.explode(F.array(*map(sub_key, range(parts)))).alias("key"), "fingerprint")
 
 
-def _verify_buckets(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify_buckets(max_distance: int, batches: Batches) -> Batches:
     """Merge-join sorted buckets with themselves, and reduce the pairs that pass to a forest of stars."""
     for chunk in chunks(batches, _BUCKET_BYTES, group="key"):
         keys, bits = chunk["key"].to_numpy(), chunk["fingerprint"].to_numpy().view(np.uint64)
