@@ -79,8 +79,10 @@ def link_fingerprints(
     """
     if not 0 <= max_distance <= MAX_DISTANCE or bucket_limit < 2**max_distance:
         raise ValueError(f"the distance must be 0 to {MAX_DISTANCE}, and buckets must hold 2 ** distance fingerprints")
-    golay_keys = partial(_golay_keys, GolayCode())
-    keyed = fingerprints.select("fingerprint").mapInArrow(golay_keys, "key long, fingerprint long")
+    # Each fingerprint becomes dozens of keys, so tasks that are sized by the bytes they read would be too large.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
+    keyed = spread.mapInArrow(partial(_golay_keys, GolayCode()), "key long, fingerprint long")
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
     small = []
     for level in count():
