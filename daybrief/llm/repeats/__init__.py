@@ -1,7 +1,8 @@
 """Maximal repeats of a corpus, from enhanced suffix arrays, and the removal of their later occurrences.
 
 `anchors` and `families` deal the text that may repeat out to tasks, so that equal strings meet.
-`suffix_array` indexes a task's share, and `groups` holds the operators.
+`suffix_array` indexes a task's share, `pieces` puts repeats together across families, and `groups`
+holds the operators.
 """
 
 from daybrief.llm.repeats.groups import maximal_repeats, remove_repeats

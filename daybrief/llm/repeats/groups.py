@@ -5,15 +5,17 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.llm.arrays import Batches, chunks, map_batches, ranges, run_starts, unpack_bytes
 from daybrief.llm.documents import DOCUMENT_KEY, doc_id_of, store
 from daybrief.llm.repeats.anchors import PLACE
 from daybrief.llm.repeats.families import split_into_families
+from daybrief.llm.repeats.pieces import REPEAT, extend_repeats, join_pieces, with_copies
 from daybrief.llm.repeats.suffix_array import RepeatGroups, build, find_groups
 from daybrief.llm.spans import remove_spans
+from daybrief.operators.skew import Fold, with_group_totals
 
 MIN_LENGTH = 100
 FAMILY_LIMIT = 256
@@ -45,13 +47,13 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, family_limit:
 
 
 def maximal_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, family_limit: int = FAMILY_LIMIT) -> DataFrame:
-    """One row (group_id, length, n_occurrences, doc_id, start, is_first) per occurrence of a repeat.
+    """One row (group_id, length, n_occurrences, doc_id, start, is_first) per occurrence of a maximal repeat.
 
     A group is a string of `min_length` bytes or more with all its occurrences in the corpus, and it
-    is as long as it can be without losing one. The exception lies where its text passes from one
-    family to another, in a part that further texts share: it may then be listed as the groups before,
-    in and after that part. Every repeated string of `min_length` bytes lies in a group that has
-    exactly its occurrences. Null, empty and short texts have no rows; repeated rows count once.
+    cannot be extended on either side without losing one. Every repeated string of `min_length` bytes
+    lies in a group that has exactly its occurrences. The only maximal repeats that may be missing are
+    those that span families and are rarer than each of their parts, whose groups then cover them.
+    Null, empty and short texts have no rows; repeated rows count once.
 
     A text that repeats one word n times has n groups of up to n occurrences. `remove_repeats` does
     not list them, and stays linear.
@@ -59,8 +61,16 @@ def maximal_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, family_limit:
     families = split_into_families(docs, min_length, family_limit)
     found = store(_scan(families.stretches, _all_occurrences, min_length))
     for copies in reversed(families.copies):
-        found = store(found.unionByName(_occurrences_in(copies, found, min_length)))
-    return _join_pieces(found)
+        found = store(with_copies(found, copies, min_length))
+    whole = store(extend_repeats(store(join_pieces(found)), docs))
+    return with_group_totals(whole, REPEAT, PLACE, n_occurrences=Fold(F.sum, F.lit(1))).select(
+        F.xxhash64(*REPEAT).alias("group_id"),
+        "length",
+        "n_occurrences",
+        doc_id_of(F.col("doc")).alias("doc_id"),
+        "start",
+        (F.struct(*PLACE) == F.col("first")).alias("is_first"),
+    )
 
 
 def _scan(stretches: DataFrame, select: Selection, min_length: int) -> DataFrame:
@@ -102,43 +112,3 @@ def _later_occurrences(groups: RepeatGroups) -> Iterator[tuple[np.ndarray, np.nd
     group, position = groups.later_in[slots], groups.positions[slots]
     outermost = run_starts(np.maximum.accumulate(position + groups.length[group]))
     yield group[outermost], position[outermost]
-
-
-def _occurrences_in(copies: DataFrame, found: DataFrame, min_length: int) -> DataFrame:
-    """What was `found` inside a string, carried over to each of its left-out `copies`."""
-    # A copy holds fewer than `min_length` windows, so they start in at most two cells of that size.
-    original, last_window = F.col("copy.original"), F.col("copy.length") - min_length
-    cells = F.sequence(F.floor(original["start"] / min_length), F.floor((original["start"] + last_window) / min_length))
-    by_cell = copies.distinct().select(F.struct("*").alias("copy")).withColumn("cell", F.explode(cells))
-    offset = F.col("start") - original["start"]
-    lies_inside = [
-        *(F.col(name) == original[name] for name in DOCUMENT_KEY),
-        F.floor(F.col("start") / min_length) == F.col("cell"),
-        offset.between(0, last_window),
-    ]
-    start = (F.col("copy.start") + offset).alias("start")
-    return found.join(by_cell, lies_inside).select("copy.doc", "copy.version", start, "length", "first")
-
-
-def _join_pieces(found: DataFrame) -> DataFrame:
-    """Join overlapping repeats whose occurrences are the same but for a shift: they are pieces of one."""
-    shifted = F.xxhash64(*DOCUMENT_KEY, F.col("start") - F.col("first.start"))
-    pieces = found.groupBy("first", "length").agg(F.count("*").alias("n_occurrences"), F.bit_xor(shifted).alias("set"))
-
-    chain = ["first.doc", "first.version", "n_occurrences", "set"]
-    in_order = Window.partitionBy(*chain).orderBy("first.start")
-    end = F.col("first.start") + F.col("length")
-    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = pieces.withColumn("opens", reached.isNull() | (F.col("first.start") > reached)).withColumn(
-        "repeat", F.count_if("opens").over(in_order)
-    )
-    whole_length = F.max(end).over(Window.partitionBy(*chain, "repeat")) - F.col("first.start")
-    heads = store(numbered.withColumn("whole_length", whole_length).where("opens"))
-    return found.join(heads, ["first", "length"]).select(
-        F.xxhash64("first", "whole_length").alias("group_id"),
-        F.col("whole_length").alias("length"),
-        "n_occurrences",
-        doc_id_of(F.col("doc")).alias("doc_id"),
-        "start",
-        (F.struct(*PLACE) == F.col("first")).alias("is_first"),
-    )

@@ -16,7 +16,7 @@ from daybrief.llm.repeats.families import split_into_families
 from daybrief.llm.repeats.suffix_array import build, find_groups
 from daybrief.llm.spans import only_texts
 from tests.llm.corpus import documents, in_order, odd_texts, prose, sample_folder, sample_texts, with_extras
-from tests.support import rows_of, tuples_of
+from tests.support import grouped, rows_of, tuples_of
 
 
 def removed_by_windows(texts, length):
@@ -49,6 +49,28 @@ def occurrences(strings, length):
     return found
 
 
+def maximal_by_definition(strings, length):
+    """(length, places) of each repeat whose occurrences differ, or meet an end, both before and after it."""
+
+    def is_diverse(neighbours):
+        return b"" in neighbours or len(neighbours) > 1
+
+    return Counter(
+        (len(repeat), frozenset(places))
+        for repeat, places in occurrences(strings, length).items()
+        if len(places) > 1
+        and is_diverse({strings[n][:at][-1:] for n, at in places})
+        and is_diverse({strings[n][at + len(repeat) :][:1] for n, at in places})
+    )
+
+
+def listed_groups(spark, strings, length, **options):
+    rows = rows_of(maximal_repeats(documents(spark, enumerate(map(bytes.decode, strings))), length, **options))
+    groups = grouped(rows, "group_id").values()
+    assert all(row["n_occurrences"] == len(group) for group in groups for row in group)
+    return Counter((group[0]["length"], frozenset((row["doc_id"], row["start"]) for row in group)) for group in groups)
+
+
 def index_of(strings, length):
     return build(np.frombuffer(b"".join(strings), np.uint8), np.cumsum([0, *map(len, strings)]), length)
 
@@ -81,16 +103,7 @@ def test_suffixes_are_sorted_with_their_common_prefixes(strings, length):
 @settings(max_examples=200, deadline=None, database=None)
 @given(STRINGS, st.integers(1, 6))
 def test_the_scan_finds_exactly_the_maximal_repeats_with_all_occurrences(strings, length):
-    def is_diverse(neighbours):
-        return b"" in neighbours or len(neighbours) > 1
-
-    expected = Counter(
-        (len(repeat), frozenset(places))
-        for repeat, places in occurrences(strings, length).items()
-        if len(places) > 1
-        and is_diverse({strings[n][:at][-1:] for n, at in places})
-        and is_diverse({strings[n][at + len(repeat) :][:1] for n, at in places})
-    )
+    expected = maximal_by_definition(strings, length)
     groups = find_groups(index_of(strings, length))
     place = [(number, at) for number, data in enumerate(strings) for at in range(len(data) + 1)]
     members = [groups.positions[low:high] for low, high in zip(groups.low, groups.high)]
@@ -140,18 +153,23 @@ def test_a_group_lists_every_occurrence_of_a_whole_passage(spark):
         ]
 
 
-def test_groups_of_tangled_texts_are_complete(spark):
+def test_a_repeat_runs_on_through_parts_that_more_texts_share(spark):
+    passage = prose("passage", 90)
+    texts = [f"<{passage}>", f"[{passage}]", *(f"{n}{passage[150:330]}{n}" for n in range(6)), f"({passage[400:]})"]
+    strings = list(map(str.encode, texts))
+    assert listed_groups(spark, strings, 100, family_limit=4) == maximal_by_definition(strings, 100)
+
+
+def test_groups_of_tangled_texts_are_maximal_and_cover_every_repeated_window(spark):
     chance = random.Random(2)
     parts = [prose(n, 3) for n in range(6)] + ["ab" * 12]
     strings = ["".join(chance.choices(parts, k=4)).encode() for _ in range(25)]
-    everywhere, groups = occurrences(strings, 15), defaultdict(set)
-    for row in rows_of(maximal_repeats(documents(spark, enumerate(map(bytes.decode, strings))), 15, family_limit=5)):
-        repeat = strings[row["doc_id"]][row["start"] :][: row["length"]]
-        groups[row["group_id"], repeat, row["n_occurrences"]].add((row["doc_id"], row["start"]))
-    assert all(places == everywhere[repeat] and len(places) == count for (_, repeat, count), places in groups.items())
-    for window, places in everywhere.items():
+    groups = listed_groups(spark, strings, 15, family_limit=5)
+    assert groups <= maximal_by_definition(strings, 15)
+    spelled = [(strings[min(places)[0]][min(places)[1] :][:size], len(places)) for size, places in groups]
+    for window, places in occurrences(strings, 15).items():
         if len(window) == 15 and len(places) > 1:
-            assert any(window in repeat and count == len(places) for _, repeat, count in groups)
+            assert any(window in repeat and count == len(places) for repeat, count in spelled)
 
 
 def test_a_character_that_loses_a_byte_leaves_the_text(spark):
