@@ -10,8 +10,8 @@ from daybrief.functions.cadence import DEFAULT_CADENCE, is_due, normalize_cadenc
 
 
 def resolve_cadence(subscriptions: DataFrame, settings: DataFrame) -> DataFrame:
-    """Add each report's `cadence`. The default only stands in for a missing setting, not a bad one."""
-    joined = subscriptions.join(settings.select("report_id", "cadence"), "report_id", "left")
+    """Add each report's `settings`. The default `cadence` only stands in for a missing setting, not a bad one."""
+    joined = subscriptions.join(settings, "report_id", "left")
     return joined.withColumn("cadence", F.coalesce(normalize_cadence(F.col("cadence")), F.lit(DEFAULT_CADENCE)))
 
 

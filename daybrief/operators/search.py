@@ -90,16 +90,17 @@ def select_articles(hits: DataFrame, keys: Sequence[str] = ("report_id",), n: in
     return first_per_url(page, keys, feed_order()).withColumn("position", position)
 
 
-def hits_per_run(articles: DataFrame, index: WatchIndex, days: DayRange, run_hour: time) -> DataFrame:
-    """The `page_hits` of a run on each of `days`, under its `report_date`, from one pass of matching.
-
-    An article published on the stroke of `run_hour` belongs to that run and to the next.
-    """
+def run_dates(run_hour: time) -> Column:
+    """The days for whose run an article is recent: two if it was published on the stroke of `run_hour`, else one."""
     published = F.col("published_at")
-    report_dates = F.sequence(next_run_date(published, run_hour), F.date_add(utc_date(published, run_hour), 1))
+    return F.sequence(next_run_date(published, run_hour), F.date_add(utc_date(published, run_hour), 1))
+
+
+def hits_per_run(articles: DataFrame, index: WatchIndex, days: DayRange, run_hour: time) -> DataFrame:
+    """The `page_hits` of a run on each of `days`, under its `report_date`, from one pass of matching."""
 
     def newest_per_run(found: DataFrame) -> DataFrame:
-        dated = found.withColumn("report_date", F.explode(report_dates)).where(days.holds(F.col("report_date")))
+        dated = found.withColumn("report_date", F.explode(run_dates(run_hour))).where(days.holds(F.col("report_date")))
         return newest_articles(dated, ["keyword", "domain", "report_date"])
 
     return index.hits(filter_language(filter_runs(articles, days, run_hour)), newest_per_run)

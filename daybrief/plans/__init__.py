@@ -7,6 +7,7 @@ tables write them under `out_dir`, or into a fresh scratch folder if that is not
 from daybrief.plans.feeds.briefs import feed_news_brief
 from daybrief.plans.feeds.health import feed_health
 from daybrief.plans.feeds.ingest import feed_article_merge, feed_ingest
+from daybrief.plans.feeds.reconciliation import search_reconciliation
 from daybrief.plans.learning.topics import news_topics
 from daybrief.plans.learning.verdicts import keyword_suggestions, relevance_classifier
 from daybrief.plans.mail.cadence import cadence_as_of, cadence_history, cadence_update
@@ -30,6 +31,8 @@ from daybrief.plans.news.selection import (
 )
 from daybrief.plans.news.stories import dedup_by_url, story_groups
 from daybrief.plans.news.watch_lists import domain_yield, keyword_cover, keyword_trends, keyword_yield
+from daybrief.plans.reports.archive import model_report_archive
+from daybrief.plans.reports.assembly import report_assembly
 from daybrief.plans.reports.audit import sender_list_audit, subscription_audit
 from daybrief.plans.reports.outbox import outbox_deliveries, report_backfill, report_run
 from daybrief.plans.reports.schedule import due_calendar, search_requests
@@ -48,6 +51,7 @@ from daybrief.plans.traffic.periods import chart_series, period_events, period_m
 from daybrief.plans.traffic.quality import arrival_delay_quantiles, event_quality_audit, late_event_restatement
 from daybrief.plans.traffic.totals import pageviews_by_title, sessions_by_source, users_by_country
 from daybrief.plans.traffic.trends import page_trend_slopes, traffic_anomalies, traffic_forecast
+from daybrief.plans.traffic.visits import site_visits
 
 __all__ = [
     "all_sites_comparison",
@@ -91,6 +95,7 @@ __all__ = [
     "model_article_summaries",
     "model_call_audit",
     "model_call_resume",
+    "model_report_archive",
     "model_trend_narrative",
     "news_brief",
     "news_brief_replay",
@@ -105,11 +110,14 @@ __all__ = [
     "relevance_verdicts",
     "reply_commands",
     "reply_threads",
+    "report_assembly",
     "report_backfill",
     "report_run",
+    "search_reconciliation",
     "search_requests",
     "sender_list_audit",
     "sessions_by_source",
+    "site_visits",
     "story_groups",
     "subscription_audit",
     "three_day_comparison",

@@ -1,19 +1,16 @@
 """News digests straight from stored search responses."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybrief.days import as_utc
 from daybrief.functions.text import article_text
 from daybrief.functions.times import utc_date
 from daybrief.operators.answers import StoredAnswers
 from daybrief.operators.digests import news_digest, summarize_once, with_themes
 from daybrief.operators.models import Model
-from daybrief.operators.search import LOOKBACK, first_per_url
+from daybrief.operators.search import first_per_url
 from daybrief.plans.feeds.ingest import scan_with_quarantine
-from daybrief.sources.feeds import accepted_entries, good_responses
+from daybrief.sources.feeds import accepted_entries, good_responses, last_good_responses
 from daybrief.sources.inputs import Inputs
 from daybrief.storage.files import Location
 from daybrief.storage.scratch import materialize, output_folder
@@ -38,19 +35,15 @@ def feed_news_brief(
 
 
 def fetched_news(
-    inputs: Inputs, run_time: datetime, reports: DataFrame, answers: StoredAnswers | None, out: Location
+    inputs: Inputs, responses: DataFrame, reports: DataFrame, answers: StoredAnswers | None, out: Location
 ) -> tuple[DataFrame, DataFrame]:
-    """The summaries of the last good response that each of the `reports` got in the 24 hours up to a run.
+    """For one day's `reports`, the summaries of the last good one of their `responses`.
 
-    The second table has the report_id of those that got one.
+    The second table has the (report_id, report_date, response_id) of the reports that have one.
     """
-    is_fresh = F.col("fetched_at").between(as_utc(run_time) - LOOKBACK, as_utc(run_time))
-    responses = inputs.read("feed_responses").where(is_fresh).join(reports, "report_id", "left_semi")
-    feed = scan_with_quarantine(responses, out).withColumn("report_date", F.lit(as_utc(run_time).date()))
-    last = F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id")
-    chosen = materialize(good_responses(feed).groupBy("report_id").agg(last))
-    summaries = _summarize_entries(inputs, feed.join(chosen, "response_id", "left_semi"), answers)
-    return summaries, chosen.select("report_id")
+    feed = scan_with_quarantine(responses, out).join(reports.select("report_id", "report_date"), "report_id")
+    chosen = materialize(last_good_responses(feed))
+    return _summarize_entries(inputs, feed.join(chosen, "response_id", "left_semi"), answers), chosen
 
 
 def _summarize_entries(inputs: Inputs, feed: DataFrame, answers: StoredAnswers | None) -> DataFrame:

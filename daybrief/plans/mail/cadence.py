@@ -20,8 +20,7 @@ from daybrief.operators.commands import (
 )
 from daybrief.operators.skew import Fold, OrderedGroups
 from daybrief.sources.inputs import Inputs
-from daybrief.sources.schemas import input_schema
-from daybrief.sources.settings import current_settings, settings_versions
+from daybrief.sources.settings import current_settings, processed_messages, settings_versions
 from daybrief.storage.batches import BatchLog
 from daybrief.storage.files import Location
 from daybrief.storage.scratch import materialize, output_folder
@@ -45,7 +44,7 @@ def apply_unread_mail(inputs: Inputs, out: Location) -> DataFrame:
     Mail from allowed senders that cannot be decoded goes to `mail_quarantine`.
     """
     versions = settings_versions(out)
-    processed = BatchLog(out / "processed_messages", input_schema("processed_messages"))
+    processed = processed_messages(out)
     quarantine = BatchLog(out / "mail_quarantine", MAIL_QUARANTINE_SCHEMA)
     settings = current_settings(inputs, out.path)
 

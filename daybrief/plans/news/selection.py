@@ -16,6 +16,7 @@ from daybrief.operators.search import (
     PAGE_SIZE,
     filter_language,
     filter_recent,
+    filter_runs,
     hits_per_run,
     page_hits,
     select_articles,
@@ -49,6 +50,15 @@ def articles_to_judge(inputs: Inputs, run_time: datetime, reports: DataFrame | N
     return with_themes(selected_articles(inputs, run_time, reports), inputs.read("subscriptions"))
 
 
+def past_articles_to_judge(inputs: Inputs, reports: DataFrame, days: DayRange, run_hour: time) -> DataFrame:
+    """The `articles_to_judge` for each report_id and report_date of `reports`, which lie within `days`."""
+    edition = ["report_id", "report_date"]
+    articles = filter_runs(inputs.read("articles"), days, run_hour)
+    hits = hits_per_run(articles, watch_index(inputs, reports), days, run_hour)
+    selected = select_articles(hits, edition).join(reports, edition, "left_semi")
+    return with_article_text(with_themes(selected, inputs.read("subscriptions")), articles)
+
+
 def article_search(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
     """Each report's news: English articles of the last 24 hours that match a keyword and a domain.
 

@@ -14,14 +14,14 @@ from daybrief.functions.markup import report_html
 from daybrief.functions.text import comma_list
 from daybrief.operators.answers import StoredAnswers, answers_of
 from daybrief.operators.comparison import CHARTS_TYPE, COMPARISON_TYPE
-from daybrief.operators.digests import news_digest, summarize_once, with_article_text, with_themes
+from daybrief.operators.digests import news_digest, summarize_once
 from daybrief.operators.models import Model
 from daybrief.operators.schedule import due_reports, report_calendar
-from daybrief.operators.search import filter_runs, hits_per_run, select_articles
+from daybrief.operators.search import LOOKBACK
 from daybrief.operators.sections import with_traffic_section
 from daybrief.plans.feeds.briefs import fetched_news
 from daybrief.plans.mail.cadence import apply_unread_mail
-from daybrief.plans.news.selection import articles_to_judge, watch_index
+from daybrief.plans.news.selection import articles_to_judge, past_articles_to_judge
 from daybrief.session import side_by_side
 from daybrief.sources.inputs import Inputs
 from daybrief.sources.settings import current_settings
@@ -83,7 +83,8 @@ def report_run(
         return summarize_once(selected, answers).select(*_DIGEST_ITEM)
 
     def fetch_for(readers: DataFrame) -> DataFrame:
-        fetched, served = fetched_news(inputs, run_time, readers, answers, out)
+        is_fresh = F.col("fetched_at").between(as_utc(run_time) - LOOKBACK, as_utc(run_time))
+        fetched, served = fetched_news(inputs, inputs.read("feed_responses").where(is_fresh), readers, answers, out)
         return search_for(readers.join(served, "report_id", "left_anti")).union(fetched.select(*_DIGEST_ITEM))
 
     assembled = assemble_reports(reports, fetch_for if use_feeds else search_for, events, day, answers)
@@ -203,7 +204,4 @@ def _events(inputs: Inputs, shards_dir: str | None, report_days: DayRange) -> Da
 def _past_summaries(
     inputs: Inputs, days: DayRange, run_hour: time, answers: StoredAnswers | None, reports: DataFrame
 ) -> DataFrame:
-    articles = filter_runs(inputs.read("articles"), days, run_hour)
-    hits = hits_per_run(articles, watch_index(inputs, reports), days, run_hour)
-    selected = select_articles(hits, _EDITION).join(reports, _EDITION, "left_semi")
-    return summarize_once(with_article_text(with_themes(selected, inputs.read("subscriptions")), articles), answers)
+    return summarize_once(past_articles_to_judge(inputs, reports, days, run_hour), answers)

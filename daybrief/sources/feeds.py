@@ -93,10 +93,15 @@ def rejected_entries(feed: DataFrame) -> DataFrame:
 
 
 def good_responses(feed: DataFrame) -> DataFrame:
-    """(response_id, report_id, fetched_at) of each good response in a scanned feed, with or without articles."""
+    """One row for each good response in a scanned feed, with or without articles."""
     position = F.col("position")
-    first_rows = feed.where((position == 1) | ((position == 0) & F.isnull("reason")))
-    return first_rows.select("response_id", "report_id", "fetched_at")
+    return feed.where((position == 1) | ((position == 0) & F.isnull("reason")))
+
+
+def last_good_responses(feed: DataFrame) -> DataFrame:
+    """Per report_id and report_date of a scanned feed, the response_id of the good response that was fetched last."""
+    last = F.max_by("response_id", F.struct("fetched_at", "response_id"))
+    return good_responses(feed).groupBy("report_id", "report_date").agg(last.alias("response_id"))
 
 
 def _with_answer(responses: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.sources.inputs import Inputs
+from daybrief.sources.schemas import input_schema
 from daybrief.storage.batches import BatchLog, KeyedTable
 from daybrief.storage.files import Location
 
@@ -19,6 +20,11 @@ def settings_versions(out: Location) -> BatchLog:
     return BatchLog(out / "cadence_settings", SETTINGS_SCHEMA)
 
 
+def processed_messages(out: Location) -> BatchLog:
+    """The ids of the mail that has been read since the input table of that name."""
+    return BatchLog(out / "processed_messages", input_schema("processed_messages"))
+
+
 def live_settings(out: Location) -> KeyedTable:
     """The settings that the mail stream keeps, each with the message that made it."""
     return KeyedTable(out / "live_cadence_settings", LIVE_SETTINGS_SCHEMA, lambda rows: _greatest(rows, "message_id"))

@@ -87,10 +87,12 @@ class KeyedTable:
         self._merge = merge
         self._snapshot_every = snapshot_every
 
-    def seed(self, rows: DataFrame) -> None:
-        """Give the table the rows that precede every upsert. Only the first call has an effect."""
-        if not self._snapshots.batch_ids():
+    def seed(self, rows: DataFrame) -> bool:
+        """Give the table the rows that precede every upsert. Only the first call has an effect, and returns True."""
+        is_first = not self._snapshots.batch_ids()
+        if is_first:
             self._snapshots.append(rows, batch_id=-1)
+        return is_first
 
     def next_batch_id(self) -> int:
         """The number after that of the last upsert, even if its changes now live on only in a snapshot."""

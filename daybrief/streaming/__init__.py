@@ -5,7 +5,7 @@ and returns the result so far. Called again with the same `out_dir`, it resumes
 """
 
 from daybrief.streaming.feeds import stream_feed_ingest
-from daybrief.streaming.mail import stream_cadence
+from daybrief.streaming.mail import stream_cadence, stream_delivery_queue
 from daybrief.streaming.news import stream_article_dedup, stream_digest_items, stream_news_alerts
 from daybrief.streaming.traffic import (
     stream_approx_visitors,
@@ -19,6 +19,7 @@ __all__ = [
     "stream_approx_visitors",
     "stream_article_dedup",
     "stream_cadence",
+    "stream_delivery_queue",
     "stream_digest_items",
     "stream_event_shards",
     "stream_feed_ingest",

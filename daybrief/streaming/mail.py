@@ -1,15 +1,32 @@
 """The stream of replies."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybrief.operators.commands import MAIL_QUARANTINE_SCHEMA, allow_senders, latest_command, read_replies
+from daybrief.defaults import RUN_DATE
+from daybrief.functions.addresses import is_deliverable
+from daybrief.functions.cadence import is_due
+from daybrief.functions.text import comma_list
+from daybrief.operators.commands import (
+    MAIL_QUARANTINE_SCHEMA,
+    allow_senders,
+    latest_command,
+    read_replies,
+    unseen_messages,
+)
+from daybrief.operators.schedule import resolve_cadence
+from daybrief.operators.skew import screen
 from daybrief.sources.inputs import Inputs, spread
-from daybrief.sources.settings import live_settings
-from daybrief.storage.batches import BatchLog
+from daybrief.sources.settings import current_settings, live_settings, processed_messages
+from daybrief.storage.batches import BatchLog, KeyedTable, latest_wins
+from daybrief.storage.files import Location
 from daybrief.storage.scratch import cached, output_folder
 from daybrief.streaming.runner import CATCH_UP, Pace, run_streams
 
+QUEUE_SCHEMA = "report_id bigint, cadence string, message_id bigint, dates array<date>, addresses array<string>"
+
 
 def stream_cadence(
     spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, out_dir: str | None = None
@@ -21,17 +38,79 @@ def stream_cadence(
     Every job that is given the same `out_dir` goes by these commands.
     """
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    senders = inputs.read("allowed_senders")
-    quarantine = BatchLog(out / "streamed_mail_quarantine", MAIL_QUARANTINE_SCHEMA)
-    settings = live_settings(out)
-    settings.seed(inputs.read("cadence_settings").withColumn("message_id", F.lit(None).cast("long")))
+    inbox = _Inbox(inputs, out, "streamed_mail_quarantine")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        of_consequence = read_replies(spread(batch)).dropna(how="all", subset=["command", "error"])
-        with cached(allow_senders(of_consequence, senders)) as replies:
-            quarantine.append(replies.dropna(subset="error"), batch_id)
-            settings.upsert(latest_command(replies).withColumnRenamed("command", "cadence"), batch_id)
+        inbox.apply(read_replies(spread(batch)), batch_id)
 
     messages = inputs.stream("raw_messages", pace.max_files)
     run_streams(out, pace, live_cadence_settings=messages.writeStream.foreachBatch(absorb))
-    return settings.read()
+    return inbox.settings.read()
+
+
+def stream_delivery_queue(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: date = RUN_DATE,
+    n_days: int = 14,
+    pace: Pace = CATCH_UP,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Keep the deliveries of the coming days current in `delivery_queue` as unread mail changes the cadences.
+
+    Commands go into the settings that all jobs with this `out_dir` share, and the mail is then marked
+    as read. Each report is one stored row, so deliveries that are no longer due go when it is replaced.
+    A start takes up whatever has changed meanwhile. Undecodable mail goes to `queued_mail_quarantine`.
+    """
+    inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    inbox, processed = _Inbox(inputs, out, "queued_mail_quarantine"), processed_messages(out)
+    queue = KeyedTable(out / "delivery_queue", QUEUE_SCHEMA, latest_wins("report_id"))
+    days = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=n_days - 1)))
+
+    def plan(reports: DataFrame) -> DataFrame:
+        return resolve_cadence(reports, current_settings(inputs, out.path)).select(
+            "report_id",
+            "cadence",
+            F.col("set_by").alias("message_id"),
+            F.filter(days, lambda day: is_due(F.col("cadence"), day)).alias("dates"),
+            F.array_distinct(F.transform(comma_list(F.col("recipients")), F.lower)).alias("addresses"),
+        )
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        already_read = screen(inputs.read("processed_messages").union(processed.read()), batch, ["message_id"])
+        with cached(unseen_messages(read_replies(spread(batch)), already_read)) as replies:
+            inbox.apply(replies, batch_id)
+            commanded = inputs.read("subscriptions").join(replies.dropna(subset="command"), "report_id", "left_semi")
+            queue.upsert(plan(commanded))
+            processed.append(replies)
+
+    planned, stored = plan(inputs.read("subscriptions")), queue.read()
+    unsubscribed = stored.join(planned, "report_id", "left_anti").select("report_id")
+    queue.upsert(planned.unionByName(unsubscribed, allowMissingColumns=True).subtract(stored))
+    messages = inputs.stream("raw_messages", pace.max_files)
+    run_streams(out, pace, delivery_queue=messages.writeStream.foreachBatch(absorb))
+
+    editions = queue.read().withColumn("report_date", F.explode("dates"))
+    deliveries = editions.withColumn("address", F.explode("addresses"))
+    valid = is_deliverable(F.col("address")).alias("valid")
+    return deliveries.select("report_id", "report_date", "address", valid, "cadence", "message_id")
+
+
+class _Inbox:
+    """Applies decoded replies to the live settings, which first take up the input's for reports that they lack."""
+
+    def __init__(self, inputs: Inputs, out: Location, quarantine: str) -> None:
+        self._senders = inputs.read("allowed_senders")
+        self._quarantine = BatchLog(out / quarantine, MAIL_QUARANTINE_SCHEMA)
+        self.settings = live_settings(out)
+        given = inputs.read("cadence_settings").withColumn("message_id", F.lit(None).cast("long"))
+        if not self.settings.seed(given):
+            self.settings.upsert(given.join(self.settings.read(), "report_id", "left_anti"))
+
+    def apply(self, replies: DataFrame, batch_id: int) -> None:
+        of_consequence = replies.dropna(how="all", subset=["command", "error"])
+        with cached(allow_senders(of_consequence, self._senders)) as allowed:
+            self._quarantine.append(allowed.dropna(subset="error"), batch_id)
+            # Either stream may have written last, so the table numbers its own batches. A replay changes nothing.
+            self.settings.upsert(latest_command(allowed).withColumnRenamed("command", "cadence"))

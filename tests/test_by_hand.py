@@ -230,6 +230,19 @@ def page_trend_slopes():
     ]
 
 
+@case
+def search_reconciliation():
+    articles = [article(n) for n in range(41)] + [article(50, language="fr"), article(51, published_at=None)]
+    entries = [{"url": f"https://news.example/{path}"} for path in ("0", "0?again", 40, 50, 51, 52)]
+    bodies = [json.dumps({"status": "ok"}), json.dumps({"status": "ok", "articles": entries}), "<html>"]
+    responses = [{"response_id": n, "report_id": 1, "fetched_at": january(29), "body": b} for n, b in enumerate(bodies)]
+    outcomes = [(0, 1, 1, "both"), *((n, None, n + 1, "search_only") for n in range(1, 40))]
+    outcomes += [(40, 3, None, "over_limit"), (50, 4, None, "ineligible")]
+    outcomes += [(51, 5, None, "out_of_range"), (52, 6, None, "not_indexed")]
+    expected = [(1, day(29), f"https://news.example/{n}", *rest) for n, *rest in outcomes]
+    return {"articles": articles, "feed_responses": responses, **one_report()}, expected
+
+
 @case
 def sessions_by_source():
     events = [session(source="a / b", medium="c"), session(source="a", medium="b / c"), session(source="", medium=None)]
@@ -242,6 +255,17 @@ def sessions_by_source():
     ]
 
 
+@case
+def site_visits():
+    start, end, later = january(1, 23.75), january(2, 0.25), january(2, 0.75, 1)
+    events = [event(title=title, event_ts=time) for time in (start, end) for title in (None, "b", str(time.day))]
+    events += [session(event_ts=start, source=None), session(event_ts=end), session(event_ts=later)]
+    return {"web_events": [*events, event(user_pseudo_id=None)]}, [
+        (1, "visitor", start, end, 8, 6, 2, "1", "2", None),
+        (1, "visitor", later, later, 1, 0, 1, None, None, "search / organic"),
+    ]
+
+
 @case
 def stream_window_comparison():
     times = [january(23, micros=-1), january(23), january(26), january(27), january(30, micros=-1), january(30)]

@@ -1,7 +1,9 @@
 """The scheduled run and its backfill, with reruns and stops."""
 
 import json
+from collections import defaultdict
 from datetime import date
+from html import escape
 
 import pytest
 
@@ -185,7 +187,9 @@ def test_a_backfill_can_redo_finished_days(spark, tmp_path):
     assert plans.report_backfill(spark, corrected, days=day, redo=True, out_dir=tmp_path).count() == 1
 
 
-@pytest.mark.parametrize("apply_mail", [plans.cadence_update, streaming.stream_cadence])
+@pytest.mark.parametrize(
+    "apply_mail", [plans.cadence_update, streaming.stream_cadence, streaming.stream_delivery_queue]
+)
 def test_later_jobs_go_by_the_updated_cadence(spark, tmp_path, apply_mail):
     data = write_inputs(tmp_path / "in", raw_messages=[reply(1, "weekly")], **one_report())
     apply_mail(spark, data, out_dir=tmp_path)
@@ -214,3 +218,68 @@ def test_deliveries_are_kept_by_day(spark, tmp_path):
     for day in (28, 29, 29):
         plans.outbox_deliveries(spark, data, run_date=date(2024, 1, day), out_dir=tmp_path)
     assert len(stored_rows(tmp_path / "deliveries")) == 2
+
+
+def test_assembly_takes_each_reports_last_good_response_of_the_day(spark, dataset):
+    digests = {row["response_id"]: row["digest"] for row in dataset.rows("feed_news_brief")}
+    of_the_day = "FROM feed_responses WHERE fetched_at::DATE = '2024-01-29'"
+    responses = dataset.query(f"{of_the_day} ORDER BY fetched_at, response_id")
+    sections = grouped(rows_of(plans.traffic_section(spark, dataset.folder)), "report_id")
+    reports = rows_of(plans.report_assembly(spark, dataset.folder))
+    assert sorted(grouped(reports, "report_id")) == sorted(row["report_id"] for row in dataset.rows("due_on_run_date"))
+    for report in reports:
+        fetched = [row["response_id"] for row in responses if row["report_id"] == report["report_id"]]
+        if good := [response_id for response_id in fetched if response_id in digests]:
+            (section,) = sections[report["report_id"]]
+            assert (report["status"], report["response_id"]) == ("ready", good[-1])
+            assert report["news_html"] == digests[good[-1]]
+            assert (report["comparison"], report["charts"]) == (section["comparison"], section["charts"])
+            assert report["news_html"] in report["body"] and section["section_html"] in report["body"]
+        else:
+            assert list(report.values())[1:] == ["fetch_failed" if fetched else "not_fetched", *[None] * 7]
+
+
+def test_a_held_report_is_released_once_its_response_is_stored(spark, tmp_path):
+    responses = []
+    for body, status, in_outbox in [("<html>", "fetch_failed", 0), ('{"status": "ok"}', "ready", 1)]:
+        responses.append({"response_id": len(responses), "report_id": 1, "fetched_at": january(29), "body": body})
+        data = write_inputs(tmp_path / status, feed_responses=responses, **one_report())
+        assert tuples_of(plans.report_assembly(spark, data, out_dir=tmp_path), "status") == [(status,)]
+        assert len(stored_rows(tmp_path / "outbox")) == in_outbox
+    assert len(stored_rows(tmp_path / "feed_quarantine")) == 1
+
+
+def test_the_archive_prefers_logged_answers(spark, dataset):
+    logged = {(row["report_id"], row["article_id"]): row["summary"] for row in dataset.rows("relevance_verdicts")}
+    pages, expected = defaultdict(list), []
+    for row in dataset.query("FROM daily_summaries ORDER BY position", uses="daily_summaries"):
+        pages[row["report_id"], row["report_date"]].append(row)
+    for report in dataset.rows("report_backfill"):
+        page, items = pages[report["report_id"], report["report_date"]], []
+        for row in page:
+            summary, url = logged.get((row["report_id"], row["article_id"]), row["summary"]), escape(row["url"])
+            if summary.lower().removesuffix(".") != "not relevant":
+                items.append(f"<b>{escape(row['title'] or '')}</b><br>{escape(summary)}<br><a href='{url}'>{url}</a>")
+        n_logged = sum((row["report_id"], row["article_id"]) in logged for row in page)
+        news = "".join(f"{item}<br><br>" for item in items) or NO_NEWS
+        counts = len(page), n_logged, len(items)
+        expected.append((report["report_id"], report["report_date"], *counts, news, bool(report["comparison"])))
+    archive = tuples_of(plans.model_report_archive(spark, dataset.folder), "*")
+    assert [(*row[:-1], row[-1] is not None) for row in archive] == sorted(expected)
+
+
+def test_an_archived_report_is_complete_and_never_changes(spark, tmp_path):
+    # Published on the stroke of the run, the article is in the reports of both days.
+    tables = {"articles": [article(1, published_at=january(28, 8))], "web_events": [event(29)], **one_report()}
+    data, recorder = write_inputs(tmp_path / "in", **tables), RecordingModel(tmp_path / "calls")
+
+    def archive(model):
+        days = DayRange(date(2024, 1, 28), date(2024, 1, 29))
+        rows = tuples_of(plans.model_report_archive(spark, data, days=days, model=model, out_dir=tmp_path), "*")
+        return [("First." in news, narrative) for *_, news, narrative in rows]
+
+    assert len(archive(None)) == 2
+    assert archive(recorder.model("First.", fail_on="spikes")) == [(True, None)]
+    assert archive(recorder.model("Second.", name="another")) == [(True, None), (True, "Second.")]
+    assert archive(None) == [(True, None), (True, "Second.")]
+    assert len(recorder.prompts()) == 3

@@ -1,5 +1,6 @@
 """Each stream gives its batch result, whatever the order of the files and in spite of stops."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from random import Random
@@ -20,6 +21,7 @@ from tests.support import (
     event,
     january,
     one_report,
+    reply,
     rows_of,
     stop_before,
     stored_rows,
@@ -104,6 +106,36 @@ def test_cadence_settings_and_their_quarantine(awkward, replay, tmp_path):
     assert quarantined == {mail.message_id for mail in mailbox if mail.is_allowed and mail.body is None}
 
 
+def test_the_delivery_queue_follows_the_final_settings(awkward, replay, tmp_path):
+    unread = [mail for mail in read_mailbox(awkward) if not mail.is_read]
+    settings = {row["report_id"]: row for row in settings_after(awkward, unread)}
+    due_days = {"DAILY": range(29, 43), "WEEKLY": [29, 36], "FORTNIGHTLY": [29]}
+    expected = set()
+    for report in awkward.rows("subscriptions"):
+        setting = settings.get(report["report_id"], {"cadence": "DAILY", "message_id": None})
+        cadence = setting["cadence"].strip().upper()
+        for address in filter(None, map(str.strip, (report["recipients"] or "").lower().split(","))):
+            delivery = address, bool(re.fullmatch(r"[^@\s]+@[^@\s]+", address)), cadence, setting["message_id"]
+            expected |= {(report["report_id"], january(day).date(), *delivery) for day in due_days.get(cadence, [])}
+    assert tuples_of(replay(streaming.stream_delivery_queue), "*") == sorted(expected)
+    assert_same_rows(stored_rows(tmp_path / "processed_messages"), [mail.fields("message_id") for mail in unread])
+
+
+def test_a_restarted_queue_takes_up_changed_subscriptions_and_keeps_commands(spark, feed, tmp_path):
+    def deliveries(*report_ids):
+        reports = [{"report_id": report_id, "recipients": "a@mail.example"} for report_id in report_ids]
+        write_file(data / "subscriptions.parquet", "subscriptions", reports)
+        queue = streaming.stream_delivery_queue(spark, data, out_dir=tmp_path)
+        return tuples_of(queue.groupBy("report_id").count(), "*")
+
+    data = feed(allowed_senders=one_report()["allowed_senders"], raw_messages=[reply(1, "weekly")])
+    assert deliveries(1, 2) == [(1, 2), (2, 14)]
+    feed(cadence_settings=[{"report_id": report_id, "cadence": "fortnightly"} for report_id in (1, 3)])
+    assert deliveries(1, 3) == [(1, 2), (3, 1)]
+    shared = streaming.stream_cadence(spark, data, out_dir=tmp_path)
+    assert tuples_of(shared, "*") == [(1, "WEEKLY", 1), (3, "fortnightly", None)]
+
+
 def test_estimated_visitors(awkward, replay):
     exact = awkward.query(
         "SELECT site_id, window_start, label AS country, value AS users FROM stream_metrics WHERE metric = 'countries'",
