@@ -15,7 +15,7 @@ from tests.support import article, assert_same_rows, event, january, one_report,
 # These only read the cadences under `out_dir`, or have tests of their own for what a second run adds.
 NOT_COMPARED = {
     *("cadence_catch_up_news", "cadence_traffic_comparison", "due_calendar", "search_requests", "subscription_audit"),
-    *("model_call_resume", "relevance_classifier"),
+    *("model_call_resume", "model_report_archive", "relevance_classifier"),
 }
 KEEPERS = [name for name, job in JOBS.items() if "out_dir" in inspect.signature(job).parameters]
 

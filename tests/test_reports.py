@@ -282,4 +282,6 @@ def test_an_archived_report_is_complete_and_never_changes(spark, tmp_path):
     assert archive(recorder.model("First.", fail_on="spikes")) == [(True, None)]
     assert archive(recorder.model("Second.", name="another")) == [(True, None), (True, "Second.")]
     assert archive(None) == [(True, None), (True, "Second.")]
+    write_file(tmp_path / "in/web_events.parquet", "web_events", [event(29), event(27, received_at=january(30))])
+    assert archive(recorder.model("After a late event.")) == [(True, None), (True, "Second.")]
     assert len(recorder.prompts()) == 3
