@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ class StoredAnswers:
     def __init__(self, model: Model, out: Location, days: Iterable[date]) -> None:
         self._model, self._out, self._days = model, out, list(days)
         self.unanswered_days: set[date] = set()
+        # Steps that run side by side take turns with the model, so that its concurrency holds for all together.
+        self._turn = Lock()
 
     def ask(self, table: str, rows: DataFrame, keys: Sequence[str], prompt: Column, max_tokens: int) -> DataFrame:
         """Add the `answer` to each row's prompt, or else the `error`. `keys` and report_date tell the rows apart."""
@@ -37,7 +40,8 @@ class StoredAnswers:
         open_questions = asking.join(log.read(self._days).dropna(subset="answer"), question, "left_anti")
         for attempt, some in enumerate(in_slices(open_questions, question, self._model), log.next_load_id(self._days)):
             calls = ask_model(some, prompt, self._model, max_tokens)
-            log.add(calls.withColumn("attempt", F.lit(attempt).cast("long")), attempt)
+            with self._turn:
+                log.add(calls.withColumn("attempt", F.lit(attempt).cast("long")), attempt)
 
         answered = asking.join(log.read(self._days), question, "left")
         self.unanswered_days.update(answered.where(F.isnull("answer")).agg(F.collect_set("day")).first()[0])

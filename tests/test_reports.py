@@ -138,7 +138,8 @@ def test_a_run_reads_only_its_week_of_shards(spark, tmp_path, load, table):
     load(spark, write_inputs(tmp_path / "events", web_events=[event(day) for day in range(20, 32)]), out_dir=tmp_path)
     for day in (20, 21, 22, 30, 31):
         (file,) = data_files(tmp_path / table / f"event_date=2024-01-{day}")
-        file.write_text("Deliberately not Parquet, so that reading this day fails.")
+        # Corruption made up for the test, so that reading this day fails.
+        file.write_text("not Parquet")
     report = plans.report_run(spark, write_inputs(tmp_path / "in", **one_report()), shards_dir=str(tmp_path / table))
     assert tuples_of(report, "comparison.value_now", "comparison.value_prev") == [([4], [4])]
 
