@@ -1,7 +1,10 @@
 """Hashed sparse vectors of whole texts, for the linear classifiers."""
 
+import re
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +14,8 @@ from daybrief.llm.arrays import mix, run_starts
 
 # Texts are vectorised in chunks of this size, at which the work stays in the processor's cache.
 CHUNK_BYTES = 1 << 15
+# A longer text is counted in pieces of about this size. That bounds the memory and leaves its vector the same.
+PIECE_BYTES = 1 << 18
 
 CHARACTER_ORDERS = 4
 CHARACTER_SLOTS = 1 << 18
@@ -25,6 +30,14 @@ PAIR_VALUE = 0.25
 
 _SPACE = ord(" ")
 _BASE = 0x100000001B3
+_WHITE_SPACE = re.compile(rb"\s")
+# No n-gram or pair reaches further back than this many symbols.
+_CONTEXT = max(CHARACTER_ORDERS - 1, *PAIR_DISTANCES)
+
+# Characters or hashed words, and the row of each.
+Symbols = tuple[np.ndarray, np.ndarray]
+# For each kind of feature: how far its last symbol lies from its first, and its slot at each start.
+Grams = Iterable[tuple[int, np.ndarray]]
 
 
 class Vectors(NamedTuple):
@@ -48,19 +61,24 @@ def character_counts(texts: pa.Array) -> Vectors:
     Only lower-cased letters and their marks count. Whatever else lies between them is one space.
     A text without a letter has an empty row.
     """
-    characters, row = _word_characters(texts, "LM")
     has_letter = np.zeros(len(texts), bool)
-    has_letter[row[_in_categories(characters, "L")]] = True
-    characters, row = characters[has_letter[row]], row[has_letter[row]]
 
-    def grams() -> Iterable[tuple[np.ndarray, np.ndarray]]:
+    def letters() -> Iterator[Symbols]:
+        for number, (characters, row) in enumerate(_word_characters(texts, "LM")):
+            has_letter[row[_in_categories(characters, "L")]] = True
+            # A later portion opens with the space that closed the one before.
+            yield (characters[1:], row[1:]) if number else (characters, row)
+
+    def grams(characters: np.ndarray) -> Grams:
         hashes = np.ones(len(characters) + 1, np.uint64)
         for last in range(CHARACTER_ORDERS):
             hashes = mix(hashes[:-1] + characters[last:])
-            inside = row[: len(hashes)] == row[last:]
-            yield row[last:][inside], _slots(hashes, CHARACTER_SLOTS)[inside]
+            yield last, _slots(hashes, CHARACTER_SLOTS)
 
-    return _count(grams(), len(texts), CHARACTER_SLOTS)
+    counts = _count(letters(), grams, len(texts), CHARACTER_SLOTS)
+    sizes = np.diff(counts.bounds)
+    stays = np.repeat(has_letter, sizes)
+    return Vectors(np.append(0, np.cumsum(sizes * has_letter)), counts.slots[stays], counts.values[stays])
 
 
 def word_presence(texts: pa.Array) -> Vectors:
@@ -68,35 +86,50 @@ def word_presence(texts: pa.Array) -> Vectors:
 
     A word is a lower-cased run of letters, marks and digits. A text without one has an empty row.
     """
-    characters, row = _word_characters(texts, "LMN")
-    starts = np.flatnonzero((characters[:-1] == _SPACE) & (characters[1:] != _SPACE))
-    # A word's hash is a polynomial in its characters, each weighted by its place in the word.
-    place = np.arange(len(characters)) - np.repeat([0, *starts], np.diff(starts, prepend=0, append=len(characters)))
-    powers = np.cumprod(np.full(place.max(initial=0) + 1, _BASE, np.uint64))
-    words, row = mix(np.add.reduceat((characters - _SPACE) * powers[place], starts)), row[starts]
 
-    def grams() -> Iterable[tuple[np.ndarray, np.ndarray]]:
-        yield row, _slots(words, _SINGLE_SLOTS)
+    def grams(words: np.ndarray) -> Grams:
+        yield 0, _slots(words, _SINGLE_SLOTS)
         for distance in PAIR_DISTANCES:
             pairs = mix(mix(words[:-distance] + distance) + words[distance:])
-            inside = row[:-distance] == row[distance:]
-            yield row[distance:][inside], _SINGLE_SLOTS + _slots(pairs, _PAIR_SLOTS)[inside]
+            yield distance, _SINGLE_SLOTS + _slots(pairs, _PAIR_SLOTS)
 
-    counts = _count(grams(), len(texts), WORD_SLOTS)
+    counts = _count(map(_hash_words, _word_characters(texts, "LMN")), grams, len(texts), WORD_SLOTS)
     return counts._replace(values=np.where(counts.slots < _SINGLE_SLOTS, np.float32(1), np.float32(PAIR_VALUE)))
 
 
-def _word_characters(texts: pa.Array, categories: str) -> tuple[np.ndarray, np.ndarray]:
-    """The lower-cased code points in `categories`, with one space around each run, and the row of each."""
-    padded = [f" {text.decode(errors='replace').lower()} " for text in texts.to_pylist()]
-    lengths = np.fromiter(map(len, padded), np.int64)
-    characters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-    is_wanted = _in_categories(characters, categories)
-    stays = is_wanted.copy()
-    stays[1:] |= is_wanted[:-1]
-    stays[np.cumsum(lengths) - lengths] = True
-    row = np.repeat(np.arange(len(texts), dtype=np.uint32), lengths)
-    return ((characters - _SPACE) * is_wanted + _SPACE)[stays], row[stays]
+def _hash_words(symbols: Symbols) -> Symbols:
+    """A word's hash is a polynomial in its characters, each weighted by its place in the word."""
+    characters, row = symbols
+    starts = np.flatnonzero((characters[:-1] == _SPACE) & (characters[1:] != _SPACE))
+    place = np.arange(len(characters)) - np.repeat([0, *starts], np.diff(starts, prepend=0, append=len(characters)))
+    powers = np.cumprod(np.full(place.max(initial=0) + 1, _BASE, np.uint64))
+    return mix(np.add.reduceat((characters - _SPACE) * powers[place], starts)), row[starts]
+
+
+def _portions(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+    """Runs of texts, each with its first row. A run ends inside a long text, at white space, and the next goes on."""
+    first, portion = 0, []
+    for row, text in enumerate(texts.to_pylist()):
+        start = 0
+        while gap := _WHITE_SPACE.search(text, start + PIECE_BYTES):
+            yield first, [*portion, text[start : gap.start()]]
+            first, portion, start = row, [], gap.start()
+        portion.append(text[start:])
+    yield first, portion
+
+
+def _word_characters(texts: pa.Array, categories: str) -> Iterator[Symbols]:
+    """Portion by portion, the lower-cased code points in `categories`, with one space around each run."""
+    for first, portion in _portions(texts):
+        padded = [f" {text.decode(errors='replace').lower()} " for text in portion]
+        lengths = np.fromiter(map(len, padded), np.int64)
+        characters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
+        is_wanted = _in_categories(characters, categories)
+        stays = is_wanted.copy()
+        stays[1:] |= is_wanted[:-1]
+        stays[np.cumsum(lengths) - lengths] = True
+        row = np.repeat(np.arange(first, first + len(portion), dtype=np.uint32), lengths)
+        yield ((characters - _SPACE) * is_wanted + _SPACE)[stays], row[stays]
 
 
 def _in_categories(characters: np.ndarray, categories: str) -> np.ndarray:
@@ -111,13 +144,39 @@ def _slots(hashes: np.ndarray, slots: int) -> np.ndarray:
     return (hashes >> (65 - slots.bit_length())).astype(np.uint32)
 
 
-def _count(grams: Iterable[tuple[np.ndarray, np.ndarray]], rows: int, slots: int) -> Vectors:
-    """Count equal pairs of row and slot by sorting them as one number."""
+def _count(portions: Iterable[Symbols], grams: Callable[[np.ndarray], Grams], rows: int, slots: int) -> Vectors:
+    """Count the `grams` that lie within one row, by sorting each one's row and slot as one number."""
     bits = (slots - 1).bit_length()
     kind = np.uint32 if rows << bits < 1 << 32 else np.uint64
-    keys = np.concatenate([row.astype(kind, copy=False) << bits | slot for row, slot in grams])
-    keys.sort()
-    starts = run_starts(keys)
-    counts, keys = np.diff(starts, append=len(keys)).astype(np.float32), keys[starts]
+
+    def tally(symbols: np.ndarray, row: np.ndarray, counted: int) -> tuple[np.ndarray, np.ndarray]:
+        found = []
+        for reach, slot in grams(symbols):
+            is_new = row[: len(slot)] == row[reach:]
+            is_new[: max(0, counted - reach)] = False
+            found.append(row[reach:][is_new].astype(kind, copy=False) << bits | slot[is_new])
+        keys = np.concatenate(found)
+        keys.sort()
+        starts = run_starts(keys)
+        return keys[starts], np.diff(starts, append=len(keys))
+
+    keys, counts = reduce(_add_tallies, starmap(tally, _with_context(portions)))
     bounds = np.searchsorted(keys, np.arange(rows + 1, dtype=kind) << bits)
-    return Vectors(bounds, (keys & ((1 << bits) - 1)).astype(np.int64), counts)
+    return Vectors(bounds, (keys & ((1 << bits) - 1)).astype(np.int64), counts.astype(np.float32))
+
+
+def _with_context(portions: Iterable[Symbols]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Each portion's symbols and rows, led by the last few before them, and how many those are."""
+    context = None
+    for portion in portions:
+        symbols, row = map(np.append, context, portion) if context else portion
+        yield symbols, row, len(row) - len(portion[1])
+        context = symbols[-_CONTEXT:], row[-_CONTEXT:]
+
+
+def _add_tallies(*tallies: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of tallies, each a pair of sorted keys and their counts."""
+    keys, counts = map(np.concatenate, zip(*tallies))
+    order = np.argsort(keys, kind="stable")
+    starts = run_starts(keys[order])
+    return keys[order[starts]], np.add.reduceat(counts[order], starts)

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from daybrief.llm import features
 from daybrief.llm.features import WORD_SLOTS, character_counts, word_presence
 from daybrief.llm.ftrl import Ftrl, Task, draw_sample, fit
 from daybrief.llm.language import filter_language, identify_language, train_language_model
@@ -72,6 +74,26 @@ def test_word_features_are_words_and_pairs_and_do_not_depend_on_other_rows():
         assert len(slots) == len({*words, *pairs}) and slots.tolist() == word_presence(binary(text)).slots.tolist()
 
 
+@pytest.mark.parametrize("vectorize", [character_counts, word_presence])
+@pytest.mark.parametrize("piece_bytes", [1, 5, 64])
+def test_counting_in_pieces_leaves_the_vectors_the_same(monkeypatch, vectorize, piece_bytes):
+    texts = binary(prose(1, 80), "", " ? ! . " * 9, "a b c d e", "1 2 3 4 x", "ΟΔΟΣ Σ İ \n 日本語 ", prose(2, 60, "cc"))
+    whole = vectorize(texts)
+    monkeypatch.setattr(features, "PIECE_BYTES", piece_bytes)
+    assert [part.tolist() for part in vectorize(texts)] == [part.tolist() for part in whole]
+
+
+@pytest.mark.parametrize("vectorize", [character_counts, word_presence])
+def test_a_long_text_needs_little_more_memory_than_itself(vectorize):
+    text = binary(f"{prose(1, 2000)}\n" * 1000)
+    tracemalloc.start()
+    try:
+        vectorize(text)
+        assert tracemalloc.get_traced_memory()[1] < 3 * text.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_one_shard_follows_the_published_update(spark):
     rows = [(n % 2, (insulting(n, 3) if n % 2 else prose(n, 8)).encode()) for n in range(60)]
     sample = draw_sample(spark.createDataFrame(rows, "label int, data binary"), [30, 30], 100)
