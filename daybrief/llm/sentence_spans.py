@@ -7,11 +7,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from daybrief.llm.arrays import Batches, chunks, map_batches
+from daybrief.llm.arrays import Batches, chunks, map_batches, mix, ranges
 from daybrief.llm.documents import DOCUMENT_KEY, doc_id_of, document_key, named, store, store_lookup, text_bytes
 from daybrief.llm.spans import remove_spans
 
@@ -20,6 +21,9 @@ from daybrief.llm.spans import remove_spans
 _SENTENCE_END = re.compile(r"""(\.["')\]]*\s+|!["')\]]*\s+|\?["')\]]*\s+|。\s*|！\s*|？\s*|\n\s*)""".encode())
 _SCHEMA = "high long, low long, doc long, version long, start int, end int"
 _CHUNK_BYTES = 2 << 20
+_IS_SPACE = np.array([bytes([value]).isspace() for value in range(256)])
+# An excerpt is chosen by its first eight bytes, and this many words always have those.
+_MIN_EXCERPT_WORDS = 5
 
 
 class SpanRule(NamedTuple):
@@ -29,19 +33,30 @@ class SpanRule(NamedTuple):
     is first extended until it has `min_words` words: forwards, or backwards at the end of the text.
     So that a passage of one or two long sentences is not missed, a shorter run counts too if it has
     `long_words` words.
+
+    Transcripts and other run-on text have too few sentence ends for that. So wherever `passage_words`
+    words hold no whole run, an excerpt of half their length stands in for one. It is chosen by content,
+    and therefore every repeated passage of that length has a span in common with its first occurrence.
     """
 
     sentences: int = 3
     min_words: int = 16
     long_words: int = 20
+    passage_words: int = 51
+
+    @property
+    def excerpt_words(self) -> int:
+        """Half a passage, so that the excerpts of a longer one leave no gaps."""
+        return (self.passage_words + 1) // 2
 
 
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Cut out every sentence that lies in a span which occurs earlier, in this or another document.
 
-    Spans are judged on the input. A sentence goes together with the white space after it. Every row
-    stays, with the columns of `remove_spans`. Null, empty and short texts lose nothing, texts of any
-    length are read whole, and a repeated row is not a copy of itself.
+    Spans are judged on the input. A sentence goes together with the white space after it, and an
+    excerpt takes only its own words. Every row stays, with the columns of `remove_spans`. Null, empty
+    and short texts lose nothing, texts of any length are read whole, and a repeated row is not a copy
+    of itself.
     """
     return remove_spans(docs, _later_spans(docs, rule))
 
@@ -55,8 +70,8 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
 
 def _later_spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
     """Join every span to the first with its hash. Each task reduces a common span to one row beforehand."""
-    if min(rule) < 1:
-        raise ValueError("a span needs at least one sentence and one word")
+    if min(rule) < 1 or rule.excerpt_words < _MIN_EXCERPT_WORDS:
+        raise ValueError(f"a run needs at least one sentence and one word, and an excerpt {_MIN_EXCERPT_WORDS} words")
     texts = docs.select(*named(document_key()), text_bytes().alias("data"))
     spans = store(map_batches(texts, partial(_hash_spans, rule=rule), _SCHEMA))
     place = F.struct(*DOCUMENT_KEY, "start")
@@ -72,21 +87,27 @@ def _hash_spans(batches: Batches, rule: SpanRule) -> Batches:
         sentences = [sentence for text in texts for sentence in text]
         plain = [b" ".join(sentence.lower().split()) for sentence in sentences]
         text_bounds = _bounds(map(len, texts))
-        byte_bounds = _bounds(map(len, sentences))
-        row = np.repeat(np.arange(len(texts)), np.diff(text_bounds))
         word_bounds = _bounds(sentence.count(b" ") + 1 for sentence in plain)
-        first, last = _runs(word_bounds, text_bounds[row], text_bounds[row + 1], rule)
-
-        digests = (xxh3_128_digest(b" ".join(plain[low:high])) for low, high in zip(first.tolist(), last.tolist()))
-        halves = np.frombuffer(b"".join(digests), "<i8")
-        origin = byte_bounds[text_bounds[row[first]]]
+        own_text = (np.repeat(edges, np.diff(text_bounds)) for edges in (text_bounds[:-1], text_bounds[1:]))
+
+        # From here on, spans and texts are ranges of the chunk's words.
+        first, last = (word_bounds[edges] for edges in _runs(word_bounds, *own_text, rule))
+        words, text_words = b" ".join([*plain, b""]), word_bounds[text_bounds]
+        offsets = np.append(0, np.flatnonzero(np.frombuffer(words, np.uint8) == ord(" ")) + 1)
+        excerpts = _excerpts(words, offsets, _bare_passages(text_words, first, last, rule), rule)
+        first, last = np.append(first, excerpts), np.append(last, excerpts + rule.excerpt_words)
+
+        spelled = (words[low:high] for low, high in zip(offsets[first].tolist(), offsets[last].tolist()))
+        halves = np.frombuffer(b"".join(map(xxh3_128_digest, spelled)), "<i8")
+        places, row = _word_places(sentences, word_bounds), np.searchsorted(text_words, first, "right") - 1
+        origin = places[text_words[row]]
         yield pa.record_batch(
             {
                 "high": halves[0::2],
                 "low": halves[1::2],
-                **{name: chunk[name].take(row[first]) for name in DOCUMENT_KEY},
-                "start": (byte_bounds[first] - origin).astype(np.int32),
-                "end": (byte_bounds[last] - origin).astype(np.int32),
+                **{name: chunk[name].take(row) for name in DOCUMENT_KEY},
+                "start": (places[first] - origin).astype(np.int32),
+                "end": (places[last] - origin).astype(np.int32),
             }
         )
 
@@ -119,5 +140,38 @@ def _runs(word_bounds: np.ndarray, low: np.ndarray, high: np.ndarray, rule: Span
     return np.concatenate(starts), np.concatenate(ends)
 
 
+def _bare_passages(text_words: np.ndarray, first: np.ndarray, last: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """The first word of each passage that holds none of the runs from `first` to `last`.
+
+    A run at a passage's very edge does not count, as no sentence need end there in another text.
+    """
+    soonest_end = np.full(text_words[-1] + 1, text_words[-1])
+    np.minimum.at(soonest_end, first, last)
+    soonest_end = np.minimum.accumulate(soonest_end[::-1])[::-1]
+    start = ranges(text_words[:-1], np.maximum(np.diff(text_words) - rule.passage_words + 1, 0))
+    return start[soonest_end[start + 1] >= start + rule.passage_words]
+
+
+def _excerpts(words: bytes, offsets: np.ndarray, passages: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """The first words of the excerpts of `passages`: in each, the earliest whose opening bytes have the least hash."""
+    if not passages.size:
+        return passages
+    openings = np.ndarray(len(words) + 1, "<u8", words + bytes(8), strides=1)[offsets]
+    ranked = mix(openings) >> 32 << 32 | np.arange(len(offsets), dtype=np.uint64)
+    least = sliding_window_view(ranked, rule.passage_words - rule.excerpt_words + 1).min(axis=1)
+    return np.unique(least[passages].astype(np.uint32)).astype(np.int64)
+
+
+def _word_places(sentences: list[bytes], word_bounds: np.ndarray) -> np.ndarray:
+    """The bounds of the words in the joined `sentences`. White space goes with the word before it, if there is one."""
+    byte_bounds = _bounds(map(len, sentences))
+    is_space = _IS_SPACE[np.frombuffer(b"".join(sentences), np.uint8)]
+    follows_break = np.append(True, is_space)
+    follows_break[byte_bounds] = True
+    places = np.flatnonzero(follows_break & np.append(~is_space, True))
+    places[word_bounds] = byte_bounds
+    return places
+
+
 def _bounds(sizes: Iterator[int]) -> np.ndarray:
     return np.append(0, np.cumsum(np.fromiter(sizes, np.int64)))
