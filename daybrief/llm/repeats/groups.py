@@ -12,7 +12,7 @@ from daybrief.llm.arrays import Batches, chunks, map_batches, ranges, run_starts
 from daybrief.llm.documents import DOCUMENT_KEY, doc_id_of, store
 from daybrief.llm.repeats.anchors import PLACE
 from daybrief.llm.repeats.families import split_into_families
-from daybrief.llm.repeats.pieces import REPEAT, extend_repeats, join_pieces, with_copies
+from daybrief.llm.repeats.pieces import REPEAT, extend_repeats, join_pieces, with_copies, with_descendants
 from daybrief.llm.repeats.suffix_array import RepeatGroups, build, find_groups
 from daybrief.llm.spans import remove_spans
 from daybrief.operators.skew import Fold, with_group_totals
@@ -46,23 +46,28 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, family_limit:
     return remove_spans(docs, reduce(DataFrame.union, spans))
 
 
-def maximal_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, family_limit: int = FAMILY_LIMIT) -> DataFrame:
+def maximal_repeats(
+    docs: DataFrame, min_length: int = MIN_LENGTH, family_limit: int = FAMILY_LIMIT, exhaustive: bool = False
+) -> DataFrame:
     """One row (group_id, length, n_occurrences, doc_id, start, is_first) per occurrence of a maximal repeat.
 
     A group is a string of `min_length` bytes or more with all its occurrences in the corpus, and it
     cannot be extended on either side without losing one. Every repeated string of `min_length` bytes
-    lies in a group that has exactly its occurrences. The only maximal repeats that may be missing are
-    those that span families and are rarer than each of their parts, whose groups then cover them.
-    Null, empty and short texts have no rows; repeated rows count once.
+    lies in a group that has exactly its occurrences. Null, empty and short texts have no rows; repeated
+    rows count once.
 
-    A text that repeats one word n times has n groups of up to n occurrences. `remove_repeats` does
-    not list them, and stays linear.
+    A maximal repeat that spans families and is rarer than each of its parts is covered by their groups.
+    `exhaustive` lists those too, and so gives every maximal repeat of the corpus. That takes further
+    passes, and the answer itself can be huge: a text that repeats one word n times has n groups of up
+    to n occurrences, in n levels. `remove_repeats` needs none of them, and stays linear.
     """
     families = split_into_families(docs, min_length, family_limit)
     found = store(_scan(families.stretches, _all_occurrences, min_length))
     for copies in reversed(families.copies):
         found = store(with_copies(found, copies, min_length))
     whole = store(extend_repeats(store(join_pieces(found)), docs))
+    if exhaustive:
+        whole = with_descendants(whole, docs)
     return with_group_totals(whole, REPEAT, PLACE, n_occurrences=Fold(F.sum, F.lit(1))).select(
         F.xxhash64(*REPEAT).alias("group_id"),
         "length",

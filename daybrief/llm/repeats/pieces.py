@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from daybrief.llm.documents import DOCUMENT_KEY, document_key, named, store, store_lookup, text_bytes
 from daybrief.llm.expressions import bind
 from daybrief.llm.repeats.anchors import PLACE
+from daybrief.operators.skew import Fold, with_group_totals
 
 REPEAT = ["first", "length"]
 
@@ -57,10 +58,9 @@ def join_pieces(found: DataFrame) -> DataFrame:
 
 def extend_repeats(found: DataFrame, docs: DataFrame) -> DataFrame:
     """Extend each repeat on both sides as far as all its occurrences agree, through parts that others share too."""
-    texts = docs.select(*named(document_key()), text_bytes().alias("data"))
     growing, settled, reach = found.withColumns({"left": F.lit(0), "right": F.lit(0)}), [], _FIRST_REACH
     while True:
-        steps = store(_agreement(growing, texts, reach))
+        steps = store(_agreement(growing, docs, reach))
         settled.append(steps.where("not goes_on"))
         if steps.where("goes_on").isEmpty():
             break
@@ -75,19 +75,48 @@ def extend_repeats(found: DataFrame, docs: DataFrame) -> DataFrame:
     return found.join(reduce(DataFrame.union, settled), REPEAT).select(*DOCUMENT_KEY, *named(extended)).distinct()
 
 
-def _agreement(growing: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
+def with_descendants(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add every maximal repeat that begins with one of those `found`, by walking down the corpus's interval tree.
+
+    A node's children are the sets of its occurrences that the same byte follows. Each pass extends
+    the children of the last one's new repeats, so there are as many passes as missing levels.
+    """
+    newest = found
+    while not newest.isEmpty():
+        children = extend_repeats(store(_children(newest, docs)), docs)
+        newest = store(children.join(store_lookup(found.select(*REPEAT).distinct()), REPEAT, "left_anti"))
+        found = store(found.unionByName(newest))
+    return found
+
+
+def _children(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The repeats that are one byte longer, at the right, than those `found`."""
+    following = F.substring("data", F.col("start") + F.col("length") + 1, 1).alias("following")
+    followed = _in_texts(found, docs).select(*PLACE, *REPEAT, following).where(F.length("following") > 0)
+    place = F.struct(*PLACE)
+    ends = {"earliest": Fold(F.min, place), "latest": Fold(F.max, place)}
+    branches = with_group_totals(store(followed), [*REPEAT, "following"], PLACE, **ends).where("earliest != latest")
+    return branches.select(*PLACE, (F.col("length") + 1).alias("length"), F.col("earliest").alias("first"))
+
+
+def _in_texts(occurrences: DataFrame, docs: DataFrame) -> DataFrame:
+    """The `occurrences` with the `data` of their document, which is shuffled once however many it has."""
+    details = F.struct(*(name for name in occurrences.columns if name not in DOCUMENT_KEY))
+    per_text = occurrences.groupBy(*DOCUMENT_KEY).agg(F.collect_list(details).alias("all"))
+    texts = docs.select(*named(document_key()), text_bytes().alias("data"))
+    return texts.join(per_text, list(DOCUMENT_KEY)).select(*DOCUMENT_KEY, "data", F.inline("all"))
+
+
+def _agreement(growing: DataFrame, docs: DataFrame, reach: int) -> DataFrame:
     """For each repeat, its extent `left` and `right` after looking `reach` bytes further, and whether it `goes_on`.
 
     Strings have in common what their least and greatest do, so each task passes on only those two.
     """
-    occurrence = F.struct("start", *REPEAT, "left", "right")
-    per_text = growing.groupBy(*DOCUMENT_KEY).agg(F.collect_list(occurrence).alias("all"))
     low, high = F.col("start") - F.col("left"), F.col("start") + F.col("length") + F.col("right")
     before = F.substring("data", F.greatest(low - reach, F.lit(0)) + 1, F.least(low, F.lit(reach)))
     beyond = {"left": F.reverse(F.hex(before)), "right": F.hex(F.substring("data", high + 1, reach))}
     extremes = (
-        texts.join(per_text, list(DOCUMENT_KEY))
-        .select("data", F.inline("all"))
+        _in_texts(growing, docs)
         .select(*REPEAT, *beyond, *(digits.alias(f"{side}_hex") for side, digits in beyond.items()))
         .groupBy(*REPEAT, *beyond)
         .agg(*(F.array(F.min(f"{side}_hex"), F.max(f"{side}_hex")).alias(f"{side}_pair") for side in beyond))

@@ -172,6 +172,22 @@ def test_groups_of_tangled_texts_are_maximal_and_cover_every_repeated_window(spa
             assert any(window in repeat and count == len(places) for repeat, count in spelled)
 
 
+def test_the_exhaustive_list_has_repeats_that_are_rarer_than_each_of_their_parts(spark):
+    passage = prose("passage", 24)
+    strings = [f"{passage[:at]}#{passage[at + 1 :]}".encode() for at in (5, 50, 95, 140)] + [b"ab" * 14, b""]
+    expected = maximal_by_definition(strings, 15)
+    assert listed_groups(spark, strings, 15, family_limit=2) < expected
+    assert listed_groups(spark, strings, 15, family_limit=2, exhaustive=True) == expected
+
+
+def test_the_exhaustive_list_counts_repeated_rows_once_and_may_be_empty(spark):
+    passage = prose("passage", 30)
+    docs = with_extras(documents(spark, [(1, f"{passage} a"), (1, f"{passage} a"), (None, f"{passage}!"), (3, None)]))
+    found = tuples_of(maximal_repeats(docs, exhaustive=True), "doc_id", "length", "n_occurrences")
+    assert Counter(found) == Counter([(1, len(passage), 2), (None, len(passage), 2)])
+    assert maximal_repeats(docs.limit(0), exhaustive=True).isEmpty()
+
+
 def test_a_character_that_loses_a_byte_leaves_the_text(spark):
     # 'é' and 'è' begin with the same byte, and '¨' ends like 'è'.
     passage = prose("passage", 30)
