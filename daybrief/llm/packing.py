@@ -26,21 +26,25 @@ Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, sequence_length: int = SEQUENCE_LENGTH, separator: int = 0
+    docs: DataFrame, tokenizer_file: str, sequence_length: int = SEQUENCE_LENGTH, separator: int = 0, by_id: bool = True
 ) -> DataFrame:
     """One boundary record for each piece of a document that lies in one sequence.
 
     A document's tokens are those of its whole text by a `tokenizers` file, in which the names of
     special tokens are ordinary text, and then `separator`. So a null or empty text has one token.
     Documents follow each other in their order, each repeated row again, and the result does not
-    depend on partitioning. Only the last sequence can be short.
+    depend on partitioning. Without `by_id` they follow each other as they lie in the partitions of
+    `docs`, which keeps an order that the caller has made and shuffles no text. Either way, only the
+    last sequence can be short.
 
     The columns are doc_id, the piece's `start` in the document and its `length`, `doc_tokens`,
     `sequence_id`, the `offset` there, and `ids` as little-endian unsigned 32-bit numbers.
     """
     data = F.make_valid_utf8(or_empty(F.col("text"))).cast("binary")
     texts = docs.select(*named(document_key()), "doc_id", data.alias("data"))
-    in_order = texts.repartitionByRange(*DOCUMENT_KEY).sortWithinPartitions(*DOCUMENT_KEY).select("doc_id", "data")
+    if by_id:
+        texts = texts.repartitionByRange(*DOCUMENT_KEY).sortWithinPartitions(*DOCUMENT_KEY)
+    in_order = texts.select("doc_id", "data")
     tokenize = partial(_tokenize_partition, _encoder_factory(Path(tokenizer_file).read_text("utf-8")), separator)
     counted = map_batches(in_order, tokenize, "doc_id long, ids binary, doc_tokens long, within long")
     # Range bounds come from a sample. Stored, both passes see the same partitions, whatever is retried.

@@ -60,3 +60,18 @@ def test_only_empty_texts_and_no_rows(spark):
     docs, file = documents(spark, [(1, ""), (2, None)]), tokenizer_file(PACKING_TOKENIZER)
     assert tuples_of(pack_documents(docs, file), *PLACEMENT) == [(0, 0, 1, 0, 1, 1), (0, 1, 2, 0, 1, 1)]
     assert assemble_sequences(pack_documents(docs.limit(0), file)).isEmpty()
+
+
+def test_documents_can_be_packed_as_they_lie(spark):
+    # Ids fall, and the partitions in the middle are empty.
+    docs = spark.range(60, 0, -1, 6).where("id not between 15 and 45").selectExpr("id doc_id", "repeat(' a', id) text")
+    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), 16, by_id=False)
+    laid = [
+        (16 * sequence + offset + step, (doc_id, start + step))
+        for sequence, offset, doc_id, start, length in tuples_of(
+            pieces, "sequence_id", "offset", "doc_id", "start", "length"
+        )
+        for step in range(length)
+    ]
+    tokens = [(doc_id, at) for doc_id in [*range(60, 45, -1), *range(14, 0, -1)] for at in range(doc_id + 1)]
+    assert sorted(laid) == list(enumerate(tokens))
