@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.functions.markup import NO_NEWS, UNANSWERED_NEWS, news_item_html
@@ -15,10 +15,10 @@ from daybrief.operators.models import Model, ask_model
 PAIR = ["report_id", "article_id"]
 
 
-def with_article_text(selected: DataFrame, articles: DataFrame) -> DataFrame:
-    """Add each selected article's `title` and the `text` by which it is judged."""
+def with_article_text(selected: DataFrame, articles: DataFrame, *more: Column | str) -> DataFrame:
+    """Add each selected article's `title`, the `text` by which it is judged and any `more` of its columns."""
     text = article_text(F.col("description"), F.col("content"))
-    return selected.join(articles.select("article_id", "title", text.alias("text")), "article_id")
+    return selected.join(articles.select("article_id", "title", text.alias("text"), *more), "article_id")
 
 
 def with_themes(rows: DataFrame, subscriptions: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from daybrief.days import DayRange, as_utc
 from daybrief.functions.times import next_run_date, utc_date
 from daybrief.functions.urls import url_key
-from daybrief.operators.skew import top_k
+from daybrief.operators.skew import screen, top_k
 from daybrief.operators.watch import WatchIndex
 
 # The terms of every search: the language, the age of the oldest article and the size of the page.
@@ -96,14 +96,20 @@ def run_dates(run_hour: time) -> Column:
     return F.sequence(next_run_date(published, run_hour), F.date_add(utc_date(published, run_hour), 1))
 
 
-def hits_per_run(articles: DataFrame, index: WatchIndex, days: DayRange, run_hour: time) -> DataFrame:
-    """The `page_hits` of a run on each of `days`, under its `report_date`, from one pass of matching."""
+def hits_per_run(
+    articles: DataFrame, index: WatchIndex, days: DayRange, run_hour: time, due: DataFrame | None = None
+) -> DataFrame:
+    """The `page_hits` of a run on each of `days`, under its `report_date`, from one pass of matching.
+
+    With `due`, the hits pass a `screen` by its report_id and report_date before they are shuffled.
+    """
 
     def newest_per_run(found: DataFrame) -> DataFrame:
         dated = found.withColumn("report_date", F.explode(run_dates(run_hour))).where(days.holds(F.col("report_date")))
         return newest_articles(dated, ["keyword", "domain", "report_date"])
 
-    return index.hits(filter_language(filter_runs(articles, days, run_hour)), newest_per_run)
+    sift = None if due is None else lambda pairs: screen(pairs, due, ["report_id", "report_date"])
+    return index.hits(filter_language(filter_runs(articles, days, run_hour)), newest_per_run, sift=sift)
 
 
 def newest_copy(articles: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

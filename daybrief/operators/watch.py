@@ -71,7 +71,9 @@ class WatchIndex:
         found = materialize(self._find_keywords(articles.select("article_id", *SEARCHED_FIELDS), materialize))
         return fan_out(found.drop("keyword_followers"), self.keywords, ["keyword"], "article_id", "report_id")
 
-    def hits(self, articles: DataFrame, thin: Step | None = None, keep: Step = materialize) -> DataFrame:
+    def hits(
+        self, articles: DataFrame, thin: Step | None = None, keep: Step = materialize, sift: Step | None = None
+    ) -> DataFrame:
         """One row per article, `report_id`, and `keyword` and `domain` of that report which it matches.
 
         The article's columns come along, apart from the searched texts. Of a keyword and a domain,
@@ -79,6 +81,7 @@ class WatchIndex:
         or an outlet that everybody follows does not multiply the work.
 
         `thin` may cut the rows per article, keyword and domain before they are paired with reports.
+        `sift` may drop proposed pairs of article and report before they are shuffled to be confirmed.
         `keep` holds on to the narrow tables that are read more than once.
         """
         domains = self._terms.where("not is_keyword").select(F.col("term").alias("domain"), "followers")
@@ -94,8 +97,9 @@ class WatchIndex:
             .withColumn("term", term)
             .drop("keyword_followers", "followers")
         )
+        proposed = fan_out(proposing, self._follows, _TERM, "article_id", "report_id")
         return (
-            fan_out(proposing, self._follows, _TERM, "article_id", "report_id")
+            (sift(proposed) if sift else proposed)
             .withColumn("is_keyword", ~F.col("is_keyword"))
             .withColumn("term", term)
             .join(self._follows, ["report_id", *_TERM], "left_semi")

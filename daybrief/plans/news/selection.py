@@ -50,13 +50,17 @@ def articles_to_judge(inputs: Inputs, run_time: datetime, reports: DataFrame | N
     return with_themes(selected_articles(inputs, run_time, reports), inputs.read("subscriptions"))
 
 
+def past_pages(inputs: Inputs, reports: DataFrame, days: DayRange, run_hour: time) -> DataFrame:
+    """The page of articles, without texts, for each report_id and report_date of `reports`, which lie within `days`."""
+    edition = ["report_id", "report_date"]
+    hits = hits_per_run(inputs.read("articles"), watch_index(inputs, reports), days, run_hour, reports)
+    return select_articles(hits, edition).join(reports, edition, "left_semi")
+
+
 def past_articles_to_judge(inputs: Inputs, reports: DataFrame, days: DayRange, run_hour: time) -> DataFrame:
     """The `articles_to_judge` for each report_id and report_date of `reports`, which lie within `days`."""
-    edition = ["report_id", "report_date"]
-    articles = filter_runs(inputs.read("articles"), days, run_hour)
-    hits = hits_per_run(articles, watch_index(inputs, reports), days, run_hour)
-    selected = select_articles(hits, edition).join(reports, edition, "left_semi")
-    return with_article_text(with_themes(selected, inputs.read("subscriptions")), articles)
+    themed = with_themes(past_pages(inputs, reports, days, run_hour), inputs.read("subscriptions"))
+    return with_article_text(themed, filter_runs(inputs.read("articles"), days, run_hour))
 
 
 def article_search(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:

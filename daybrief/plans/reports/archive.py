@@ -11,13 +11,14 @@ from daybrief.defaults import LAST_FORTNIGHT, REPORT_HOUR
 from daybrief.functions.times import utc_date
 from daybrief.operators.answers import StoredAnswers, answers_of
 from daybrief.operators.comparison import nest_comparison, top_compared
-from daybrief.operators.digests import PAIR, latest_answers, news_digest, summarize_once
+from daybrief.operators.digests import PAIR, latest_answers, news_digest, summarize_once, with_article_text, with_themes
 from daybrief.operators.metrics import rolling_period_values
 from daybrief.operators.models import Model
 from daybrief.operators.schedule import report_calendar
+from daybrief.operators.search import filter_runs
 from daybrief.operators.sections import narrate_trends
 from daybrief.operators.skew import as_lookup, screen
-from daybrief.plans.news.selection import past_articles_to_judge
+from daybrief.plans.news.selection import past_pages
 from daybrief.sources.inputs import Inputs
 from daybrief.sources.settings import current_settings
 from daybrief.storage.daily import DailyTable
@@ -54,32 +55,42 @@ def model_report_archive(
     calendar = report_calendar(inputs.read("subscriptions"), current_settings(inputs, out_dir), days)
     missing = materialize(calendar.where("due").join(archive.read(days), _EDITION, "left_anti"))
 
+    digests = _digests(inputs, missing, days, run_hour, answers)
+    # The digests are most of the bytes. They are joined last and written from the tasks that put them together.
     finished = (
-        missing.join(_digests(inputs, missing, days, run_hour, answers), _EDITION)
-        .join(as_lookup(_narratives(inputs, missing, days, answers)), _SITE_DAY, "left")
+        missing.join(as_lookup(_narratives(inputs, missing, days, answers)), _SITE_DAY, "left")
+        .join(digests, _EDITION)
         .where((F.col("n_unanswered") == 0) & F.isnull("error"))
         .select(*archive.schema.names)
     )
     target = archive if model else DailyTable(out / "report_archive_preview", ARCHIVE_SCHEMA, "report_date")
-    target.write(materialize(archive.read(days).union(finished)), days)
+    target.write(materialize(archive.read(days)).union(finished), days, rebalance=False)
     return target.read(days)
 
 
 def _digests(
     inputs: Inputs, reports: DataFrame, days: DayRange, run_hour: time, answers: StoredAnswers | None
 ) -> DataFrame:
-    selected = materialize(past_articles_to_judge(inputs, reports, days, run_hour))
-    logged = latest_answers(screen(inputs.read("model_replies"), selected, PAIR)).select(*PAIR, "summary")
-    known = materialize(selected.join(logged.withColumnRenamed("summary", "logged"), PAIR, "left"))
+    """The digest of each of the `reports`. Many share an article, so it travels as an id until its text is needed."""
+    articles = filter_runs(inputs.read("articles"), days, run_hour)
     # An article can be in two runs. Filed under the day of its publication, it is asked about once.
-    questions = known.where(F.isnull("logged")).withColumn("report_date", utc_date(F.col("published_at")))
-    asked = summarize_once(questions.dropDuplicates(PAIR), answers).select(*PAIR, "summary")
-    summaries = known.join(asked, PAIR, "left").withColumn("summary", F.coalesce("logged", "summary"))
+    places = F.collect_list(F.struct("report_date", "position")).alias("places")
+    selected = materialize(past_pages(inputs, reports, days, run_hour).groupBy(*PAIR).agg(places))
+    logged = latest_answers(screen(inputs.read("model_replies"), selected, PAIR)).select(*PAIR, "summary")
+    known = materialize(selected.join(logged, PAIR, "left"))
+    answered, unanswered = known.dropna(subset="summary"), known.where(F.isnull("summary")).drop("summary")
+
+    themed = with_themes(unanswered, inputs.read("subscriptions"))
+    questions = with_article_text(themed, articles, "url", utc_date(F.col("published_at")).alias("report_date"))
+    item = ["report_id", F.inline("places"), "title", "summary", "url"]
+    asked = summarize_once(questions, answers).select(*item)
+    summaries = with_article_text(answered, articles, "url").select(*item).union(asked)
     digests = news_digest(summaries, reports.select(*_EDITION)).withColumnRenamed("digest", "news_html")
-    return digests.join(known.groupBy(*_EDITION).agg(F.count("logged").alias("n_logged")), _EDITION, "left").fillna(0)
+    counts = answered.select("report_id", F.inline("places")).groupBy(*_EDITION).agg(F.count("*").alias("n_logged"))
+    return digests.join(counts, _EDITION, "left").fillna(0, "n_logged")
 
 
 def _narratives(inputs: Inputs, reports: DataFrame, days: DayRange, answers: StoredAnswers | None) -> DataFrame:
     values = rolling_period_values(screen(inputs.read("web_events"), reports, ["site_id"]), days)
-    ranked = top_compared(values, _SITE_DAY).join(reports, _SITE_DAY, "left_semi")
+    ranked = top_compared(screen(values, reports, _SITE_DAY), _SITE_DAY).join(reports, _SITE_DAY, "left_semi")
     return narrate_trends(nest_comparison(ranked, _SITE_DAY), answers).drop("comparison")

@@ -4,8 +4,11 @@ import json
 from collections import defaultdict
 from datetime import date
 from html import escape
+from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from daybrief import plans, streaming
 from daybrief.days import DayRange
@@ -286,3 +289,16 @@ def test_an_archived_report_is_complete_and_never_changes(spark, tmp_path):
     write_file(tmp_path / "in/web_events.parquet", "web_events", [event(29), event(27, received_at=january(30))])
     assert archive(recorder.model("After a late event.")) == [(True, None), (True, "Second.")]
     assert len(recorder.prompts()) == 3
+
+
+def test_the_archive_writes_the_news_once_and_keeps_no_copies_of_it(spark, tmp_path):
+    # The logged answer is made up for the test.
+    logged = [{"reply_id": 1, "report_id": 1, "article_id": 1, "replied_at": january(29), "reply": "Logged."}]
+    articles = [article(1, published_at=january(28, 8)), article(2)]
+    data = write_inputs(tmp_path / "in", articles=articles, model_replies=logged, **one_report())
+    days = DayRange(date(2024, 1, 28), date(2024, 1, 29))
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as writes:
+        archive = plans.model_report_archive(spark, data, days=days, out_dir=tmp_path)
+    assert tuples_of(archive, "n_articles", "n_logged", "n_items") == [(1, 1, 1), (2, 1, 2)]
+    tables = [Path(call.args[1]) for call in writes.call_args_list]
+    assert [table.name for table in tables if "Harbour news" in str(stored_rows(table))] == ["report_archive_preview"]
