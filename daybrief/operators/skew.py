@@ -147,3 +147,16 @@ def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+def repeated_rows(rows: DataFrame) -> DataFrame:
+    """The distinct rows that occur more than once, with their number of `copies`. `rows` is read twice.
+
+    Grouping by every column would hold all rows in the tasks' memory. So 64-bit hashes are counted
+    first, and only rows that share theirs are compared whole, which also tells apart chance matches.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    shared = materialize(hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash"))
+    candidates = screen(hashed, shared, ["_hash"]).join(shared.hint("shuffle_hash"), "_hash", "left_semi")
+    counted = candidates.groupBy(*hashed.columns).agg(F.count("*").alias("copies"))
+    return counted.where(F.col("copies") > 1).drop("_hash")

@@ -10,6 +10,7 @@ from daybrief.defaults import RUN_TIME
 from daybrief.functions.events import PAGE_VIEW, SESSION_START
 from daybrief.functions.times import delay_micros, is_late
 from daybrief.operators.metrics import event_tallies, filter_days, flatten_events, metric_values
+from daybrief.operators.skew import repeated_rows
 from daybrief.sources.inputs import Inputs
 
 DELAY_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -21,21 +22,20 @@ QUANTILE_ACCURACY = 2000
 def event_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and day, how many events are exact repeats, lack a field that a metric needs, or came late."""
     events = Inputs(spark, data_dir).read("web_events")
-    distinct_events = flatten_events(events.groupBy(*events.columns).agg(F.count("*").alias("copies")))
     is_view, is_session = F.col("event_name") == PAGE_VIEW, F.col("event_name") == SESSION_START
-
-    def copies_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
-
-    return distinct_events.groupBy("site_id", "event_date").agg(
-        F.sum("copies").alias("n_events"),
-        (F.sum("copies") - F.count("*")).alias("n_repeats"),
-        copies_where(is_view & F.isnull("page_title")).alias("n_untitled"),
-        copies_where(is_session & F.isnull("user_pseudo_id")).alias("n_no_user"),
-        copies_where(is_session & F.isnull("country")).alias("n_no_country"),
-        copies_where(is_session & (F.isnull("source") | F.isnull("medium"))).alias("n_no_source"),
-        copies_where(is_late(F.col("event_ts"), F.col("received_at"))).alias("n_late"),
+    site_day = ["site_id", "event_date"]
+    counts = flatten_events(events).groupBy(*site_day).agg(
+        F.count("*").alias("n_events"),
+        F.lit(0).alias("n_repeats"),
+        F.count_if(is_view & F.isnull("page_title")).alias("n_untitled"),
+        F.count_if(is_session & F.isnull("user_pseudo_id")).alias("n_no_user"),
+        F.count_if(is_session & F.isnull("country")).alias("n_no_country"),
+        F.count_if(is_session & (F.isnull("source") | F.isnull("medium"))).alias("n_no_source"),
+        F.count_if(is_late(F.col("event_ts"), F.col("received_at"))).alias("n_late"),
     )
+    repeats = repeated_rows(events).select(*site_day, (F.col("copies") - 1).alias("n_repeats"))
+    totals = [F.sum(name).alias(name) for name in counts.columns if name not in site_day]
+    return counts.unionByName(repeats, allowMissingColumns=True).groupBy(*site_day).agg(*totals)
 
 
 def late_event_restatement(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:

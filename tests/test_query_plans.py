@@ -13,6 +13,7 @@ from daybrief.operators.commands import allow_senders
 from daybrief.operators.search import page_hits
 from daybrief.operators.watch import WatchIndex
 from daybrief.sources.inputs import Inputs
+from tests.support import event, tuples_of, write_inputs
 
 
 @pytest.fixture
@@ -111,3 +112,13 @@ def test_a_term_that_all_reports_follow_does_not_pair_them_with_all_articles(spa
     )
     hits = WatchIndex(lists, lists).hits(articles)
     assert hits.agg(F.count("*"), F.count_if(F.col("report_id") == F.col("article_id"))).first() == (100_000, 100_000)
+
+
+def test_the_audit_compares_whole_events_only_where_they_share_a_hash(spark, plan_of, at_scale, tmp_path):
+    # Nulls add nothing to a hash, so each of these two pairs of different events shares one.
+    alike = [event(geo=None), event(country=None), event(source="a", medium=None), event(source=None, medium="a")]
+    audit = plans.event_quality_audit(spark, write_inputs(tmp_path, web_events=[*alike, *[event()] * 3, event(27)]))
+    plan = plan_of(audit)
+    assert tuples_of(audit, "n_events", "n_repeats") == [(1, 0), (7, 2)]
+    *_, grouped_input = re.split(r"HashAggregate\(keys=\[[^\]]*event_params", plan)
+    assert re.search(r"HashJoin \[_hash.*LeftSemi", grouped_input)
