@@ -7,7 +7,7 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybrief.operators.models import Model, ask_model, in_slices
+from daybrief.operators.models import FILES_PER_SLICE, Model, in_slices, model_caller
 from daybrief.storage.files import Location
 from daybrief.storage.loads import DailyLoads
 from daybrief.storage.scratch import materialize
@@ -38,10 +38,15 @@ class StoredAnswers:
         schema = asking.select(*question).schema.add("attempt", "long").add("answer", "string").add("error", "string")
         log = DailyLoads(self._out / table / f"judge={self._model.name}", schema, last_call)
         open_questions = asking.join(log.read(self._days).dropna(subset="answer"), question, "left_anti")
-        for attempt, some in enumerate(in_slices(open_questions, question, self._model), log.next_load_id(self._days)):
-            calls = ask_model(some, prompt, self._model, max_tokens)
+        # Slices run one after another, so all that can be done for them together is done before or after the loop.
+        prompts = open_questions.select(*question, prompt.alias("prompt"))
+        call = model_caller(F.col("prompt"), self._model, max_tokens)
+        many_files = self._model.tasks(rows.sparkSession) * len(self._days) > FILES_PER_SLICE
+        for attempt, some in enumerate(in_slices(prompts, question, self._model), log.next_load_id(self._days)):
+            calls = call(some).selectExpr("*", f"{attempt}L AS attempt")
             with self._turn:
-                log.add(calls.withColumn("attempt", F.lit(attempt).cast("long")), attempt)
+                log.add(calls, attempt, fold=False, rebalance=many_files)
+        log.fold(self._days)
 
         answered = asking.join(log.read(self._days), question, "left")
         self.unanswered_days.update(answered.where(F.isnull("answer")).agg(F.collect_set("day")).first()[0])

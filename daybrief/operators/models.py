@@ -5,12 +5,15 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.functions.text import trimmed
 from daybrief.storage.scratch import materialize
 
+# One file per task spares a slice its shuffles. Beyond this many, the small files cost more than the shuffles.
+FILES_PER_SLICE = 32
+
 
 @dataclass(frozen=True)
 class Model:
@@ -28,16 +31,26 @@ class Model:
     concurrency: int | None = None
     calls_per_commit: int = 20_000
 
+    def tasks(self, spark: SparkSession) -> int:
+        """How many tasks may call the model at once."""
+        return self.concurrency or spark.sparkContext.defaultParallelism
+
 
 def in_slices(work: DataFrame, keys: Sequence[str], model: Model) -> Iterator[DataFrame]:
-    """All of `work`, cut by a hash of `keys` into slices whose answers are worth one commit each."""
-    stored = materialize(work)
-    count = math.ceil(stored.count() / model.calls_per_commit)
+    """All of `work`, cut by a hash of `keys` into slices whose answers are worth one commit each.
+
+    Each slice comes dealt out to the model's tasks. `work` is read twice, so materialize it if it is costly.
+    """
+    count, tasks = math.ceil(work.count() / model.calls_per_commit), model.tasks(work.sparkSession)
     if count <= 1:
-        return iter([stored] * count)
-    numbered = stored.withColumn("slice", F.pmod(F.hash(*keys), F.lit(count)))
-    sliced = materialize(numbered.hint("rebalance", "slice"), "slice")
-    return (sliced.where(F.col("slice") == number).drop("slice") for number in range(count))
+        return iter([work.repartition(tasks)] * count)
+    files = tasks if tasks <= FILES_PER_SLICE else 1
+    numbered = work.withColumn("slice", F.pmod(F.hash(*keys), F.lit(count)))
+    # A task writes one file for each of `files` slices, so it holds about one slice's worth of rows.
+    writer = F.floor(F.col("slice") / files) * files + F.pmod(F.xxhash64(*keys), F.lit(files))
+    sliced = materialize(numbered.repartitionById(math.ceil(count / files) * files, writer.cast("int")), "slice")
+    slices = (sliced.where(F.col("slice") == number).drop("slice") for number in range(count))
+    return (some.coalesce(tasks) if files == tasks else some.repartition(tasks) for some in slices)
 
 
 def ask_model(rows: DataFrame, prompt: Column, model: Model, max_tokens: int) -> DataFrame:
@@ -45,6 +58,11 @@ def ask_model(rows: DataFrame, prompt: Column, model: Model, max_tokens: int) ->
 
     Every action on the result calls the model again, so store it before using it twice.
     """
+    return model_caller(prompt, model, max_tokens)(rows.repartition(model.tasks(rows.sparkSession)))
+
+
+def model_caller(prompt: Column, model: Model, max_tokens: int) -> Callable[[DataFrame], DataFrame]:
+    """`ask_model` as a function of rows that are dealt out already. The model is pickled once for all its uses."""
 
     def ask(prompts: pd.Series) -> pd.DataFrame:
         outcomes = []
@@ -54,9 +72,13 @@ def ask_model(rows: DataFrame, prompt: Column, model: Model, max_tokens: int) ->
 
     # Marked as nondeterministic so that the optimizer never evaluates it twice for a row.
     ask_udf = F.pandas_udf(ask, "answer string, error string").asNondeterministic()
-    tasks = model.concurrency or rows.sparkSession.sparkContext.defaultParallelism
-    asked = rows.withColumn("_prompt", prompt).repartition(tasks).withColumn("_outcome", ask_udf("_prompt"))
-    return asked.select(*rows.columns, trimmed(F.col("_outcome.answer")).alias("answer"), "_outcome.error")
+    outcome, answer = ask_udf("_prompt"), trimmed(F.col("_outcome.answer")).alias("answer")
+
+    def call(rows: DataFrame) -> DataFrame:
+        asked = rows.withColumn("_prompt", prompt).withColumn("_outcome", outcome)
+        return asked.select(*rows.columns, answer, "_outcome.error")
+
+    return call
 
 
 def _call(model: Model, prompts: list[str], max_tokens: int) -> list[tuple[str | None, str | None]]:

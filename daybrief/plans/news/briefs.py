@@ -47,7 +47,7 @@ def model_article_summaries(
 
     Answers and errors are stored in `summaries`, and a rerun repeats only the calls that failed.
     """
-    selected = articles_to_judge(Inputs(spark, data_dir), run_time)
+    selected = articles_to_judge(Inputs(spark, data_dir), run_time).select(*PAIR, "position", "themes", "title", "text")
     summaries = stored_summaries(selected, run_time, model, output_folder(spark, out_dir))
     return summaries.select(*PAIR, "position", is_relevant(F.col("summary")).alias("relevant"), "summary", "error")
 

@@ -43,13 +43,22 @@ class DailyLoads:
         self._lookup_by = lookup_by
         self._fold_at = fold_at
 
-    def add(self, rows: DataFrame, load_id: int) -> list[date]:
-        """Store a load of merged rows and return its days. Ids must rise; a load that is added again counts once."""
-        days = self._commit(rows, lambda _: (load_id, load_id))
+    def add(self, rows: DataFrame, load_id: int, fold: bool = True, rebalance: bool = True) -> list[date]:
+        """Store a load of merged rows and return its days. Ids must rise; a load that is added again counts once.
+
+        Without `fold`, earlier loads are not even listed. That suits a long series, folded once at its end.
+        Without `rebalance`, there is no shuffle, and every task writes a file for each of its days.
+        """
+        days = self._commit(rows, lambda _: (load_id, load_id), rebalance)
+        if fold:
+            self.fold(days)
+        return days
+
+    def fold(self, days: Iterable[date]) -> None:
+        """Fold the latest folders of those `days` that have `fold_at` or more."""
         due = {day: self._worth_folding(day, spans) for day in days if len(spans := self._spans(day)) >= self._fold_at}
         if due:
             self._commit(self._read_spans(due), lambda day: (due[day][0][0], due[day][-1][1]))
-        return days
 
     def replace(self, rows: DataFrame, load_id: int) -> list[date]:
         """Make `rows` all that a load holds, and return the days that it has or had. Do not mix this with `add`."""
@@ -98,21 +107,21 @@ class DailyLoads:
             rows = self._merge(rows)
         return rows.selectExpr(*self.schema.names)
 
-    def _commit(self, rows: DataFrame, span_of: Callable[[date], _Span]) -> list[date]:
+    def _commit(self, rows: DataFrame, span_of: Callable[[date], _Span], rebalance: bool = True) -> list[date]:
         """Write `rows` aside, then move each day into place unless it is there already."""
         staged = self.location / "_staged" / uuid.uuid4().hex
-        self._arranged(rows).write.partitionBy("day").parquet(staged.path)
+        self._arranged(rows, rebalance).write.partitionBy("day").parquet(staged.path)
         days = _days_in(staged)
         for day in days:
-            first, last = span_of(day)
-            if not any(low <= first and last <= high for low, high in self._spans(day)):
+            folder = self._folder(day, span_of(day))
+            if not folder.exists():
                 (self.location / f"day={day}").make_folder()
-                (staged / f"day={day}").move_to(self._folder(day, (first, last)))
+                (staged / f"day={day}").move_to(folder)
         return days
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         bucketed = rows.selectExpr(*self.schema.names).withColumn("bucket", self._bucket())
-        return bucketed.hint("rebalance", "day").sortWithinPartitions("day", "bucket")
+        return (bucketed.hint("rebalance", "day") if rebalance else bucketed).sortWithinPartitions("day", "bucket")
 
     def _bucket(self) -> Column:
         return F.pmod(F.hash(F.lit(0), *self._lookup_by), F.lit(BUCKETS))
