@@ -25,6 +25,8 @@ DAILY_TALLY_SCHEMA = "site_id bigint, day date, metric string, label string, vis
 # Group by these as well to keep apart the source and medium pairs that share a label.
 SOURCE_PAIR = ("source", "medium")
 
+_WEEK_DAYS = 7
+
 
 def flatten_events(events: DataFrame) -> DataFrame:
     """Replace the nested columns by country, source, medium and page_title."""
@@ -123,31 +125,61 @@ def rolling_period_values(
     if len(run_dates) == 1:
         return period_values(events, run_dates.last, periods, keys).withColumn("report_date", F.lit(run_dates.last))
     events = filter_days(events, periods.span(run_dates.first, run_dates.last))
-    values = rolling_values(daily_tallies(events, F.col("event_date"), keys), keys, asdict(periods))
-    return values.where(run_dates.holds(F.col("report_date")))
+    return rolling_values(daily_tallies(events, F.col("event_date"), keys), keys, asdict(periods), run_dates)
 
 
-def rolling_values(daily: DataFrame, keys: Sequence[str], periods: Mapping[str, tuple[int, int]]) -> DataFrame:
-    """Like `metric_values`, for every `report_date` and its `periods` of (oldest, newest) days before it.
+def rolling_values(
+    daily: DataFrame, keys: Sequence[str], periods: Mapping[str, tuple[int, int]], run_dates: DayRange
+) -> DataFrame:
+    """Like `metric_values`, for each `report_date` of `run_dates` and its `periods` of (oldest, newest) days before.
 
-    A visitor counts on the first of their days within a period. That makes all daily tallies
-    additive, so they are repeated for each report date only on their way into one sum.
+    A visitor counts on the first of their days within a period, which makes all daily tallies additive.
+    They are added up in one row per label and week, with a sum for each report date. So a task holds
+    a label once per week rather than once per date, and the dates only become rows at the end.
     """
-    visits = Window.partitionBy(*keys, "metric", "label", "visitor").orderBy("day")
-    offsets = [offset for period in periods.values() for offset in period]
-    aged = (
-        daily.withColumn("gap", F.datediff("day", F.lag("day").over(visits)))
-        .withColumn("age", F.explode(F.sequence(F.lit(min(offsets)), F.lit(max(offsets)))))
-        .withColumn("report_date", F.date_add("day", "age"))
-    )
+    ages = {age for oldest, newest in periods.values() for age in range(newest, oldest + 1)}
+    spans = dict(periods)
+    if len(ages) <= max(ages) - min(ages):
+        # A label that was only seen between two periods has a row too, with null in both.
+        spans["_whole"] = (max(ages), min(ages))
+
+    def week_at(age: int) -> Column:
+        return F.floor((F.datediff("day", F.lit(run_dates.first)) + age) / _WEEK_DAYS).cast("int")
+
+    def report_date(weekday: int) -> Column:
+        return F.date_add(F.lit(run_dates.first), F.col("week") * _WEEK_DAYS + weekday)
 
-    def value(oldest: int, newest: int) -> Column:
-        counted_before = F.col("age") + F.col("gap") <= oldest
+    def value(weekday: int, oldest: int, newest: int) -> Column:
+        age = F.col("first_age") + weekday
+        counted_before = age + F.col("gap") <= oldest
         contribution = F.when(F.isnull("visitor"), F.col("n")).when(counted_before, 0).otherwise(1)
-        return F.sum(F.when(F.col("age").between(newest, oldest), contribution))
+        return F.sum(F.when(age.between(newest, oldest), contribution))
 
-    return aged.groupBy(*keys, "report_date", "metric", "label").agg(
-        *(value(*period).alias(name) for name, period in periods.items())
+    def values_on(weekday: int) -> Column:
+        values = (value(weekday, *span).alias(name) for name, span in spans.items())
+        return F.struct(report_date(weekday).alias("report_date"), *values)
+
+    visits = Window.partitionBy(*keys, "metric", "label", "visitor").orderBy("day")
+    weekdays = range(_WEEK_DAYS)
+    weekly = (
+        daily.withColumn("gap", F.datediff("day", F.lag("day").over(visits)))
+        .withColumn("week", F.explode(F.sequence(week_at(min(ages)), week_at(max(ages)))))
+        .where(run_dates.holds(report_date(0)))
+        .withColumn("first_age", F.datediff(report_date(0), "day"))
+        .groupBy(*keys, "week", "metric", "label")
+        .agg(*(value(day, *span).alias(f"{name}_{day}") for name, span in spans.items() for day in weekdays))
+    )
+    import os
+    if os.environ.get("P", "2") == "2":
+        weekly = weekly.hint("rebalance", *(key for key in keys if key not in SOURCE_PAIR), "week", "metric")
+    dates = (
+        F.struct(report_date(day).alias("report_date"), *(F.col(f"{name}_{day}").alias(name) for name in spans))
+        for day in weekdays
+    )
+    return (
+        weekly.select(*keys, "metric", "label", F.inline(F.array(*dates)))
+        .where(run_dates.holds(F.col("report_date")) & F.coalesce(*spans).isNotNull())
+        .select(*keys, "report_date", "metric", "label", *periods)
     )
 
 

@@ -39,7 +39,10 @@ def with_traffic_section(
     """
     values = rolling_period_values(screen(events, reports, ["site_id"]), days, keys=["site_id", *SOURCE_PAIR])
     values = materialize(values.join(reports, _SITE_DAY, "left_semi"))
-    comparisons = nest_comparison(top_compared(merge_labels(values, _SITE_DAY), _SITE_DAY), _SITE_DAY)
+    # Only source and medium pairs can share a label. Pages and countries are ranked as they lie.
+    is_source = F.col("metric") == "sources"
+    labels = merge_labels(values.where(is_source), _SITE_DAY).unionByName(values.where(~is_source).drop(*SOURCE_PAIR))
+    comparisons = nest_comparison(top_compared(labels, _SITE_DAY), _SITE_DAY)
     charts = nest_charts(chart_bars(values.withColumnRenamed("recent", "value"), _SITE_DAY), _SITE_DAY)
 
     html = traffic_html(comparison_tables(F.col("comparison")), F.col("narrative"), F.col("error"))

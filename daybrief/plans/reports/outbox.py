@@ -157,8 +157,10 @@ def assemble_reports(
     summaries, sections = side_by_side(
         reports.sparkSession, lambda: find_news(reports), lambda: with_traffic_section(reports, events, days, answers)
     )
-    digests = news_digest(summaries, reports.select(*_EDITION)).select(*_EDITION, F.col("digest").alias("news_html"))
-    return sections.join(digests, _EDITION).withColumns(
+    # With the date first, the join leaves the rows in the order of the outbox, so no task has to sort whole bodies.
+    by_date = ["report_date", "report_id"]
+    digests = news_digest(summaries, reports.select(*by_date)).select(*by_date, F.col("digest").alias("news_html"))
+    return sections.join(digests, by_date).withColumns(
         {
             "recipients": comma_list(F.col("recipients")),
             "body": report_html(F.col("news_html"), F.col("section_html"), F.col("charts")),
@@ -175,7 +177,9 @@ def write_report_outbox(
     """
     protected = _finished_days(out).intersection(incomplete)
     days = [day for day in days if day not in protected]
-    outbox_table(out).write(reports.where(~F.col("report_date").isin(*protected)) if protected else reports, days)
+    writable = reports.where(~F.col("report_date").isin(*protected)) if protected else reports
+    # Finished reports are the widest rows of a run, so they are written from the tasks that put them together.
+    outbox_table(out).write(writable, days, rebalance=False)
     for day in days:
         if day not in incomplete:
             (_finish_marks(out) / day.isoformat()).touch()
