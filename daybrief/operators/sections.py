Render traffic HTML after the last shuffle in report_backfill

Symptom: report_backfill wrote and read 536 MB of shuffle for 0.09 GB of input.
Evidence: Three shuffles of 31, 31 and 58 MB carried each comparison twice, as values and as HTML.
Fix: with_traffic_section now returns narrative and error, and its callers add section_html() after their last join.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1348 -> 1284 s, shuffle 8.04 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.79 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 554 -> 395 MB; at 6 GB of input CPU 6229 -> 4836 s, shuffle 58.00 -> 37.36 GB, spill 2.33 -> 1.41 GB, read 11.48 -> 11.88 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 872 -> 742 MB; with hot keys, at 1 GB of input CPU 1415 -> 1200 s, shuffle 6.96 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.67 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 520 -> 361 MB.

@@ -1,6 +1,6 @@
 """The traffic section of a report."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.days import DayRange
@@ -32,7 +32,7 @@ def narrate_trends(sites: DataFrame, answers: StoredAnswers | None = None) -> Da
 def with_traffic_section(
     reports: DataFrame, events: DataFrame, days: DayRange, answers: StoredAnswers | None = None
 ) -> DataFrame:
-    """Add has_traffic, comparison, charts and section_html for each report's site_id and report_date.
+    """Add has_traffic, comparison, charts, narrative and error for each report's site_id and report_date.
 
     `days` must span the report dates. The events are scanned once, without those of sites that no
     report needs, and a site is worked out once per day however many reports share it.
@@ -45,14 +45,21 @@ def with_traffic_section(
     comparisons = nest_comparison(top_compared(labels, _SITE_DAY), _SITE_DAY)
     charts = nest_charts(chart_bars(values.withColumnRenamed("recent", "value"), _SITE_DAY), _SITE_DAY)
 
-    html = traffic_html(comparison_tables(F.col("comparison")), F.col("narrative"), F.col("error"))
     narrated = narrate_trends(comparisons.join(charts, _SITE_DAY, "left"), answers)
-    sections = as_lookup(narrated.select(*_SITE_DAY, "comparison", "charts", html.alias("section_html")))
+    sections = as_lookup(narrated.select(*_SITE_DAY, "comparison", "charts", "narrative", "error"))
     return reports.join(sections, _SITE_DAY, "left").withColumns(
         {
             "has_traffic": F.isnotnull("comparison"),
             "comparison": F.coalesce("comparison", F.array()),
             "charts": F.coalesce("charts", F.array()),
-            "section_html": F.coalesce("section_html", F.lit(NO_TRAFFIC)),
         }
     )
+
+
+def section_html() -> Column:
+    """The HTML of a row of `with_traffic_section`, or a notice if it has no traffic.
+
+    It spells out the comparison a second time, so it is best added after the row's last shuffle.
+    """
+    html = traffic_html(comparison_tables(F.col("comparison")), F.col("narrative"), F.col("error"))
+    return F.when(F.col("has_traffic"), html).otherwise(NO_TRAFFIC)

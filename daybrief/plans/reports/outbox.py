@@ -18,7 +18,7 @@ from daybrief.operators.digests import news_digest, summarize_once
 from daybrief.operators.models import Model
 from daybrief.operators.schedule import due_reports, report_calendar
 from daybrief.operators.search import LOOKBACK
-from daybrief.operators.sections import with_traffic_section
+from daybrief.operators.sections import section_html, with_traffic_section
 from daybrief.plans.feeds.briefs import fetched_news
 from daybrief.plans.mail.cadence import apply_unread_mail
 from daybrief.plans.news.selection import articles_to_judge, past_articles_to_judge
@@ -160,7 +160,8 @@ def assemble_reports(
     # With the date first, the join leaves the rows in the order of the outbox, so no task has to sort whole bodies.
     by_date = ["report_date", "report_id"]
     digests = news_digest(summaries, reports.select(*by_date)).select(*by_date, F.col("digest").alias("news_html"))
-    return sections.join(digests, by_date).withColumns(
+    joined = sections.join(digests, by_date).withColumn("section_html", section_html()).drop("narrative", "error")
+    return joined.withColumns(
         {
             "recipients": comma_list(F.col("recipients")),
             "body": report_html(F.col("news_html"), F.col("section_html"), F.col("charts")),

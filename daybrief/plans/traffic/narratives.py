@@ -12,7 +12,7 @@ from daybrief.functions.prompts import trend_prompt
 from daybrief.operators.answers import StoredAnswers, answers_of
 from daybrief.operators.comparison import nest_comparison
 from daybrief.operators.models import Model
-from daybrief.operators.sections import narrate_trends, with_traffic_section
+from daybrief.operators.sections import narrate_trends, section_html, with_traffic_section
 from daybrief.plans.traffic.comparisons import traffic_comparison
 from daybrief.sources.inputs import Inputs
 from daybrief.storage.scratch import output_folder
@@ -64,6 +64,7 @@ def traffic_section(
     reports = inputs.read("subscriptions").withColumn("report_date", F.lit(run_date))
     answers = answers_of(model, output_folder(spark, out_dir), day)
     sections = with_traffic_section(reports, inputs.read("web_events"), day, answers)
+    sections = sections.withColumn("section_html", section_html())
     return sections.select("report_id", "site_id", "has_traffic", "comparison", "charts", "section_html")
 
 

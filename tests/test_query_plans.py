@@ -8,10 +8,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from daybrief import plans
+from daybrief.days import DayRange
+from daybrief.defaults import RUN_DATE
+from daybrief.functions.markup import NO_TRAFFIC
 from daybrief.operators import watch
 from daybrief.operators.commands import allow_senders
 from daybrief.operators.search import page_hits
 from daybrief.operators.watch import WatchIndex
+from daybrief.plans.reports import outbox
 from daybrief.sources.inputs import Inputs
 from tests.support import event, tuples_of, write_inputs
 
@@ -122,3 +126,16 @@ def test_the_audit_compares_whole_events_only_where_they_share_a_hash(spark, pla
     assert tuples_of(audit, "n_events", "n_repeats") == [(1, 0), (7, 2)]
     *_, grouped_input = re.split(r"HashAggregate\(keys=\[[^\]]*event_params", plan)
     assert re.search(r"HashJoin \[_hash.*LeftSemi", grouped_input)
+
+
+def test_the_backfill_shuffles_no_section_html(spark, plan_of, at_scale, tmp_path):
+    reports = [{"report_id": number, "site_id": site} for number, site in enumerate([1, 1, 2, None])]
+    data = write_inputs(tmp_path, subscriptions=reports, web_events=[event(title=None)] * 2 + [event(site_id=None)])
+    with mock.patch.object(outbox, "write_report_outbox") as write:
+        plans.report_backfill(spark, data, days=DayRange.ending(RUN_DATE, 2))
+
+    assembled = write.call_args.args[0]
+    last_stage, earlier_stages = plan_of(assembled).split("Exchange", 1)
+    assert "<pre>" in last_stage and "<pre>" not in earlier_stages
+    shown = [(row.report_id, "(not set) 2 0 200.0" in row.body, NO_TRAFFIC in row.body) for row in assembled.collect()]
+    assert sorted(shown) == sorted(2 * [(0, True, False), (1, True, False), (2, False, True), (3, False, True)])
