Screen unranked traffic values instead of joining them in report_backfill

Symptom: Once the due reports are too many to broadcast, report_backfill shuffles and sorts every label of every day only to drop days that nobody gets.
Evidence: On 0.09 GB, 1,652,048 value rows leave that join, and they end as 36,183 site-days.
Fix: The size-bounded screen drops unwanted days in place, and the exact join follows nesting, where rows are already partitioned by site and day.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1348 -> 1284 s, shuffle 8.04 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.79 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 554 -> 395 MB; at 6 GB of input CPU 6229 -> 4836 s, shuffle 58.00 -> 37.36 GB, spill 2.33 -> 1.41 GB, read 11.48 -> 11.88 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 872 -> 742 MB; with hot keys, at 1 GB of input CPU 1415 -> 1200 s, shuffle 6.96 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.67 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 520 -> 361 MB.

@@ -38,14 +38,16 @@ def with_traffic_section(
     report needs, and a site is worked out once per day however many reports share it.
     """
     values = rolling_period_values(screen(events, reports, ["site_id"]), days, keys=["site_id", *SOURCE_PAIR])
-    values = materialize(values.join(reports, _SITE_DAY, "left_semi"))
+    values = materialize(screen(values, reports, _SITE_DAY))
     # Only source and medium pairs can share a label. Pages and countries are ranked as they lie.
     is_source = F.col("metric") == "sources"
     labels = merge_labels(values.where(is_source), _SITE_DAY).unionByName(values.where(~is_source).drop(*SOURCE_PAIR))
     comparisons = nest_comparison(top_compared(labels, _SITE_DAY), _SITE_DAY)
     charts = nest_charts(chart_bars(values.withColumnRenamed("recent", "value"), _SITE_DAY), _SITE_DAY)
 
-    narrated = narrate_trends(comparisons.join(charts, _SITE_DAY, "left"), answers)
+    # Nesting has dealt the rows out by site and day, so here the exact join does not shuffle them again.
+    needed = comparisons.join(reports, _SITE_DAY, "left_semi")
+    narrated = narrate_trends(needed.join(charts, _SITE_DAY, "left"), answers)
     sections = as_lookup(narrated.select(*_SITE_DAY, "comparison", "charts", "narrative", "error"))
     return reports.join(sections, _SITE_DAY, "left").withColumns(
         {

@@ -11,7 +11,7 @@ from daybrief import plans
 from daybrief.days import DayRange
 from daybrief.defaults import RUN_DATE
 from daybrief.functions.markup import NO_TRAFFIC
-from daybrief.operators import watch
+from daybrief.operators import sections, watch
 from daybrief.operators.commands import allow_senders
 from daybrief.operators.search import page_hits
 from daybrief.operators.watch import WatchIndex
@@ -128,11 +128,15 @@ def test_the_audit_compares_whole_events_only_where_they_share_a_hash(spark, pla
     assert re.search(r"HashJoin \[_hash.*LeftSemi", grouped_input)
 
 
-def test_the_backfill_shuffles_no_section_html(spark, plan_of, at_scale, tmp_path):
+def test_the_backfill_shuffles_no_section_html_and_no_unranked_values(spark, plan_of, at_scale, tmp_path):
     reports = [{"report_id": number, "site_id": site} for number, site in enumerate([1, 1, 2, None])]
     data = write_inputs(tmp_path, subscriptions=reports, web_events=[event(title=None)] * 2 + [event(site_id=None)])
-    with mock.patch.object(outbox, "write_report_outbox") as write:
+    with (
+        mock.patch.object(sections, "materialize", side_effect=sections.materialize) as store_values,
+        mock.patch.object(outbox, "write_report_outbox") as write,
+    ):
         plans.report_backfill(spark, data, days=DayRange.ending(RUN_DATE, 2))
+    assert "SortMergeJoin" not in plan_of(store_values.call_args.args[0])
 
     assembled = write.call_args.args[0]
     last_stage, earlier_stages = plan_of(assembled).split("Exchange", 1)
