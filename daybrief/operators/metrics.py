Hold fewer rows per task in traffic_comparison_backfill

Symptom: traffic_comparison_backfill spills when task memory is short.
Evidence: Tasks are sized by what they read, but the ranking sorts a row per date for each weekly row it reads (67 MB a task on 0.08 GB), and the visitor window holds its rows both sorted and summed (40 MB).
Fix: Those steps get seven and two times the shuffle partitions, the ranking by range so that a large site is split too; a leftover environment switch and an unused function are gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 831 -> 857 s, shuffle 4.72 -> 3.38 GB, spill 0.93 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 839 -> 470 MB; at 6 GB of input CPU 4326 -> 2758 s, shuffle 30.00 -> 19.83 GB, spill 6.36 -> 0.00 GB, read 3.57 -> 3.56 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 1174 -> 537 MB; with hot keys, at 1 GB of input CPU 829 -> 776 s, shuffle 4.32 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 839 -> 470 MB.

@@ -119,23 +119,35 @@ def period_values(
 
 
 def rolling_period_values(
-    events: DataFrame, run_dates: DayRange, periods: Periods = REPORT_PERIODS, keys: Sequence[str] = ("site_id",)
+    events: DataFrame,
+    run_dates: DayRange,
+    periods: Periods = REPORT_PERIODS,
+    keys: Sequence[str] = ("site_id",),
+    small_tasks: bool = False,
 ) -> DataFrame:
-    """`period_values` for every `report_date` of a range, from one scan of the events."""
+    """`period_values` for every `report_date` of a range, from one scan of the events; see `rolling_values`."""
     if len(run_dates) == 1:
         return period_values(events, run_dates.last, periods, keys).withColumn("report_date", F.lit(run_dates.last))
     events = filter_days(events, periods.span(run_dates.first, run_dates.last))
-    return rolling_values(daily_tallies(events, F.col("event_date"), keys), keys, asdict(periods), run_dates)
+    daily = daily_tallies(events, F.col("event_date"), keys)
+    return rolling_values(daily, keys, asdict(periods), run_dates, small_tasks)
 
 
 def rolling_values(
-    daily: DataFrame, keys: Sequence[str], periods: Mapping[str, tuple[int, int]], run_dates: DayRange
+    daily: DataFrame,
+    keys: Sequence[str],
+    periods: Mapping[str, tuple[int, int]],
+    run_dates: DayRange,
+    small_tasks: bool = False,
 ) -> DataFrame:
     """Like `metric_values`, for each `report_date` of `run_dates` and its `periods` of (oldest, newest) days before.
 
     A visitor counts on the first of their days within a period, which makes all daily tallies additive.
     They are added up in one row per label and week, with a sum for each report date. So a task holds
     a label once per week rather than once per date, and the dates only become rows at the end.
+
+    Spark sizes tasks by what they read. With `small_tasks` they are sized by what they hold, a sort of
+    the result included. That suits a caller who ranks it at once, and costs a pass to sample the weekly rows.
     """
     ages = {age for oldest, newest in periods.values() for age in range(newest, oldest + 1)}
     spans = dict(periods)
@@ -155,11 +167,12 @@ def rolling_values(
         contribution = F.when(F.isnull("visitor"), F.col("n")).when(counted_before, 0).otherwise(1)
         return F.sum(F.when(age.between(newest, oldest), contribution))
 
-    def values_on(weekday: int) -> Column:
-        values = (value(weekday, *span).alias(name) for name, span in spans.items())
-        return F.struct(report_date(weekday).alias("report_date"), *values)
-
-    visits = Window.partitionBy(*keys, "metric", "label", "visitor").orderBy("day")
+    visitor = [*keys, "metric", "label", "visitor"]
+    tasks = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if small_tasks:
+        # These tasks hold their rows twice: sorted by day, and added up by week.
+        daily = daily.repartition(2 * tasks, *visitor)
+    visits = Window.partitionBy(*visitor).orderBy("day")
     weekdays = range(_WEEK_DAYS)
     weekly = (
         daily.withColumn("gap", F.datediff("day", F.lag("day").over(visits)))
@@ -169,9 +182,13 @@ def rolling_values(
         .groupBy(*keys, "week", "metric", "label")
         .agg(*(value(day, *span).alias(f"{name}_{day}") for name, span in spans.items() for day in weekdays))
     )
-    import os
-    if os.environ.get("P", "2") == "2":
-        weekly = weekly.hint("rebalance", *(key for key in keys if key not in SOURCE_PAIR), "week", "metric")
+    # Labels that compete for a rank stay together, so a ranking can cut them down before its own shuffle.
+    rivals = [*(key for key in keys if key not in SOURCE_PAIR), "week", "metric"]
+    if small_tasks:
+        # Each row is about to become one per date. Unlike a hash, ranges also split a site with very many labels.
+        weekly = weekly.repartitionByRange(_WEEK_DAYS * tasks, *rivals, "label")
+    else:
+        weekly = weekly.hint("rebalance", *rivals)
     dates = (
         F.struct(report_date(day).alias("report_date"), *(F.col(f"{name}_{day}").alias(name) for name in spans))
         for day in weekdays

@@ -40,7 +40,7 @@ def traffic_comparison_backfill(
     Stored in `traffic_comparisons` by report_date, where a rerun replaces only its own days.
     """
     keys = ["site_id", "report_date"]
-    values = rolling_period_values(Inputs(spark, data_dir).read("web_events"), days)
+    values = rolling_period_values(Inputs(spark, data_dir).read("web_events"), days, small_tasks=True)
     comparisons = top_compared(values, keys).select(*keys, *COMPARISON_FIELDS)
     return publish_days(comparisons, output_folder(spark, out_dir) / "traffic_comparisons", "report_date", days)
 

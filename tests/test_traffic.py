@@ -4,14 +4,16 @@ import html
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import date, timedelta
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from daybrief import plans
 from daybrief.days import DayRange, Periods
 from daybrief.functions.events import METRICS
 from daybrief.functions.markup import NO_TRAFFIC
-from daybrief.operators.comparison import join_periods
+from daybrief.operators.comparison import join_periods, top_compared
 from daybrief.operators.dry_run import DRY_RUN_MODEL
 from daybrief.operators.models import Model
 from daybrief.plans.dry_runs import dry_run_trend_narrative
@@ -328,3 +330,19 @@ def test_history_older_than_a_year_shapes_the_weekly_rhythm(spark, tmp_path):
     forecast = plans.traffic_forecast(spark, write_inputs(tmp_path, web_events=even + old_saturdays))
     (_, friday), (_, saturday), *_ = tuples_of(forecast, "event_date", "forecast")
     assert saturday > 1.5 * friday
+
+
+def test_the_backfill_ranks_the_pages_of_one_large_site_in_many_small_tasks(spark, tmp_path):
+    data = write_inputs(tmp_path, web_events=[event(1, title=str(number)) for number in range(2000)])
+    with mock.patch("daybrief.plans.traffic.comparisons.top_compared", side_effect=top_compared) as rank:
+        assert plans.traffic_comparison_backfill(spark, data).count() == 7 * 5
+    per_task = rank.call_args.args[0].groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 7 * 2000 / 25
+
+
+def test_the_backfill_equals_a_single_run_on_null_and_repeated_events(spark, tmp_path):
+    sessions = [event(day, "session_start", country=None, source=None) for day in (24, 26, 29)]
+    events = [*sessions, event(name="session_start", user_pseudo_id=None), event(title=None), event(site_id=None)]
+    data = write_inputs(tmp_path, web_events=2 * events)
+    one_day = plans.traffic_comparison_backfill(spark, data).where("report_date = '2024-01-29'").drop("report_date")
+    assert_same_rows(one_day, rows_of(plans.traffic_comparison(spark, data)))
