@@ -29,7 +29,9 @@ _WEEK_DAYS = 7
 
 
 def flatten_events(events: DataFrame) -> DataFrame:
-    """Replace the nested columns by country, source, medium and page_title."""
+    """Replace the nested columns by country, source, medium and page_title, unless that has been done."""
+    if "event_params" not in events.columns:
+        return events
     return events.withColumns(
         {
             "country": F.col("geo.country"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybrief.days import REPORT_PERIODS, shifted_days
 from daybrief.defaults import RUN_DATE
-from daybrief.functions.events import SESSION_START
+from daybrief.functions.events import PAGE_VIEW, SESSION_START
 from daybrief.functions.sketches import visitor_sketch
 from daybrief.functions.times import is_late, utc_date, utc_moment
 from daybrief.operators.comparison import (
@@ -18,7 +18,7 @@ from daybrief.operators.comparison import (
     nest_comparison,
     top_compared,
 )
-from daybrief.operators.metrics import daily_tallies, filter_event_name
+from daybrief.operators.metrics import SOURCE_PAIR, daily_tallies, filter_event_name, flatten_events
 from daybrief.operators.skew import as_lookup
 from daybrief.session import side_by_side
 from daybrief.sources.inputs import Inputs
@@ -88,14 +88,35 @@ def _update_windows(inputs: Inputs, out: Location, pace: Pace) -> WindowMetrics:
     windows = WindowMetrics(out / "window_metrics", out / "window_visits")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        late = batch.where(_came_late())
-        tallies = daily_tallies(batch.where(~_came_late()), utc_date(F.col("event_ts")))
-        side_by_side(inputs.spark, lambda: late_events.append(late, batch_id), lambda: windows.add(tallies, batch_id))
+        with cached(_late_or_counted(batch)) as rows:
+            # Fill the cache first, or the two writers would each start to scan the files.
+            rows.count()
+            late = rows.where("is_late").select("late_event.*")
+            tallies = daily_tallies(rows.where("not is_late"), F.col("day"))
+            side_by_side(
+                inputs.spark, lambda: late_events.append(late, batch_id), lambda: windows.add(tallies, batch_id)
+            )
 
     run_streams(out, pace, window_metrics=events.writeStream.foreachBatch(absorb))
     return windows
 
 
+def _late_or_counted(events: DataFrame) -> DataFrame:
+    """Late events whole, as `late_event`, and of the other events only the flat values that a metric counts."""
+    late, name = _came_late(), F.col("event_name")
+    kept = events.where(late | name.isin(PAGE_VIEW, SESSION_START))
+    of_sessions = ("user_pseudo_id", "country", *SOURCE_PAIR)
+    return flatten_events(kept.withColumn("late_event", F.when(late, F.struct(*events.columns)))).select(
+        late.alias("is_late"),
+        "late_event",
+        "site_id",
+        "event_name",
+        utc_date(F.col("event_ts")).alias("day"),
+        F.when(name == PAGE_VIEW, F.col("page_title")).alias("page_title"),
+        *(F.when(name == SESSION_START, F.col(column)).alias(column) for column in of_sessions),
+    )
+
+
 def stream_approx_visitors(
     spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, out_dir: str | None = None
 ) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from random import Random
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from daybrief import plans, streaming
 from daybrief.sources.schemas import INPUT_SCHEMAS
 from daybrief.storage.loads import DailyLoads
+from daybrief.streaming import runner
 from daybrief.streaming.runner import Pace
 from tests.mailbox import read_mailbox, settings_after
 from tests.support import (
@@ -261,3 +263,17 @@ def test_one_new_row_writes_only_its_own_keys(spark, feed, tmp_path, job, rows_w
     job(spark, feed(web_events=[returning], articles=[article(200)]), out_dir=tmp_path / "out")
     assert before < data_files(tmp_path / "out")
     assert sum(len(stored_rows(file)) for file in data_files(tmp_path / "out") - before) == rows_written
+
+
+def test_one_scan_feeds_the_metrics_and_the_late_events(spark, feed, tmp_path):
+    blank = {"user_pseudo_id": None, "geo": None, "traffic_source": None, "event_params": None}
+    late = [event(name=name, received_at=january(30), **blank) for name in ("scroll", "scroll", "session_start", None)]
+    uncounted = [event(name="scroll"), event(received_at=None)]
+    events = [event(), event(), event(name="session_start", **blank), *uncounted, *late]
+    with mock.patch.object(runner, "_await_any", side_effect=runner._await_any) as awaited:
+        metrics = streaming.stream_metrics(spark, feed(web_events=events), out_dir=tmp_path)
+    (query,) = awaited.call_args.args[0]
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(events)
+    per_window = [("countries", None, 0), ("pageviews", "Home", 2), ("sources", None, 1)]
+    assert tuples_of(metrics, "metric", "label", "value") == [row for row in per_window for _ in range(4)]
+    assert_same_rows(stored_rows(tmp_path / "late_events"), late)
